@@ -1,0 +1,147 @@
+"""Keyed upserts into stored tables, with surrogate keys that rows keep for life."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import checkpoint
+from tallyhouse.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table with one row per non-null natural key.
+
+    ``insert_only`` columns keep the value that the row was inserted with.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    surrogate_key: str | None = None
+    partition_by: str | None = None
+    insert_only: tuple[str, ...] = ()
+
+
+def upsert(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
+    """All rows after an upsert, in which incoming values win, nulls too, and nothing is deleted.
+
+    Both sides must be unique by key. ``outcome`` tells what happened to a row: 'inserted',
+    'updated', 'unchanged', or 'kept' if it was not sent. Rows of a partitioned table also get
+    their ``old_partition``.
+    """
+    values = [name for name in stored.columns if name not in table.keys]
+    sent = [name for name in values if name in incoming.columns]
+    compared = [name for name in sent if name not in table.insert_only]
+
+    def merged(name: str) -> str:
+        if name in compared:
+            return f"IF(new.present, new.{name}, old.{name})"
+        return f"IF(old.present, old.{name}, new.{name})" if name in sent else f"old.{name}"
+
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared) or "true"
+    outcome = (
+        "CASE WHEN old.present IS NULL THEN 'inserted' WHEN new.present IS NULL THEN 'kept'"
+        f" WHEN {same} THEN 'unchanged' ELSE 'updated' END"
+    )
+    old = stored.selectExpr("*", "true AS present").alias("old")
+    new = incoming.selectExpr("*", "true AS present").alias("new")
+    return old.join(new, list(table.keys), "full").selectExpr(
+        *(name if name in table.keys else f"{merged(name)} AS {name}" for name in stored.columns),
+        f"{outcome} AS outcome",
+        *([f"old.{table.partition_by} AS old_partition"] if table.partition_by else []),
+    )
+
+
+def merge(
+    warehouse: Warehouse, table: Table, incoming: DataFrame, covering: DataFrame | None = None
+) -> None:
+    """Upsert ``incoming`` into the stored table. Repeating a merge changes no stored value.
+
+    ``covering`` lists values, of some of the table's columns, for which ``incoming`` is complete.
+    Stored rows with these values that were not sent again are withdrawn.
+    """
+    if table.name not in warehouse:
+        save(warehouse, table, incoming)
+        return
+    stored = warehouse.read(table.name)
+    if covering is not None:
+        covered = lookup(stored, covering, covering.columns, "semi").select(*stored.columns)
+        changes = upsert(covered, incoming, table).replace("kept", "withdrawn", "outcome")
+        apply_changes(warehouse, table, changes.where("outcome != 'unchanged'"))
+    elif table.partition_by:
+        changes = upsert(stored, incoming, table).where("outcome IN ('inserted', 'updated')")
+        apply_changes(warehouse, table, changes)
+    else:
+        save(warehouse, table, upsert(stored, incoming, table).drop("outcome"))
+
+
+def apply_changes(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
+    """Store changed rows, as ``upsert`` describes them, and return them checkpointed.
+
+    Only the partitions that a row enters, changes in or leaves are written again.
+    """
+    changes = checkpoint(changes)
+    touched = None
+    if table.partition_by:
+        partitions = changes.selectExpr(f"explode(array({table.partition_by}, old_partition))")
+        touched = {partition for (partition,) in partitions.dropna().distinct().collect()}
+        if not touched:
+            return changes
+    keys = list(table.keys)
+    stored = warehouse.read(table.name, touched)
+    staying = stored.join(changes.select(*keys), keys, "anti")
+    arriving = changes.where("outcome != 'withdrawn'").select(*stored.columns)
+    save(warehouse, table, arriving.unionByName(staying), touched)
+    return changes
+
+
+def insert_absent(warehouse: Warehouse, table: Table, incoming: DataFrame) -> None:
+    """Add the rows whose key is new, without touching the files of those already stored."""
+    if table.name in warehouse:
+        keys = list(table.keys)
+        incoming = incoming.join(warehouse.read(table.name).select(*keys), keys, "anti")
+    save(warehouse, table, incoming, replacing=())
+
+
+def save(
+    warehouse: Warehouse, table: Table, rows: DataFrame, replacing: Collection[int] | None = None
+) -> None:
+    """Store ``rows`` as the whole table, or in place of the partitions listed in ``replacing``.
+
+    Rows without a surrogate key get one above all keys issued before. They are numbered inside
+    the writing tasks, each of which has its own range and commits once, so keys are unique
+    without a global sort and whatever is retried. A 64-bit hash would collide at billions of rows.
+    """
+    if table.partition_by:
+        # Gathers each partition into few files, and spreads a huge one over many tasks.
+        rows = rows.hint("rebalance", table.partition_by)
+    rows = rows.sortWithinPartitions(*filter(None, [table.partition_by, *table.keys]))
+    key, counter, metrics = table.surrogate_key, f"last_key.{table.name}", {}
+    if key:
+        last_key = warehouse.state.get(counter, 0)
+        issued = f"{last_key + 1} + monotonically_increasing_id()"
+        numbered = f"coalesce({key}, {issued})" if key in rows.columns else issued
+        rows = rows.selectExpr(f"{numbered} AS {key}", *(c for c in rows.columns if c != key))
+        metrics = {"last_key": f"greatest(max({key}), {last_key})"}
+    if replacing is None:
+        written = warehouse.replace(table.name, rows, table.partition_by, **metrics)
+    else:
+        written = warehouse.replace_partitions(
+            table.name, rows, table.partition_by, replacing, **metrics
+        )
+    if key:
+        warehouse.state[counter] = written["last_key"]
+
+
+def with_outcomes(
+    before: DataFrame, after: DataFrame, sent: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Audit a merge: the rows ``after`` it, each with the ``outcome`` that it had for the row."""
+    compared = upsert(before, after, Table("audit", tuple(keys)))
+    was_sent = sent.selectExpr(*keys, "true AS was_sent")
+    return compared.join(was_sent, list(keys), "left").selectExpr(
+        *after.columns, "IF(was_sent, outcome, 'kept') AS outcome"
+    )
