@@ -2,38 +2,41 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import month_start, months_apart
-from tallyhouse.functions.measures import money, rounded_ratio, total
+from tallyhouse.functions.measures import MONEY, rounded_ratio, total
 from tallyhouse.market import EXPORT_DATE, Market, open_market
 from tallyhouse.model.cleaning import ITEMS, ORDERS
-from tallyhouse.model.dimensions import in_calendar
-from tallyhouse.model.fact import IS_SALE, REVENUE, order_lines, order_measures
+from tallyhouse.model.fact import is_sold, order_lines, order_measures, revenue
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.history import version_as_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import order_statistics
 from tallyhouse.session import checkpoint
 
+_COHORT_CELL = ["cohort_month", "month_offset"]
+
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each first-purchase month's customers who buy in each later month.
 
-    Orders of any status count. Both windows run over one row per month.
+    Orders of any status count.
     """
-    lines = open_market(spark, folder).calendar_lines("customer_id", "order_date")
-    months = lines.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id", f"{month_start('order_date')} AS month"
+    lines = open_market(spark, folder).lines("customer_id", "order_date", "in_calendar")
+    months = (
+        lines.where("customer_id IS NOT NULL AND in_calendar")
+        .select("customer_id", month_start("order_date").alias("month"))
+        .distinct()
     )
-    cohort_size = "max(active_customers) OVER (PARTITION BY cohort_month)"
-    retention = rounded_ratio("100 * active_customers", "cohort_customers", 1)
+    active = F.col("active_customers")
     return (
-        _by_cohort(months.distinct(), "customer_id", active_customers="count(*)")
-        .selectExpr("*", f"{cohort_size} AS cohort_customers")
-        .selectExpr("*", f"{retention} AS retention_pct")
-        .orderBy("cohort_month", "month_offset")
+        _by_cohort(months, "customer_id", F.count("*").alias("active_customers"))
+        .withColumn("cohort_customers", F.max(active).over(Window.partitionBy("cohort_month")))
+        .withColumn("retention_pct", rounded_ratio(active * 100, "cohort_customers", 1))
+        .orderBy(*_COHORT_CELL)
     )
 
 
@@ -42,51 +45,54 @@ def person_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
     Every cohort has a row for each month up to the last one in which anybody bought.
     """
-    lines = open_market(spark, folder).sold_lines("customer_unique_id", "order_date", "revenue")
+    person, earned = "customer_unique_id", total("revenue").alias("revenue")
+    lines = open_market(spark, folder).sold_lines(person, "order_date", "revenue")
     months = (
-        lines.where("customer_unique_id IS NOT NULL")
-        .groupBy("customer_unique_id", *named(month=month_start("order_date")))
-        .agg(*named(revenue="sum(revenue)"))
-    )
-    active = checkpoint(
-        _by_cohort(months, "customer_unique_id", persons="count(*)", revenue=total("revenue"))
+        lines.where(F.isnotnull(person))
+        .groupBy(person, month_start("order_date").alias("month"))
+        .agg(earned)
     )
-    last_month = active.selectExpr("max(add_months(cohort_month, month_offset))").scalar()
-    offsets = f"sequence(0, {months_apart('cohort_month', 'last_month')})"
+    active = checkpoint(_by_cohort(months, person, F.count("*").alias("persons"), earned))
+    last_month = active.select(F.max(F.add_months("cohort_month", "month_offset"))).scalar()
+    offsets = F.explode(F.sequence(F.lit(0), months_apart("cohort_month", "last_month")))
     grid = (
         active.where("month_offset = 0")
         .withColumn("last_month", last_month)
-        .selectExpr(
-            "cohort_month", "persons AS cohort_persons", f"explode({offsets}) AS month_offset"
-        )
+        .select("cohort_month", offsets, "persons")
+        .toDF(*_COHORT_CELL, "cohort_persons")
     )
-    so_far = "sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_offset)"
-    return grid.join(active, ["cohort_month", "month_offset"], "left").selectExpr(
-        "cohort_month",
-        "month_offset",
-        "coalesce(persons, 0) AS active_persons",
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    return grid.join(active, _COHORT_CELL, "left").select(
+        *_COHORT_CELL,
+        F.zeroifnull("persons").alias("active_persons"),
         "cohort_persons",
-        "coalesce(revenue, 0) AS revenue",
-        f"{money(so_far)} AS cumulative_revenue",
+        F.zeroifnull("revenue").alias("revenue"),
+        F.sum("revenue").over(so_far).cast(MONEY).alias("cumulative_revenue"),
     )
 
 
-def _by_cohort(months: DataFrame, buyer: str, **measures: str) -> DataFrame:
-    """Aggregate rows of one buyer and ``month`` by the buyer's first month and the months since."""
-    cohorts = months.selectExpr("*", f"min(month) OVER (PARTITION BY {buyer}) AS cohort_month")
-    offset = named(month_offset=months_apart("cohort_month", "month"))
-    return cohorts.groupBy("cohort_month", *offset).agg(*named(**measures))
+def _by_cohort(months: DataFrame, buyer: str, *measures: Column) -> DataFrame:
+    """Aggregate rows of one buyer and ``month`` by the buyer's first month and the months since.
+
+    However much a buyer buys, their window holds only one row per month.
+    """
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(buyer)))
+    offset = months_apart("cohort_month", "month").alias("month_offset")
+    return cohorts.groupBy("cohort_month", offset).agg(*measures)
 
 
 def purchase_profiles(market: Market, today: date) -> DataFrame:
     """Each buying customer's days since the last purchase, number of orders and revenue."""
-    lines = market.sold_lines("customer_id", "order_id", "order_date", "revenue")
-    profile = named(
-        recency_days=f"datediff(DATE '{today}', max(order_date))",
-        orders="count(DISTINCT order_id)",
-        revenue=total("revenue"),
+    return (
+        market.sold_lines("customer_id", "order_id", "order_date", "revenue")
+        .where("customer_id IS NOT NULL")
+        .groupBy("customer_id")
+        .agg(
+            F.datediff(F.lit(today), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_id").alias("orders"),
+            total("revenue").alias("revenue"),
+        )
     )
-    return lines.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*profile)
 
 
 def customer_rfm(spark: SparkSession, folder: str, today: date = EXPORT_DATE) -> DataFrame:
@@ -96,14 +102,21 @@ def customer_rfm(spark: SparkSession, folder: str, today: date = EXPORT_DATE) ->
     get equal scores. Four cut-off values per measure decide that; customers are never sorted.
     """
     profiles = checkpoint(purchase_profiles(open_market(spark, folder), today))
-    merits = {"r_score": "-recency_days", "f_score": "orders", "m_score": "revenue"}
-    fifths = [f"({fifth} * n + 4) DIV 5" for fifth in range(1, 5)]
-    cut_offs = order_statistics(profiles.select(*named(**merits)), list(merits), fifths)
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("orders"),
+        "m_score": F.col("revenue"),
+    }
+    cut_offs = order_statistics(
+        profiles.select(*aliased(merits)),
+        list(merits),
+        lambda customers: [F.ceil(customers * fifths / 5) for fifths in range(1, 5)],
+    )
     scores = {
-        score: " + ".join(["1", *(f"int({merit} > {cut:f})" for cut in cut_offs.get(score, ()))])
+        score: sum(((merit > cut).cast("int") for cut in cut_offs.get(score, ())), F.lit(1))
         for score, merit in merits.items()
     }
-    return profiles.select("*", *named(**scores))
+    return profiles.withColumns(scores)
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,18 +124,14 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
     A group is named after its smallest ``customer_id``.
     """
-    market = open_market(spark, folder)
-    links = union_all(
-        market.raw(table).select("customer_id", "customer_unique_id")
-        for table in ("raw_customers", "past_customers")
-    )
-    return linked_groups(links, "customer_id", "customer_unique_id")
+    exports = union_all(open_market(spark, folder).customer_exports())
+    return linked_groups(exports, "customer_id", "customer_unique_id")
 
 
 def lines_with_location_at_purchase(market: Market) -> DataFrame:
     """Order lines with the customer version of their purchase day, and the ``current_state``."""
-    current_state = "max(IF(is_current, customer_state, NULL)) OVER (PARTITION BY customer_id)"
-    versions = market.customer_history().selectExpr("*", f"{current_state} AS current_state")
+    current_state = F.max_by("customer_state", "is_current").over(Window.partitionBy("customer_id"))
+    versions = market.customer_history().withColumn("current_state", current_state)
     orders = order_measures(market.cleaned(ORDERS))
     located = version_as_of(orders, versions, "customer_id", "order_date")
     return order_lines(located, market.cleaned(ITEMS))
@@ -130,10 +139,9 @@ def lines_with_location_at_purchase(market: Market) -> DataFrame:
 
 def fact_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line with where its customer lived at the time, and the state they live in now."""
-    return lines_with_location_at_purchase(open_market(spark, folder)).selectExpr(
-        *("order_id", "order_item_id", "order_date", "customer_id", "valid_from"),
-        *("customer_city", "customer_state", "current_state"),
-    )
+    version = ("customer_id", "valid_from", "customer_city", "customer_state")
+    lines = lines_with_location_at_purchase(open_market(spark, folder))
+    return lines.select("order_id", "order_item_id", "order_date", *version, "current_state")
 
 
 def state_revenue_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,19 +149,23 @@ def state_revenue_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
 
     The gap between the two is the revenue that reporting on current addresses shifts elsewhere.
     """
-    lines = lines_with_location_at_purchase(open_market(spark, folder))
+    market = open_market(spark, folder)
     moves = (
-        lines.where(f"customer_id IS NOT NULL AND {IS_SALE} AND {in_calendar('order_date_key')}")
-        .groupBy(*named(order_month=month_start("order_date")), "customer_state", "current_state")
-        .agg(*named(revenue=total(REVENUE), moved="count_if(customer_state != current_state)"))
-    )
-    sides = moves.selectExpr(
-        "*", "stack(2, customer_state, true, current_state, false) AS (state, at_purchase)"
+        lines_with_location_at_purchase(market)
+        .where(F.isnotnull("customer_id") & is_sold(market.calendar_years))
+        .groupBy(month_start("order_date").alias("order_month"), "customer_state", "current_state")
+        .agg(
+            total(revenue()).alias("revenue"),
+            F.count_if(F.col("customer_state") != F.col("current_state")).alias("moved"),
+        )
     )
-    return sides.groupBy("order_month", "state").agg(
-        *named(
-            revenue_at_purchase=total("IF(at_purchase, revenue, 0)"),
-            revenue_current=total("IF(at_purchase, 0, revenue)"),
-            moved_lines="sum(IF(at_purchase, moved, 0))",
+    at_purchase = F.col("basis") == "customer_state"
+    return (
+        moves.unpivot(["order_month", "revenue", "moved"], None, "basis", "state")
+        .groupBy("order_month", "state")
+        .agg(
+            total(F.when(at_purchase, F.col("revenue"))).alias("revenue_at_purchase"),
+            total(F.when(~at_purchase, F.col("revenue"))).alias("revenue_current"),
+            F.sum(F.when(at_purchase, F.col("moved")).otherwise(0)).alias("moved_lines"),
         )
     )

@@ -1,18 +1,19 @@
 """Delivery times, lateness and backlog, and what they do to reviews."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.measures import great_circle_km, rounded_mean, rounded_ratio, share
 from tallyhouse.functions.text import trimmed
 from tallyhouse.market import Market, open_market
 from tallyhouse.model.cleaning import CUSTOMERS, ORDERS
-from tallyhouse.model.fact import IS_SALE, order_measures
+from tallyhouse.model.fact import is_sale, order_measures
 from tallyhouse.operators.joins import lookup
 
+ZIP_COLUMNS = ("seller_zip_code_prefix", "customer_zip_code_prefix")
+
 
 def delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Mean days to delivery and percentage late by customer state, worst first.
@@ -20,15 +21,15 @@ def delivery_by_state(spark: SparkSession, folder: str) -> DataFrame:
     ``delivered_orders`` counts lines. Lines without an estimate count toward the days only.
     """
     lines = open_market(spark, folder).lines("customer_state", "delivery_days", "is_late")
-    measures = named(
-        avg_delivery_days=rounded_mean("delivery_days", 1),
-        pct_late_deliveries=rounded_ratio("100 * count_if(is_late)", "count(is_late)", 1),
-        delivered_orders="count(*)",
-    )
+    percent_late = rounded_ratio(F.count_if("is_late") * 100, F.count("is_late"), 1)
     return (
         lines.where("customer_state IS NOT NULL AND delivery_days IS NOT NULL")
         .groupBy("customer_state")
-        .agg(*measures)
+        .agg(
+            rounded_mean("delivery_days", 1).alias("avg_delivery_days"),
+            percent_late.alias("pct_late_deliveries"),
+            F.count("*").alias("delivered_orders"),
+        )
         .orderBy(F.desc_nulls_first("pct_late_deliveries"), "customer_state")
     )
 
@@ -38,8 +39,11 @@ def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
     lines = open_market(spark, folder).lines("is_late", "review_score")
     return (
         lines.where("is_late IS NOT NULL AND review_score IS NOT NULL")
-        .groupBy(*named(delivery_outcome="IF(is_late, 'late', 'on_time')"))
-        .agg(*named(avg_review_score=rounded_mean("review_score", 2), orders="count(*)"))
+        .groupBy(F.when(F.col("is_late"), "late").otherwise("on_time").alias("delivery_outcome"))
+        .agg(
+            rounded_mean("review_score", 2).alias("avg_review_score"),
+            F.count("*").alias("orders"),
+        )
         .orderBy("delivery_outcome")
     )
 
@@ -49,63 +53,57 @@ def review_delay_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
     An order counts once in each of its categories.
     """
-    lines = open_market(spark, folder).lines(
-        *("order_id", "category_name_en", "review_score"),
-        *("order_date", "delivery_days", "estimated_date"),
-    )
-    orders = (
-        lines.selectExpr(
-            "order_id",
-            "category_name_en AS category",
-            "delivery_days - datediff(estimated_date, order_date) AS delay",
-            "review_score AS score",
-        )
-        .where("category IS NOT NULL AND delay IS NOT NULL AND score IS NOT NULL")
-        .distinct()
-    )
-    delay_varies, score_varies = "min(delay) < max(delay)", "min(score) < max(score)"
-    pearson = "covar_pop(delay, score) / (stddev_pop(delay) * stddev_pop(score))"
-    return orders.groupBy("category").agg(
-        *named(
-            orders="count(*)",
-            avg_delay_days="avg(delay)",
-            avg_review_score="avg(score)",
-            correlation=f"IF({delay_varies} AND {score_varies}, {pearson}, NULL)",
-            slope=f"IF({delay_varies}, covar_pop(delay, score) / var_pop(delay), NULL)",
+    dates = ("order_date", "delivery_days", "estimated_date")
+    lines = open_market(spark, folder).lines("order_id", "category_name_en", "review_score", *dates)
+    orders = lines.select(
+        "order_id",
+        F.col("category_name_en").alias("category"),
+        (F.col("delivery_days") - F.datediff("estimated_date", "order_date")).alias("delay"),
+        F.col("review_score").alias("score"),
+    ).where("category IS NOT NULL AND delay IS NOT NULL AND score IS NOT NULL")
+    delay_varies, score_varies = (F.min(name) < F.max(name) for name in ("delay", "score"))
+    covariance = F.covar_pop("delay", "score")
+    pearson = F.try_divide(covariance, F.stddev_pop("delay") * F.stddev_pop("score"))
+    return (
+        orders.distinct()
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg("delay").alias("avg_delay_days"),
+            F.avg("score").alias("avg_review_score"),
+            F.when(delay_varies & score_varies, pearson).alias("correlation"),
+            F.when(delay_varies, F.try_divide(covariance, F.var_pop("delay"))).alias("slope"),
         )
     )
 
 
 def with_distance(lines: DataFrame, market: Market) -> DataFrame:
-    """Add ``distance_km`` between the zip prefixes of seller and customer; null if unknown."""
+    """Add ``distance_km`` between the ``ZIP_COLUMNS`` of seller and customer; null if unknown."""
     on_earth = market.geography().where("abs(lat) <= 90 AND abs(lng) <= 180")
-    located = lines
-    for party in ("seller", "customer"):
-        prefix = f"{party}_zip_code_prefix"
-        positions = on_earth.selectExpr(
-            f"zip_code_prefix AS {prefix}", f"lat AS {party}_lat", f"lng AS {party}_lng"
-        )
-        located = lookup(located.withColumn(prefix, F.expr(trimmed(prefix))), positions, prefix)
-    distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    return located.selectExpr(*lines.columns, f"{distance} AS distance_km")
+    positions = on_earth.select("zip_code_prefix", "lat", "lng")
+    located = lines.withColumns({prefix: trimmed(prefix) for prefix in ZIP_COLUMNS})
+    for prefix, end in zip(ZIP_COLUMNS, ("from", "to"), strict=True):
+        located = lookup(located, positions.toDF(prefix, f"{end}_lat", f"{end}_lng"), prefix)
+    distance = great_circle_km("from_lat", "from_lng", "to_lat", "to_lng")
+    return located.select(*lines.columns, distance.alias("distance_km"))
 
 
 def shipping_distance_bands(spark: SparkSession, folder: str, band_km: int = 250) -> DataFrame:
     """Freight, delivery time and lateness of sold lines by distance; band -1 is unknown."""
     market = open_market(spark, folder)
-    lines = market.sold_lines(
-        *("seller_zip_code_prefix", "customer_zip_code_prefix"),
-        *("freight_value", "delivery_days", "is_late"),
-    )
-    band = f"coalesce(int(distance_km / {band_km}) * {band_km}, -1)"
-    measures = named(
-        line_items="count(*)",
-        avg_distance_km="avg(distance_km)",
-        avg_freight="double(sum(freight_value)) / count(*)",
-        avg_delivery_days="avg(delivery_days)",
-        late_share=share("is_late"),
+    lines = market.sold_lines(*ZIP_COLUMNS, "freight_value", "delivery_days", "is_late")
+    band = (F.col("distance_km") / band_km).cast("int") * band_km
+    return (
+        with_distance(lines, market)
+        .groupBy(F.coalesce(band, F.lit(-1)).alias("band_km"))
+        .agg(
+            F.count("*").alias("line_items"),
+            F.avg("distance_km").alias("avg_distance_km"),
+            (F.sum("freight_value").cast("double") / F.count("*")).alias("avg_freight"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            share("is_late").alias("late_share"),
+        )
     )
-    return with_distance(lines, market).groupBy(*named(band_km=band)).agg(*measures)
 
 
 def open_order_backlog(
@@ -120,37 +118,37 @@ def open_order_backlog(
     opens and falls overdue, and leaves them when delivered; running sums give the levels.
     """
     market = open_market(spark, folder)
-    orders = order_measures(market.cleaned(ORDERS)).where(f"order_id IS NOT NULL AND {IS_SALE}")
-    start, end = f"DATE '{first_day}'", f"DATE '{last_day}' + 1"
-    spans = (
-        lookup(orders, market.cleaned(CUSTOMERS), "customer_id")
-        .selectExpr(
-            "coalesce(customer_state, 'UNKNOWN') AS customer_state",
-            f"greatest(order_date, {start}) AS opens",
-            f"least(delivery_date, {end}) AS closes",
-            f"coalesce(estimated_date + 1, {end}) AS due",
-        )
-        .where("opens < closes")
+    orders = order_measures(market.cleaned(ORDERS)).where(F.isnotnull("order_id") & is_sale())
+    day_after = F.lit(last_day + timedelta(days=1))
+    spans = lookup(orders, market.cleaned(CUSTOMERS), "customer_id").select(
+        F.coalesce("customer_state", F.lit("UNKNOWN")).alias("customer_state"),
+        F.greatest("order_date", F.lit(first_day)).alias("opens"),
+        F.least("delivery_date", day_after).alias("closes"),
+        F.coalesce(F.date_add("estimated_date", 1), day_after).alias("due"),
     )
-    steps = spans.selectExpr(
+    steps = spans.where("opens < closes").selectExpr(
         "customer_state",
-        "stack(3, opens, 1, 0, least(greatest(due, opens), closes), 0, 1, closes, -1, -1)"
-        " AS (day, opened, fell_overdue)",
+        """stack(
+            3,
+            opens, 1, 0,
+            least(greatest(due, opens), closes), 0, 1,
+            closes, -1, -1
+        ) AS (day, opened, fell_overdue)""",
     )
-    by_day = "PARTITION BY customer_state ORDER BY day"
+    by_day = Window.partitionBy("customer_state").orderBy("day")
     levels = (
         steps.groupBy("customer_state", "day")
-        .agg(*named(opened="sum(opened)", fell_overdue="sum(fell_overdue)"))
-        .selectExpr(
+        .agg(F.sum("opened").alias("opened"), F.sum("fell_overdue").alias("fell_overdue"))
+        .select(
             "customer_state",
             "day",
-            f"lead(day) OVER ({by_day}) - 1 AS until",
-            f"sum(opened) OVER ({by_day}) AS open_orders",
-            f"sum(fell_overdue) OVER ({by_day}) AS overdue_orders",
+            F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
+            F.sum("opened").over(by_day).alias("open_orders"),
+            F.sum("fell_overdue").over(by_day).alias("overdue_orders"),
         )
     )
-    return levels.where("open_orders > 0").selectExpr(
-        "explode(sequence(day, until)) AS snapshot_date",
+    return levels.where("open_orders > 0").select(
+        F.explode(F.sequence("day", "until")).alias("snapshot_date"),
         "customer_state",
         "open_orders",
         "overdue_orders",

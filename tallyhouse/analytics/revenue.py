@@ -1,12 +1,13 @@
 """Revenue over time, by category, by product and by region."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import month_name, month_start
-from tallyhouse.functions.measures import money, rounded_mean, total
+from tallyhouse.functions.measures import MONEY, rounded_mean, total
 from tallyhouse.market import open_market
-from tallyhouse.model.fact import IS_SALE
+from tallyhouse.model.fact import is_sale
 from tallyhouse.operators.ranking import in_slices, running_sums, top
 from tallyhouse.session import checkpoint
 
@@ -15,12 +16,12 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of sold lines by month of purchase, in time order."""
     lines = open_market(spark, folder).sold_lines("order_date", "revenue")
     return (
-        lines.groupBy(*named(first_day=month_start("order_date")))
-        .agg(*named(revenue=total("revenue")))
-        .selectExpr(
-            "year(first_day) AS year",
-            "month(first_day) AS month",
-            f"{month_name('first_day')} AS month_name",
+        lines.groupBy(month_start("order_date").alias("first_day"))
+        .agg(total("revenue").alias("revenue"))
+        .select(
+            F.year("first_day").alias("year"),
+            F.month("first_day").alias("month"),
+            month_name("first_day").alias("month_name"),
             "revenue",
         )
         .orderBy("year", "month")
@@ -31,11 +32,11 @@ def top_categories_by_revenue(spark: SparkSession, folder: str, count: int = 10)
     """The categories with the highest revenue from sales of any date, with their line counts."""
     lines = open_market(spark, folder).lines("order_status", "category_name_en", "revenue")
     categories = (
-        lines.where(f"{IS_SALE} AND category_name_en IS NOT NULL")
-        .groupBy(*named(category="category_name_en"))
-        .agg(*named(revenue=total("revenue"), line_items="count(*)"))
+        lines.where(is_sale() & F.isnotnull("category_name_en"))
+        .groupBy(F.col("category_name_en").alias("category"))
+        .agg(total("revenue").alias("revenue"), F.count("*").alias("line_items"))
     )
-    return top(categories, ["revenue DESC", "category"], count)
+    return top(categories, [F.desc("revenue"), "category"], count)
 
 
 def payment_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +44,12 @@ def payment_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
     lines = open_market(spark, folder).lines("category_name_en", "payment_type", "installments")
     return (
         lines.where("category_name_en IS NOT NULL AND payment_type IS NOT NULL")
-        .groupBy(*named(category="category_name_en"), "payment_type")
-        .agg(*named(orders="count(*)", avg_installments=rounded_mean("installments", 1)))
-        .orderBy(["category", "orders", "payment_type"], ascending=[True, False, True])
+        .groupBy(F.col("category_name_en").alias("category"), "payment_type")
+        .agg(
+            F.count("*").alias("orders"),
+            rounded_mean("installments", 1).alias("avg_installments"),
+        )
+        .orderBy("category", F.desc("orders"), "payment_type")
     )
 
 
@@ -55,29 +59,29 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     All states share one gap-free range of days. The prior year is 364 days back, the same weekday.
     Windows run over one row per day, so their size is bounded by the calendar.
     """
-    lines = open_market(spark, folder).sold_lines("customer_state", "order_date", "revenue")
     day = ["customer_state", "order_date"]
-    daily = checkpoint(
-        lines.where("customer_state IS NOT NULL").groupBy(*day).agg(*named(revenue=total("revenue")))
-    )
-    days = daily.selectExpr("sequence(min(order_date), max(order_date))").scalar()
-    grid = (
+    lines = open_market(spark, folder).sold_lines(*day, "revenue")
+    located = lines.where("customer_state IS NOT NULL")
+    daily = checkpoint(located.groupBy(*day).agg(total("revenue").alias("revenue")))
+    all_days = daily.select(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
+    series = (
         daily.select("customer_state")
         .distinct()
-        .withColumn("days", days)
-        .selectExpr("customer_state", "explode(days) AS order_date")
+        .withColumn("days", all_days)
+        .select("customer_state", F.explode("days").alias("order_date"))
+        .join(daily, day, "left")
+        .withColumn("revenue", F.zeroifnull("revenue"))
     )
-    series = grid.join(daily, day, "left").selectExpr(*day, "coalesce(revenue, 0) AS revenue")
-    in_state = "PARTITION BY customer_state ORDER BY order_date"
-    in_year = "PARTITION BY customer_state, year(order_date) ORDER BY order_date"
+    in_state = Window.partitionBy("customer_state").orderBy("order_date")
+    periods = {
+        "revenue_7d": in_state.rowsBetween(-6, 0),
+        "revenue_28d": in_state.rowsBetween(-27, 0),
+        "revenue_ytd": in_state.partitionBy("customer_state", F.year("order_date")),
+    }
     return series.select(
         "*",
-        *named(
-            revenue_7d=money(f"sum(revenue) OVER ({in_state} ROWS 6 PRECEDING)"),
-            revenue_28d=money(f"sum(revenue) OVER ({in_state} ROWS 27 PRECEDING)"),
-            revenue_ytd=money(f"sum(revenue) OVER ({in_year})"),
-            revenue_prior_year=f"lag(revenue, 364) OVER ({in_state})",
-        ),
+        *(F.sum("revenue").over(days).cast(MONEY).alias(name) for name, days in periods.items()),
+        F.lag("revenue", 364).over(in_state).alias("revenue_prior_year"),
     )
 
 
@@ -90,21 +94,18 @@ def product_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     lines = open_market(spark, folder).sold_lines("product_id", "category_name_en", "revenue")
     products = (
         lines.where("product_id IS NOT NULL")
-        .groupBy("product_id", *named(category="category_name_en"))
-        .agg(*named(line_items="count(*)", revenue=total("revenue")))
+        .groupBy("product_id", F.col("category_name_en").alias("category"))
+        .agg(F.count("*").alias("line_items"), total("revenue").alias("revenue"))
     )
-    order = ["revenue DESC", "product_id"]
+    order = [F.desc("revenue"), "product_id"]
     sliced = in_slices(products, order)
-    overall = running_sums(sliced, order, overall_rank="1", revenue_so_far="revenue")
-    return (
-        running_sums(overall, order, ["category"], category_rank="1")
-        .withColumn("all_revenue", sliced.selectExpr("sum(revenue)").scalar())
-        .selectExpr(
-            *products.columns,
-            "overall_rank",
-            "category_rank",
-            "try_divide(double(revenue_so_far), double(all_revenue)) AS cumulative_share",
-        )
+    overall = running_sums(sliced, order, overall_rank=F.lit(1), revenue_so_far="revenue")
+    all_revenue = sliced.select(F.sum("revenue").cast("double")).scalar()
+    return running_sums(overall, order, ["category"], category_rank=F.lit(1)).select(
+        *products.columns,
+        "overall_rank",
+        "category_rank",
+        F.try_divide("revenue_so_far", all_revenue).alias("cumulative_share"),
     )
 
 
@@ -115,50 +116,45 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     count adds up along those two; only category needs a second tally. Lines are therefore grouped
     twice, not eight times, and the cube is rolled up from the small result.
     """
+    month, state, category = "order_month", "customer_state", "category_name_en"
     lines = open_market(spark, folder).sold_lines(
-        "order_id",
-        "order_date",
-        "customer_state",
-        "category_name_en",
-        "revenue",
-        "delivery_days",
-        "review_score",
+        "order_id", "order_date", state, category, "revenue", "delivery_days", "review_score"
     )
     parts = {
-        "revenue": "sum(revenue)",
-        "line_items": "count(*)",
-        "days": "sum(delivery_days)",
-        "deliveries": "count(delivery_days)",
-        "scores": "sum(review_score)",
-        "reviews": "count(review_score)",
+        "revenue": F.sum("revenue"),
+        "line_items": F.count("*"),
+        "days": F.sum("delivery_days"),
+        "deliveries": F.count("delivery_days"),
+        "scores": F.sum("review_score"),
+        "reviews": F.count("review_score"),
     }
-    sums = named(**{name: f"sum({name})" for name in parts})
-    order = ["order_id", "order_month", "customer_state"]
-    category = ["all_categories", "category_name_en"]
+    sums = [F.sum(name).alias(name) for name in parts]
+    order = ["order_id", month, state]
     cells = (
-        lines.selectExpr("*", f"{month_start('order_date')} AS order_month")
-        .groupingSets([order, [*order, "category_name_en"]], *order, "category_name_en")
-        .agg(*named(all_categories="grouping(category_name_en) = 1", **parts))
-        .groupBy("order_month", "customer_state", *category)
-        .agg(*sums, *named(orders="count(*)"))
-    )
-    subsets = ([], ["order_month"], ["customer_state"], ["order_month", "customer_state"])
-    grain = (
-        "concat(IF(grouping(order_month) = 1, '-', 'm'),"
-        " IF(grouping(customer_state) = 1, '-', 's'), IF(all_categories, '-', 'c'))"
+        lines.withColumn(month, month_start("order_date"))
+        .groupingSets([order, [*order, category]], *order, category)
+        .agg(_grain_letter(category, "c").alias("category_grain"), *aliased(parts))
+        .groupBy(month, state, category, "category_grain")
+        .agg(*sums, F.count("*").alias("orders"))
     )
+    subsets = [[*more, category, "category_grain"] for more in ([], [month], [state], [month, state])]
+    grain = F.concat(_grain_letter(month, "m"), _grain_letter(state, "s"), "category_grain")
     return (
-        cells.groupingSets([subset + category for subset in subsets], *subsets[-1], *category)
-        .agg(*sums, *named(orders="sum(orders)", grain=grain))
-        .selectExpr(
+        cells.groupingSets(subsets, *subsets[-1])
+        .agg(*sums, F.sum("orders").alias("orders"), grain.alias("grain"))
+        .select(
             "grain",
-            "order_month",
-            "customer_state",
-            "category_name_en",
-            f"{money('revenue')} AS revenue",
+            month,
+            state,
+            category,
+            F.col("revenue").cast(MONEY),
             "line_items",
             "orders",
-            "try_divide(days, deliveries) AS avg_delivery_days",
-            "try_divide(scores, reviews) AS avg_review_score",
+            F.try_divide("days", "deliveries").alias("avg_delivery_days"),
+            F.try_divide("scores", "reviews").alias("avg_review_score"),
         )
     )
+
+
+def _grain_letter(column: str, letter: str) -> Column:
+    return F.when(F.grouping(column) == 0, letter).otherwise("-")

@@ -1,14 +1,14 @@
 """How each seller performs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.measures import total
-from tallyhouse.market import open_market
-from tallyhouse.model.dimensions import in_calendar
-from tallyhouse.model.fact import IS_SALE
+from tallyhouse.market import Market, open_market
 from tallyhouse.operators.ranking import ranked
 
+_SELLER = ("seller_id", "seller_state")
+
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, cancellations, lateness, reviews and median delivery time, ranked in each state.
@@ -16,42 +16,40 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     Revenue covers sold lines; the other measures count each of the seller's orders once. The
     median is read off a tally of orders by days to delivery, which stays small for any seller.
     """
-    seller = ("seller_id", "seller_state")
-    order = ("order_id", "delivery_days", "is_late", "review_score")
-    lines = open_market(spark, folder).lines(
-        *seller, *order, "order_status", "order_date_key", "revenue"
-    )
-    is_sold = f"{IS_SALE} AND {in_calendar('order_date_key')}"
-    tallies = (
-        lines.where("seller_id IS NOT NULL")
-        .groupBy(*seller, *order, *named(is_canceled="order_status = 'canceled'"))
-        .agg(*named(revenue=f"sum(revenue) FILTER (WHERE {is_sold})"))
-        .groupBy(*seller, "delivery_days")
-        .agg(
-            *named(revenue="sum(revenue)", orders="count(*)", canceled="count_if(is_canceled)"),
-            *named(late="count_if(is_late)", timed="count(is_late)"),
-            *named(scores="sum(review_score)", reviews="count(review_score)"),
-            *named(delivered="count(delivery_days)"),
-        )
+    seller = Window.partitionBy(*_SELLER)
+    delivered_by_then = F.sum("delivered").over(seller.orderBy("delivery_days"))
+    tallies = _tallies_by_delivery_days(open_market(spark, folder)).withColumn(
+        "beyond_half", delivered_by_then * 2 - F.sum("delivered").over(seller)
     )
-    in_seller = f"PARTITION BY {', '.join(seller)}"
-    placed = tallies.selectExpr(
-        "*",
-        f"sum(delivered) OVER ({in_seller} ORDER BY delivery_days) AS delivered_by_then",
-        f"sum(delivered) OVER ({in_seller}) AS all_delivered",
+    lower_middle = F.min(F.when(F.col("beyond_half") >= 0, F.col("delivery_days")))
+    upper_middle = F.min(F.when(F.col("beyond_half") > 0, F.col("delivery_days")))
+    cards = tallies.groupBy(*_SELLER).agg(
+        total("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("canceled").alias("canceled_orders"),
+        F.try_divide(F.sum("late"), F.sum("timed")).alias("late_share"),
+        F.try_divide(F.sum("scores"), F.sum("reviews")).alias("avg_review_score"),
+        ((lower_middle + upper_middle) / 2).alias("median_delivery_days"),
     )
-    lower, upper = (
-        f"min(delivery_days) FILTER (WHERE 2 * delivered_by_then {reaches} all_delivered)"
-        for reaches in (">=", ">")
-    )
-    cards = placed.groupBy(*seller).agg(
-        *named(
-            revenue=total("revenue"),
-            orders="sum(orders)",
-            canceled_orders="sum(canceled)",
-            late_share="try_divide(sum(late), sum(timed))",
-            avg_review_score="try_divide(sum(scores), sum(reviews))",
-            median_delivery_days=f"({lower} + {upper}) / 2",
+    return ranked(cards, [F.desc("revenue"), "seller_id"], "state_rank", within=["seller_state"])
+
+
+def _tallies_by_delivery_days(market: Market) -> DataFrame:
+    order = ("order_id", "order_status", "delivery_days", "is_late", "review_score")
+    return (
+        market.lines(*_SELLER, *order, "is_sold", "revenue")
+        .where("seller_id IS NOT NULL")
+        .groupBy(*_SELLER, *order)
+        .agg(F.sum(F.when(F.col("is_sold"), F.col("revenue"))).alias("revenue"))
+        .groupBy(*_SELLER, "delivery_days")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("orders"),
+            F.count_if(F.col("order_status") == "canceled").alias("canceled"),
+            F.count("delivery_days").alias("delivered"),
+            F.count_if("is_late").alias("late"),
+            F.count("is_late").alias("timed"),
+            F.sum("review_score").alias("scores"),
+            F.count("review_score").alias("reviews"),
         )
     )
-    return ranked(cards, ["seller_state", "revenue DESC", "seller_id"], "state_rank", ["seller_state"])

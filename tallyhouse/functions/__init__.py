@@ -1,9 +1,12 @@
-"""Column formulas. Each takes and returns Spark SQL text, for ``selectExpr``, ``where`` or SQL."""
+"""Column functions made of Spark built-ins: text readers, date keys and shared measures."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
 
 
-def named(**formulas: str) -> list[Column]:
-    """Turn ``name="formula"`` pairs into columns for ``agg``, ``groupBy`` or ``select``."""
-    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]

@@ -2,37 +2,47 @@
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def date_key(day: str) -> str:
+from tallyhouse.functions import ColumnOrName
+
+
+def month_key(day: ColumnOrName) -> Column:
+    """The date's month as the integer yyyyMM, by which large tables are partitioned."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def date_key(day: ColumnOrName) -> Column:
     """The date as the integer yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return month_key(day) * 100 + F.dayofmonth(day)
 
 
-def date_of_key(key: str) -> str:
-    """The date that an integer yyyyMMdd stands for."""
-    return f"make_date(int({key} DIV 10000), int({key} DIV 100) % 100, {key} % 100)"
+def month_of_key(key: Column) -> Column:
+    """The ``month_key`` that a ``date_key`` lies in."""
+    return (key / 100).cast("int")
 
 
-def month_key(day: str) -> str:
-    """The date's month as the integer yyyyMM, by which large tables are partitioned."""
-    return f"(year({day}) * 100 + month({day}))"
+def date_of_key(key: Column) -> Column:
+    """The date that a ``date_key`` stands for."""
+    return F.make_date((key / 10000).cast("int"), month_of_key(key) % 100, key % 100)
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the date's month."""
-    return f"trunc(date({day}), 'month')"
+    return F.trunc(day, "month")
 
 
-def month_name(day: str) -> str:
+def month_name(day: ColumnOrName) -> Column:
     """The month's full English name."""
-    return f"date_format({day}, 'MMMM')"
+    return F.date_format(day, "MMMM")
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months from one date to another, whatever the day of the month."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def time_literal(moment: date) -> str:
-    """A Python date or naive datetime as a zoneless timestamp."""
-    return f"TIMESTAMP_NTZ '{moment}'"
+def time_literal(moment: date) -> Column:
+    """A date or naive datetime as a zoneless timestamp. ``lit`` would give it the local zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -1,39 +1,55 @@
-"""Formulas that several reports share."""
+"""Measures that several reports share."""
 
-EARTH_RADIUS_KM = 6371
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 
-def money(amount: str) -> str:
-    """An amount in the warehouse's money type."""
-    return f"cast({amount} AS decimal(18, 2))"
+MONEY = "decimal(18, 2)"
+EARTH_RADIUS_KM = 6371
 
 
-def total(amount: str) -> str:
+def total(amount: ColumnOrName) -> Column:
     """The exact sum of a group's amounts, 0 if it has none."""
-    return money(f"coalesce(sum({amount}), 0)")
+    return F.zeroifnull(F.sum(amount)).cast(MONEY)
 
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
+def rounded_ratio(numerator: Column, denominator: ColumnOrName, places: int) -> Column:
     """The ratio of two integers, rounded in decimal so that halves go away from zero."""
-    ratio = f"try_divide(cast({numerator} AS decimal(19, 0)), {denominator})"
-    return f"cast({ratio} AS decimal(18, {places}))"
+    ratio = F.try_divide(numerator.cast("decimal(19, 0)"), denominator)
+    return ratio.cast(f"decimal(18, {places})")
 
 
-def rounded_mean(value: str, places: int) -> str:
+def rounded_mean(value: ColumnOrName, places: int) -> Column:
     """The mean of a group's known integers, rounded exactly."""
-    return rounded_ratio(f"sum({value})", f"count({value})", places)
+    return rounded_ratio(F.sum(value), F.count(value), places)
+
+
+def share(flag: ColumnOrName) -> Column:
+    """The fraction of a group's known flags that are true; null if none is known."""
+    return F.try_divide(F.count_if(flag), F.count(flag))
+
+
+def most_frequent(value: str, copies: str) -> Column:
+    """Among a group's tallies, the non-null ``value`` with the most ``copies``, or the smallest.
+
+    Spark's ``mode`` would hold all of a group's distinct values in one task's memory.
+    """
+    ranking = F.struct(-F.col(copies), value)
+    return F.min(F.when(F.isnotnull(value), ranking))[value]
 
 
-def share(flag: str) -> str:
-    """The fraction of a group's known flags that are true."""
-    return f"avg(int({flag}))"
+def clamped(value: Column, least: float, most: float) -> Column:
+    """The nearest value from ``least`` to ``most``. Unlike with ``greatest``, null stays null."""
+    return F.when(value < least, least).when(value > most, most).otherwise(value)
 
 
-def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
+def great_circle_km(
+    lat_a: ColumnOrName, lng_a: ColumnOrName, lat_b: ColumnOrName, lng_b: ColumnOrName
+) -> Column:
     """The haversine distance between two positions in degrees; null if any part is null."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
-    )
+    lat_a, lng_a, lat_b, lng_b = map(F.radians, (lat_a, lng_a, lat_b, lng_b))
+    north, east = F.sin((lat_b - lat_a) / 2), F.sin((lng_b - lng_a) / 2)
+    haversine = north**2 + F.cos(lat_a) * F.cos(lat_b) * east**2
     # At opposite points the sum can exceed 1 by a rounding error, which has no arcsine.
-    return f"(2 * {EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2) * (2 * EARTH_RADIUS_KM)

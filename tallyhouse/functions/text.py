@@ -1,5 +1,11 @@
 """Lenient readers for exported text. What cannot be read becomes null and never fails a job."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions.measures import MONEY
+
 # The spellings that export tools use for "no value". They are matched exactly, untrimmed.
 MISSING_VALUES = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
@@ -13,73 +19,72 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d\d?)?"
-_PLAIN_NUMBER = r"^\d{1,9}+(?:\.\d\d?)?+\z"
 _YEAR_1678_TO_2261 = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
-_TIME = _YEAR_1678_TO_2261 + r"-\d\d-\d\d(?: \d\d:\d\d:\d\d)?"
+_TIME = rf"^{_YEAR_1678_TO_2261}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+_NUMBER = r"^[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d\d?)?\z"
+_PLAIN_NUMBER = r"^-?+\d{1,9}+(?:\.\d{1,9}+)?+\z"
+# Decimals that could round twice, and a zero's exponent, which a cast would take for an overflow.
+_SURPLUS_DIGITS = r"(\.\d{29})\d+$|^([+-]?[0.]+)[eE].*"
 
 
-def null_if_missing(text: str) -> str:
+def null_if_missing(name: str) -> Column:
     """Null for any of the ``MISSING_VALUES``, else the text as written."""
-    spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_VALUES)
-    return f"IF({text} IN ({spellings}), NULL, {text})"
+    text = F.col(name)
+    return F.when(~text.isin(*MISSING_VALUES), text)
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without white space of any kind at either end."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def lower_case(text: str) -> str:
+def lower_case(text: ColumnOrName) -> Column:
     """Trimmed and lower-cased, as cities, statuses and payment types are stored."""
-    return f"lower({trimmed(text)})"
+    return F.lower(trimmed(text))
 
 
-def upper_case(text: str) -> str:
+def upper_case(text: ColumnOrName) -> Column:
     """Trimmed and upper-cased, as state codes are stored."""
-    return f"upper({trimmed(text)})"
+    return F.upper(trimmed(text))
 
 
-def as_time(text: str) -> str:
+def as_time(name: str) -> Column:
     """A zoneless timestamp from ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``.
 
     Years outside 1678 to 2261 are placeholders such as 9999-12-31 and read as null.
     """
-    return f"try_cast(nullif({_padded_match(text, _TIME)}, '') AS timestamp_ntz)"
+    return _if_matching(F.col(name), _TIME).try_cast("timestamp_ntz")
 
 
-def as_number(text: str, sql_type: str = "decimal(38, 29)") -> str:
+def as_number(name: str, sql_type: str = "decimal(38, 29)") -> Column:
     """A number below 10^9 in size, with optional sign, point and exponent, cast to ``sql_type``.
 
     The value passes through a decimal, never a double, so rounding and cutting are exact. That
-    decimal's nine integer digits enforce the size limit. Ordinary values skip the general route.
+    decimal's nine integer digits enforce the size limit. Ordinary values take a shorter route.
     """
-    # Surplus decimals are cut so that they cannot round twice; a zero loses its exponent, which
-    # the cast would take for an overflow.
-    surplus = r"(\.\d{29})\d+$|^([+-]?[0.]+)[eE].*"
-    digits = f"regexp_replace({_padded_match(text, _NUMBER)}, r'{surplus}', '$1$2')"
-    exact = f"try_cast(nullif({digits}, '') AS decimal(38, 29))"
-    plain = f"cast({text} AS decimal(11, 2))"
-    is_plain = f"{text} RLIKE r'{_PLAIN_NUMBER}'"
-    return f"IF({is_plain}, cast({plain} AS {sql_type}), cast({exact} AS {sql_type}))"
+    text = F.col(name)
+    plain = text.cast("decimal(18, 9)").cast(sql_type)
+    digits = F.regexp_replace(_if_matching(text, _NUMBER), _SURPLUS_DIGITS, "$1$2")
+    unusual = digits.try_cast("decimal(38, 29)").cast(sql_type)
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).otherwise(unusual)
 
 
-def as_amount(text: str) -> str:
+def as_amount(name: str) -> Column:
     """Money: a number rounded to cents, halves away from zero."""
-    return as_number(text, "decimal(18, 2)")
+    return as_number(name, MONEY)
 
 
-def as_whole_number(text: str) -> str:
+def as_whole_number(name: str) -> Column:
     """A number cut toward zero, so that '5.0' is 5 and '2.7' is 2."""
-    return as_number(text, "int")
+    return as_number(name, "int")
 
 
-def as_double(text: str) -> str:
+def as_double(name: str) -> Column:
     """A measurement: the double nearest to the number."""
-    return as_number(text, "double")
+    return as_number(name, "double")
 
 
-def _padded_match(text: str, pattern: str) -> str:
-    """The text inside its padding if that matches ``pattern`` in full, else the empty string."""
-    padding = r"\p{IsWhite_Space}*+"
-    return rf"regexp_extract({text}, r'^{padding}({pattern}){padding}\z', 1)"
+def _if_matching(text: Column, pattern: str) -> Column:
+    """The trimmed text if that matches ``pattern``, else null. Most values need no trimming."""
+    bare = trimmed(text)
+    return F.when(text.rlike(pattern), text).when(bare.rlike(pattern), bare)

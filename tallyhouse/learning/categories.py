@@ -6,13 +6,12 @@ product's evidence instead of needing a made-up value for it.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import PRODUCTS, SIZES
-from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.session import checkpoint
 
 # A name borne by a smaller share of the products is taken for a misspelling and never proposed.
@@ -20,8 +19,10 @@ from tallyhouse.session import checkpoint
 _RAREST_SHARE = 1e-4
 # Sizes further than this many standard deviations from the catalogue's mean are entry errors.
 _OUTLIER_DEVIATIONS = 4
-# A category's spread starts from this many products' worth of a quarter of the catalogue's.
+_SMALLEST_DEVIATION = 0.01
+# A category's variance starts from this many products' worth of a part of the catalogue's.
 _PRIOR_PRODUCTS = 5
+_PRIOR_VARIANCE = 0.25
 
 
 def infer_missing_category(
@@ -32,46 +33,47 @@ def infer_missing_category(
     The model learns from the categorised products that landed before ``listed_before``.
     """
     raw = open_market(spark, folder).raw(PRODUCTS.source).where("product_id IS NOT NULL")
-    is_example = f"product_category_name IS NOT NULL AND landed_at < {time_literal(listed_before)}"
-    described = raw.select(
-        "product_id",
-        "row_no",
-        *named(listed_category="product_category_name", is_example=is_example),
-        *named(**{size: f"ln({PRODUCTS.values[size]})" for size in SIZES}),
+    category = F.col("product_category_name")
+    is_example = category.isNotNull() & (F.col("landed_at") < time_literal(listed_before))
+    typed = PRODUCTS.typed(raw, category.alias("listed_category"), is_example.alias("is_example"))
+    products = _with_standard_sizes(checkpoint(PRODUCTS.choose(typed)))
+    cheapest = F.array_min(F.transform("model", _cost))
+    return (
+        products.where("NOT is_example")
+        .withColumn("model", _fit(products.where("is_example")))
+        .select("product_id", "listed_category", cheapest["name"].alias("predicted_category"))
     )
-    products = checkpoint(one_per_key(described, ["product_id"]))
-    spreads = (
-        f"struct(coalesce(avg({size}), 0D), greatest(stddev({size}), 0.01D))" for size in SIZES
-    )
-    examples, *overall = products.where("is_example").selectExpr("count(*)", *spreads).first()
+
+
+def _with_standard_sizes(products: DataFrame) -> DataFrame:
+    """Each size as standard deviations from the examples' mean, on a logarithmic scale."""
+    moments = [F.struct(F.avg(F.ln(size)), F.stddev(F.ln(size))) for size in SIZES]
+    scales = products.where("is_example").select(*moments).first()
     standardised = {}
-    for size, (mean, deviation) in zip(SIZES, overall, strict=True):
-        score = f"({size} - {mean}D) / {deviation}D"
-        standardised[size] = f"IF(abs({score}) <= {_OUTLIER_DEVIATIONS}, {score}, NULL)"
-    products = products.select("product_id", "listed_category", "is_example", *named(**standardised))
-    model = _fit(products.where("is_example"), examples)
-    return _classify(products.where("NOT is_example"), model)
+    for size, (mean, deviation) in zip(SIZES, scales, strict=True):
+        score = (F.ln(size) - (mean or 0)) / max(deviation or 0, _SMALLEST_DEVIATION)
+        standardised[size] = F.when(F.abs(score) <= _OUTLIER_DEVIATIONS, score)
+    return products.withColumns(standardised)
 
 
-def _fit(examples: DataFrame, example_count: int) -> DataFrame:
-    """One row with an array of the categories, their product counts, means and variances."""
-    moments = {}
+def _fit(examples: DataFrame) -> Column:
+    """The model: an array of the categories with their product counts, means and variances."""
+    moments = []
     for size in SIZES:
-        squares = f"coalesce(var_pop({size}) * count({size}), 0) + {_PRIOR_PRODUCTS / 4}"
-        moments[f"{size}_mean"] = f"coalesce(avg({size}), 0)"
-        moments[f"{size}_variance"] = f"({squares}) / (count({size}) + {_PRIOR_PRODUCTS})"
-    categories = examples.groupBy("listed_category").agg(*named(products="count(*)", **moments))
-    largest = categories.orderBy(["products", "listed_category"], ascending=[False, True]).limit(1)
-    common = categories.where(f"products >= {_RAREST_SHARE * example_count}D")
-    return common.unionByName(largest).selectExpr("collect_list(struct(*))")
+        squares = F.zeroifnull(F.var_pop(size) * F.count(size)) + _PRIOR_PRODUCTS * _PRIOR_VARIANCE
+        variance = squares / (F.count(size) + _PRIOR_PRODUCTS)
+        mean = F.zeroifnull(F.avg(size))
+        moments.append(F.struct(mean.alias("mean"), variance.alias("variance")).alias(size))
+    categories = examples.groupBy("listed_category").agg(F.count("*").alias("products"), *moments)
+    common = categories.where(F.col("products") >= _RAREST_SHARE * examples.count())
+    largest = categories.orderBy(F.desc("products"), "listed_category").limit(1)
+    return common.unionByName(largest).select(F.collect_list(F.struct("*"))).scalar()
 
 
-def _classify(products: DataFrame, model: DataFrame) -> DataFrame:
-    misfit = " + ".join(
-        f"coalesce(pow({size} - c.{size}_mean, 2) / c.{size}_variance + ln(c.{size}_variance), 0)"
-        for size in SIZES
-    )
-    costs = f"transform(model, c -> struct({misfit} - 2 * ln(c.products), c.listed_category AS name))"
-    return products.withColumn("model", model.scalar()).selectExpr(
-        "product_id", "listed_category", f"array_min({costs}).name AS predicted_category"
-    )
+def _cost(category: Column) -> Column:
+    """How unlikely the category is for the product, as minus twice the log of its weight."""
+    cost = -2 * F.ln(category["products"])
+    for size in SIZES:
+        mean, variance = category[size]["mean"], category[size]["variance"]
+        cost += F.zeroifnull((F.col(size) - mean) ** 2 / variance + F.ln(variance))
+    return F.struct(cost, category["listed_category"].alias("name"))

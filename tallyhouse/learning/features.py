@@ -1,48 +1,65 @@
 """Turning dirty measurements and categories of any cardinality into numbers for a linear model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import lookup
 
 _FOLDS = 10
 # A group's effect is halved when it rests on this many rows.
 _SHRINKAGE = 5
 
+Grouping = Sequence[ColumnOrName]
+
+
+class Measure(NamedTuple):
+    """A number that describes a row, and the range outside of which it is an entry error."""
+
+    value: Column
+    least: float
+    most: float
+
+    def features(self) -> list[Column]:
+        """The value, or 0 where it is null or implausible, and a flag for that case."""
+        is_plausible = self.value.between(self.least, self.most)
+        return [F.when(is_plausible, self.value).otherwise(0), F.when(is_plausible, 0).otherwise(1)]
+
 
 def with_features(
     rows: DataFrame,
     row_id: str,
-    outcome: str,
-    groups: Sequence[str],
-    measures: Mapping[str, tuple[float, float]],
+    outcome: Column,
+    groupings: Sequence[Grouping],
+    measures: Sequence[Measure],
 ) -> DataFrame:
-    """Add a ``features`` vector made of the effects of ``groups`` and of ``measures``.
+    """Add the array ``features``: the effect of the row's group in each grouping, and measures.
 
     A group's effect is how far its mean ``outcome`` lies from the overall mean. ``outcome`` must
     be null wherever the model may not see it. A row's own fold is left out of its group, so that
-    no row learns from its own outcome. Measures are formulas with their plausible range; other
-    values, and nulls, are flagged as unknown.
+    no row learns from its own outcome.
     """
-    (overall,) = rows.selectExpr(f"coalesce(avg({outcome}), 0)").first()
-    keys = {f"group_{place}": f"struct({group})" for place, group in enumerate(groups)}
-    folded = rows.select("*", *named(fold=f"pmod(hash({row_id}), {_FOLDS})", **keys))
-    described, features = folded, []
-    for key in keys:
-        tallies = folded.groupBy(key, "fold").agg(
-            *named(total=f"coalesce(sum({outcome}), 0)", known=f"count({outcome})")
-        )
-        total, known = (f"(sum({n}) OVER (PARTITION BY {key}) - {n})" for n in ("total", "known"))
-        effect = f"({total} - {overall}D * {known}) / ({known} + {_SHRINKAGE})"
-        effects = tallies.selectExpr(key, "fold", f"{effect} AS {key}_effect")
-        described = lookup(described, effects, [key, "fold"])
-        features.append(f"{key}_effect")
-    for measure, (least, most) in measures.items():
-        plausible = f"{measure} >= {least} AND {measure} <= {most}"
-        features += [f"IF({plausible}, {measure}, 0)", f"IF({plausible}, 0, 1)"]
-    inputs = {f"feature_{place}": f"double({formula})" for place, formula in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(described.select(*rows.columns, *named(**inputs))).drop(*inputs)
+    (overall,) = rows.select(F.zeroifnull(F.avg(outcome))).first()
+    groups = {f"group_{place}": F.struct(*columns) for place, columns in enumerate(groupings)}
+    folded = rows.withColumns({"fold": F.pmod(F.hash(row_id), _FOLDS), **groups})
+    described = folded
+    for group in groups:
+        described = lookup(described, _effects(folded, group, outcome, overall), [group, "fold"])
+    features = [F.col(f"{group}_effect") for group in groups]
+    features += [feature for measure in measures for feature in measure.features()]
+    return described.select(*rows.columns, F.array(*features).cast("array<double>").alias("features"))
+
+
+def _effects(folded: DataFrame, group: str, outcome: Column, overall: float) -> DataFrame:
+    """The group's effect as each fold may see it. A window holds one row per fold."""
+    tallies = folded.groupBy(group, "fold").agg(
+        F.zeroifnull(F.sum(outcome)).alias("total"), F.count(outcome).alias("known")
+    )
+    total, known = (
+        F.sum(name).over(Window.partitionBy(group)) - F.col(name) for name in ("total", "known")
+    )
+    effect = (total - known * overall) / (known + _SHRINKAGE)
+    return tallies.select(group, "fold", effect.alias(f"{group}_effect"))

@@ -6,9 +6,9 @@ learned from all states together, and each state gets its recent share of the re
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.market import open_market
 from tallyhouse.session import checkpoint
 
@@ -23,45 +23,46 @@ def forecast_state_orders(
     lines = open_market(spark, folder).sold_lines("customer_state", "order_date", "order_id")
     daily = checkpoint(
         lines.where("customer_state IS NOT NULL")
-        .groupBy("customer_state", *named(day="order_date"))
-        .agg(*named(orders="count(DISTINCT order_id)"))
+        .groupBy("customer_state", F.col("order_date").alias("day"))
+        .agg(F.count_distinct("order_id").alias("orders"))
     )
-    start, end = (f"DATE '{day}'" for day in (first_day, first_day + timedelta(days - 1)))
-    past = (
-        daily.where(f"day < {start}")
-        .selectExpr("*", f"(datediff({start}, day) - 1) DIV 7 AS weeks_ago")
-        .selectExpr("*", f"IF(weeks_ago < {_SHARE_WEEKS}, orders, 0) AS recent")
-    )
-    states = past.groupBy("customer_state").agg(*named(recent="sum(recent)"))
+    start, end = F.lit(first_day), F.lit(first_day + timedelta(days - 1))
+    weeks_ago = F.floor((F.datediff(start, "day") - 1) / 7)
+    recent = F.when(weeks_ago < _SHARE_WEEKS, F.col("orders")).otherwise(0)
+    past = daily.where(F.col("day") < start).withColumns({"weeks_ago": weeks_ago, "recent": recent})
     return (
-        states.selectExpr("*", f"explode(sequence({start}, {end})) AS day")
+        past.groupBy("customer_state")
+        .agg(F.sum("recent").alias("recent"))
+        .withColumn("day", F.explode(F.sequence(start, end)))
         .join(daily, ["customer_state", "day"], "left")
-        .selectExpr(
+        .select(
             "customer_state",
-            "day AS forecast_date",
-            "coalesce(orders, 0) AS actual_orders",
-            f"recent * {_orders_per_recent_order(past, start)} AS forecast_orders",
+            F.col("day").alias("forecast_date"),
+            F.zeroifnull("orders").alias("actual_orders"),
+            (_weekly_trend(past, start) * _share_of_week(past)).alias("forecast_orders"),
         )
     )
 
 
-def _orders_per_recent_order(past: DataFrame, start: str) -> str:
-    """A formula of ``day``: a least-squares line through weekly totals, spread over weekdays."""
-    in_trend = f"FILTER (WHERE weeks_ago < {_TREND_WEEKS})"
-    by_weekday = ", ".join(f"sum(IF(weekday(day) = {day}, recent, 0))" for day in range(7))
-    weeks, total, moment, recent, weekdays = past.selectExpr(
-        f"least(max(weeks_ago) + 1, {_TREND_WEEKS})",
-        f"coalesce(sum(orders) {in_trend}, 0)",
-        f"coalesce(sum(orders * weeks_ago) {in_trend}, 0)",
-        "sum(recent)",
-        f"array({by_weekday})",
+def _weekly_trend(past: DataFrame, start: Column) -> Column:
+    """All states' orders in the week around ``day``: a least-squares line through past weeks."""
+    orders = F.when(F.col("weeks_ago") < _TREND_WEEKS, F.col("orders"))
+    oldest, total, moment = past.select(
+        F.max("weeks_ago"), F.sum(orders), F.sum(orders * F.col("weeks_ago"))
     ).first()
-    if not recent:
-        return "0D"
+    if not total:
+        return F.lit(0.0)
     # Weeks without orders have no rows, so the sums over all weeks are written in closed form.
+    weeks = min(oldest + 1, _TREND_WEEKS)
     middle, spread = (weeks - 1) / 2, weeks * (weeks**2 - 1) / 12
     growth = (middle * total - moment) / spread if spread else 0.0
-    weeks_past_middle = f"({middle}D + (datediff(day, {start}) + 4) / 7)"
-    weekly = f"greatest({total / weeks}D + {growth}D * {weeks_past_middle}, 0D)"
-    shares = ", ".join(f"{orders / recent}D" for orders in weekdays)
-    return f"{weekly} * array({shares})[weekday(day)] / {recent}"
+    weeks_past_middle = middle + (F.datediff("day", start) + 4) / 7
+    return F.greatest(total / weeks + growth * weeks_past_middle, F.lit(0.0))
+
+
+def _share_of_week(past: DataFrame) -> Column:
+    """The part of a week's orders that falls on the weekday of ``day`` in a state with ``recent``."""
+    by_weekday = dict(past.groupBy(F.weekday("day")).sum("recent").collect())
+    all_recent = sum(by_weekday.values()) or 1
+    weekday_shares = F.lit([by_weekday.get(weekday, 0) / all_recent for weekday in range(7)])
+    return weekday_shares[F.weekday("day")] * F.col("recent") / all_recent

@@ -7,15 +7,17 @@ order's true outcome is returned beside the estimate, and is never an input.
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.analytics.delivery import with_distance
-from tallyhouse.functions import named
+from tallyhouse.analytics.delivery import ZIP_COLUMNS, with_distance
+from tallyhouse.functions.measures import clamped
 from tallyhouse.learning import SCORING_STARTS
-from tallyhouse.learning.features import with_features
+from tallyhouse.learning.features import Grouping, Measure, with_features
 from tallyhouse.market import Market, open_market
 from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.session import checkpoint, written
@@ -23,37 +25,20 @@ from tallyhouse.session import checkpoint, written
 _REGULARISATION = 0.001
 # Longer and negative durations are nearly always wrong dates, and must not drag a fit along.
 _LONGEST_DELIVERY = 45
-_USUAL_DAYS = (
-    f"CASE WHEN delivery_days > {_LONGEST_DELIVERY} THEN {_LONGEST_DELIVERY}"
-    " WHEN delivery_days < 1 THEN 1 ELSE delivery_days END"
-)
-_PROMISED_DAYS = "datediff(estimated_date, order_date)"
-
-_SHIPPING_COLUMNS = (
-    *("seller_id", "seller_state", "customer_state", "payment_type"),
-    *("freight_value", "estimated_date", "delivery_days"),
-)
-_SHIPPING_GROUPS = (
-    "seller_id",
-    "customer_state",
-    "seller_state, customer_state",
-    "payment_type",
-    "month(order_date)",
-)
-_SHIPPING_MEASURES = {
-    _PROMISED_DAYS: (0, 90),
-    "freight_value": (0, 200),
-    "int(seller_state = customer_state)": (0, 1),
-}
+# Beyond this many days late, a review gets no worse.
+_LONGEST_DELAY = 14
+
+_PARTY_COLUMNS = ("seller_id", "seller_state", "customer_state", "payment_type")
+_TIMING_COLUMNS = ("estimated_date", "delivery_days", "is_late")
+_SHIPPING_COLUMNS = (*_PARTY_COLUMNS, *_TIMING_COLUMNS, "freight_value")
 
 
 def predict_late_delivery(
     spark: SparkSession, folder: str, scoring_starts: date = SCORING_STARTS
 ) -> DataFrame:
     """Each new order's risk of arriving after its estimate, from what is known at purchase."""
-    orders = _orders(open_market(spark, folder), scoring_starts, (*_SHIPPING_COLUMNS, "is_late"))
-    described = _described(orders, _USUAL_DAYS, _SHIPPING_GROUPS, _SHIPPING_MEASURES)
-    return _probabilities(described, "is_late", "late_probability")
+    orders = _orders(open_market(spark, folder), scoring_starts, _SHIPPING_COLUMNS)
+    return _probabilities(_with_shipping_features(orders), "is_late", "late_probability")
 
 
 def predict_delivery_days(
@@ -65,59 +50,91 @@ def predict_delivery_days(
     With nothing to learn from, the estimate given to the customer stands.
     """
     market = open_market(spark, folder)
-    zips = ("seller_zip_code_prefix", "customer_zip_code_prefix")
-    orders = with_distance(_orders(market, scoring_starts, (*_SHIPPING_COLUMNS, *zips)), market)
-    measures = _SHIPPING_MEASURES | {"distance_km": (0, 5000)}
-    described = _described(orders, _USUAL_DAYS, _SHIPPING_GROUPS, measures)
-    training, scored = _split(described, f"log1p({_USUAL_DAYS})")
-    days = _PROMISED_DAYS
-    if not training.isEmpty():
-        scored = LinearRegression(regParam=_REGULARISATION).fit(training).transform(scored)
-        days = f"round(least(expm1(prediction), {_LONGEST_DELIVERY}), 4)"
-    return scored.selectExpr("order_id", "delivery_days", f"greatest({days}, 0D) AS predicted_days")
+    orders = _orders(market, scoring_starts, (*_SHIPPING_COLUMNS, *ZIP_COLUMNS))
+    distance = Measure(F.col("distance_km"), 0, 5000)
+    described = _with_shipping_features(with_distance(orders, market), distance)
+    score = _fit(LinearRegression(regParam=_REGULARISATION), described, F.log1p(_usual_days()))
+    days = _promised_days() if score is None else clamped(F.expm1(score), 0, _LONGEST_DELIVERY)
+    predicted = F.round(F.greatest(days, F.lit(0.0)), 4).alias("predicted_days")
+    return described.where("NOT is_past").select("order_id", "delivery_days", predicted)
 
 
 def predict_low_review(
     spark: SparkSession, folder: str, scoring_starts: date = SCORING_STARTS
 ) -> DataFrame:
     """Each delivered order's risk of a score of 2 or less, from its delay and its seller."""
-    columns = ("seller_id", "estimated_date", "delivery_days", "is_late", "review_score")
+    columns, score = ("seller_id", "review_score", *_TIMING_COLUMNS), F.col("review_score")
     delivered = (
         _orders(open_market(spark, folder), scoring_starts, columns)
         .where("delivery_days IS NOT NULL")
-        .selectExpr("*", "review_score <= 2 AS is_low")
+        .withColumn("is_low", score <= 2)
     )
-    measures = {
-        "int(is_late)": (0, 1),
-        f"least(greatest(delivery_days - {_PROMISED_DAYS}, 0), 14)": (0, 14),
-    }
-    valid_score = "IF(review_score IN (1, 2, 3, 4, 5), review_score, NULL)"
-    described = _described(delivered, valid_score, ["seller_id"], measures)
+    delay = clamped(F.col("delivery_days") - _promised_days(), 0, _LONGEST_DELAY)
+    measures = [Measure(F.col("is_late").cast("int"), 0, 1), Measure(delay, 0, _LONGEST_DELAY)]
+    described = _described(delivered, F.when(score.between(1, 5), score), [["seller_id"]], measures)
     return _probabilities(described, "is_low", "low_probability")
 
 
 def _orders(market: Market, scoring_starts: date, columns: Sequence[str]) -> DataFrame:
     """One row per order, whose first line speaks for it where lines differ."""
     lines = market.lines("order_id", "order_item_id", "order_date", *columns)
-    return one_per_key(lines, ["order_id"], order="order_item_id").selectExpr(
-        "order_id", "order_date", *columns, f"order_date < DATE '{scoring_starts}' AS is_past"
+    return one_per_key(lines, ["order_id"], order="order_item_id").select(
+        "order_id", "order_date", *columns, (F.col("order_date") < scoring_starts).alias("is_past")
     )
 
 
-def _described(orders: DataFrame, outcome: str, groups: Sequence[str], measures: dict) -> DataFrame:
-    past_outcome = f"IF(is_past, {outcome}, NULL)"
-    return checkpoint(with_features(written(orders), "order_id", past_outcome, groups, measures))
+def _usual_days() -> Column:
+    return clamped(F.col("delivery_days"), 1, _LONGEST_DELIVERY)
 
 
-def _split(described: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-    labelled = described.where("is_past").select("features", *named(label=f"double({label})"))
-    return labelled.where("label IS NOT NULL"), described.where("NOT is_past")
+def _promised_days() -> Column:
+    return F.datediff("estimated_date", "order_date")
 
 
-def _probabilities(described: DataFrame, flag: str, name: str) -> DataFrame:
-    training, scored = _split(described, flag)
+def _with_shipping_features(orders: DataFrame, *more_measures: Measure) -> DataFrame:
+    groupings = [
+        ["seller_id"],
+        ["customer_state"],
+        ["seller_state", "customer_state"],
+        ["payment_type"],
+        [F.month("order_date")],
+    ]
+    measures = [
+        Measure(_promised_days(), 0, 90),
+        Measure(F.col("freight_value"), 0, 200),
+        Measure((F.col("seller_state") == F.col("customer_state")).cast("int"), 0, 1),
+        *more_measures,
+    ]
+    return _described(orders, _usual_days(), groupings, measures)
+
+
+def _described(
+    orders: DataFrame, outcome: Column, groupings: Sequence[Grouping], measures: Sequence[Measure]
+) -> DataFrame:
+    past_outcome = F.when(F.col("is_past"), outcome)
+    return checkpoint(with_features(written(orders), "order_id", past_outcome, groupings, measures))
+
+
+def _fit(linear_model: Estimator, described: DataFrame, label: Column) -> Column | None:
+    """Learn ``label`` from the past orders and return the model's linear score, if there are any.
+
+    The score is a plain expression, so scoring stays in generated code and ships no model.
+    """
+    training = (
+        described.where("is_past")
+        .select(array_to_vector(F.col("features")), label.cast("double"))
+        .toDF("features", "label")
+        .where("label IS NOT NULL")
+    )
     if training.isEmpty():
-        return scored.selectExpr("order_id", flag, f"0.5D AS {name}")
-    model = LogisticRegression(regParam=_REGULARISATION, family="binomial").fit(training)
-    chances = model.transform(scored).withColumn("chances", vector_to_array("probability"))
-    return chances.selectExpr("order_id", flag, f"round(chances[1], 6) AS {name}")
+        return None
+    model, features = linear_model.fit(training), F.col("features")
+    weights = model.coefficients.toArray().tolist()
+    return sum(features[place] * weight for place, weight in enumerate(weights)) + model.intercept
+
+
+def _probabilities(described: DataFrame, flag: str, name: str) -> DataFrame:
+    regression = LogisticRegression(regParam=_REGULARISATION, family="binomial")
+    log_odds = _fit(regression, described, F.col(flag))
+    chance = F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
+    return described.where("NOT is_past").select("order_id", flag, F.round(chance, 6).alias(name))

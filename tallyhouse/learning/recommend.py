@@ -6,9 +6,9 @@ everybody's, and then of a product, by its popularity within the category.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.learning import SCORING_STARTS
 from tallyhouse.market import open_market
 from tallyhouse.operators.joins import lookup
@@ -17,35 +17,38 @@ from tallyhouse.session import written
 
 # Everybody's taste weighs as much as this many of the customer's own purchases.
 _CROWD_WEIGHT = 5
-# No category has this name, so it can stand for the list of all products.
-_ALL_PRODUCTS = "''"
+# No category has this name, so it can stand for the shelf that holds all products.
+_ALL_PRODUCTS = ""
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """The ``count`` best products not yet bought, from rows of customer, product and category.
 
-    Customers are never crossed with the catalogue. Within a category the score follows
-    popularity, so whoever owns n of its products finds their best among its top ``count + n``.
-    The same holds for the list of all products, which covers the categories they never bought in.
+    Customers are never crossed with the catalogue, yet no better product is missed. On the shelf
+    of a category the score follows popularity, so whoever owns n of its products finds their best
+    among its first ``count + n``. The same holds for the shelf of all products, which covers the
+    categories that they never bought in.
     """
     history = written(purchases.toDF("customer_id", "product_id", "category").dropna().distinct())
-    owned = history.groupingSets(
-        [["customer_id", "category"], ["customer_id"]], "customer_id", "category"
-    ).agg(*named(shelf=f"coalesce(category, {_ALL_PRODUCTS})", owned="count(*)"))
-    browsing = owned.selectExpr(
-        "customer_id", "shelf", "owned", f"explode(sequence(0, {_tier(f'owned + {count}')})) AS tier"
+    depth = F.col("owned") + count
+    browsing = (
+        history.withColumn("shelf", F.explode(F.array("category", F.lit(_ALL_PRODUCTS))))
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth))))
     )
-    score = f"IF(shelf = {_ALL_PRODUCTS}, 0, owned) * category_share + {_CROWD_WEIGHT} * share"
+    own_weight = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned"))
+    score = own_weight * F.col("category_share") + _CROWD_WEIGHT * F.col("share")
     pair = ["customer_id", "product_id"]
-    best_first = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(browsing, _shelves(history), ["shelf", "tier"], "inner")
-        .where(f"place <= owned + {count}")
+        .where(F.col("place") <= depth)
         .groupBy(*pair)
-        .agg(*named(score=f"max({score})"))
+        .agg(F.max(score).alias("score"))
         .join(history, pair, "anti")
-        .selectExpr("customer_id", f"{best_first} AS rank_no", "product_id")
-        .where(f"rank_no <= {count}")
+        .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id")
+        .where(F.col("rank_no") <= count)
     )
 
 
@@ -54,26 +57,27 @@ def recommend_products(
 ) -> DataFrame:
     """For each customer who bought before ``history_ends``, products they have not bought yet."""
     columns = ("customer_id", "product_id", "category_name_en")
-    lines = open_market(spark, folder).sold_lines("order_date", *columns)
-    return recommend(lines.where(f"order_date < DATE '{history_ends}'").select(*columns), count)
+    lines = open_market(spark, folder).during(None, history_ends).sold_lines("order_date", *columns)
+    return recommend(lines.where(F.col("order_date") < history_ends).select(*columns), count)
 
 
 def _shelves(history: DataFrame) -> DataFrame:
     """Each product twice: at its place by buyers in its category, and among all products."""
-    products = history.groupBy("product_id", "category").agg(*named(buyers="count(*)"))
-    categories = history.groupBy("category").agg(*named(category_buyers="count(*)"))
-    order = ["buyers DESC", "product_id"]
-    overall = running_sums(in_slices(products, order), order, overall_place="1")
-    placed = running_sums(overall, order, ["category"], category_place="1")
-    shelves = lookup(placed, categories, "category").selectExpr(
+    products = history.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
+    categories = history.groupBy("category").agg(F.count("*").alias("category_buyers"))
+    order = [F.desc("buyers"), "product_id"]
+    overall = running_sums(in_slices(products, order), order, overall_place=F.lit(1))
+    placed = running_sums(overall, order, ["category"], category_place=F.lit(1))
+    places = F.create_map("category", "category_place", F.lit(_ALL_PRODUCTS), "overall_place")
+    shelves = lookup(placed, categories, "category").select(
         "product_id",
-        "buyers / category_buyers AS category_share",
-        f"try_divide(buyers, {history.count()}) AS share",
-        f"stack(2, category, category_place, {_ALL_PRODUCTS}, overall_place) AS (shelf, place)",
+        F.try_divide("buyers", "category_buyers").alias("category_share"),
+        F.try_divide("buyers", F.lit(history.count())).alias("share"),
+        F.explode(places).alias("shelf", "place"),
     )
-    return written(shelves.selectExpr("*", f"{_tier('place')} AS tier"))
+    return written(shelves.withColumn("tier", _tier(F.col("place"))))
 
 
-def _tier(place: str) -> str:
+def _tier(place: Column) -> Column:
     """Places 1 to 15 are tier 0, and each further tier is twice as long as the one before."""
-    return f"greatest(length(bin({place})) - 4, 0)"
+    return F.greatest(F.length(F.bin(place)) - 4, F.lit(0))

@@ -2,47 +2,32 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import purchase_profiles
-from tallyhouse.functions import named
+from tallyhouse.learning.clustering import with_clusters
 from tallyhouse.market import EXPORT_DATE, open_market
-from tallyhouse.session import checkpoint, in_parallel
+from tallyhouse.session import checkpoint
 
-_FEATURES = {
-    "recency": "double(recency_days)",
-    "frequency": "ln(orders)",
-    "spend": "log1p(greatest(revenue, 0))",
-}
-_STARTS = 3
-
-
-def best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several k-means fits on ``features``, since one start can end badly."""
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, tol=0.01).fit(points)
-
-    fits = in_parallel(points.sparkSession, fit, range(_STARTS))
-    return min(fits, key=lambda model: model.summary.trainingCost)
+# A feature that varies less than this is constant but for rounding errors.
+_SMALLEST_DEVIATION = 1e-12
 
 
 def customer_segments(
     spark: SparkSession, folder: str, segments: int = 5, today: date = EXPORT_DATE
 ) -> DataFrame:
-    """Each buying customer's purchase profile and segment, from k-means on standardised features."""
+    """Each buying customer's purchase profile and segment, by k-means on standardised features."""
     profiles = checkpoint(purchase_profiles(open_market(spark, folder), today))
-    moments = (f"struct(avg({feature}), stddev_pop({feature}))" for feature in _FEATURES.values())
-    customers, *scales = profiles.selectExpr("count(*)", *moments).first()
+    features = [F.col("recency_days"), F.ln("orders"), F.log1p(F.greatest("revenue", F.lit(0)))]
+    moments = [F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]
+    customers, *scales = profiles.select(F.count("*"), *moments).first()
     if not customers:
-        return profiles.selectExpr("*", "0 AS segment")
-    standardised = {
-        name: f"({feature} - {mean}D) / {deviation}D" if deviation > 1e-12 else "0D"
-        for (name, feature), (mean, deviation) in zip(_FEATURES.items(), scales, strict=True)
-    }
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    points = assembler.transform(profiles.select("*", *named(**standardised)))
-    clustered = best_clustering(points, segments).transform(points)
-    return clustered.selectExpr(*profiles.columns, "prediction AS segment")
+        return profiles.withColumn("segment", F.lit(0))
+    standardised = [
+        (feature - mean) / deviation if deviation > _SMALLEST_DEVIATION else F.lit(0.0)
+        for feature, (mean, deviation) in zip(features, scales, strict=True)
+    ]
+    points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    return with_clusters(points, segments, "segment").drop("features")

@@ -8,88 +8,91 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.text import trimmed
-from tallyhouse.learning.segments import best_clustering
+from tallyhouse.learning.clustering import with_clusters
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import REVIEWS
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, from_records
 
 _VOCABULARY_SIZE = 1000
 _TERMS_PER_TOPIC = 8
 _WORD = r"[\p{L}\p{M}]{2,}"
+# Every comment is given this word, so its uses count the comments themselves.
+_EVERY_COMMENT = ""
 
 
 def with_topics(
     documents: DataFrame, text: str, topics: int, languages: Sequence[str] = ("english",)
 ) -> DataFrame:
     """Replace ``text`` by a ``topic``, its size in ``topic_comments``, and its ``topic_terms``."""
-    kept = [name for name in documents.columns if name != text]
-    stop_words = [word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)]
-    tokens = f"array_distinct(regexp_extract_all(lower({text}), r'{_WORD}', 0)) AS tokens"
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words)
-    worded = checkpoint(remover.transform(documents.selectExpr(*kept, tokens)).drop("tokens"))
+    worded = checkpoint(_with_words(documents, text, languages))
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
     vectorizer = counter.fit(worded)
     vocabulary = vectorizer.vocabulary
     if len(vocabulary) < topics or worded.count() < topics:
-        assigned = worded.selectExpr("*", "0 AS topic")
+        assigned = worded.withColumn("topic", F.lit(0))
     else:
-        projection = Pipeline(
-            stages=[
-                vectorizer,
-                IDF(inputCol="counts", outputCol="weights"),
-                Normalizer(inputCol="weights", outputCol="direction"),
-                PCA(inputCol="direction", outputCol="features", k=topics - 1),
-            ]
-        ).fit(worded)
-        points = checkpoint(projection.transform(worded).select(*worded.columns, "features"))
-        clustered = best_clustering(points, topics).transform(points)
-        assigned = clustered.selectExpr(*worded.columns, "prediction AS topic")
-    labelled = assigned.join(F.broadcast(_describe_topics(assigned, vocabulary)), "topic")
-    return labelled.select(*kept, "topic", "topic_comments", "topic_terms")
+        stages = [
+            vectorizer,
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="direction"),
+            PCA(inputCol="direction", outputCol="features", k=topics - 1),
+        ]
+        projected = Pipeline(stages=stages).fit(worded).transform(worded)
+        points = checkpoint(projected.select(*worded.columns, "features"))
+        assigned = with_clusters(points, topics, "topic").drop("features")
+    one_row_per_topic = _describe_topics(assigned, vocabulary)
+    labelled = assigned.join(F.broadcast(one_row_per_topic), "topic")
+    return labelled.select(*assigned.columns, "topic_comments", "topic_terms").drop("words")
 
 
 def review_complaint_topics(
     spark: SparkSession, folder: str, topics: int = 4, languages: Sequence[str] = ("english",)
 ) -> DataFrame:
     """Every commented review with a score of 2 or less, with the theme that it belongs to."""
-    comment = trimmed("concat_ws(' ', review_comment_title, review_comment_message)")
+    comment = trimmed(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
     complaints = (
         open_market(spark, folder)
         .cleaned(REVIEWS)
-        .selectExpr("order_id", "review_id", "review_score", f"{comment} AS comment")
+        .select("order_id", "review_id", "review_score", comment.alias("comment"))
         .where("review_score <= 2 AND comment != ''")
     )
     return with_topics(complaints, "comment", topics, languages)
 
 
+def _with_words(documents: DataFrame, text: str, languages: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by its distinct lower-case ``words``, without the languages' stop words."""
+    stop_words = [word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)]
+    tokens = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    remover = StopWordsRemover(inputCol=text, outputCol="words", stopWords=stop_words)
+    return remover.transform(documents.withColumn(text, tokens)).drop(text)
+
+
 def _describe_topics(assigned: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """One row per topic, with the words that it uses most in excess of their overall rate.
 
-    The empty word counts the comments themselves. The windows see at most one row per topic and
-    word of the vocabulary.
+    The windows and lists see at most one row per topic and word of the vocabulary.
     """
-    words = ", ".join(f"'{word}'" for word in ("", *vocabulary))
+    known = [(word,) for word in (_EVERY_COMMENT, *vocabulary)]
     uses = (
-        assigned.selectExpr("topic", "explode(array_append(words, '')) AS word")
-        .where(f"word IN ({words})")
+        assigned.select("topic", F.explode(F.array_append("words", _EVERY_COMMENT)).alias("word"))
+        .join(from_records(assigned.sparkSession, known, "word string"), "word", "semi")
         .groupBy("topic", "word")
-        .agg(*named(uses="count(*)"))
-        .selectExpr("*", "sum(uses) OVER (PARTITION BY word) AS all_uses")
+        .agg(F.count("*").alias("uses"))
+        .withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
     )
-    topic_share = "max(IF(word = '', uses / all_uses, 0)) OVER (PARTITION BY topic)"
-    telling = "sort_array(collect_list(struct(shortfall, word)) FILTER (WHERE word != '')).word"
+    is_word = F.col("word") != _EVERY_COMMENT
+    share_of_comments = F.when(~is_word, F.col("uses") / F.col("all_uses"))
+    expected = F.col("all_uses") * F.max(share_of_comments).over(Window.partitionBy("topic"))
+    telling = F.sort_array(F.collect_list(F.when(is_word, F.struct("shortfall", "word"))))["word"]
     return (
-        uses.selectExpr("*", f"all_uses * {topic_share} - uses AS shortfall")
+        uses.withColumn("shortfall", expected - F.col("uses"))
         .groupBy("topic")
         .agg(
-            *named(
-                topic_comments="max(uses)",
-                topic_terms=f"array_join(slice({telling}, 1, {_TERMS_PER_TOPIC}), ', ')",
-            )
+            F.max("uses").alias("topic_comments"),
+            F.array_join(F.slice(telling, 1, _TERMS_PER_TOPIC), ", ").alias("topic_terms"),
         )
     )

@@ -5,10 +5,13 @@ it holds raw Parquet tables, the same rows are derived on the fly.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key
 from tallyhouse.model import dimensions, fact
@@ -24,7 +27,6 @@ from tallyhouse.model.cleaning import (
     cleaned_products,
     translated,
 )
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.raw import Source, parquet_source
 from tallyhouse.sources.schemas import column_types
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,23 +34,39 @@ from tallyhouse.sources.warehouse import Warehouse
 EXPORT_DATE = date(2020, 1, 1)
 """The day on which raw tables count as exported, unless the caller names another."""
 
-_DIMENSION_COLUMNS = {
-    "customer": ("customer_id", "customer_city", "customer_state"),
-    "product": ("product_id", "category_name_en"),
-    "seller": ("seller_id", "seller_city", "seller_state"),
-}
-# These never reach the star schema, so a warehouse supplies them from its cleaned tables.
-_CLEANED_ONLY_COLUMNS = {
-    "customer": ("customer_unique_id", "customer_zip_code_prefix"),
-    "product": (),
-    "seller": ("seller_zip_code_prefix",),
-}
-_RULES = {"customer": CUSTOMERS, "product": PRODUCTS, "seller": SELLERS}
+
+class _Party(NamedTuple):
+    """What a line can show of its customer, product or seller, and where a warehouse keeps it."""
+
+    name: str
+    rules: Rules
+    in_dimension: tuple[str, ...]
+    in_cleaned_table: tuple[str, ...] = ()
+
+
+_PARTIES = (
+    _Party(
+        "customer",
+        CUSTOMERS,
+        ("customer_id", "customer_city", "customer_state"),
+        ("customer_unique_id", "customer_zip_code_prefix"),
+    ),
+    _Party("product", PRODUCTS, ("product_id", "category_name_en")),
+    _Party(
+        "seller", SELLERS, ("seller_id", "seller_city", "seller_state"), ("seller_zip_code_prefix",)
+    ),
+)
+
+
+def _parties_behind(columns: set[str]) -> list[_Party]:
+    return [party for party in _PARTIES if columns & {*party.in_dimension, *party.in_cleaned_table}]
 
 
 class Market(ABC):
     """Raw tables, cleaned tables, dimensions and order lines."""
 
+    calendar_years: Sequence[int] = dimensions.CALENDAR_YEARS
+
     @abstractmethod
     def raw(self, table: str) -> DataFrame:
         """A source table, uncleaned except that missing values are null."""
@@ -65,39 +83,36 @@ class Market(ABC):
     def customer_history(self) -> DataFrame:
         """Every version of every customer's location."""
 
+    @abstractmethod
+    def customer_exports(self) -> list[DataFrame]:
+        """The raw rows of all customer exports that are still at hand."""
+
+    @abstractmethod
+    def _lines(self, columns: set[str]) -> DataFrame:
+        """All lines, with at least those of the ``columns`` that come from a table."""
+
+    def during(self, first_day: date | None, last_day: date | None) -> "Market":
+        """A market with all lines purchased between two days, and as few others as is cheap."""
+        return self
+
     def lines(self, *columns: str) -> DataFrame:
         """These columns of all order lines. Only the tables that supply them are read.
 
-        Available are the fact's columns, ``order_date``, ``estimated_date``, ``revenue``,
-        ``category_name_en``, and the columns of cleaned customers and sellers.
+        Available are the fact's columns, those of cleaned customers and sellers, ``product_id``,
+        ``category_name_en``, ``order_date``, ``estimated_date``, ``revenue``, and the conditions
+        ``in_calendar`` and ``is_sold``.
         """
-        return self._with_revenue(columns).selectExpr(*columns)
-
-    def calendar_lines(self, *columns: str) -> DataFrame:
-        """Like ``lines``, for those purchased on a day of the calendar."""
-        return self._in_calendar(self._with_revenue(columns)).selectExpr(*columns)
+        derived = {
+            "revenue": fact.revenue,
+            "in_calendar": lambda: dimensions.in_calendar("order_date", self.calendar_years),
+            "is_sold": lambda: fact.is_sold(self.calendar_years),
+        }
+        selected = [derived[name]().alias(name) if name in derived else name for name in columns]
+        return self._lines(set(columns)).select(*selected)
 
     def sold_lines(self, *columns: str) -> DataFrame:
-        """Like ``calendar_lines``, without canceled, unavailable and status-less orders."""
-        lines = self._in_calendar(self._with_revenue(columns))
-        return lines.where(fact.IS_SALE).selectExpr(*columns)
-
-    def _with_revenue(self, columns: Collection[str]) -> DataFrame:
-        wanted = set(columns)
-        needed_dimensions = [
-            name
-            for name in fact.DIMENSIONS
-            if not wanted.isdisjoint(_DIMENSION_COLUMNS[name] + _CLEANED_ONLY_COLUMNS[name])
-        ]
-        return self._lines(wanted, needed_dimensions).selectExpr("*", f"{fact.REVENUE} AS revenue")
-
-    @abstractmethod
-    def _lines(self, wanted: set[str], needed_dimensions: list[str]) -> DataFrame:
-        """All lines, with at least the ``wanted`` columns."""
-
-    @abstractmethod
-    def _in_calendar(self, lines: DataFrame) -> DataFrame:
-        """The lines whose order date is a day of the calendar."""
+        """Like ``lines``, for sales on days of the calendar: the lines that count as revenue."""
+        return self.lines(*columns, "is_sold").where("is_sold").drop("is_sold")
 
 
 class RawMarket(Market):
@@ -122,43 +137,52 @@ class RawMarket(Market):
         archive, latest = self.customer_snapshots()
         return dimensions.customer_versions(None, archive.unionByName(latest))
 
+    def customer_exports(self) -> list[DataFrame]:
+        return [self.raw("past_customers"), self.raw(CUSTOMERS.source)]
+
     def customer_snapshots(self) -> tuple[DataFrame, DataFrame]:
         """Customer locations in the archived exports before the export date, and on that date."""
-        archive = self.raw("past_customers").where(f"export_date < DATE '{self._export_date}'")
+        archive = self.raw("past_customers").where(F.col("export_date") < self._export_date)
         latest = dimensions.customer_snapshot(self.cleaned(CUSTOMERS), self._export_date)
         return dimensions.export_snapshots(archive), latest
 
-    def _lines(self, wanted: set[str], needed_dimensions: list[str]) -> DataFrame:
+    def _lines(self, columns: set[str]) -> DataFrame:
         per_order = []
-        if not wanted.isdisjoint(fact.PAYMENT_COLUMNS):
+        if columns.intersection(fact.PAYMENT_COLUMNS):
             per_order.append(fact.payment_totals(self.cleaned(PAYMENTS)))
-        if "review_score" in wanted:
-            per_order.append(self.cleaned(REVIEWS).selectExpr("order_id", "review_score"))
+        if "review_score" in columns:
+            per_order.append(fact.review_scores(self.cleaned(REVIEWS)))
         return fact.order_lines(
             fact.order_measures(self.cleaned(ORDERS)),
             self.cleaned(ITEMS),
             per_order,
-            **{name: self._dimension(_RULES[name]) for name in needed_dimensions},
+            **{party.name: self._members(party.rules) for party in _parties_behind(columns)},
         )
 
-    def _dimension(self, rules: Rules) -> DataFrame:
+    def _members(self, rules: Rules) -> DataFrame:
         if rules is PRODUCTS:
             # Lines show no sizes, so the search for their medians is left out.
             return translated(rules.clean(self.raw(rules.source)), self.raw("raw_category_names"))
         return self.cleaned(rules)
 
-    def _in_calendar(self, lines: DataFrame) -> DataFrame:
-        return lines.where(dimensions.in_calendar("order_date_key"))
-
 
 class StoredMarket(Market):
-    """Everything read from one version of a loaded warehouse."""
+    """Everything read from a loaded warehouse; of the fact, only ``months`` if they are given."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, months: Collection[int] | None = None):
         self._warehouse = warehouse
+        self._months = months
+
+    @cached_property
+    def calendar_years(self) -> Sequence[int]:
+        """The years of the stored calendar, which may have been extended."""
+        if dimensions.DIM_DATE.name not in self._warehouse:
+            return dimensions.CALENDAR_YEARS
+        days = self._warehouse.read(dimensions.DIM_DATE.name)
+        return [year for (year,) in days.where("month = 1 AND day = 1").select("year").collect()]
 
     def raw(self, table: str) -> DataFrame:
-        return self._warehouse.read(table).selectExpr(*column_types(table))
+        return self._warehouse.read(table).select(*column_types(table))
 
     def cleaned(self, rules: Rules) -> DataFrame:
         return self._warehouse.read(rules.target)
@@ -169,23 +193,28 @@ class StoredMarket(Market):
     def customer_history(self) -> DataFrame:
         return self._warehouse.read(dimensions.DIM_CUSTOMER.name)
 
-    def _lines(self, wanted: set[str], needed_dimensions: list[str]) -> DataFrame:
-        lines = self._warehouse.read(fact.FACT_ORDERS.name)
-        for name in needed_dimensions:
+    def customer_exports(self) -> list[DataFrame]:
+        return [self.raw(CUSTOMERS.source)]
+
+    def during(self, first_day: date | None, last_day: date | None) -> Market:
+        first, last = (
+            day.year * 100 + day.month for day in (first_day or date.min, last_day or date.max)
+        )
+        return StoredMarket(self._warehouse, range(first, last + 1))
+
+    def _lines(self, columns: set[str]) -> DataFrame:
+        lines = self._warehouse.read(fact.FACT_ORDERS.name, self._months)
+        for name, rules, in_dimension, in_cleaned_table in _parties_behind(columns):
             key, natural_id = f"{name}_key", f"{name}_id"
-            members = self._warehouse.read(f"dim_{name}")
-            lines = lookup(lines, members.selectExpr(key, *_DIMENSION_COLUMNS[name]), key)
-            if extra := wanted.intersection(_CLEANED_ONLY_COLUMNS[name]):
-                cleaned = self.cleaned(_RULES[name]).selectExpr(natural_id, *sorted(extra))
-                lines = lookup(lines, cleaned, natural_id)
-        if "estimated_date" in wanted:
+            members = self._warehouse.read(f"dim_{name}").select(key, *in_dimension)
+            lines = lines.join(members, key, "left")
+            if columns.intersection(in_cleaned_table):
+                details = self.cleaned(rules).select(natural_id, *in_cleaned_table)
+                lines = lines.join(details, natural_id, "left")
+        if "estimated_date" in columns:
             orders = fact.order_measures(self.cleaned(ORDERS))
-            lines = lookup(lines, orders.selectExpr("order_id", "estimated_date"), "order_id")
-        return lines.selectExpr("*", f"{date_of_key('order_date_key')} AS order_date")
-
-    def _in_calendar(self, lines: DataFrame) -> DataFrame:
-        days = self._warehouse.read(dimensions.DIM_DATE.name)
-        return lookup(lines, days.selectExpr("date_key AS order_date_key"), "order_date_key", "semi")
+            lines = lines.join(orders.select("order_id", "estimated_date"), "order_id", "left")
+        return lines.withColumn("order_date", date_of_key(F.col("order_date_key")))
 
 
 def open_market(spark: SparkSession, folder: str) -> Market:

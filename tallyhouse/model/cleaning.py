@@ -1,16 +1,18 @@
 """The rules that turn each table's exported text into typed rows with one row per natural key.
 
-Every table goes through the same three steps: choose one copy of each key, read its values, and
-drop it if a value that the warehouse cannot do without is null. The choice comes first, so a
-readable copy never stands in for an unreadable chosen one.
+Every table goes through the same three steps: read the values, choose one copy of each key, and
+drop it if a value that the warehouse cannot do without is null. The choice comes before the drop,
+so a readable copy never stands in for an unreadable chosen one.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Literal
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.text import (
     as_amount,
     as_double,
@@ -20,7 +22,7 @@ from tallyhouse.functions.text import (
     trimmed,
     upper_case,
 )
-from tallyhouse.operators.dedupe import one_per_key
+from tallyhouse.operators.dedupe import Keep, one_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import exact_medians
 
@@ -37,7 +39,7 @@ PRODUCT_COLUMNS = ("product_id", "category_name", "category_name_en", *SIZES)
 
 @dataclass(frozen=True)
 class Rules:
-    """How one table is cleaned. ``keys`` and ``values`` map clean columns to formulas on raw ones.
+    """How one table is cleaned. ``columns`` builds the clean columns from the raw ones.
 
     A chosen row is dropped for ``drop_reason`` if its ``required`` column is null. The cleaning
     report counts the missing values of the raw columns in ``watched``.
@@ -45,85 +47,98 @@ class Rules:
 
     source: str
     target: str
-    keys: dict[str, str]
-    values: dict[str, str]
-    watched: tuple[str, ...] = ()
-    keep: Literal["first", "last"] = "first"
+    keys: tuple[str, ...]
+    columns: Callable[[], list[ColumnOrName]]
+    watched: tuple[str, ...]
+    keep: Keep = "first"
     required: str | None = None
     drop_reason: str | None = None
 
-    @property
-    def usable(self) -> str:
+    @cached_property
+    def usable(self) -> Column:
         """The condition under which a chosen row stays."""
-        return f"{self.required} IS NOT NULL" if self.required else "true"
+        return F.isnotnull(self.required) if self.required else F.lit(True)
 
-    def choose(self, raw: DataFrame) -> DataFrame:
-        """Each key's chosen row, typed, with its ``row_no``, ``copies`` and ``missing_values``."""
-        missing = " + ".join(f"int({name} IS NULL)" for name in self.watched) or "0"
-        typed = raw.select("row_no", *named(**self.keys, **self.values, missing_values=missing))
-        return one_per_key(typed, list(self.keys), self.keep)
+    @cached_property
+    def _columns(self) -> list[ColumnOrName]:
+        return self.columns()
+
+    def typed(self, raw: DataFrame, *extra: ColumnOrName) -> DataFrame:
+        """Every raw row with its ``row_no``, its values read, and any ``extra`` columns."""
+        return raw.select("row_no", *self._columns, *extra)
+
+    def choose(self, typed: DataFrame) -> DataFrame:
+        """Each key's chosen row, usable or not, with the key's number of ``copies``."""
+        return one_per_key(typed, self.keys, self.keep)
 
     def finish(self, chosen: DataFrame) -> DataFrame:
         """The usable rows among the chosen ones, without bookkeeping columns."""
-        return chosen.where(self.usable).selectExpr(*self.keys, *self.values)
+        usable = chosen.where(self.usable) if self.required else chosen
+        return usable.drop("row_no", "copies")
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The cleaned table."""
-        return self.finish(self.choose(raw))
+        return self.finish(self.choose(self.typed(raw)))
 
 
-def _as_written(*names: str) -> dict[str, str]:
-    return {name: name for name in names}
+Cleaned = Callable[[Rules], DataFrame]
+"""Anything that returns a cleaned table for its rules."""
 
 
-def _location(party: str) -> dict[str, str]:
-    city, state = f"{party}_city", f"{party}_state"
-    return {
-        city: f"coalesce({lower_case(city)}, 'unknown')",
-        state: f"coalesce({upper_case(state)}, 'UNKNOWN')",
-    }
+def _read(reader: Callable[[str], Column], name: str, default: object = None) -> Column:
+    value = reader(name) if default is None else F.coalesce(reader(name), F.lit(default))
+    return value.alias(name)
 
 
 CUSTOMERS = Rules(
     source="raw_customers",
     target="clean_customers",
-    keys=_as_written("customer_id"),
-    values={
-        **_as_written("customer_unique_id"),
-        "customer_zip_code_prefix": trimmed("customer_zip_code_prefix"),
-        **_location("customer"),
-    },
+    keys=("customer_id",),
+    columns=lambda: [
+        "customer_id",
+        "customer_unique_id",
+        _read(trimmed, "customer_zip_code_prefix"),
+        _read(lower_case, "customer_city", default="unknown"),
+        _read(upper_case, "customer_state", default="UNKNOWN"),
+    ],
     watched=("customer_city", "customer_state"),
 )
 
 SELLERS = Rules(
     source="raw_sellers",
     target="clean_sellers",
-    keys=_as_written("seller_id"),
-    values={**_as_written("seller_zip_code_prefix"), **_location("seller")},
+    keys=("seller_id",),
+    columns=lambda: [
+        "seller_id",
+        "seller_zip_code_prefix",
+        _read(lower_case, "seller_city", default="unknown"),
+        _read(upper_case, "seller_state", default="UNKNOWN"),
+    ],
     watched=("seller_city", "seller_state"),
 )
 
 PRODUCTS = Rules(
     source="raw_products",
     target="clean_products",
-    keys=_as_written("product_id"),
-    values={
-        "category_name": "coalesce(product_category_name, 'unknown')",
-        **{size: as_double(f"product_{size}") for size in SIZES},
-    },
+    keys=("product_id",),
+    columns=lambda: [
+        "product_id",
+        F.coalesce("product_category_name", F.lit("unknown")).alias("category_name"),
+        *(as_double(f"product_{size}").alias(size) for size in SIZES),
+    ],
     watched=("product_category_name",),
 )
 
 ORDERS = Rules(
     source="raw_orders",
     target="clean_orders",
-    keys=_as_written("order_id"),
-    values={
-        **_as_written("customer_id"),
-        "order_status": lower_case("order_status"),
-        **{name: as_time(name) for name in ORDER_TIMES},
-    },
+    keys=("order_id",),
+    columns=lambda: [
+        "order_id",
+        "customer_id",
+        _read(lower_case, "order_status"),
+        *(_read(as_time, name) for name in ORDER_TIMES),
+    ],
     watched=ORDER_TIMES,
     required="order_purchase_timestamp",
     drop_reason="no_purchase_time",
@@ -132,12 +147,16 @@ ORDERS = Rules(
 ITEMS = Rules(
     source="raw_order_items",
     target="clean_order_items",
-    keys={"order_id": "order_id", "order_item_id": "coalesce(order_item_id, '1')"},
-    values={
-        **_as_written("product_id", "seller_id", "shipping_limit_date"),
-        "price": as_amount("price"),
-        "freight_value": f"coalesce({as_amount('freight_value')}, 0)",
-    },
+    keys=("order_id", "order_item_id"),
+    columns=lambda: [
+        "order_id",
+        _read(F.col, "order_item_id", default="1"),
+        "product_id",
+        "seller_id",
+        "shipping_limit_date",
+        _read(as_amount, "price"),
+        _read(as_amount, "freight_value", default=0),
+    ],
     watched=("price", "freight_value"),
     required="price",
     drop_reason="no_price",
@@ -146,25 +165,30 @@ ITEMS = Rules(
 PAYMENTS = Rules(
     source="raw_payments",
     target="clean_payments",
-    keys=_as_written("order_id", "payment_sequential"),
-    values={
-        "payment_type": f"coalesce({lower_case('payment_type')}, 'unknown')",
-        "payment_installments": f"coalesce({as_whole_number('payment_installments')}, 1)",
-        "payment_value": f"coalesce({as_amount('payment_value')}, 0)",
-    },
+    keys=("order_id", "payment_sequential"),
+    columns=lambda: [
+        "order_id",
+        "payment_sequential",
+        _read(lower_case, "payment_type", default="unknown"),
+        _read(as_whole_number, "payment_installments", default=1),
+        _read(as_amount, "payment_value", default=0),
+    ],
     watched=("payment_value",),
 )
 
 REVIEWS = Rules(
     source="raw_reviews",
     target="clean_reviews",
-    keys=_as_written("order_id"),
-    values={
-        **_as_written("review_id"),
-        "review_score": as_whole_number("review_score"),
-        **_as_written("review_comment_title", "review_comment_message"),
-        **_as_written("review_creation_date", "review_answer_timestamp"),
-    },
+    keys=("order_id",),
+    columns=lambda: [
+        "order_id",
+        "review_id",
+        _read(as_whole_number, "review_score"),
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    ],
     watched=("review_score",),
     keep="last",
     required="review_score",
@@ -180,26 +204,25 @@ def translated(products: DataFrame, raw_category_names: DataFrame) -> DataFrame:
     ``is_listed`` and ``is_translated`` tell whether the name has a row, and an English name in
     it. The first row of a name counts, so repeats never multiply products.
     """
-    names = one_per_key(raw_category_names, ["product_category_name"]).selectExpr(
-        "product_category_name AS category_name",
-        "product_category_name_english AS english",
-        "true AS has_row",
+    names = raw_category_names.groupBy(F.col("product_category_name").alias("category_name")).agg(
+        F.min_by("product_category_name_english", "row_no").alias("english"),
+        F.count("*").alias("listings"),
     )
-    return lookup(products, names, "category_name").selectExpr(
+    return lookup(products, names, "category_name").select(
         *products.columns,
-        "coalesce(english, category_name) AS category_name_en",
-        "has_row IS NOT NULL AS is_listed",
-        "english IS NOT NULL AS is_translated",
+        F.coalesce("english", "category_name").alias("category_name_en"),
+        F.isnotnull("listings").alias("is_listed"),
+        F.isnotnull("english").alias("is_translated"),
     )
 
 
-def with_sizes_filled(products: DataFrame, fill_values: dict[str, float]) -> DataFrame:
+def with_sizes_filled(products: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     """Replace null sizes. A size without a fill value stays null."""
-    return products.fillna(fill_values) if fill_values else products
+    return products.fillna(dict(fill_values)) if fill_values else products
 
 
 def cleaned_products(raw_products: DataFrame, raw_category_names: DataFrame) -> DataFrame:
     """Products with English categories, and with exact medians in place of unknown sizes."""
     products = PRODUCTS.clean(raw_products)
     filled = with_sizes_filled(products, exact_medians(products, SIZES))
-    return translated(filled, raw_category_names).selectExpr(*PRODUCT_COLUMNS)
+    return translated(filled, raw_category_names).select(*PRODUCT_COLUMNS)

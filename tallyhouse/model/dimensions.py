@@ -1,16 +1,19 @@
 """The five dimensions of the star schema."""
 
-from dataclasses import replace
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.dates import date_key, month_name
+from tallyhouse.functions.measures import most_frequent
 from tallyhouse.functions.text import as_number
 from tallyhouse.model.cleaning import CUSTOMERS, PRODUCT_COLUMNS
+from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.operators.history import apply_snapshots
-from tallyhouse.operators.merge import Table
+from tallyhouse.sources.tables import Table
 
 DIM_DATE = Table("dim_date", ("date_key",))
 DIM_GEOGRAPHY = Table("dim_geography", ("zip_code_prefix",), "geo_key")
@@ -19,12 +22,16 @@ DIM_SELLER = Table("dim_seller", ("seller_id",), "seller_key")
 DIM_CUSTOMER = Table("dim_customer", ("customer_id", "valid_from"), "customer_key")
 
 CALENDAR_YEARS = range(2016, 2021)
+"""The years that every warehouse's calendar starts with."""
+
 TRACKED_CUSTOMER_COLUMNS = ("customer_city", "customer_state")
 
+_SATURDAY = 5
+
 
-def in_calendar(key: str) -> str:
-    """Whether a yyyyMMdd key lies in the years that every warehouse's calendar starts with."""
-    return f"({key} >= {CALENDAR_YEARS[0]}0101 AND {key} <= {CALENDAR_YEARS[-1]}1231)"
+def in_calendar(day: ColumnOrName, years: Iterable[int] = CALENDAR_YEARS) -> Column:
+    """Whether a date or time falls in one of the calendar's ``years``."""
+    return F.year(day).isin(*years)
 
 
 def calendar_days(years: DataFrame) -> DataFrame:
@@ -32,16 +39,17 @@ def calendar_days(years: DataFrame) -> DataFrame:
     days = years.selectExpr(
         "explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS full_date"
     )
-    return days.selectExpr(
-        f"{date_key('full_date')} AS date_key",
-        "full_date",
-        "day(full_date) AS day",
-        "month(full_date) AS month",
-        f"{month_name('full_date')} AS month_name",
-        "quarter(full_date) AS quarter",
-        "year(full_date) AS year",
-        "date_format(full_date, 'EEEE') AS day_of_week",
-        "weekday(full_date) >= 5 AS is_weekend",
+    day = F.col("full_date")
+    return days.select(
+        date_key(day).alias("date_key"),
+        day,
+        F.dayofmonth(day).alias("day"),
+        F.month(day).alias("month"),
+        month_name(day).alias("month_name"),
+        F.quarter(day).alias("quarter"),
+        F.year(day).alias("year"),
+        F.date_format(day, "EEEE").alias("day_of_week"),
+        (F.weekday(day) >= _SATURDAY).alias("is_weekend"),
     )
 
 
@@ -51,57 +59,48 @@ def geography(raw_geolocation: DataFrame) -> DataFrame:
     Spellings are counted as groups of their own, so no task holds all of a prefix's spellings.
     Coordinates are summed as decimals, so every load gives the same means.
     """
-    positions = raw_geolocation.where("geolocation_zip_code_prefix IS NOT NULL").selectExpr(
-        "geolocation_zip_code_prefix AS zip_code_prefix",
-        "geolocation_city AS city",
-        "geolocation_state AS state",
-        f"{as_number('geolocation_lat', 'decimal(28, 18)')} AS lat",
-        f"{as_number('geolocation_lng', 'decimal(28, 18)')} AS lng",
+    prefix, axes = "zip_code_prefix", ("lat", "lng")
+    positions = raw_geolocation.where("geolocation_zip_code_prefix IS NOT NULL").select(
+        *(F.col(f"geolocation_{name}").alias(name) for name in (prefix, "city", "state")),
+        *(as_number(f"geolocation_{axis}", "decimal(28, 18)").alias(axis) for axis in axes),
     )
-    tallies = positions.groupingSets(
-        [["zip_code_prefix", "city"], ["zip_code_prefix", "state"]],
-        "zip_code_prefix",
-        "city",
-        "state",
-    ).agg(
-        *named(seen="count(*)"),
-        *named(lat_sum="sum(lat)", lats="count(lat)", lng_sum="sum(lng)", lngs="count(lng)"),
+    spellings = [[prefix, "city"], [prefix, "state"]]
+    tallies = positions.groupingSets(spellings, prefix, "city", "state").agg(
+        F.count("*").alias("seen"),
+        *(F.sum(axis).alias(axis) for axis in axes),
+        *(F.count(axis).alias(f"{axis}_count") for axis in axes),
     )
-
-    def most_frequent(name: str) -> str:
-        return f"(min(struct(-seen, {name})) FILTER (WHERE {name} IS NOT NULL)).{name}"
-
     # Each position is in one tally by city and one by state, which cancels out in the means.
-    return tallies.groupBy("zip_code_prefix").agg(
-        *named(
-            city=most_frequent("city"),
-            state=most_frequent("state"),
-            lat="try_divide(double(sum(lat_sum)), sum(lats))",
-            lng="try_divide(double(sum(lng_sum)), sum(lngs))",
-        )
+    means = [
+        F.try_divide(F.sum(axis).cast("double"), F.sum(f"{axis}_count")).alias(axis)
+        for axis in axes
+    ]
+    return tallies.groupBy(prefix).agg(
+        most_frequent("city", "seen").alias("city"),
+        most_frequent("state", "seen").alias("state"),
+        *means,
     )
 
 
 def product_members(products: DataFrame) -> DataFrame:
     """The cleaned products that lines can refer to."""
-    return products.where("product_id IS NOT NULL").selectExpr(*PRODUCT_COLUMNS)
+    return products.where("product_id IS NOT NULL").select(*PRODUCT_COLUMNS)
 
 
 def seller_members(sellers: DataFrame) -> DataFrame:
     """The cleaned sellers that lines can refer to."""
-    known = sellers.where("seller_id IS NOT NULL")
-    return known.selectExpr("seller_id", "seller_city", "seller_state")
+    return sellers.where("seller_id IS NOT NULL").select("seller_id", "seller_city", "seller_state")
 
 
 def customer_snapshot(customers: DataFrame, day: date) -> DataFrame:
     """Where cleaned customers lived on one day."""
-    return _as_snapshots(customers, f"DATE '{day}'")
+    return _as_snapshots(customers, F.lit(day))
 
 
 def export_snapshots(exports: DataFrame) -> DataFrame:
     """Where customers lived on each ``export_date`` of raw full exports, each cleaned alone."""
-    per_export = replace(CUSTOMERS, keys=CUSTOMERS.keys | {"export_date": "export_date"})
-    return _as_snapshots(per_export.clean(exports), "export_date")
+    chosen = one_per_key(CUSTOMERS.typed(exports, "export_date"), [*CUSTOMERS.keys, "export_date"])
+    return _as_snapshots(chosen, F.col("export_date"))
 
 
 def customer_versions(stored: DataFrame | None, snapshots: DataFrame) -> DataFrame:
@@ -109,11 +108,11 @@ def customer_versions(stored: DataFrame | None, snapshots: DataFrame) -> DataFra
     return apply_snapshots(stored, snapshots, "customer_id", TRACKED_CUSTOMER_COLUMNS)
 
 
-def _as_snapshots(customers: DataFrame, day: str) -> DataFrame:
-    return customers.where("customer_id IS NOT NULL").selectExpr(
+def _as_snapshots(customers: DataFrame, day: Column) -> DataFrame:
+    return customers.where("customer_id IS NOT NULL").select(
         "customer_id",
         "customer_city",
         "customer_state",
-        "customer_zip_code_prefix AS customer_zip_prefix",
-        f"{day} AS valid_from",
+        F.col("customer_zip_code_prefix").alias("customer_zip_prefix"),
+        day.alias("valid_from"),
     )

@@ -1,20 +1,21 @@
 """The order-line fact: one row for each cleaned item of a cleaned order.
 
 Payment and review columns describe the whole order and repeat on each of its lines. Never sum
-``payment_value`` over lines; a line's own money is its ``REVENUE``.
+``payment_value`` over lines; a line's own money is its ``revenue``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
-from tallyhouse.functions.dates import date_key
-from tallyhouse.functions.measures import money, total
+from tallyhouse.functions.dates import date_key, month_of_key
+from tallyhouse.functions.measures import MONEY, total
 from tallyhouse.functions.text import as_number
+from tallyhouse.model.dimensions import CALENDAR_YEARS, in_calendar
 from tallyhouse.operators.joins import lookup, resolve
-from tallyhouse.operators.merge import Table
+from tallyhouse.sources.tables import Table
 
 FACT_ORDERS = Table(
     "fact_orders",
@@ -38,11 +39,30 @@ LINE_VALUES = (
     "delivery_days",
     "is_late",
 )
-LINE_COLUMNS = (*FACT_ORDERS.keys, *(f"{name}_id" for name in DIMENSIONS), *LINE_VALUES)
+LINE_COLUMNS = (*FACT_ORDERS.keys, "customer_id", "product_id", "seller_id", *LINE_VALUES)
 
-REVENUE = money("price + freight_value")
-IS_SALE = "order_status NOT IN ('canceled', 'unavailable')"
-ORDER_MONTH = "int(order_date_key DIV 100)"
+# The statuses of orders that brought no money.
+UNSOLD_STATUSES = ("canceled", "unavailable")
+
+
+def revenue() -> Column:
+    """A line's price plus its freight."""
+    return (F.col("price") + F.col("freight_value")).cast(MONEY)
+
+
+def is_sale() -> Column:
+    """Whether the order's status is that of a sale; null if it has no status."""
+    return ~F.col("order_status").isin(*UNSOLD_STATUSES)
+
+
+def is_sold(years: Iterable[int] = CALENDAR_YEARS) -> Column:
+    """Whether the order counts in the reports: a sale, made in one of the calendar's ``years``."""
+    return is_sale() & in_calendar("order_date", years)
+
+
+def order_month() -> Column:
+    """The fact's partition column."""
+    return month_of_key(F.col("order_date_key")).alias(FACT_ORDERS.partition_by)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -50,35 +70,39 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
     If several payments read as number 1, such as '1' and '01', the greatest values count.
     """
-    numbered = payments.where("order_id IS NOT NULL").selectExpr(
-        "*", f"{as_number('payment_sequential')} = 1 AS is_main"
+    numbered = payments.where("order_id IS NOT NULL").withColumn(
+        "is_main", (F.col("payment_sequential") == "1") | (as_number("payment_sequential") == 1)
     )
+    is_main = F.col("is_main")
     return numbered.groupBy("order_id").agg(
-        *named(
-            payments="count(*)",
-            payment_value=total("payment_value"),
-            payment_type="max(payment_type) FILTER (WHERE is_main)",
-            installments="max(payment_installments) FILTER (WHERE is_main)",
-        )
+        F.count("*").alias("payments"),
+        total("payment_value").alias("payment_value"),
+        F.max(F.when(is_main, F.col("payment_type"))).alias("payment_type"),
+        F.max(F.when(is_main, F.col("payment_installments"))).alias("installments"),
     )
 
 
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """Each reviewed order's score."""
+    return reviews.select("order_id", "review_score")
+
+
 def order_measures(orders: DataFrame) -> DataFrame:
-    """Cleaned orders by calendar day: date keys, days to delivery, and days past the estimate."""
-    days = orders.selectExpr(
+    """Cleaned orders by calendar day: dates, date keys, days to delivery and lateness."""
+    ordered = F.to_date("order_purchase_timestamp")
+    delivered = F.to_date("order_delivered_customer_date")
+    estimated = F.to_date("order_estimated_delivery_date")
+    return orders.select(
         "order_id",
         "customer_id",
         "order_status",
-        "date(order_purchase_timestamp) AS order_date",
-        "date(order_delivered_customer_date) AS delivery_date",
-        "date(order_estimated_delivery_date) AS estimated_date",
-    )
-    return days.selectExpr(
-        "*",
-        f"{date_key('order_date')} AS order_date_key",
-        f"{date_key('delivery_date')} AS delivery_date_key",
-        "datediff(delivery_date, order_date) AS delivery_days",
-        "delivery_date > estimated_date AS is_late",
+        ordered.alias("order_date"),
+        delivered.alias("delivery_date"),
+        estimated.alias("estimated_date"),
+        date_key(ordered).alias("order_date_key"),
+        date_key(delivered).alias("delivery_date_key"),
+        F.datediff(delivered, ordered).alias("delivery_days"),
+        (delivered > estimated).alias("is_late"),
     )
 
 
@@ -106,17 +130,12 @@ def order_lines(
     return lookup(items, orders, "order_id", "inner")
 
 
-def order_details(payments: DataFrame, reviews: DataFrame) -> list[DataFrame]:
-    """The two tables with one row per order that the stored fact draws on."""
-    return [payment_totals(payments), reviews.selectExpr("order_id", "review_score")]
-
-
 def as_stored(lines: DataFrame, run_date: date) -> DataFrame:
     """Lines in the stored layout: surrogate keys in place of ids, and the partition column."""
-    return lines.selectExpr(
+    return lines.select(
         *FACT_ORDERS.keys,
         *(f"{name}_key" for name in DIMENSIONS),
         *LINE_VALUES,
-        f"DATE '{run_date}' AS first_run_date",
-        f"{ORDER_MONTH} AS order_month",
+        F.lit(run_date).alias("first_run_date"),
+        order_month(),
     )

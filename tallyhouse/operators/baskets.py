@@ -5,22 +5,24 @@ operator here avoids that in its own way and still counts every basket. All take
 ``sized_baskets``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import checkpoint, written
 
+# A basket up to this size is cheaper to join than to set aside and probe.
 _SMALL_BASKET = 16
 _ROWS_PER_BLOCK = 256
 _ITERATIONS_PER_CHECKPOINT = 5
+_PAIR = ("item_a", "item_b")
 
 
 def sized_baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """One stored row per ``basket`` and distinct ``item`` in it, with the basket's ``size``."""
-    members = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").dropna().distinct()
-    sizes = members.groupBy("basket").agg(*named(size="count(*)"))
-    return written(lookup(members, sizes, "basket"))
+    members = rows.select(basket, item).toDF("basket", "item").dropna().distinct()
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return written(lookup(members, sizes, "basket", "inner"))
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -28,43 +30,49 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
     Each item sets aside its ``min_baskets - 1`` largest baskets. A frequent pair shares more than
     that, so it still meets in the smallest basket that it shares. The baskets set aside are then
-    only probed for the pairs found.
+    only probed for the pairs found. This is the prefix filter of set similarity joins (Chaudhuri,
+    Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
     """
-    by_size = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket)"
-    set_aside = (
-        members.where(f"size > {_SMALL_BASKET}")
-        .selectExpr("*", f"{by_size} AS place")
-        .where(f"place < {min_baskets}")
-        .groupBy("item")
-        .agg(*named(aside="sort_array(collect_list(basket))"))
-    )
     shared = members.where("size > 1")
-    frequent_items = (
-        shared.groupBy("item")
-        .count()
-        .where(f"count >= {min_baskets}")
-        .join(set_aside, "item", "left")
-        .selectExpr("item", "coalesce(aside, array()) AS aside")
+    remaining = lookup(shared, _frequent_items(shared, min_baskets), "item", "inner").where(
+        "NOT array_contains(aside, basket)"
     )
-    rest = lookup(shared, frequent_items, "item", "inner").where("NOT array_contains(aside, basket)")
     left, right = (
-        rest.selectExpr("basket", "size", f"item AS item_{side}", f"aside AS aside_{side}")
+        remaining.withColumnsRenamed({"item": f"item_{side}", "aside": f"aside_{side}"})
         for side in "ab"
     )
+    at_best = F.col("together") + F.size(F.array_union("aside_a", "aside_b"))
     candidates = written(
         _meet(left, right, "item_b")
         .where("item_a < item_b")
-        .groupBy("item_a", "item_b", "aside_a", "aside_b")
-        .agg(*named(together="count(*)"))
-        .where(f"together + size(array_union(aside_a, aside_b)) >= {min_baskets}")
+        .groupBy(*_PAIR, "aside_a", "aside_b")
+        .agg(F.count("*").alias("together"))
+        .where(at_best >= min_baskets)
     )
+    unchecked = {"item_b": F.col("aside_a"), "item_a": F.array_except("aside_b", "aside_a")}
     probes = union_all(
-        candidates.selectExpr("item_a", "item_b", f"explode({baskets}) AS basket", f"{other} AS item")
-        for baskets, other in (("aside_a", "item_b"), ("array_except(aside_b, aside_a)", "item_a"))
+        candidates.select(*_PAIR, F.explode(baskets).alias("basket"), F.col(item).alias("item"))
+        for item, baskets in unchecked.items()
+    )
+    found = lookup(probes, members, ["basket", "item"], "semi").withColumn("together", F.lit(1))
+    counted = union_all([candidates, found]).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+    return counted.where(F.col("together") >= min_baskets)
+
+
+def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The items in at least ``min_baskets``, each with the baskets that it sets ``aside``."""
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    set_aside = (
+        members.where(F.col("size") > _SMALL_BASKET)
+        .withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") < min_baskets)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("aside"))
+    )
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return frequent.join(set_aside, "item", "left").select(
+        "item", F.coalesce("aside", F.array()).alias("aside")
     )
-    found = lookup(probes, members, ["basket", "item"], "semi").selectExpr("*", "1L AS together")
-    counted = union_all([candidates, found]).groupBy("item_a", "item_b")
-    return counted.agg(*named(together="sum(together)")).where(f"together >= {min_baskets}")
 
 
 def centrality(members: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -73,15 +81,14 @@ def centrality(members: DataFrame, iterations: int, damping: float) -> DataFrame
     Two items are linked with the weight of the number of baskets that hold both.
     """
     shared = members.where("size > 1")
-    summary = named(
-        home="max(struct(size, basket)).basket", baskets="count(*)", weight="sum(size - 1)"
+    summaries = shared.groupBy("item").agg(
+        F.max(F.struct("size", "basket"))["basket"].alias("home"),
+        F.count("*").alias("baskets"),
+        F.sum(F.col("size") - 1).alias("weight"),
     )
-    # Numbering items by their largest basket puts that basket into few bitmap words.
+    # Numbering items by their home, their largest basket, puts that basket into few bitmap words.
     items = written(
-        shared.groupBy("item")
-        .agg(*summary)
-        .orderBy("home", "item")
-        .selectExpr("*", "monotonically_increasing_id() AS item_no")
+        summaries.orderBy("home", "item").withColumn("item_no", F.monotonically_increasing_id())
     )
     links = written(lookup(shared, items, "item").drop("item", "baskets"))
     return (
@@ -94,20 +101,21 @@ def centrality(members: DataFrame, iterations: int, damping: float) -> DataFrame
 def _neighbour_counts(links: DataFrame) -> DataFrame:
     """The size of the union of each item's baskets, less the item itself.
 
-    The item's largest basket, its home, counts by its size alone. The others are merged as
-    bitmaps of 64 items to the word, and add the bits that the home lacks.
+    The item's home counts by its size alone. The other baskets are merged as bitmaps of 64 items
+    to the word, and add the bits that the home lacks.
     """
-    words = links.groupBy("basket", "size", *named(word="item_no DIV 64")).agg(
-        *named(bits="bit_or(shiftleft(1L, int(item_no % 64)))")
+    words = links.groupBy("basket", "size", F.expr("item_no DIV 64 AS word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(item_no % 64))")).alias("bits")
     )
     visits = links.where("basket != home").select("basket", "size", "item_no", "home")
     met = _meet(visits, words, "word").groupBy("item_no", "home", "word")
-    home_words = words.selectExpr("basket AS home", "word", "bits AS home_bits")
-    abroad = lookup(met.agg(*named(bits="bit_or(bits)")), home_words, ["home", "word"]).selectExpr(
-        "item_no", "bigint(bit_count(bits & ~coalesce(home_bits, 0L))) AS neighbours"
+    home_words = words.drop("size").toDF("home", "word", "home_bits")
+    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("home_bits")))
+    abroad = lookup(met.agg(F.bit_or("bits").alias("bits")), home_words, ["home", "word"]).select(
+        "item_no", F.bit_count(new_bits).alias("found")
     )
-    at_home = links.where("basket = home").selectExpr("item_no", "size - 1 AS neighbours")
-    return at_home.unionByName(abroad).groupBy("item_no").agg(*named(neighbours="sum(neighbours)"))
+    at_home = links.where("basket = home").select("item_no", (F.col("size") - 1).alias("found"))
+    return at_home.unionByName(abroad).groupBy("item_no").agg(F.sum("found").alias("neighbours"))
 
 
 def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -117,21 +125,21 @@ def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: flo
     takes these shares away again.
     """
     hub = ["basket", "owner"]
-    common = ("item_no", "weight")
-    routes = written(
-        links.selectExpr(*common, "basket", "-1L AS owner", "1L AS gain").unionByName(
-            items.selectExpr(*common, "home AS basket", "item_no AS owner", "-baskets AS gain")
-        )
+    public = links.withColumns({"owner": F.lit(-1), "gain": F.lit(1)})
+    private = items.withColumns(
+        {"basket": F.col("home"), "owner": F.col("item_no"), "gain": -F.col("baskets")}
     )
+    routes = written(union_all([public, private]).select("item_no", "weight", *hub, "gain"))
     outward, homeward = routes.drop("gain"), routes.drop("weight")
+
     even_share = 1 / max(items.count(), 1)
-    next_score = f"{(1 - damping) * even_share}D + {damping}D * sum(flow * gain)"
-    scores = items.selectExpr("item_no", f"{even_share}D AS score")
+    flow = F.sum(F.col("score") / F.col("weight")).alias("flow")
+    received = F.sum(F.col("flow") * F.col("gain"))
+    next_score = (received * damping + (1 - damping) * even_share).alias("score")
+    scores = items.select("item_no", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        sent = lookup(outward, scores, "item_no", "inner")
-        flows = sent.groupBy(*hub).agg(*named(flow="sum(score / weight)"))
-        received = lookup(homeward, flows, hub, "inner")
-        scores = received.groupBy("item_no").agg(*named(score=next_score))
+        flows = lookup(outward, scores, "item_no", "inner").groupBy(*hub).agg(flow)
+        scores = lookup(homeward, flows, hub, "inner").groupBy("item_no").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores
@@ -139,7 +147,7 @@ def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: flo
 
 def _meet(visitors: DataFrame, contents: DataFrame, spread_by: str) -> DataFrame:
     """Join on ``basket`` in blocks, so that a large basket's matches arise in many tasks."""
-    blocks = f"int(ceil(size / {_ROWS_PER_BLOCK}))"
-    everywhere = visitors.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
-    placed = contents.selectExpr("*", f"pmod(hash({spread_by}), {blocks}) AS block")
+    blocks = F.ceil(F.col("size") / _ROWS_PER_BLOCK).cast("int")
+    everywhere = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = contents.withColumn("block", F.pmod(F.hash(spread_by), blocks))
     return everywhere.join(placed.drop("size"), ["basket", "block"])

@@ -1,10 +1,11 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import written
 
@@ -20,38 +21,36 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Members of one
     link are never paired with each other, so a link shared by millions costs only its rows.
     """
-    pairs = rows.selectExpr(f"{member} AS member", f"{link} AS link").where("member IS NOT NULL")
-    pairs = written(pairs.distinct())
-    members = pairs.select("member").distinct()
-    merges = []
+    pairs = rows.select(member, link).toDF("member", "link")
+    pairs = written(pairs.where("member IS NOT NULL").distinct())
+    merges = [pairs.select("member", F.col("member").alias("parent")).distinct()]
     for seed in count():
         merged = written(_merge_neighbours(pairs, seed))
         if merged.isEmpty():
             break
         merges.append(merged.select("member", "parent").distinct())
-        pairs = merged.selectExpr("parent AS member", "link")
+        pairs = merged.select(F.col("parent").alias("member"), "link").distinct()
 
-    # Walking back from the last pass joins the small, late tables first.
-    roots = None
-    for parents in reversed([members.selectExpr("member", "member AS parent"), *merges]):
-        if roots is not None:
-            parents = lookup(parents, roots.toDF("parent", "root"), "parent").selectExpr(
-                "member", "coalesce(root, parent) AS parent"
-            )
-        roots = parents
-    roots = written(roots)
-    groups = roots.groupBy("parent").agg(*named(group_id="min(member)", group_size="count(*)"))
-    return lookup(roots, groups, "parent").selectExpr(f"member AS {member}", "group_id", "group_size")
+    roots = written(_follow(merges))
+    groups = roots.groupBy("parent").agg(
+        F.min("member").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(roots, groups, "parent").drop("parent").withColumnRenamed("member", member)
 
 
 def _merge_neighbours(pairs: DataFrame, seed: int) -> DataFrame:
-    """The pairs of the links that still join several members, each with its member's parent."""
-    links = pairs.groupBy("link").agg(
-        *named(
-            lowest=f"min(struct(xxhash64({seed}, member) AS hash, member))",
-            is_shared="min(member) < max(member)",
-        )
-    )
-    shared = lookup(pairs, links.where("is_shared"), "link", "inner")
-    parents = shared.groupBy("member").agg(*named(parent="min(lowest).member"))
-    return lookup(shared, parents, "member", "inner").select("member", "parent", "link").distinct()
+    """The distinct pairs whose link still joins several members, each with its member's parent."""
+    hashed = F.struct(F.xxhash64(F.lit(seed), "member"), "member")
+    links = pairs.groupBy("link").agg(F.min(hashed).alias("lowest"), F.count("*").alias("members"))
+    shared = lookup(pairs, links.where("members > 1"), "link", "inner")
+    parents = shared.groupBy("member").agg(F.min("lowest")["member"].alias("parent"))
+    return lookup(shared, parents, "member", "inner").select("member", "parent", "link")
+
+
+def _follow(merges: Sequence[DataFrame]) -> DataFrame:
+    """Where the first table's members end up. Going backwards joins the small, late ones first."""
+    roots = merges[-1]
+    for parents in reversed(merges[:-1]):
+        onward = lookup(parents, roots.toDF("parent", "root"), "parent")
+        roots = onward.select("member", F.coalesce("root", "parent").alias("parent"))
+    return roots

@@ -4,23 +4,21 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+Keep = Literal["first", "last"]
 
-_PICK = {"first": "min_by", "last": "max_by"}
+_PICK = {"first": F.min_by, "last": F.max_by}
 
 
 def one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    keep: Literal["first", "last"] = "first",
-    order: str = "row_no",
+    rows: DataFrame, keys: Sequence[str], keep: Keep = "first", order: str = "row_no"
 ) -> DataFrame:
     """The first or last row of each key by the unique column ``order``, and its ``copies``.
 
     Null keys count as one key. This is an aggregation rather than a window, so copies collapse
     before the shuffle, and columns that nothing reads later are never carried.
     """
-    values = [name for name in rows.columns if name not in keys]
-    chosen = {name: f"{_PICK[keep]}({name}, {order})" for name in values}
-    return rows.groupBy(*keys).agg(*named(**chosen, copies="count(*)"))
+    position = F.col(order)
+    chosen = [_PICK[keep](name, position).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*chosen, F.count(position).alias("copies"))

@@ -6,9 +6,10 @@ snapshots, not by the size of the data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import resolve, union_all
 
 
 def apply_snapshots(
@@ -21,21 +22,24 @@ def apply_snapshots(
     date. Other columns keep the values that their version opened with. Rows older than the
     current version are ignored, so replaying a snapshot changes nothing.
     """
-    timeline = snapshots.selectExpr("*", "false AS stored")
+    entity = Window.partitionBy(key)
+    by_date = entity.orderBy("valid_from", F.desc("is_stored"))
+    timeline = snapshots.withColumn("is_stored", F.lit(False))
     if versions is not None:
-        current = versions.where("is_current").drop("valid_to", "is_current")
-        timeline = union_all([current.selectExpr("*", "true AS stored"), timeline])
-    columns = [name for name in timeline.columns if name != "stored"]
-    by_date = f"PARTITION BY {key} ORDER BY valid_from, stored DESC"
-    current_since = f"max(IF(stored, valid_from, NULL)) OVER (PARTITION BY {key})"
-    state = f"struct({', '.join(tracked)})"
+        current = versions.where("is_current").withColumn("is_stored", F.lit(True))
+        current_since = F.max(F.when(F.col("is_stored"), F.col("valid_from"))).over(entity)
+        timeline = (
+            union_all([current, timeline])
+            .withColumn("current_since", current_since)
+            .where("current_since IS NULL OR valid_from >= current_since")
+        )
+    state = F.struct(*tracked)
     merged = (
-        timeline.selectExpr("*", f"valid_from < {current_since} AS outdated")
-        .where("outdated IS NOT TRUE")
-        .selectExpr("*", f"lag({state}) OVER ({by_date}) <=> {state} AS same_as_before")
+        timeline.withColumn("same_as_before", F.lag(state).over(by_date).eqNullSafe(state))
         .where("NOT same_as_before")
-        .selectExpr(*columns, f"lead(valid_from) OVER ({by_date}) AS valid_to")
-        .selectExpr("*", "valid_to IS NULL AS is_current")
+        .withColumn("valid_to", F.lead("valid_from").over(by_date))
+        .withColumn("is_current", F.isnull("valid_to"))
+        .drop("is_stored", "current_since", "same_as_before")
     )
     return merged if versions is None else versions.where("NOT is_current").unionByName(merged)
 
@@ -46,10 +50,8 @@ def version_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> D
     A day before the entity's history gets its earliest version. Where the entity has no version,
     the added columns and ``key`` are null.
     """
-    by_date = f"PARTITION BY {key} ORDER BY valid_from, valid_to NULLS LAST"
-    spans = versions.selectExpr(
-        "*", f"{key} AS known_key", f"row_number() OVER ({by_date}) = 1 AS is_earliest"
-    )
-    valid = f"(is_earliest OR valid_from <= {day}) AND (valid_to IS NULL OR {day} < valid_to)"
-    matched = lookup(rows, spans, key).where(f"known_key IS NULL OR ({valid})")
-    return matched.drop(key, "is_earliest").withColumnRenamed("known_key", key)
+    by_date = Window.partitionBy(key).orderBy("valid_from", F.asc_nulls_last("valid_to"))
+    spans = versions.withColumn("is_earliest", F.row_number().over(by_date) == 1)
+    has_begun = F.col("is_earliest") | (F.col("valid_from") <= F.col(day))
+    still_holds = F.isnull("valid_to") | (F.col(day) < F.col("valid_to"))
+    return resolve(rows, spans, key, has_begun, still_holds).drop("is_earliest")

@@ -1,35 +1,38 @@
-"""Many-to-one joins whose hot keys adaptive execution is able to split."""
+"""Many-to-one joins whose hot keys adaptive execution is able to split.
 
-from collections.abc import Iterable, Sequence
+Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just
+grouped by the join key is not shuffled again, and the hot key then ends up in one task. Matching
+the key's hash as well asks for a partitioning that neither side has yet. Nothing is hinted: Spark
+broadcasts a side whenever it measures it as small enough.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. A side that was
-    just grouped by the join key is not shuffled again, and the hot key then ends up in one task.
-    Joining on the key's hash as well asks for a partitioning that neither side has yet. Spark
-    still broadcasts ``table`` whenever it measures it as small enough.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    with_hash = ("*", f"hash({', '.join(keys)}) AS key_hash")
-    joined = rows.selectExpr(*with_hash).join(
-        table.selectExpr(*with_hash), [*keys, "key_hash"], how
-    )
-    return joined.drop("key_hash")
-
-
-def resolve(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key."""
+    names = {key: f"found_{key}" for key in ([on] if isinstance(on, str) else on)}
+    return rows.join(table.withColumnsRenamed(names), _same_keys(names), how).drop(*names.values())
+
+
+def resolve(rows: DataFrame, dimension: DataFrame, key: str, *conditions: Column) -> DataFrame:
     """Add a dimension's columns to ``rows``, and make ``key`` null where the dimension lacks it."""
-    known = dimension.selectExpr("*", f"{key} AS known_key")
-    return lookup(rows, known, key).drop(key).withColumnRenamed("known_key", key)
+    names = {key: f"sought_{key}"}
+    on = [*_same_keys(names), *conditions]
+    return rows.withColumnsRenamed(names).join(dimension, on, "left").drop(names[key])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _same_keys(names: Mapping[str, str]) -> list[Column]:
+    equal = [F.col(one) == F.col(other) for one, other in names.items()]
+    return [*equal, F.hash(*names) == F.hash(*names.values())]

@@ -4,96 +4,85 @@ A window sends each group, or the whole table, to a single task. Here the sort o
 slices instead. Each slice sums its own rows, and then adds the totals of the slices before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.session import checkpoint
 
+SortOrder = Sequence[ColumnOrName]
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``slice``, which rises along an ``order`` such as ``["revenue DESC", "product_id"]``.
+
+def in_slices(rows: DataFrame, order: SortOrder) -> DataFrame:
+    """Add ``slice``, a number that rises along ``order`` and covers one task's share of the rows.
 
     The result is checkpointed, because the slices' boundaries are sampled and would move if they
     were computed twice.
     """
-    ranges = rows.repartitionByRange(*_sort_columns(order))
-    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS slice"))
+    return checkpoint(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
 def running_sums(
-    sliced: DataFrame, order: Sequence[str], within: Sequence[str] = (), **values: str
+    sliced: DataFrame, order: SortOrder, within: Sequence[str] = (), **values: ColumnOrName
 ) -> DataFrame:
-    """Add each ``name="value"``, summed over the group up to and including the row.
+    """Add each of the named ``values``, summed over the group up to and including the row.
 
     ``sliced`` comes from ``in_slices`` with the same order, which must have no ties in a group.
     """
-    grouped = sliced.selectExpr("*", f"struct({', '.join(within) or 0}) AS slice_group")
-    totals = grouped.groupBy("slice", "slice_group").agg(
-        *named(**{name: f"sum({value})" for name, value in values.items()})
+    # Joining on a struct matches the rows of a null group too.
+    piece = F.struct("slice", *within).alias("piece")
+    totals = sliced.groupBy("slice", *within).agg(
+        *(F.sum(value).alias(name) for name, value in values.items())
     )
     # A group has one total per slice, so this window is bounded by the number of partitions.
-    earlier = (
-        "PARTITION BY slice_group ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    carried = totals.selectExpr(
-        "slice", "slice_group", *(f"sum({name}) OVER ({earlier}) AS {name}" for name in values)
-    )
-    local = f"PARTITION BY slice, slice_group ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    sums = (
-        f"coalesce({name}, 0) + sum({value}) OVER ({local}) AS {name}"
-        for name, value in values.items()
-    )
-    joined = grouped.join(carried, ["slice", "slice_group"], "left")
-    return joined.selectExpr(*sliced.columns, *sums)
+    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(piece, *(F.sum(name).over(earlier).alias(name) for name in values))
+    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.zeroifnull(name) + F.sum(value).over(so_far) for name, value in values.items()}
+    return sliced.select("*", piece).join(carried, "piece", "left").withColumns(sums).drop("piece")
 
 
-def ranked(
-    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def ranked(rows: DataFrame, order: SortOrder, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, however large the group is."""
-    return running_sums(in_slices(rows, order), order, within, **{name: "1"}).drop("slice")
+    sliced = in_slices(rows, [*within, *order])
+    return running_sums(sliced, order, within, **{name: F.lit(1)}).drop("slice")
 
 
-def top(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+def top(rows: DataFrame, order: SortOrder, count: int) -> DataFrame:
     """The first ``count`` rows with their ``rank_no``. Only these rows meet in one task."""
-    best = rows.orderBy(*_sort_columns(order)).limit(count)
-    return best.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank_no", "*")
+    rank_no = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(count).select(rank_no.alias("rank_no"), "*")
 
 
 def order_statistics(
-    rows: DataFrame, columns: Sequence[str], positions: Sequence[str]
+    rows: DataFrame, columns: Sequence[str], positions: Callable[[Column], Sequence[Column]]
 ) -> dict[str, list]:
     """For each column, the exact values at some positions of its ascending non-null values.
 
-    Positions count from 1 and are formulas of ``n``, the number of those values. A column without
-    values is left out. Equal values are counted before the sort, so a common one costs nothing.
+    ``positions`` is given the number of those values, and counts from 1. A column without values
+    is left out. Equal values are counted before the sort, so a common one costs nothing.
     """
-    values = rows.unpivot([], list(columns), "measure", "value").where("value IS NOT NULL")
-    counts = values.groupBy("measure", "value").agg(*named(copies="count(*)"))
     order = ["measure", "value"]
-    sliced = in_slices(counts, order)
-    size_per_column = sliced.groupBy("measure").agg(*named(n="sum(copies)"))
-    holds = [f"({position}) BETWEEN upto - copies + 1 AND upto" for position in positions]
+    values = rows.unpivot([], list(columns), *order).dropna()
+    sliced = in_slices(values.groupBy(*order).agg(F.count("*").alias("copies")), order)
+    one_size_per_column = sliced.groupBy("measure").agg(F.sum("copies").alias("size"))
+    first, last = F.col("upto") - F.col("copies") + 1, F.col("upto")
+    at_positions = [
+        F.max(F.when(position.between(first, last), F.col("value")))
+        for position in positions(F.col("size"))
+    ]
     found = (
         running_sums(sliced, order, ["measure"], upto="copies")
-        .join(F.broadcast(size_per_column), "measure")
+        .join(F.broadcast(one_size_per_column), "measure")
         .groupBy("measure")
-        .agg(*(F.expr(f"max(value) FILTER (WHERE {condition})") for condition in holds))
+        .agg(F.array(*at_positions))
     )
-    return {measure: at_positions for measure, *at_positions in found.collect()}
+    return dict(found.collect())
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Each column's median: its middle value, or the mean of the two middle ones."""
-    middles = order_statistics(rows, columns, ["(n + 1) DIV 2", "n DIV 2 + 1"])
+    middles = order_statistics(rows, columns, lambda n: [F.ceil(n / 2), F.floor(n / 2) + 1])
     return {column: (lower + upper) / 2 for column, (lower, upper) in middles.items()}
-
-
-def _sort_columns(order: Sequence[str]) -> list:
-    return [
-        F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else F.asc(term)
-        for term in order
-    ]

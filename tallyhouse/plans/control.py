@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.market import open_market
 from tallyhouse.operators.joins import lookup
@@ -31,8 +31,6 @@ _LINEAGE_SCHEMA = (
     "source_table string, target_table string, rows_in bigint, rows_out bigint, stage string, "
     "run_date date, run_at timestamp_ntz"
 )
-_SUCCEEDED = "status = 'success'"
-_WATERMARK = f"coalesce(max(last_loaded_at) FILTER (WHERE {_SUCCEEDED}), {time_literal(EPOCH)})"
 
 
 class LogRecord(NamedTuple):
@@ -78,11 +76,11 @@ def read_progress(warehouse: Warehouse) -> Progress:
     """Summarise the run log in one row per table. Failed records move no watermark."""
     tables = []
     if RUN_LOG in warehouse:
-        summary = named(
-            watermark=_WATERMARK,
-            last_success=f"max(log_id) FILTER (WHERE {_SUCCEEDED})",
-            log_id="max(log_id)",
-            run_no="coalesce(max(run_no), 0)",
+        summary = (
+            _watermark(),
+            F.max(_if_successful("log_id")).alias("last_success"),
+            F.max("log_id").alias("log_id"),
+            F.zeroifnull(F.max("run_no")).alias("run_no"),
         )
         tables = warehouse.read(RUN_LOG).groupBy("table_name").agg(*summary).collect()
     return Progress(
@@ -119,14 +117,27 @@ def append_lineage(warehouse: Warehouse, steps: Sequence[Step], run_date: date)
 def load_log_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each table's extract health: its watermark, its failures and how its last run ended."""
     log = open_market(spark, folder).raw(RUN_LOG)
-    successes = log.where(_SUCCEEDED).groupBy("table_name").agg(*named(success_id="max(log_id)"))
-    health = named(
-        watermark=_WATERMARK,
-        runs="count(*)",
-        failed_runs=f"count_if(({_SUCCEEDED}) IS NOT TRUE)",
-        rows_loaded=f"coalesce(sum(rows_loaded) FILTER (WHERE {_SUCCEEDED}), 0)",
-        last_status="max_by(status, log_id)",
-        last_error="max_by(error_message, log_id)",
-        failures_since_success="count_if(success_id IS NULL OR log_id > success_id)",
+    successes = log.groupBy("table_name").agg(F.max(_if_successful("log_id")).alias("last_success"))
+    since_success = F.isnull("last_success") | (F.col("log_id") > F.col("last_success"))
+    return (
+        lookup(log, successes, "table_name")
+        .groupBy("table_name")
+        .agg(
+            _watermark(),
+            F.count("*").alias("runs"),
+            (F.count("*") - F.count(_if_successful("status"))).alias("failed_runs"),
+            F.zeroifnull(F.sum(_if_successful("rows_loaded"))).alias("rows_loaded"),
+            F.max_by("status", "log_id").alias("last_status"),
+            F.max_by("error_message", "log_id").alias("last_error"),
+            F.count_if(since_success).alias("failures_since_success"),
+        )
     )
-    return lookup(log, successes, "table_name").groupBy("table_name").agg(*health)
+
+
+def _if_successful(name: str) -> Column:
+    return F.when(F.col("status") == "success", F.col(name))
+
+
+def _watermark() -> Column:
+    latest = F.max(_if_successful("last_loaded_at"))
+    return F.coalesce(latest, time_literal(EPOCH)).alias("watermark")

@@ -1,12 +1,14 @@
 """Loads of the calendar, of the three overwritten dimensions and of the customer history."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.market import EXPORT_DATE, RawMarket, open_market
+from tallyhouse.market import EXPORT_DATE, Market, RawMarket, open_market
 from tallyhouse.model import dimensions
-from tallyhouse.model.cleaning import ORDERS, SELLERS, cleaned_products
+from tallyhouse.model.cleaning import CUSTOMERS, ORDERS, PRODUCTS, SELLERS, cleaned_products
 from tallyhouse.model.dimensions import (
     CALENDAR_YEARS,
     DIM_CUSTOMER,
@@ -15,26 +17,34 @@ from tallyhouse.model.dimensions import (
     DIM_PRODUCT,
     DIM_SELLER,
 )
-from tallyhouse.operators.merge import Table, insert_absent, merge, save, with_outcomes
 from tallyhouse.plans.control import EARLIER_LOAD
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.raw import parquet_source
+from tallyhouse.sources.tables import (
+    Table,
+    audited_merge,
+    insert_absent,
+    merge,
+    save,
+    with_outcomes,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
+FACT_DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER)
+
 
 def merge_calendar(warehouse: Warehouse, years: range = CALENDAR_YEARS) -> None:
     """Add the days of ``years`` that the stored calendar lacks."""
     wanted = warehouse.spark.range(years.start, years.stop, numPartitions=1)
-    days = dimensions.calendar_days(wanted.selectExpr("int(id) AS year"))
+    days = dimensions.calendar_days(wanted.select(F.col("id").cast("int").alias("year")))
     insert_absent(warehouse, DIM_DATE, days)
 
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
     """Add every year in which a cleaned order was purchased or delivered, and none in between."""
-    years = orders.selectExpr(
-        "explode(array(year(order_purchase_timestamp), year(order_delivered_customer_date))) AS year"
-    )
-    insert_absent(warehouse, DIM_DATE, dimensions.calendar_days(years.dropna().distinct()))
+    both_years = F.array(F.year("order_purchase_timestamp"), F.year("order_delivered_customer_date"))
+    years = orders.select(F.explode(both_years).alias("year")).dropna().distinct()
+    insert_absent(warehouse, DIM_DATE, dimensions.calendar_days(years))
 
 
 def merge_customers(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -43,16 +53,35 @@ def merge_customers(warehouse: Warehouse, snapshots: DataFrame) -> None:
     save(warehouse, DIM_CUSTOMER, dimensions.customer_versions(stored, snapshots))
 
 
+def merge_dimensions(
+    warehouse: Warehouse, market: Market, run_date: date, tables: Collection[Table] = FACT_DIMENSIONS
+) -> None:
+    """Merge the market's rows into several dimensions, side by side."""
+
+    def merge_dimension(table: Table) -> None:
+        if table is DIM_CUSTOMER:
+            snapshot = dimensions.customer_snapshot(market.cleaned(CUSTOMERS), run_date)
+            merge_customers(warehouse, snapshot)
+        elif table is DIM_PRODUCT:
+            merge(warehouse, table, dimensions.product_members(market.cleaned(PRODUCTS)))
+        elif table is DIM_SELLER:
+            merge(warehouse, table, dimensions.seller_members(market.cleaned(SELLERS)))
+        else:
+            merge(warehouse, DIM_GEOGRAPHY, dimensions.geography(market.raw("raw_geolocation")))
+
+    in_parallel(warehouse.spark, merge_dimension, tables)
+
+
 def load_dim_geography(
     spark: SparkSession, folder: str, first_load: date = EARLIER_LOAD
 ) -> DataFrame:
     """The geography dimension after a load of the positions known earlier and a load of all."""
-    first, second = (
-        dimensions.geography(parquet_source(spark, folder, as_of)("raw_geolocation"))
-        for as_of in (first_load, None)
-    )
-    _, after = _load_twice(DIM_GEOGRAPHY, first, second)
-    return after
+    warehouse = Warehouse.scratch(spark)
+    for as_of in (first_load, None):
+        positions = parquet_source(spark, folder, as_of)("raw_geolocation")
+        with warehouse.transaction():
+            merge(warehouse, DIM_GEOGRAPHY, dimensions.geography(positions))
+    return warehouse.read(DIM_GEOGRAPHY.name)
 
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,21 +91,21 @@ def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = parquet_source(spark, folder)
 
-    def members(table: str) -> DataFrame:
-        products = cleaned_products(source(table), source("raw_category_names"))
+    def members(export: str) -> DataFrame:
+        products = cleaned_products(source(export), source("raw_category_names"))
         return dimensions.product_members(products)
 
-    first, second = in_parallel(spark, members, ["past_products", "raw_products"])
-    return with_outcomes(*_load_twice(DIM_PRODUCT, first, second), second, DIM_PRODUCT.keys)
+    return _load_twice(DIM_PRODUCT, *in_parallel(spark, members, ["past_products", "raw_products"]))
 
 
 def load_dim_seller(spark: SparkSession, folder: str, first_load: date = EARLIER_LOAD) -> DataFrame:
     """The seller dimension after an earlier load and a load of all rows, with each outcome."""
-    first, second = (
-        dimensions.seller_members(SELLERS.clean(parquet_source(spark, folder, as_of)("raw_sellers")))
-        for as_of in (first_load, None)
-    )
-    return with_outcomes(*_load_twice(DIM_SELLER, first, second), second, DIM_SELLER.keys)
+
+    def members(as_of: date | None) -> DataFrame:
+        sellers = SELLERS.clean(parquet_source(spark, folder, as_of)(SELLERS.source))
+        return dimensions.seller_members(sellers)
+
+    return _load_twice(DIM_SELLER, members(first_load), members(None))
 
 
 def load_dim_customer(
@@ -97,17 +126,14 @@ def extend_dim_date(spark: SparkSession, folder: str) -> DataFrame:
         merge_calendar(warehouse)
     with warehouse.transaction():
         extend_calendar(warehouse, open_market(spark, folder).cleaned(ORDERS))
-    added = f"NOT {dimensions.in_calendar('date_key')} AS added"
-    return warehouse.read(DIM_DATE.name).selectExpr("*", added)
+    return warehouse.read(DIM_DATE.name).withColumn("added", ~dimensions.in_calendar("full_date"))
 
 
-def _load_twice(table: Table, first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored table after merging ``first`` into nothing, and after merging ``second`` too."""
+def _load_twice(table: Table, first: DataFrame, second: DataFrame) -> DataFrame:
+    """The stored table after two loads, with the outcome that the second had for each row."""
     warehouse = Warehouse.scratch(first.sparkSession)
-
-    def load(rows: DataFrame) -> DataFrame:
-        with warehouse.transaction():
-            merge(warehouse, table, rows)
-        return warehouse.read(table.name)
-
-    return load(first), load(second)
+    with warehouse.transaction():
+        merge(warehouse, table, first)
+    with warehouse.transaction():
+        changes = audited_merge(warehouse, table, second)
+    return with_outcomes(warehouse.read(table.name), changes, table)

@@ -7,6 +7,7 @@ Staged rows and their log records are published together, so after a crash a row
 and behind the watermark, or neither.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -27,6 +28,8 @@ from tallyhouse.sources.raw import Source, parquet_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 EVENT_TIMES = {"raw_orders": "order_purchase_timestamp", "raw_reviews": "review_creation_date"}
 CHILD_TABLES = ("raw_order_items", "raw_payments")
 APPENDED_TABLES = (*EVENT_TIMES, *CHILD_TABLES)
@@ -75,10 +78,11 @@ def extract(
     tables = [table for table in EXPORT_COLUMNS if table in tables]
     run = _Run(warehouse, source, scope, tables, control.read_progress(warehouse))
     parents = [table for table in tables if table not in CHILD_TABLES]
+    children = [table for table in tables if table in CHILD_TABLES]
     with warehouse.transaction():
         records = in_parallel(warehouse.spark, run.attempt, parents)
         if not run.errors:
-            records += in_parallel(warehouse.spark, run.attempt, tables[len(parents) :])
+            records += in_parallel(warehouse.spark, run.attempt, children)
         failed = next((table for table in tables if table in run.errors), None)
         if failed:
             records = records[: tables.index(failed) + 1]
@@ -98,11 +102,13 @@ def stage_whole(warehouse: Warehouse, source: Source, table: str) -> None:
     This is for inspecting an export in a warehouse of its own; it moves no watermark.
     """
     with warehouse.transaction():
-        warehouse.replace(table, _stamped(source(table), table, control.now(), 0), "log_id")
+        warehouse.replace(table, _stamped(source(table), control.now()))
 
 
 @dataclass
 class _Run:
+    """One extract. Appended rows are stored as a batch with the number of their log record."""
+
     warehouse: Warehouse
     source: Source
     scope: Scope
@@ -117,6 +123,7 @@ class _Run:
         try:
             written = self._stage(table, log_id)
         except Exception as error:
+            log.error("Could not stage %s: %s", table, error)
             self.errors[table] = error
             written = {"rows": 0}
         finished_at = control.now()
@@ -134,44 +141,41 @@ class _Run:
         )
 
     def _stage(self, table: str, log_id: int) -> dict:
-        rows, metrics = self.source(table), {}
-        if table in EVENT_TIMES:
-            event_time = as_time(EVENT_TIMES[table])
-            watermark = time_literal(self.progress.watermarks.get(table, EPOCH))
-            metrics = {"watermark": f"greatest(max({event_time}), {watermark})"}
-            if self.scope is Scope.BACKFILL:
-                rows = self._not_staged(table, rows.where(f"{event_time} > {time_literal(EPOCH)}"))
-            else:
-                rows = rows.where(f"{event_time} > {watermark}")
-        elif table in CHILD_TABLES:
-            rows = self._new_children(table, rows)
-        write = self.warehouse.append if table in APPENDED_TABLES else self.warehouse.replace
-        return write(table, _stamped(rows, table, self.started_at, log_id), "log_id", **metrics)
+        rows = _stamped(self.source(table), self.started_at)
+        if table in CHILD_TABLES:
+            return self.warehouse.append(table, self._new_children(table, rows), batch=log_id)
+        if table not in EVENT_TIMES:
+            return self.warehouse.replace(table, rows)
+        event_time = as_time(EVENT_TIMES[table])
+        watermark = time_literal(self.progress.watermarks.get(table, EPOCH))
+        if self.scope is Scope.BACKFILL:
+            accepted = self._not_staged(table, rows.where(event_time > time_literal(EPOCH)))
+        else:
+            accepted = rows.where(event_time > watermark)
+        advanced = F.greatest(F.max(event_time), watermark)
+        return self.warehouse.append(table, accepted, batch=log_id, watermark=advanced)
 
     def _new_children(self, table: str, rows: DataFrame) -> DataFrame:
-        orders = self.warehouse.read("raw_orders")
+        batches = self.warehouse.partitions("raw_orders")
         last_success = self.progress.last_success.get(table)
         if self.scope is not Scope.NEW:
             rows = self._not_staged(table, rows)
         elif last_success is not None:
             # Not just this run's orders: a run that failed in between left its own outstanding.
-            orders = orders.where(f"log_id > {last_success}")
-        return lookup(rows, orders.select("order_id").distinct(), "order_id", "semi")
+            batches = [batch for batch in batches if batch > last_success]
+        orders = self.warehouse.read("raw_orders", batches).select("order_id").distinct()
+        return lookup(rows, orders, "order_id", "semi")
 
     def _not_staged(self, table: str, rows: DataFrame) -> DataFrame:
         if table not in self.warehouse:
             return rows
-        return rows.join(self.warehouse.read(table).select("row_no"), "row_no", "anti")
+        return rows.join(self.warehouse.read(table), "row_no", "anti")
 
 
-def _stamped(rows: DataFrame, table: str, loaded_at: datetime, log_id: int) -> DataFrame:
-    return rows.selectExpr(
-        "row_no",
-        *EXPORT_COLUMNS[table],
-        f"coalesce(landed_at, {time_literal(loaded_at)}) AS landed_at",
-        f"{time_literal(loaded_at)} AS loaded_at",
-        f"bigint({log_id}) AS log_id",
-    )
+def _stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Add the load time, which also stands in for the landing time where an export has none."""
+    stamp = time_literal(loaded_at)
+    return rows.withColumns({"landed_at": F.coalesce("landed_at", stamp), "loaded_at": stamp})
 
 
 def _lineage_step(record: LogRecord) -> Step:
@@ -179,29 +183,23 @@ def _lineage_step(record: LogRecord) -> Step:
     return Step("extract", (f"{table}.csv",), table, record.rows_loaded, record.rows_staged)
 
 
-def rows_staged_by(warehouse: Warehouse, records: Collection[LogRecord]) -> DataFrame:
-    """The table, ``row_no``, ``order_id`` and ``log_id`` of the rows that these loads appended."""
-    return union_all(
-        warehouse.read(record.table_name, [record.log_id]).selectExpr(
-            f"'{record.table_name}' AS table_name", "row_no", "order_id", "log_id"
-        )
-        for record in records
-    )
+def rows_staged_by(warehouse: Warehouse, record: LogRecord) -> DataFrame:
+    """The ``table_name``, ``row_no`` and ``order_id`` of the rows that a logged load appended."""
+    rows = warehouse.read(record.table_name, [record.log_id])
+    return rows.select(F.lit(record.table_name).alias("table_name"), "row_no", "order_id")
 
 
 def extract_from_logged_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Take over from an existing run log: stage what is new, and list it with the new marks."""
     source, warehouse = parquet_source(spark, folder), Warehouse.scratch(spark)
     control.adopt_log(warehouse, source(control.RUN_LOG))
-    records = extract(warehouse, source, EXPORT_DATE, APPENDED_TABLES)
-    watermarks = " ".join(
-        f"WHEN {record.log_id} THEN {time_literal(record.last_loaded_at)}"
-        for record in records
-        if record.table_name in EVENT_TIMES
-    )
-    return rows_staged_by(warehouse, records).selectExpr(
-        "table_name", "row_no", "order_id", f"CASE log_id {watermarks} END AS new_watermark"
-    )
+    listings = []
+    for record in extract(warehouse, source, EXPORT_DATE, APPENDED_TABLES):
+        rows = rows_staged_by(warehouse, record)
+        if record.table_name in EVENT_TIMES:
+            rows = rows.withColumn("new_watermark", time_literal(record.last_loaded_at))
+        listings.append(rows)
+    return union_all(listings)
 
 
 def extract_late_children(
@@ -212,14 +210,9 @@ def extract_late_children(
     ``recovered`` marks those that following only the newly accepted orders would have lost.
     """
     tables = ("raw_orders", *CHILD_TABLES)
-    warehouse = _extracted_as_of(spark, folder, first_run, tables)
-    source = parquet_source(spark, folder)
-    orders, *children = extract(warehouse, source, EXPORT_DATE, tables, Scope.LATE_CHILDREN)
-    accepted = rows_staged_by(warehouse, [orders]).select("order_id").distinct()
-    taken = lookup(
-        rows_staged_by(warehouse, children), accepted.withColumn("is_new", F.lit(True)), "order_id"
-    )
-    return taken.selectExpr("table_name", "row_no", "order_id", "is_new IS NULL AS recovered")
+    orders, *children = _second_extract(spark, folder, first_run, tables, Scope.LATE_CHILDREN)
+    taken = lookup(union_all(children), orders.groupBy("order_id").count(), "order_id")
+    return taken.withColumn("recovered", F.isnull("count")).drop("count")
 
 
 def extract_backfill(spark: SparkSession, folder: str, first_run: date = EARLIER_LOAD) -> DataFrame:
@@ -227,15 +220,14 @@ def extract_backfill(spark: SparkSession, folder: str, first_run: date = EARLIER
 
     Afterwards staging holds what a single extract of all rows would have staged.
     """
-    warehouse = _extracted_as_of(spark, folder, first_run, APPENDED_TABLES)
-    source = parquet_source(spark, folder)
-    records = extract(warehouse, source, EXPORT_DATE, APPENDED_TABLES, Scope.BACKFILL)
-    return rows_staged_by(warehouse, records).drop("log_id")
+    return union_all(_second_extract(spark, folder, first_run, APPENDED_TABLES, Scope.BACKFILL))
 
 
-def _extracted_as_of(
-    spark: SparkSession, folder: str, day: date, tables: Collection[str]
-) -> Warehouse:
+def _second_extract(
+    spark: SparkSession, folder: str, first_run: date, tables: Collection[str], scope: Scope
+) -> list[DataFrame]:
+    """Per table, what an extract of all rows stages after one of those landed by ``first_run``."""
     warehouse = Warehouse.scratch(spark)
-    extract(warehouse, parquet_source(spark, folder, as_of=day), day, tables)
-    return warehouse
+    extract(warehouse, parquet_source(spark, folder, as_of=first_run), first_run, tables)
+    records = extract(warehouse, parquet_source(spark, folder), EXPORT_DATE, tables, scope)
+    return [rows_staged_by(warehouse, record) for record in records]

@@ -1,8 +1,8 @@
 """Cleaned rows that are well-formed but contradict themselves or another table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
 from tallyhouse.functions.text import lower_case, upper_case
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import CUSTOMERS, ITEMS, ORDER_TIMES, ORDERS, PRODUCTS, translated
@@ -22,16 +22,19 @@ _SEQUENCE_RULES = {
 
 def order_timeline_violations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order and broken rule, with the seconds by which two milestones are reversed."""
-    tests = [
-        f"struct('{rule}', {later} < {earlier}, bigint({earlier} - {later}))"
+
+    def finding(rule: str, is_broken: Column, gap: Column) -> Column:
+        seconds = gap.cast("bigint").alias("gap_seconds")
+        return F.struct(F.lit(rule).alias("rule"), is_broken.alias("is_broken"), seconds)
+
+    findings = [
+        finding(rule, F.col(later) < F.col(earlier), F.col(earlier) - F.col(later))
         for rule, (later, earlier) in _SEQUENCE_RULES.items()
     ]
-    no_delivery_time = f"order_status = 'delivered' AND {_DELIVERED} IS NULL"
-    tests.append(f"struct('delivered_without_time', {no_delivery_time}, bigint(NULL))")
+    no_delivery_time = (F.col("order_status") == "delivered") & F.isnull(_DELIVERED)
+    findings.append(finding("delivered_without_time", no_delivery_time, F.lit(None)))
     orders = open_market(spark, folder).cleaned(ORDERS).where("order_id IS NOT NULL")
-    tested = orders.selectExpr(
-        "order_id", f"inline(array({', '.join(tests)})) AS (rule, is_broken, gap_seconds)"
-    )
+    tested = orders.select("order_id", F.inline(F.array(*findings)))
     return tested.where("is_broken").drop("is_broken")
 
 
@@ -42,27 +45,26 @@ def customer_address_check(spark: SparkSession, folder: str, max_typos: int = 2)
     customers whose unknown city or state the zip prefix could supply.
     """
     market = open_market(spark, folder)
-    places = market.geography().selectExpr(
-        "zip_code_prefix AS customer_zip_code_prefix",
-        f"{lower_case('city')} AS geo_city",
-        f"{upper_case('state')} AS geo_state",
-    )
     customers = market.cleaned(CUSTOMERS).where("customer_id IS NOT NULL")
-    edits = (
-        "CASE WHEN customer_city = 'unknown' THEN NULL WHEN customer_city = geo_city THEN 0"
-        " ELSE levenshtein(customer_city, geo_city) END"
+    places = market.geography().select(
+        F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
+        lower_case("city").alias("geo_city"),
+        upper_case("state").alias("geo_state"),
+    )
+    city, state = F.col("customer_city"), F.col("customer_state")
+    edits = F.when(city == F.col("geo_city"), 0).otherwise(F.levenshtein(city, "geo_city"))
+    verdict = (
+        F.when(F.isnull("geo_city") | F.isnull("geo_state"), "no_geography")
+        .when((city == "unknown") | (state == "UNKNOWN"), "fillable")
+        .when(state != F.col("geo_state"), "other_state")
+        .when(F.col("edits") == 0, "match")
+        .when(F.col("edits") <= max_typos, "misspelled")
+        .otherwise("other_city")
     )
-    verdict = f"""CASE
-        WHEN geo_city IS NULL OR geo_state IS NULL THEN 'no_geography'
-        WHEN customer_city = 'unknown' OR customer_state = 'UNKNOWN' THEN 'fillable'
-        WHEN customer_state != geo_state THEN 'other_state'
-        WHEN edits = 0 THEN 'match'
-        WHEN edits <= {max_typos} THEN 'misspelled'
-        ELSE 'other_city' END"""
     return (
         lookup(customers, places, "customer_zip_code_prefix")
-        .selectExpr("*", f"{edits} AS edits")
-        .selectExpr("customer_id", "geo_city", "geo_state", "edits", f"{verdict} AS verdict")
+        .withColumn("edits", F.when(city != "unknown", edits))
+        .select("customer_id", "geo_city", "geo_state", "edits", verdict.alias("verdict"))
     )
 
 
@@ -70,17 +72,15 @@ def untranslated_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The categories without an English name, with the products and order lines they affect."""
     market = open_market(spark, folder)
     products = PRODUCTS.clean(market.raw(PRODUCTS.source))
-    sales = market.cleaned(ITEMS).groupBy("product_id").agg(*named(lines="count(*)"))
+    lines_per_product = market.cleaned(ITEMS).groupBy("product_id").count()
     return (
         translated(products, market.raw("raw_category_names"))
         .where("NOT is_translated")
-        .join(sales, "product_id", "left")
+        .join(lines_per_product, "product_id", "left")
         .groupBy("category_name")
         .agg(
-            *named(
-                products="count(*)",
-                line_items="coalesce(sum(lines), 0)",
-                listed="bool_or(is_listed)",
-            )
+            F.count("*").alias("products"),
+            F.zeroifnull(F.sum("count")).alias("line_items"),
+            F.bool_or("is_listed").alias("listed"),
         )
     )

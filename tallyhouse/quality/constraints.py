@@ -6,16 +6,17 @@ A check is named ``table:rule:column`` and reported in three columns.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import as_time
 from tallyhouse.market import open_market
 from tallyhouse.model.dimensions import (
-    CALENDAR_YEARS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_GEOGRAPHY,
     DIM_PRODUCT,
     DIM_SELLER,
+    in_calendar,
 )
 from tallyhouse.model.fact import FACT_ORDERS
 from tallyhouse.operators.checks import key_integrity, measure, repeated_keys
@@ -50,7 +51,7 @@ _STAR_KEYS = {
 
 def export_violations(raw: Source) -> DataFrame:
     """Check uncleaned exports for null, repeated and dangling ids and for impossible values."""
-    checks = [
+    keys = [
         key_integrity(
             raw(table).select(key),
             {f"{child}:foreign_key:{key}": raw(child).select(key) for child in children},
@@ -59,13 +60,13 @@ def export_violations(raw: Source) -> DataFrame:
         )
         for (table, key), children in _EXPORT_KEYS.items()
     ]
-    years = ", ".join(map(str, CALENDAR_YEARS))
     dates = {
-        f"raw_orders:in_calendar:{column}": f"count_if(year({as_time(column)}) NOT IN ({years}))"
+        f"raw_orders:in_calendar:{column}": F.count_if(~in_calendar(as_time(column)))
         for column in ("order_purchase_timestamp", "order_delivered_customer_date")
     }
-    statuses = {"load_log:in_set:status": "count_if((status IN ('success', 'failed')) IS NOT TRUE)"}
-    return _report([*checks, measure(raw("raw_orders"), dates), measure(raw("load_log"), statuses)])
+    allowed = F.count_if(F.col("status").isin("success", "failed"))
+    statuses = {"load_log:in_set:status": F.count("*") - allowed}
+    return _report([*keys, measure(raw("raw_orders"), dates), measure(raw("load_log"), statuses)])
 
 
 def star_violations(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +82,7 @@ def star_violations(warehouse: Warehouse) -> DataFrame:
         for (table, key), referring in _STAR_KEYS.items()
     ]
     for table, rows in ((FACT_ORDERS, lines), (DIM_CUSTOMER, versions)):
-        nulls = {f"{table.name}:not_null:{key}": f"count_if({key} IS NULL)" for key in table.keys}
+        nulls = {f"{table.name}:not_null:{key}": F.count_if(F.isnull(key)) for key in table.keys}
         checks.append(measure(rows, nulls))
     line_key = ",".join(FACT_ORDERS.keys)
     checks.append(repeated_keys(lines, FACT_ORDERS.keys, f"{FACT_ORDERS.name}:unique:{line_key}"))
@@ -95,15 +96,17 @@ def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_schema_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star schema, and report how often it breaks each of its keys and foreign keys."""
-    return star_violations(loaded_warehouse(spark, folder))
+    """How often the star schema breaks each of its keys. Raw tables are loaded into one first."""
+    stored = Warehouse(spark, folder)
+    return star_violations(stored if stored.version else loaded_warehouse(spark, folder))
 
 
 def _report(checks: Iterable[DataFrame]) -> DataFrame:
-    return union_all(checks).selectExpr(
-        "split_part(check_name, ':', 1) AS table_name",
-        "split_part(check_name, ':', 2) AS rule",
-        "split_part(check_name, ':', 3) AS column_name",
+    name = F.split("check_name", ":")
+    return union_all(checks).select(
+        name[0].alias("table_name"),
+        name[1].alias("rule"),
+        name[2].alias("column_name"),
         "violations",
-        "violations = 0 AS passed",
+        (F.col("violations") == 0).alias("passed"),
     )

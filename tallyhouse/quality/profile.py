@@ -1,10 +1,11 @@
 """What the exports look like before cleaning: their columns, hot keys and missed rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import time_literal
+from tallyhouse.functions.measures import most_frequent
 from tallyhouse.functions.text import as_time, trimmed
 from tallyhouse.market import open_market
 from tallyhouse.operators.joins import lookup, union_all
@@ -22,38 +23,35 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     Each table is read once, and all figures come from a single tally of the values.
     """
     market = open_market(spark, folder)
-    cells = union_all(
-        market.raw(table)
-        .unpivot([], list(columns), "column_name", "value")
-        .selectExpr(f"'{table}' AS table_name", "*")
-        for table, columns in EXPORT_COLUMNS.items()
-    )
-    names = ["table_name", "column_name"]
-    tallies = cells.groupBy(*names, "value").agg(*named(copies="count(*)"))
-    profiles = tallies.groupBy(*names).agg(
-        *named(
-            row_count="sum(copies)",
-            missing_count="sum(copies) FILTER (WHERE value IS NULL)",
-            padded_count=f"sum(copies) FILTER (WHERE value != {trimmed('value')})",
-            distinct_count="count(value)",
-            max_length="max(length(value))",
-            top="min(struct(-copies AS rarity, value)) FILTER (WHERE value IS NOT NULL)",
-        )
-    )
-    # The columns of an empty table have no cells, and are reported all the same.
     declared = [(table, name) for table, columns in EXPORT_COLUMNS.items() for name in columns]
-    counts = ("row_count", "missing_count", "padded_count", "distinct_count")
-    return (
-        from_records(spark, declared, "table_name string, column_name string")
-        .join(F.broadcast(profiles), names, "left")
-        .selectExpr(
-            *names,
-            *(f"coalesce({name}, 0) AS {name}" for name in counts),
-            "max_length",
-            "top.value AS top_value",
-            "coalesce(-top.rarity, 0) AS top_count",
-        )
+
+    def cells(table: str) -> DataFrame:
+        columns = EXPORT_COLUMNS[table]
+        values = market.raw(table).select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        # A number in place of two names halves the size of the shuffle.
+        column_no = F.col("place") + declared.index((table, columns[0]))
+        return values.select(column_no.alias("column_no"), "value")
+
+    tallies = union_all(map(cells, EXPORT_COLUMNS)).groupBy("column_no", "value").count()
+    value, copies = F.col("value"), F.col("count")
+    figures = {
+        "row_count": F.sum(copies),
+        "missing_count": F.sum(F.when(value.isNull(), copies)),
+        "padded_count": F.sum(F.when(value != trimmed(value), copies)),
+        "distinct_count": F.count(value),
+        "max_length": F.max(F.length(value)),
+        "top_value": most_frequent("value", "count"),
+        "top_count": F.max(F.when(value.isNotNull(), copies)),
+    }
+    one_row_per_column = tallies.groupBy("column_no").agg(*aliased(figures))
+    # The columns of an empty table have no cells, and are reported all the same.
+    names = from_records(
+        spark,
+        [(number, *column) for number, column in enumerate(declared)],
+        "column_no int, table_name string, column_name string",
     )
+    profiles = names.join(F.broadcast(one_row_per_column), "column_no", "left").drop("column_no")
+    return profiles.fillna(0, [name for name in figures if name.endswith("_count")])
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str, share: float = 0.005) -> DataFrame:
@@ -63,18 +61,22 @@ def approx_heavy_keys(spark: SparkSession, folder: str, share: float = 0.005) ->
     them without shuffling the keys; counts are off by well under a thousandth of all rows. To
     miss none, values are reported from three quarters of ``share``.
     """
-    columns = ("seller_id", "product_id", "order_id")
+    columns = ["seller_id", "product_id", "order_id"]
     reported_share = 0.75 * share
     most_values = int(2 / reported_share)
     tracked = max(_SKETCH_SIZE, 10 * most_values)
-    sketches = {name: f"approx_top_k({name}, {most_values}, {tracked})" for name in columns}
+    sketches = [
+        F.call_function("approx_top_k", name, F.lit(most_values), F.lit(tracked)).alias(name)
+        for name in columns
+    ]
     items = open_market(spark, folder).raw("raw_order_items")
     return (
-        items.agg(*named(all_rows="count(*)", **sketches))
-        .unpivot("all_rows", list(columns), "column_name", "frequent")
-        .selectExpr("*", "inline(frequent) AS (key_value, approx_rows)")
-        .where(f"key_value IS NOT NULL AND approx_rows >= {reported_share} * all_rows")
-        .selectExpr("column_name", "key_value", "approx_rows")
+        items.agg(F.count("*").alias("all_rows"), *sketches)
+        .unpivot("all_rows", columns, "column_name", "frequent")
+        .select("*", F.inline("frequent").alias("key_value", "approx_rows"))
+        .where("key_value IS NOT NULL")
+        .where(F.col("approx_rows") >= F.col("all_rows") * reported_share)
+        .select("column_name", "key_value", "approx_rows")
     )
 
 
@@ -86,31 +88,28 @@ def watermark_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     market = open_market(spark, folder)
     rows = union_all(
-        market.raw(table).selectExpr(
-            f"'{table}' AS table_name",
+        market.raw(table).select(
+            F.lit(table).alias("table_name"),
             "row_no",
             "order_id",
-            f"{as_time(column)} AS event_time",
-            "date(landed_at) AS landed_on",
+            as_time(column).alias("event_time"),
+            F.to_date("landed_at").alias("landed_on"),
         )
         for table, column in EVENT_TIMES.items()
     )
-    day = ["table_name", "landed_on"]
     # The running maximum runs over one row per day, not over the rows themselves.
-    earlier_days = (
-        "PARTITION BY table_name ORDER BY landed_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    day = ["table_name", "landed_on"]
+    by_day = Window.partitionBy("table_name").orderBy("landed_on")
+    newest_before = F.max("newest").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    watermarks = (
+        rows.groupBy(*day)
+        .agg(F.max("event_time").alias("newest"))
+        .select(*day, F.greatest(newest_before, time_literal(EPOCH)).alias("watermark"))
     )
-    watermark = f"greatest(max(newest) OVER ({earlier_days}), {time_literal(EPOCH)})"
-    newest = rows.groupBy(*day).agg(*named(newest="max(event_time)"))
+    reason = F.when(F.isnull("event_time"), "no_time").otherwise("behind_watermark")
     return (
-        lookup(rows, newest.selectExpr(*day, f"{watermark} AS watermark"), day)
+        lookup(rows, watermarks, day)
         .where("event_time IS NULL OR event_time <= watermark")
-        .selectExpr(
-            "table_name",
-            "row_no",
-            "order_id",
-            "event_time",
-            "watermark",
-            "IF(event_time IS NULL, 'no_time', 'behind_watermark') AS reason",
-        )
+        .withColumn("reason", reason)
+        .drop("landed_on")
     )

@@ -1,22 +1,16 @@
 """Following the money: from exported lines to reported revenue, and from billed to paid."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
-from tallyhouse.functions.measures import money, total
+from tallyhouse.functions.measures import MONEY, total
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import ITEMS, ORDERS, PAYMENTS
-from tallyhouse.model.dimensions import in_calendar
-from tallyhouse.model.fact import IS_SALE, REVENUE, order_measures, payment_totals
-from tallyhouse.operators.joins import lookup
+from tallyhouse.model.fact import is_sale, is_sold, order_measures, payment_totals, revenue
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.session import from_records
 
-# Why a chosen line is not reported, in the order in which the warehouse loses it.
-_LOSSES = {
-    "no_price": "NOT has_price",
-    "no_order": "order_date_key IS NULL",
-    "not_sold": f"({IS_SALE}) IS NOT TRUE",
-    "outside_calendar": f"NOT {in_calendar('order_date_key')}",
-}
+LINE_OUTCOMES = ("duplicate", "no_price", "no_order", "not_sold", "outside_calendar", "reported")
 
 
 def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,52 +19,64 @@ def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     The amount of the outcome 'reported' is the revenue that the reports show.
     """
     market = open_market(spark, folder)
-    typed = market.raw(ITEMS.source).select("row_no", *named(**ITEMS.keys, **ITEMS.values))
-    priced = typed.selectExpr("*", f"{money('coalesce(price, 0) + freight_value')} AS amount")
-    lines = priced.groupBy(*ITEMS.keys).agg(
-        *named(
-            has_price="min_by(price IS NOT NULL, row_no)",
-            amount="min_by(amount, row_no)",
-            copies="count(*)",
-            amount_of_copies="sum(amount)",
+    amount = (F.zeroifnull("price") + F.col("freight_value")).cast(MONEY)
+    lines = (
+        ITEMS.typed(market.raw(ITEMS.source))
+        .groupBy(*ITEMS.keys)
+        .agg(
+            F.min_by(F.isnotnull("price"), "row_no").alias("has_price"),
+            F.min_by(amount, "row_no").alias("amount"),
+            (F.count("*") - 1).alias("duplicates"),
+            (F.sum(amount) - F.min_by(amount, "row_no")).cast(MONEY).alias("duplicate_amount"),
         )
     )
-    orders = order_measures(market.cleaned(ORDERS))
-    losses = " ".join(f"WHEN {condition} THEN '{loss}'" for loss, condition in _LOSSES.items())
-    judged = lookup(lines, orders, "order_id").selectExpr(
-        "*", f"CASE {losses} ELSE 'reported' END AS outcome"
+    outcome = (
+        F.when(~F.col("has_price"), "no_price")
+        .when(F.isnull("order_date"), "no_order")
+        .when(is_sold(market.calendar_years), "reported")
+        .when(is_sale(), "outside_calendar")
+        .otherwise("not_sold")
+    )
+    entries = (
+        lookup(lines, order_measures(market.cleaned(ORDERS)), "order_id")
+        .withColumn("outcome", outcome)
+        .selectExpr(
+            "stack(2, outcome, 1L, amount, 'duplicate', duplicates, duplicate_amount)"
+            " AS (outcome, row_count, amount)"
+        )
     )
-    figures = {"duplicate": ("coalesce(sum(copies - 1), 0)", "amount_of_copies - amount")}
-    for outcome in (*_LOSSES, "reported"):
-        applies = f"outcome = '{outcome}'"
-        figures[outcome] = (f"count_if({applies})", f"IF({applies}, amount, 0)")
-    rows = ", ".join(
-        f"struct('{outcome}' AS outcome, {count} AS row_count, {total(amount)} AS amount)"
-        for outcome, (count, amount) in figures.items()
+    zeros = [(name, 0) for name in LINE_OUTCOMES]
+    every_outcome = from_records(spark, zeros, "outcome string, row_count bigint")
+    return (
+        union_all([entries, every_outcome])
+        .groupBy("outcome")
+        .agg(F.sum("row_count").alias("row_count"), total("amount").alias("amount"))
     )
-    return judged.agg(*named(outcomes=f"array({rows})")).selectExpr("inline(outcomes)")
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose payments differ from their prices plus freight, even by a cent."""
     market = open_market(spark, folder)
     items = market.cleaned(ITEMS).where("order_id IS NOT NULL")
-    billed = items.groupBy("order_id").agg(*named(billed=total(REVENUE)))
-    paid = payment_totals(market.cleaned(PAYMENTS)).selectExpr("order_id", "payment_value AS paid")
+    bills = items.groupBy("order_id").agg(total(revenue()).alias("billed"))
+    payments = payment_totals(market.cleaned(PAYMENTS)).withColumnRenamed("payment_value", "paid")
+    billed, paid = F.col("billed"), F.col("paid")
     outcome = (
-        "CASE WHEN paid IS NULL THEN 'no_payment' WHEN billed IS NULL THEN 'no_lines'"
-        " WHEN paid > billed THEN 'overpaid' ELSE 'underpaid' END"
+        F.when(paid.isNull(), "no_payment")
+        .when(billed.isNull(), "no_lines")
+        .when(paid > billed, "overpaid")
+        .otherwise("underpaid")
     )
     return (
-        billed.join(paid, "order_id", "full")
-        .where("NOT billed <=> paid")
+        bills.join(payments, "order_id", "full")
+        .where(~billed.eqNullSafe(paid))
         .join(market.cleaned(ORDERS), "order_id", "left")
-        .selectExpr(
+        .select(
             "order_id",
             "order_status",
-            "billed",
-            "paid",
-            f"{money('coalesce(paid, 0) - coalesce(billed, 0)')} AS difference",
-            f"{outcome} AS outcome",
+            billed,
+            paid,
+            (F.zeroifnull(paid) - F.zeroifnull(billed)).cast(MONEY).alias("difference"),
+            outcome.alias("outcome"),
         )
     )

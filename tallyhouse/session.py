@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
+    # The joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams remember every order, which is more than the executors' heaps would hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with adaptive execution on, which the joins rely on to split hot keys."""
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName("tallyhouse")
-    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ import csv
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import from_records
@@ -23,10 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Every file's header is compared with the schema, and a record of the wrong width fails the read.
-_STRICT_READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _LONGEST_HEADER = 4096
-_ROWS_PER_FILE = 2**33
+_ROW_NUMBERS_PER_FILE = 2**36
 
 
 class ExportError(ValueError):
@@ -45,6 +43,21 @@ def csv_source(
     return read
 
 
+def csv_stream_source(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\n"
+) -> Source:
+    """Streams of the files that arrive below ``<folder>/<table>``, laid out as by ``write_export``."""
+
+    def read(table: str) -> DataFrame:
+        schema = _schema(table, ["row_no", *TEXT_COLUMNS[table]])
+        reader = spark.readStream.schema(schema).options(**_reading_options(line_end))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return _as_declared(reader.csv(f"{folder}/{table}", recursiveFileLookup=True), table)
+
+    return read
+
+
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one export, a file or a folder of like files, keeping every character of every value.
 
@@ -56,37 +69,34 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     if not uris:
         raise ExportError(f"No export of {table} at {path}")
     header, line_end = _header(files.read(unquote(uris[0]), _LONGEST_HEADER))
-    rows = _configured(spark.read, table, header, line_end).csv(path)
-    if "row_no" not in header:
-        rows = _numbered(rows, uris)
-    return _as_declared(rows, table)
-
-
-def stream_export(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    line_end: str = "\n",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the files that arrive below ``folder``, each with ``row_no`` and the text columns."""
-    reader = _configured(spark.readStream, table, ["row_no", *TEXT_COLUMNS[table]], line_end)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_declared(reader.csv(folder, recursiveFileLookup=True), table)
+    rows = spark.read.schema(_schema(table, header)).options(**_reading_options(line_end)).csv(path)
+    return _as_declared(rows if "row_no" in header else _numbered(rows, uris), table)
 
 
 def write_export(rows: DataFrame, path: str, table: str) -> None:
     """Write a table's ``row_no`` and text columns as a new folder of CSV files."""
-    rows.selectExpr("row_no", *TEXT_COLUMNS[table]).write.options(**_DIALECT).csv(path)
+    rows.select("row_no", *TEXT_COLUMNS[table]).write.options(**_DIALECT).csv(path)
+
+
+def _reading_options(line_end: str) -> dict:
+    return {
+        **_DIALECT,
+        "multiLine": True,
+        # Naming the line end stops the parser from rewriting line breaks inside quoted fields.
+        "lineSep": line_end,
+        # Each file's header is compared with the schema, and a record of the wrong width fails.
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    }
 
 
 def _header(start_of_file: bytes) -> tuple[list[str], str]:
+    """The column names in a file's first line, and how that line ends."""
     line = start_of_file.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
     return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
 
 
-def _configured(reader, table: str, header: Sequence[str], line_end: str):
+def _schema(table: str, header: Sequence[str]) -> str:
     types = column_types(table)
     problems = {
         "unknown": [name for name in header if name not in types],
@@ -96,22 +106,22 @@ def _configured(reader, table: str, header: Sequence[str], line_end: str):
     for problem, names in problems.items():
         if names:
             raise ExportError(f"The header of {table} has {problem} columns: {', '.join(names)}")
-    # Naming the line end stops the parser from rewriting line breaks inside quoted fields.
-    reader = reader.options(**_DIALECT, **_STRICT_READING, lineSep=line_end)
-    return reader.schema(as_ddl({name: types[name] for name in header}))
+    return as_ddl({name: types[name] for name in header})
 
 
-def _numbered(rows: DataFrame, uris: list[str]) -> DataFrame:
-    """Add ``row_no``. One task reads a file from start to end, so a retry numbers it alike."""
-    starts = [(uri.rpartition("/")[2], place * _ROWS_PER_FILE) for place, uri in enumerate(uris)]
+def _numbered(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
+    """Add ``row_no``. One task reads a file from start to end, so every read numbers it alike."""
+    starts = [(uri.split("/")[-1], place * _ROW_NUMBERS_PER_FILE) for place, uri in enumerate(uris)]
     file_starts = from_records(rows.sparkSession, starts, "file_name string, file_start bigint")
-    placed = rows.selectExpr(
-        "*", "_metadata.file_name", f"monotonically_increasing_id() % {_ROWS_PER_FILE} AS place"
+    place_in_file = F.row_number().over(Window.partitionBy("file_name").orderBy("read_order"))
+    return (
+        rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("read_order"))
+        .join(file_starts, "file_name", "left")
+        .withColumn("row_no", F.col("file_start") + place_in_file)
     )
-    return placed.join(file_starts, "file_name").selectExpr("*", "file_start + place + 1 AS row_no")
 
 
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:
     types = column_types(table)
-    absent = {name: F.expr(f"cast(NULL AS {types[name]})") for name in types.keys() - rows.columns}
+    absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - rows.columns}
     return with_missing_as_null(rows.withColumns(absent), table)

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.functions.text import null_if_missing
@@ -19,7 +21,7 @@ def parquet_source(spark: SparkSession, folder: str, as_of: date | None = None)
     def read(table: str) -> DataFrame:
         rows = spark.read.schema(as_ddl(column_types(table))).parquet(f"{folder}/{table}.parquet")
         if as_of is not None:
-            rows = rows.where(f"landed_at < {time_literal(as_of)}")
+            rows = rows.where(F.col("landed_at") < time_literal(as_of))
         return with_missing_as_null(rows, table)
 
     return read
@@ -42,10 +44,13 @@ def parquet_stream_source(
 
 def with_missing_as_null(rows: DataFrame, table: str) -> DataFrame:
     """The table's declared columns, with every spelling of "no value" turned into null."""
+    return rows.select(*_declared_columns(table))
+
+
+@cache
+def _declared_columns(table: str) -> tuple[Column, ...]:
     text = TEXT_COLUMNS.get(table, ())
-    return rows.selectExpr(
-        *(
-            f"{null_if_missing(name)} AS {name}" if name in text else name
-            for name in column_types(table)
-        )
+    return tuple(
+        null_if_missing(name).alias(name) if name in text else F.col(name)
+        for name in column_types(table)
     )

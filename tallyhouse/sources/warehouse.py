@@ -6,166 +6,194 @@ table. Creating the next catalog file publishes all writes since the last one. A
 earlier leaves only folders that no reader looks at.
 """
 
-import copy
 import json
+import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions import named
+from tallyhouse.functions import aliased
 from tallyhouse.session import from_records, scratch_folder
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.schemas import as_ddl
 
+log = logging.getLogger(__name__)
+
+
+class MissingTableError(LookupError):
+    """A table was read before the job that writes it had run."""
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A table in the catalog. ``folders`` maps each of its folders to the partition in it."""
+
+    columns: dict[str, str]
+    partition_by: str | None
+    folders: dict[str, int | None]
+    rows: int | None
+
+    def followed_by(self, newer: "_Entry", dropped: Collection[int] = ()) -> "_Entry":
+        if (self.columns, self.partition_by) != (newer.columns, newer.partition_by):
+            raise ValueError(f"Cannot add rows of {newer.columns} to a table of {self.columns}")
+        kept = {path: part for path, part in self.folders.items() if part not in dropped}
+        is_counted = self.rows is not None and kept == self.folders
+        rows = self.rows + newer.rows if is_counted else None
+        return _Entry(self.columns, self.partition_by, kept | newer.folders, rows)
+
 
 class Warehouse:
     """One consistent view of the tables under ``folder``, plus this object's unpublished writes.
 
     One job writes at a time; a second writer's transaction fails with ``FileExistsError``.
-    ``version`` opens an earlier state. ``on_write`` is told the name of each table once its files
-    are written and before they are published.
+    ``version`` opens an earlier state. ``state`` holds small JSON values, such as a stream's last
+    batch, that are published along with the tables.
+
+    Every write returns the number of ``rows`` written and the aggregates named in ``metrics``, all
+    measured during the write.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        version: int | None = None,
-        on_write: Callable[[str], None] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark, self.folder)
-        self._on_write = on_write
         self.version = self._latest_version() if version is None else version
-        self._published = {"tables": {}, "state": {}}
+        self.state: dict = {}
+        self._tables: dict[str, _Entry] = {}
         if self.version:
-            self._published = json.loads(self._files.read(self._catalog_path(self.version)))
-        self._catalog = copy.deepcopy(self._published)
+            catalog = json.loads(self._files.read(self._catalog_path(self.version)))
+            self.state = catalog["state"]
+            self._tables = {name: _Entry(**entry) for name, entry in catalog["tables"].items()}
+        self._published_tables = dict(self._tables)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for one-off loads and trial runs."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    @property
-    def state(self) -> dict:
-        """Small JSON values, such as a stream's last batch, published along with the tables."""
-        return self._catalog["state"]
-
     def __contains__(self, table: str) -> bool:
-        return table in self._catalog["tables"]
+        return table in self._tables
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return sorted(self._tables)
+
+    def partitions(self, table: str) -> list[int]:
+        """The partitions or batches of the table that have rows."""
+        return sorted(set(self._entry(table).folders.values()) - {None})
 
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, optionally of some partitions only."""
-        entry = self._catalog["tables"][table]
+        """The table's rows, optionally of some partitions or batches only."""
+        entry = self._entry(table)
         paths = [
             f"{self.folder}/{table}/{path}"
-            for path, partition in entry["folders"].items()
+            for path, partition in entry.folders.items()
             if partitions is None or partition in partitions
         ]
-        schema = as_ddl(entry["columns"])
         if not paths:
-            return from_records(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, write string")
+            return from_records(self.spark, [], as_ddl(entry.columns))
+        reader = self.spark.read.schema(as_ddl(entry.columns | {"write": "string"}))
         rows = reader.option("basePath", f"{self.folder}/{table}").parquet(*paths)
-        return rows.selectExpr(*entry["columns"])
+        return rows.select(*entry.columns)
 
     def row_count(self, table: str) -> int:
         """The table's number of rows, 0 if it was never written."""
-        if table not in self:
-            return 0
-        counted = self._catalog["tables"][table]["rows"]
+        counted = self._tables[table].rows if table in self else 0
         return self.read(table).count() if counted is None else counted
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish the block's writes in one step when it ends, or none of them if it raises."""
+        published_state = dict(self.state)
         try:
             yield
-            if self._catalog != self._published:
-                content = json.dumps(self._catalog).encode()
-                self._files.create(self._catalog_path(self.version + 1), content)
-                self._published, self.version = self._catalog, self.version + 1
-        finally:
-            self._catalog = copy.deepcopy(self._published)
+            if (self._tables, self.state) != (self._published_tables, published_state):
+                self._publish()
+        except BaseException:
+            self._tables, self.state = dict(self._published_tables), published_state
+            raise
 
     def replace(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, **metrics: str
+        self, table: str, rows: DataFrame, partition_by: str | None = None, **metrics: Column
     ) -> dict:
-        """Make ``rows`` the whole table. ``partition_by`` names a non-null integer column.
-
-        Like the other writes, this returns the number of ``rows`` written and the aggregates
-        given as ``metrics``, all measured during the write.
-        """
-        self._catalog["tables"][table], measured = self._write(table, rows, partition_by, metrics)
+        """Make ``rows`` the whole table. ``partition_by`` names a non-null integer column."""
+        self._tables[table], measured = self._write(table, rows, metrics, partition_by)
         return measured
 
     def append(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, **metrics: str
-    ) -> dict:
-        """Add ``rows`` to the table, creating it if need be."""
-        return self.replace_partitions(table, rows, partition_by, (), **metrics)
-
-    def replace_partitions(
         self,
         table: str,
         rows: DataFrame,
-        partition_by: str | None,
-        partitions: Collection[int],
-        **metrics: str,
+        partition_by: str | None = None,
+        replacing: Collection[int] = (),
+        batch: int | None = None,
+        **metrics: Column,
     ) -> dict:
-        """Swap the named partitions for ``rows`` and leave the files of all others alone."""
-        old = self._catalog["tables"].get(table)
-        if old and (old["columns"], old["partition_by"]) != (dict(rows.dtypes), partition_by):
-            raise ValueError(f"The rows do not have the layout of {table}")
-        entry, measured = self._write(table, rows, partition_by, metrics)
-        if old:
-            kept = {path: part for path, part in old["folders"].items() if part not in partitions}
-            still_counted = old["rows"] is not None and kept == old["folders"]
-            entry["rows"] = old["rows"] + entry["rows"] if still_counted else None
-            entry["folders"] = kept | entry["folders"]
-        self._catalog["tables"][table] = entry
+        """Add ``rows`` to the table, creating it if need be, and drop the partitions ``replacing``.
+
+        The rows of an unpartitioned table can be given a ``batch`` number to be read back by.
+        """
+        entry, measured = self._write(table, rows, metrics, partition_by, batch)
+        if table in self:
+            entry = self._tables[table].followed_by(entry, replacing)
+        self._tables[table] = entry
         return measured
 
     def revert(self, table: str) -> None:
         """Take one table's writes out of the open transaction."""
-        self._catalog["tables"].pop(table, None)
-        if table in self._published["tables"]:
-            self._catalog["tables"][table] = self._published["tables"][table]
+        self._tables.pop(table, None)
+        if table in self._published_tables:
+            self._tables[table] = self._published_tables[table]
 
     def unused_folders(self) -> list[str]:
         """Writes that this version does not read, for a retention policy to remove."""
         used = {
             (table, path.partition("/")[0])
-            for table, entry in self._catalog["tables"].items()
-            for path in entry["folders"]
+            for table, entry in self._tables.items()
+            for path in entry.folders
         }
         written = self._files.matching(f"{self.folder}/*/write=*")
         return [path for path in written if tuple(path.split("/")[-2:]) not in used]
 
+    def _entry(self, table: str) -> _Entry:
+        if table not in self:
+            raise MissingTableError(f"The warehouse in {self.folder} has no table {table}")
+        return self._tables[table]
+
     def _write(
-        self, table: str, rows: DataFrame, partition_by: str | None, metrics: dict[str, str]
-    ) -> tuple[dict, dict]:
+        self,
+        table: str,
+        rows: DataFrame,
+        metrics: dict[str, Column],
+        partition_by: str | None,
+        batch: int | None = None,
+    ) -> tuple[_Entry, dict]:
         write = f"write={uuid.uuid4().hex}"
+        metrics = {"rows": F.count("*"), **metrics}
         if partition_by:
-            metrics = metrics | {"partitions": f"collect_set({partition_by})"}
+            metrics["partitions"] = F.collect_set(partition_by)
         # Observing in the writing stage counts each row once, even if tasks are run again.
         observation = Observation()
-        observed = rows.observe(observation, *named(rows="count(*)", **metrics))
+        observed = rows.observe(observation, *aliased(metrics))
         observed.write.parquet(f"{self.folder}/{table}/{write}", partitionBy=partition_by)
         measured = observation.get
-        if self._on_write:
-            self._on_write(table)
+        log.info("Wrote %d rows to %s", measured["rows"], table)
         if partition_by:
             folders = {f"{write}/{partition_by}={part}": part for part in measured["partitions"]}
         else:
-            folders = {write: None} if measured["rows"] else {}
-        layout = {"columns": dict(rows.dtypes), "partition_by": partition_by}
-        return layout | {"folders": folders, "rows": measured["rows"]}, measured
+            folders = {write: batch} if measured["rows"] else {}
+        return _Entry(dict(rows.dtypes), partition_by, folders, measured["rows"]), measured
+
+    def _publish(self) -> None:
+        content = json.dumps({"tables": self._tables, "state": self.state}, default=asdict)
+        self._files.create(self._catalog_path(self.version + 1), content.encode())
+        self._published_tables, self.version = dict(self._tables), self.version + 1
+        log.info("Published version %d of %s", self.version, self.folder)
 
     def _catalog_path(self, version: int) -> str:
         return f"{self.folder}/_catalog/{version:010d}.json"

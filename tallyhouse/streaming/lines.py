@@ -1,31 +1,32 @@
 """Streams that join orders to their items: the fact itself, and revenue by day.
 
 A late row can replace or withdraw an earlier one, which a stream-to-stream join cannot express.
-So arrived rows are appended to a stored table, and each batch recomputes only the orders that it
-touches, with the same code as the batch load.
+So arrived rows are typed once and kept, and each batch recomputes only the orders that it touches,
+with the same code as the batch load.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import named
 from tallyhouse.functions.measures import total
-from tallyhouse.market import Market, RawMarket
-from tallyhouse.model.fact import FACT_ORDERS
+from tallyhouse.model.cleaning import ITEMS, ORDERS, PAYMENTS, REVIEWS, Cleaned, Rules
+from tallyhouse.model.fact import FACT_ORDERS, is_sold, order_lines, order_measures, revenue
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.merge import merge
 from tallyhouse.plans.control import now
-from tallyhouse.plans.extract import APPENDED_TABLES
-from tallyhouse.plans.load import fact_rows
+from tallyhouse.plans.fact import fact_rows
 from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
+from tallyhouse.sources.tables import synchronise
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Batch, start_stream
 
 DAILY_REVENUE = "daily_revenue"
 
+_UNUSED_TEXT = ("review_comment_title", "review_comment_message", "shipping_limit_date")
+
 
 def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the fact equal to a batch load of all orders, items, payments and reviews seen so far.
@@ -33,13 +34,13 @@ def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None
     The customer, product and seller dimensions must be loaded first. An item waits for its order.
     """
 
-    def update(batch: DataFrame) -> None:
-        earlier = _recall_and_record(warehouse, FACT_ORDERS.name, batch)
-        lines = fact_rows(warehouse, _market(earlier.unionByName(batch)), now().date())
-        merge(warehouse, FACT_ORDERS, lines, covering=batch.select("order_id").distinct())
+    def update(batch: Batch) -> None:
+        orders, _, known_now = _touched_orders(batch)
+        lines = fact_rows(warehouse, _cleaned(known_now), now().date())
+        synchronise(warehouse, FACT_ORDERS, orders, lines)
 
-    arrivals = _tagged(source, APPENDED_TABLES)
-    return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every)
+    arrivals = _arrivals(source, (ORDERS, ITEMS, PAYMENTS, REVIEWS))
+    return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every, keep_batches=True)
 
 
 def maintain_daily_revenue(
@@ -51,43 +52,58 @@ def maintain_daily_revenue(
     orders contributed before it, and puts in what they contribute now.
     """
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        lines = _market(rows).sold_lines("order_date", "order_id", "revenue")
-        return lines.groupBy("order_date").agg(
-            *named(revenue=total("revenue"), line_items="count(*)", orders="count(DISTINCT order_id)")
+    def update(batch: Batch) -> None:
+        _, known_before, known_now = _touched_orders(batch)
+        entries = [_daily_figures(known_now, sign=1)]
+        if DAILY_REVENUE in warehouse:
+            entries += [_daily_figures(known_before, sign=-1), warehouse.read(DAILY_REVENUE)]
+        days = union_all(entries).groupBy("order_date")
+        figures = days.agg(
+            total("revenue").alias("revenue"),
+            F.sum("line_items").alias("line_items"),
+            F.sum("orders").alias("orders"),
         )
+        warehouse.replace(DAILY_REVENUE, figures.where("line_items > 0"))
 
-    def update(batch: DataFrame) -> None:
-        earlier = _recall_and_record(warehouse, DAILY_REVENUE, batch)
-        days = by_day(earlier.unionByName(batch))
-        if DAILY_REVENUE in warehouse:
-            undone = by_day(earlier).selectExpr("order_date", "-revenue", "-line_items", "-orders")
-            sums = named(revenue=total("revenue"), line_items="sum(line_items)", orders="sum(orders)")
-            entries = warehouse.read(DAILY_REVENUE).union(days).union(undone)
-            days = entries.groupBy("order_date").agg(*sums).where("line_items > 0")
-        warehouse.replace(DAILY_REVENUE, days)
+    arrivals = _arrivals(source, (ORDERS, ITEMS))
+    return start_stream(arrivals, warehouse, DAILY_REVENUE, update, every, keep_batches=True)
 
-    arrivals = _tagged(source, ("raw_orders", "raw_order_items"))
-    return start_stream(arrivals, warehouse, DAILY_REVENUE, update, every)
 
+def _arrivals(source: Source, tables: Iterable[Rules]) -> DataFrame:
+    """Several streams as one, so that they share one checkpoint and one sequence of batches.
 
-def _tagged(source: Source, tables: Iterable[str]) -> DataFrame:
-    """Several streams as one, so that they share one checkpoint and one sequence of batches."""
-    return union_all(
-        source(table).where("order_id IS NOT NULL").selectExpr(f"'{table}' AS table_name", "*")
-        for table in tables
-    )
+    A row has its ``order_id``, and its other values in a struct that is named after its table.
+    """
+
+    def packed(rules: Rules) -> DataFrame:
+        typed = rules.typed(source(rules.source)).drop(*_UNUSED_TEXT)
+        values = F.struct(*(name for name in typed.columns if name != "order_id"))
+        return typed.select("order_id", values.alias(rules.source))
 
+    return union_all(map(packed, tables)).where("order_id IS NOT NULL")
 
-def _market(tagged: DataFrame) -> Market:
-    return RawMarket(lambda table: tagged.where(f"table_name = '{table}'"))
 
+def _cleaned(arrivals: DataFrame) -> Cleaned:
+    def cleaned(rules: Rules) -> DataFrame:
+        typed = arrivals.where(F.isnotnull(rules.source)).select("order_id", f"{rules.source}.*")
+        return rules.finish(rules.choose(typed))
 
-def _recall_and_record(warehouse: Warehouse, stream: str, batch: DataFrame) -> DataFrame:
-    """The rows that arrived earlier for the batch's orders. The batch is remembered in turn."""
-    arrivals, earlier = f"{stream}_arrivals", batch.limit(0)
-    if arrivals in warehouse:
-        orders = batch.select("order_id").distinct()
-        earlier = written(lookup(warehouse.read(arrivals), orders, "order_id", "semi"))
-    warehouse.append(arrivals, batch)
-    return earlier
+    return cleaned
+
+
+def _touched_orders(batch: Batch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ids of the batch's orders, and all arrivals for these orders without and with it."""
+    rows = batch.rows()
+    orders = rows.select("order_id").distinct()
+    known_before = written(lookup(batch.earlier_rows(), orders, "order_id", "semi"))
+    return orders, known_before, known_before.unionByName(rows)
+
+
+def _daily_figures(arrivals: DataFrame, sign: int) -> DataFrame:
+    cleaned = _cleaned(arrivals)
+    lines = order_lines(order_measures(cleaned(ORDERS)).where(is_sold()), cleaned(ITEMS))
+    return lines.groupBy("order_date").agg(
+        (total(revenue()) * sign).alias("revenue"),
+        (F.count("*") * sign).alias("line_items"),
+        (F.count_distinct("order_id") * sign).alias("orders"),
+    )

@@ -3,18 +3,18 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import named
 from tallyhouse.functions.dates import month_key, time_literal
+from tallyhouse.functions.text import as_time
 from tallyhouse.model.cleaning import ORDERS
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.merge import Table, merge
 from tallyhouse.plans.control import now
-from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
+from tallyhouse.sources.tables import Table, synchronise
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Batch, start_stream
 
 STAGED_ORDERS = "streamed_orders"
 QUARANTINED_ORDERS = "streamed_orders_quarantine"
@@ -25,44 +25,42 @@ _AWAITING_PAYMENT = "orders_awaiting_payment"
 _CLOCK = "clock.unpaid_orders"
 
 
-def stage_orders(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append a stream of raw orders to staging by month of purchase, repeats included.
+def stage_orders(source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append the stream of raw orders to staging by month of purchase, repeats included.
 
     Rows without an id or a readable purchase time go to a quarantine instead.
     """
 
-    def route(batch: DataFrame) -> None:
-        stamped = batch.selectExpr("*", f"{time_literal(now())} AS loaded_at")
-        usable = "order_id IS NOT NULL AND purchased_at IS NOT NULL"
-        staged = stamped.where(usable).selectExpr("*", f"{month_key('purchased_at')} AS order_month")
+    def route(batch: Batch) -> None:
+        stamped = batch.rows().withColumn("loaded_at", time_literal(now()))
+        is_usable = F.isnotnull("order_id") & F.isnotnull("purchased_at")
+        staged = stamped.where(is_usable).withColumn("order_month", month_key("purchased_at"))
         warehouse.append(STAGED_ORDERS, staged.hint("rebalance", "order_month"), "order_month")
-        warehouse.append(QUARANTINED_ORDERS, stamped.where(f"NOT ({usable})"))
+        warehouse.append(QUARANTINED_ORDERS, stamped.where(~is_usable).hint("rebalance"))
 
-    timed = orders.selectExpr("*", f"{ORDERS.values['order_purchase_timestamp']} AS purchased_at")
-    return start_stream(timed, warehouse, STAGED_ORDERS, route, every)
+    orders = source(ORDERS.source).withColumn("purchased_at", as_time("order_purchase_timestamp"))
+    return start_stream(orders, warehouse, STAGED_ORDERS, route, every)
 
 
 def track_order_states(
     source: Source, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each order's first and latest status, its delivery time and how often it was sent."""
-    orders = source("raw_orders").where("order_id IS NOT NULL")
-    typed = orders.select("order_id", "row_no", "landed_at", *named(**ORDERS.values))
-    delivered = "order_delivered_customer_date"
-    states = typed.groupBy("order_id").agg(
-        *named(
-            first_status="min_by(order_status, row_no)",
-            latest_status="max_by(order_status, row_no)",
-            delivered_at=f"max_by({delivered}, IF({delivered} IS NULL, NULL, row_no))",
-            versions="count(*)",
-            last_landed_at="max(landed_at)",
-            landed_month=month_key("min(landed_at)"),
-        )
-    )
-
-    def store(changed: DataFrame) -> None:
-        merge(warehouse, ORDER_STATES, changed)
 
+    def store(batch: Batch) -> None:
+        changed = batch.rows()
+        synchronise(warehouse, ORDER_STATES, changed.select("order_id"), changed)
+
+    orders = ORDERS.typed(source(ORDERS.source), "landed_at").where("order_id IS NOT NULL")
+    delivered = F.col("order_delivered_customer_date")
+    states = orders.groupBy("order_id").agg(
+        F.min_by("order_status", "row_no").alias("first_status"),
+        F.max_by("order_status", "row_no").alias("latest_status"),
+        F.max_by(delivered, F.when(delivered.isNotNull(), F.col("row_no"))).alias("delivered_at"),
+        F.count("*").alias("versions"),
+        F.max("landed_at").alias("last_landed_at"),
+        month_key(F.min("landed_at")).alias("landed_month"),
+    )
     return start_stream(states, warehouse, ORDER_STATES.name, store, every)
 
 
@@ -72,34 +70,44 @@ def flag_unpaid_orders(
     """Keep a table of the orders for which no payment landed within ``grace_days``.
 
     Time is told by the newest order, not by the clock, so that a replay gives the same flags.
-    Unpaid orders wait in a small table of their own until their deadline passes. A flag is taken
-    back if a payment that landed in time turns up later.
+    Unpaid orders wait in a table of their own until their deadline passes. A flag is taken back
+    if a payment that landed in time turns up later.
     """
+
+    def flag(batch: Batch) -> None:
+        changed = batch.rows().where("first_seen_at IS NOT NULL")
+        is_due = F.col("deadline") < time_literal(_advance_clock(warehouse, changed))
+        watched = changed.drop("last_seen_at")
+        if _AWAITING_PAYMENT in warehouse:
+            still_waiting = warehouse.read(_AWAITING_PAYMENT).join(changed, "order_id", "anti")
+            watched = watched.unionByName(still_waiting)
+        unpaid = watched.where("first_payment_at IS NULL OR first_payment_at > deadline")
+        warehouse.replace(_AWAITING_PAYMENT, unpaid.where(~is_due))
+        synchronise(warehouse, UNPAID_ORDERS, watched.select("order_id"), unpaid.where(is_due))
+
     events = union_all(
-        source(table).where("order_id IS NOT NULL").selectExpr("order_id", f"landed_at AS {name}")
-        for table, name in (("raw_orders", "ordered_at"), ("raw_payments", "paid_at"))
+        source(table).select("order_id", F.col("landed_at").alias(event))
+        for table, event in (("raw_orders", "ordered_at"), ("raw_payments", "paid_at"))
     )
-    timelines = events.groupBy("order_id").agg(
-        *named(
-            first_seen_at="min(ordered_at)",
-            deadline=f"min(ordered_at) + INTERVAL {grace_days} DAYS",
-            first_payment_at="min(paid_at)",
-            landed_month=month_key("min(ordered_at)"),
-            last_seen_at="max(ordered_at)",
+    first_seen = F.min("ordered_at")
+    timelines = (
+        events.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            first_seen.alias("first_seen_at"),
+            (first_seen + F.make_dt_interval(F.lit(grace_days))).alias("deadline"),
+            F.min("paid_at").alias("first_payment_at"),
+            month_key(first_seen).alias("landed_month"),
+            F.max("ordered_at").alias("last_seen_at"),
         )
     )
+    return start_stream(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
 
-    def flag(changed: DataFrame) -> None:
-        before = time_literal(warehouse.state.get(_CLOCK, datetime.min))
-        (clock,) = changed.selectExpr(f"string(greatest(max(last_seen_at), {before}))").first()
-        warehouse.state[_CLOCK] = clock
-        watched = changed.where("first_seen_at IS NOT NULL").drop("last_seen_at")
-        if _AWAITING_PAYMENT in warehouse:
-            waiting = warehouse.read(_AWAITING_PAYMENT).join(watched, "order_id", "anti")
-            watched = written(watched.unionByName(waiting))
-        unpaid = watched.where("first_payment_at IS NULL OR first_payment_at > deadline")
-        is_due = f"deadline < {time_literal(clock)}"
-        warehouse.replace(_AWAITING_PAYMENT, unpaid.where(f"NOT {is_due}"))
-        merge(warehouse, UNPAID_ORDERS, unpaid.where(is_due), covering=watched.select("order_id"))
 
-    return start_stream(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
+def _advance_clock(warehouse: Warehouse, changed: DataFrame) -> datetime:
+    """The newest landing time of any order so far, which is remembered with the batch."""
+    before = datetime.fromisoformat(warehouse.state.get(_CLOCK, datetime.min.isoformat()))
+    (newest,) = changed.select(F.max("last_seen_at")).first()
+    clock = max(before, newest or before)
+    warehouse.state[_CLOCK] = clock.isoformat()
+    return clock

@@ -1,15 +1,13 @@
 """Review volume and scores over sliding periods."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions import named
 from tallyhouse.functions.text import as_time, as_whole_number
-from tallyhouse.operators.merge import Table, merge
 from tallyhouse.sources.raw import Source
+from tallyhouse.sources.tables import Table, merge
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Batch, start_stream
 
 REVIEW_WINDOWS = Table("review_windows", ("window_start",))
 
@@ -21,22 +19,26 @@ def monitor_reviews(
 
     A review that is sent twice counts once; different reviews of one order all count.
     """
-    reviews = source("raw_reviews").selectExpr(
+
+    def store(batch: Batch) -> None:
+        merge(warehouse, REVIEW_WINDOWS, batch.rows())
+
+    reviews = source("raw_reviews").select(
         "review_id",
         "order_id",
-        f"{as_time('review_creation_date')} AS created_at",
-        f"{as_whole_number('review_score')} AS score",
+        as_time("review_creation_date").alias("created_at"),
+        as_whole_number("review_score").alias("score"),
     )
-    measures = {"reviews": "count(*)", "low_reviews": "count_if(score <= 2)", "avg_score": "avg(score)"}
     periods = (
         reviews.where("created_at IS NOT NULL AND score IS NOT NULL")
         .dropDuplicates()
         .groupBy(F.window("created_at", f"{days} days", "1 day"))
-        .agg(*named(**measures))
-        .selectExpr("date(window.start) AS window_start", *measures)
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(F.col("score") <= 2).alias("low_reviews"),
+            F.avg("score").alias("avg_score"),
+        )
+        .select(F.to_date("window.start").alias("window_start"), "*")
+        .drop("window")
     )
-
-    def store(changed: DataFrame) -> None:
-        merge(warehouse, REVIEW_WINDOWS, changed)
-
     return start_stream(periods, warehouse, REVIEW_WINDOWS.name, store, every)
