@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
+from tallyhouse.functions.text import as_time
 from tallyhouse.market import Market, open_market
+from tallyhouse.model.cleaning import ITEMS, ORDERS, SELLERS
+from tallyhouse.model.fact import order_lines
 from tallyhouse.operators.ranking import ranked
 
 _SELLER = ("seller_id", "seller_state")
+_SECONDS_PER_DAY = 86_400
 
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +38,36 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return ranked(cards, [F.desc("revenue"), "seller_id"], "state_rank", within=["seller_state"])
 
 
+def seller_handover_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each seller hands lines to the carrier after the deadline, and what that causes.
+
+    A delivery is ``late_through_seller`` if the same time in transit would have been on time had
+    it started at the deadline. Lines without a deadline or a handover time are left out.
+    """
+    market = open_market(spark, folder)
+    items = market.cleaned(ITEMS).withColumn("deadline", as_time("shipping_limit_date"))
+    overdue = F.col("order_delivered_carrier_date") - F.col("deadline")
+    seconds_overdue = F.when(overdue.cast("bigint") > 0, overdue.cast("bigint"))
+    delivered = F.col("order_delivered_customer_date")
+    is_late, is_late_anyway = (
+        F.to_date(arrival) > F.to_date("order_estimated_delivery_date")
+        for arrival in (delivered, delivered - overdue)
+    )
+    return (
+        order_lines(market.cleaned(ORDERS), items)
+        .where(overdue.isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("line_items"),
+            F.count(seconds_overdue).alias("late_handovers"),
+            (F.avg(seconds_overdue) / _SECONDS_PER_DAY).alias("avg_days_overdue"),
+            F.count_if(is_late).alias("late_deliveries"),
+            F.count_if(is_late & ~is_late_anyway).alias("late_through_seller"),
+        )
+        .join(market.cleaned(SELLERS), "seller_id", "semi")
+    )
+
+
 def _tallies_by_delivery_days(market: Market) -> DataFrame:
     order = ("order_id", "order_status", "delivery_days", "is_late", "review_score")
     return (

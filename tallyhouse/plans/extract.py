@@ -92,7 +92,8 @@ def extract(
         control.append_log(warehouse, records)
         control.append_lineage(warehouse, steps, run_date)
     if failed:
-        raise ExtractError(f"Extracting {failed} failed") from run.errors[failed]
+        error = run.errors[failed]
+        raise ExtractError(f"Extracting {failed} failed: {error}") from error
     return records
 
 

@@ -1,14 +1,19 @@
 """Following the money: from exported lines to reported revenue, and from billed to paid."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.measures import MONEY, total
-from tallyhouse.market import open_market
+from tallyhouse.market import Market, RawMarket, open_market
 from tallyhouse.model.cleaning import ITEMS, ORDERS, PAYMENTS
 from tallyhouse.model.fact import is_sale, is_sold, order_measures, payment_totals, revenue
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.plans.control import EARLIER_LOAD
 from tallyhouse.session import from_records
+from tallyhouse.sources.raw import landed_before
 
 LINE_OUTCOMES = ("duplicate", "no_price", "no_order", "not_sold", "outside_calendar", "reported")
 
@@ -80,3 +85,35 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             outcome.alias("outcome"),
         )
     )
+
+
+def revenue_restatements(
+    spark: SparkSession, folder: str, reported_on: date = EARLIER_LOAD
+) -> DataFrame:
+    """How rows that landed since ``reported_on`` changed the months that were closed by then.
+
+    ``reported_revenue`` plus ``added``, minus ``removed``, plus ``repriced`` is
+    ``current_revenue``. A line whose purchase moved is removed from one month and added to another.
+    """
+    line = ["order_id", "order_item_id", "order_month"]
+
+    def closed_months(market: Market, name: str) -> DataFrame:
+        lines = market.sold_lines("order_id", "order_item_id", "order_date", "revenue")
+        closed = lines.where(F.col("order_date") < reported_on.replace(day=1))
+        return closed.withColumn("order_date", month_start("order_date")).toDF(*line, name)
+
+    market = open_market(spark, folder)
+    was, now = F.col("was"), F.col("now")
+    return (
+        closed_months(RawMarket(landed_before(market.raw, reported_on)), "was")
+        .join(closed_months(market, "now"), line, "full")
+        .groupBy("order_month")
+        .agg(
+            total(was).alias("reported_revenue"),
+            total(F.when(was.isNull(), now)).alias("added"),
+            total(F.when(now.isNull(), was)).alias("removed"),
+            total(now - was).alias("repriced"),
+            total(now).alias("current_revenue"),
+        )
+        .orderBy("order_month")
+    )

@@ -1,17 +1,18 @@
 """CSV exports: UTF-8, a header line, commas, and double quotes that are doubled inside fields.
 
-Fields may hold line breaks, so Spark cannot split a file between tasks. Deliver a large export as
-a folder of many files.
+Fields may hold line breaks, and a file with such fields has to be read by a single task. Large
+files are therefore searched for them first, and are split between tasks if they have none. Deliver
+a large export of free text, such as the reviews, as a folder of many files.
 """
 
 import csv
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import from_records
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import written
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.raw import Source, with_missing_as_null
 from tallyhouse.sources.schemas import TEXT_COLUMNS, as_ddl, column_types
@@ -24,7 +25,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LONGEST_HEADER = 4096
-_ROW_NUMBERS_PER_FILE = 2**36
+_LARGE_FILE_BYTES = 128 * 2**20
+_ROW_NUMBERS_PER_FILE = 2**40
 
 
 class ExportError(ValueError):
@@ -46,31 +48,38 @@ def csv_source(
 def csv_stream_source(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\n"
 ) -> Source:
-    """Streams of the files that arrive below ``<folder>/<table>``, laid out as by ``write_export``."""
+    """Streams of the files that arrive below ``<folder>/<table>``, in ``write_export``'s layout."""
 
     def read(table: str) -> DataFrame:
         schema = _schema(table, ["row_no", *TEXT_COLUMNS[table]])
         reader = spark.readStream.schema(schema).options(**_reading_options(line_end))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _as_declared(reader.csv(f"{folder}/{table}", recursiveFileLookup=True), table)
+        rows = reader.csv(f"{folder}/{table}", multiLine=True, recursiveFileLookup=True)
+        return _as_declared(rows, table)
 
     return read
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, table: str, split_above: int = _LARGE_FILE_BYTES
+) -> DataFrame:
     """Read one export, a file or a folder of like files, keeping every character of every value.
 
     Columns are matched by header name. If the export has no ``row_no``, rows are numbered in the
-    order of the file names and of the rows in each file.
+    order of the file names and of the rows in each file. Files of more than ``split_above`` bytes
+    are read by many tasks where that is safe.
     """
     files = Files(spark, path)
-    uris = sorted(spark.read.text(path).inputFiles()) if files.exists(path) else []
-    if not uris:
+    sizes = files.data_files(path)
+    if not sizes:
         raise ExportError(f"No export of {table} at {path}")
-    header, line_end = _header(files.read(unquote(uris[0]), _LONGEST_HEADER))
-    rows = spark.read.schema(_schema(table, header)).options(**_reading_options(line_end)).csv(path)
-    return _as_declared(rows if "row_no" in header else _numbered(rows, uris), table)
+    largest = max(sizes, key=sizes.get)
+    header, line_end = _header(files.read(largest, _LONGEST_HEADER))
+    reader = spark.read.schema(_schema(table, header)).options(**_reading_options(line_end))
+    is_split = sizes[largest] > split_above and _lines_are_records(spark, path, line_end)
+    rows = reader.csv(path, multiLine=not is_split)
+    return _as_declared(rows if "row_no" in header else _numbered(rows), table)
 
 
 def write_export(rows: DataFrame, path: str, table: str) -> None:
@@ -81,7 +90,6 @@ def write_export(rows: DataFrame, path: str, table: str) -> None:
 def _reading_options(line_end: str) -> dict:
     return {
         **_DIALECT,
-        "multiLine": True,
         # Naming the line end stops the parser from rewriting line breaks inside quoted fields.
         "lineSep": line_end,
         # Each file's header is compared with the schema, and a record of the wrong width fails.
@@ -109,16 +117,27 @@ def _schema(table: str, header: Sequence[str]) -> str:
     return as_ddl({name: types[name] for name in header})
 
 
-def _numbered(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
-    """Add ``row_no``. One task reads a file from start to end, so every read numbers it alike."""
-    starts = [(uri.split("/")[-1], place * _ROW_NUMBERS_PER_FILE) for place, uri in enumerate(uris)]
-    file_starts = from_records(rows.sparkSession, starts, "file_name string, file_start bigint")
-    place_in_file = F.row_number().over(Window.partitionBy("file_name").orderBy("read_order"))
-    return (
-        rows.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("read_order"))
-        .join(file_starts, "file_name", "left")
-        .withColumn("row_no", F.col("file_start") + place_in_file)
-    )
+def _lines_are_records(spark: SparkSession, path: str, line_end: str) -> bool:
+    """Whether no line ends inside quotes, which would leave it with an odd number of them."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path, lineSep=line_end).where(quotes % 2 == 1).count() == 0
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_no``, which is the same however the files were split between tasks.
+
+    A task numbers the rows of its split consecutively, so each split needs only an offset. The
+    windows see one row per split.
+    """
+    split = ["file_name", "file_block_start"]
+    read_order = F.monotonically_increasing_id().alias("read_order")
+    as_read = written(rows.select("*", *(f"_metadata.{name}" for name in split), read_order))
+    splits = as_read.groupBy(*split).agg(F.count("*").alias("rows"), F.max("read_order").alias("last"))
+    file_no = F.dense_rank().over(Window.orderBy("file_name")) - 1
+    rows_so_far = F.sum("rows").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    offset = file_no * _ROW_NUMBERS_PER_FILE + rows_so_far - F.col("last")
+    placed = lookup(as_read, splits.select(*split, offset.alias("offset")), split)
+    return placed.withColumn("row_no", F.col("read_order") + F.col("offset"))
 
 
 def _as_declared(rows: DataFrame, table: str) -> DataFrame:

@@ -16,6 +16,7 @@ class Files:
         self._system = self._path(folder).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def matching(self, pattern: str) -> list[str]:
@@ -23,6 +24,16 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size in bytes of a file, or of each file in a folder that Spark would read."""
+        found = self._system.listStatus(self._path(path)) if self.exists(path) else []
+        sizes = {status.getPath().toString(): status.getLen() for status in found}
+        return {
+            file: size
+            for file, size in sizes.items()
+            if size and not file.rpartition("/")[2].startswith(("_", "."))
+        }
+
     def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
         """Up to ``limit`` bytes from the start of a file, unpacked if its name calls for that."""
         codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(

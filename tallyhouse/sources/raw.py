@@ -20,11 +20,14 @@ def parquet_source(spark: SparkSession, folder: str, as_of: date | None = None)
 
     def read(table: str) -> DataFrame:
         rows = spark.read.schema(as_ddl(column_types(table))).parquet(f"{folder}/{table}.parquet")
-        if as_of is not None:
-            rows = rows.where(F.col("landed_at") < time_literal(as_of))
         return with_missing_as_null(rows, table)
 
-    return read
+    return read if as_of is None else landed_before(read, as_of)
+
+
+def landed_before(source: Source, day: date) -> Source:
+    """The tables of ``source`` as they stood when ``day`` began."""
+    return lambda table: source(table).where(F.col("landed_at") < time_literal(day))
 
 
 def parquet_stream_source(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.upsert import upsert
 from tallyhouse.session import written
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, in_few_files
 
 
 @dataclass(frozen=True)
@@ -53,16 +53,23 @@ def with_outcomes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFram
     return audited.select(*rows.columns, "outcome").fillna({"outcome": "unchanged"})
 
 
-def synchronise(warehouse: Warehouse, table: Table, part: DataFrame, incoming: DataFrame) -> None:
+def synchronise(
+    warehouse: Warehouse,
+    table: Table,
+    part: DataFrame,
+    incoming: DataFrame,
+    partitions: DataFrame | None = None,
+) -> None:
     """Make a part of the table equal to ``incoming``, withdrawing the rows that were not sent.
 
     ``part`` lists values of some of the table's columns, such as the orders in a stream's batch.
-    If there are few, the rest of the table is scanned but never shuffled.
+    If ``partitions`` lists, in one column, where that part can be stored, only these are read.
     """
     if table.name not in warehouse:
         save(warehouse, table, incoming)
         return
-    stored = lookup(warehouse.read(table.name), part, part.columns, "semi")
+    searched = None if partitions is None else {value for (value,) in partitions.distinct().collect()}
+    stored = lookup(warehouse.read(table.name, searched), part, part.columns, "semi")
     changes = table.changes(stored, incoming).replace("kept", "withdrawn", "outcome")
     apply_changes(warehouse, table, written(changes))
 
@@ -97,8 +104,7 @@ def save(
 ) -> None:
     """Store ``rows`` as the whole table, or in place of the partitions listed in ``replacing``."""
     if table.partition_by:
-        # Gathers each partition into few files, and spreads a huge one over many tasks.
-        rows = rows.hint("rebalance", table.partition_by)
+        rows = in_few_files(rows, table.partition_by)
     key, counter, metrics = table.surrogate_key, f"last_key.{table.name}", {}
     if key:
         last_key = warehouse.state.get(counter, 0)

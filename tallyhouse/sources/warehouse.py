@@ -10,6 +10,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -47,6 +48,11 @@ class _Entry:
         return _Entry(self.columns, self.partition_by, kept | newer.folders, rows)
 
 
+def in_few_files(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Arrange rows so that a small partition is written as one file, a huge one by many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+
+
 class Warehouse:
     """One consistent view of the tables under ``folder``, plus this object's unpublished writes.
 
@@ -150,6 +156,16 @@ class Warehouse:
         if table in self._published_tables:
             self._tables[table] = self._published_tables[table]
 
+    def compact(self, most_writes: int = 8) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``most_writes``."""
+        with self.transaction():
+            for table, entry in list(self._tables.items()):
+                writes = Counter(entry.folders.values())
+                scattered = [part for part, count in writes.items() if count > most_writes]
+                if scattered:
+                    rows = in_few_files(self.read(table, scattered), entry.partition_by)
+                    self.append(table, rows, entry.partition_by, replacing=scattered)
+
     def unused_folders(self) -> list[str]:
         """Writes that this version does not read, for a retention policy to remove."""
         used = {

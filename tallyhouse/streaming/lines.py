@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.measures import total
 from tallyhouse.model.cleaning import ITEMS, ORDERS, PAYMENTS, REVIEWS, Cleaned, Rules
 from tallyhouse.model.fact import FACT_ORDERS, is_sold, order_lines, order_measures, revenue
@@ -35,9 +36,10 @@ def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None
     """
 
     def update(batch: Batch) -> None:
-        orders, _, known_now = _touched_orders(batch)
+        orders, known_before, known_now = _touched_orders(batch)
         lines = fact_rows(warehouse, _cleaned(known_now), now().date())
-        synchronise(warehouse, FACT_ORDERS, orders, lines)
+        stored_months = known_before.select(month_key(f"{ORDERS.source}.order_purchase_timestamp"))
+        synchronise(warehouse, FACT_ORDERS, orders, lines, stored_months)
 
     arrivals = _arrivals(source, (ORDERS, ITEMS, PAYMENTS, REVIEWS))
     return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every, keep_batches=True)

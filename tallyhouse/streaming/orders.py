@@ -1,4 +1,8 @@
-"""Streams about whole orders: staging them, tracking their state, and flagging unpaid ones."""
+"""Streams about whole orders: staging them, tracking their state, and flagging unpaid ones.
+
+An order's state is stored under the month in which it first landed. The stream remembers all
+months in which the order's rows landed, so a batch reads and rewrites only those partitions.
+"""
 
 from datetime import datetime
 
@@ -13,7 +17,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.control import now
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import Table, synchronise
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, in_few_files
 from tallyhouse.streaming.runner import Batch, start_stream
 
 STAGED_ORDERS = "streamed_orders"
@@ -35,8 +39,8 @@ def stage_orders(source: Source, warehouse: Warehouse, every: str | None = None)
         stamped = batch.rows().withColumn("loaded_at", time_literal(now()))
         is_usable = F.isnotnull("order_id") & F.isnotnull("purchased_at")
         staged = stamped.where(is_usable).withColumn("order_month", month_key("purchased_at"))
-        warehouse.append(STAGED_ORDERS, staged.hint("rebalance", "order_month"), "order_month")
-        warehouse.append(QUARANTINED_ORDERS, stamped.where(~is_usable).hint("rebalance"))
+        warehouse.append(STAGED_ORDERS, in_few_files(staged, "order_month"), "order_month")
+        warehouse.append(QUARANTINED_ORDERS, in_few_files(stamped.where(~is_usable)))
 
     orders = source(ORDERS.source).withColumn("purchased_at", as_time("order_purchase_timestamp"))
     return start_stream(orders, warehouse, STAGED_ORDERS, route, every)
@@ -49,7 +53,7 @@ def track_order_states(
 
     def store(batch: Batch) -> None:
         changed = batch.rows()
-        synchronise(warehouse, ORDER_STATES, changed.select("order_id"), changed)
+        _store_orders(warehouse, ORDER_STATES, changed, changed)
 
     orders = ORDERS.typed(source(ORDERS.source), "landed_at").where("order_id IS NOT NULL")
     delivered = F.col("order_delivered_customer_date")
@@ -59,7 +63,7 @@ def track_order_states(
         F.max_by(delivered, F.when(delivered.isNotNull(), F.col("row_no"))).alias("delivered_at"),
         F.count("*").alias("versions"),
         F.max("landed_at").alias("last_landed_at"),
-        month_key(F.min("landed_at")).alias("landed_month"),
+        F.collect_set(month_key("landed_at")).alias("landed_months"),
     )
     return start_stream(states, warehouse, ORDER_STATES.name, store, every)
 
@@ -83,7 +87,7 @@ def flag_unpaid_orders(
             watched = watched.unionByName(still_waiting)
         unpaid = watched.where("first_payment_at IS NULL OR first_payment_at > deadline")
         warehouse.replace(_AWAITING_PAYMENT, unpaid.where(~is_due))
-        synchronise(warehouse, UNPAID_ORDERS, watched.select("order_id"), unpaid.where(is_due))
+        _store_orders(warehouse, UNPAID_ORDERS, watched, unpaid.where(is_due))
 
     events = union_all(
         source(table).select("order_id", F.col("landed_at").alias(event))
@@ -97,13 +101,20 @@ def flag_unpaid_orders(
             first_seen.alias("first_seen_at"),
             (first_seen + F.make_dt_interval(F.lit(grace_days))).alias("deadline"),
             F.min("paid_at").alias("first_payment_at"),
-            month_key(first_seen).alias("landed_month"),
+            F.collect_set(month_key("ordered_at")).alias("landed_months"),
             F.max("ordered_at").alias("last_seen_at"),
         )
     )
     return start_stream(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
 
 
+def _store_orders(warehouse: Warehouse, table: Table, touched: DataFrame, rows: DataFrame) -> None:
+    """Make ``rows`` all that the table holds on the ``touched`` orders."""
+    placed = rows.withColumn(table.partition_by, F.array_min("landed_months")).drop("landed_months")
+    months = touched.select(F.explode("landed_months"))
+    synchronise(warehouse, table, touched.select("order_id"), placed, months)
+
+
 def _advance_clock(warehouse: Warehouse, changed: DataFrame) -> datetime:
     """The newest landing time of any order so far, which is remembered with the batch."""
     before = datetime.fromisoformat(warehouse.state.get(_CLOCK, datetime.min.isoformat()))
