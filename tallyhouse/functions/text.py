@@ -81,7 +81,7 @@ def as_whole_number(name: str) -> Column:
 
 def as_double(name: str) -> Column:
     """A measurement: the double nearest to the number."""
-    return as_number(name, "double")
+    return F.when(as_whole_number(name).isNotNull(), trimmed(name).try_cast("double"))
 
 
 def _if_matching(text: Column, pattern: str) -> Column:

@@ -16,7 +16,7 @@ from tallyhouse.operators.ranking import in_slices, running_sums
 from tallyhouse.session import written
 
 # Everybody's taste weighs as much as this many of the customer's own purchases.
-_CROWD_WEIGHT = 5
+CROWD_WEIGHT = 5
 # No category has this name, so it can stand for the shelf that holds all products.
 _ALL_PRODUCTS = ""
 
@@ -38,7 +38,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
         .withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth))))
     )
     own_weight = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned"))
-    score = own_weight * F.col("category_share") + _CROWD_WEIGHT * F.col("share")
+    score = own_weight * F.col("category_share") + CROWD_WEIGHT * F.col("share")
     pair = ["customer_id", "product_id"]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

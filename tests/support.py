@@ -2,16 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import shutil
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.schemas import TEXT_COLUMNS, column_types
+from tallyhouse.session import from_records
+from tallyhouse.sources.raw import Source, with_missing_as_null
+from tallyhouse.sources.schemas import EXPORT_COLUMNS, TEXT_COLUMNS, as_ddl, column_types
+from tallyhouse.sources.warehouse import Warehouse
 
 TABLES = (*TEXT_COLUMNS, "load_log")
 
@@ -30,14 +35,30 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def source_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
+def source_table(table: str, rows: Iterable[Mapping], first_row_no: int = 1) -> pa.Table:
     """A source table from partial rows, numbered in order. Columns left out are null."""
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in column_types(table).items()})
     defaults = {"landed_at": datetime(2019, 1, 1), "export_date": date(2019, 1, 1)}
-    filled = [{"row_no": place, **defaults, **row} for place, row in enumerate(rows, start=1)]
+    filled = [{"row_no": place, **defaults, **row} for place, row in enumerate(rows, first_row_no)]
     return pa.Table.from_pylist(filled, schema)
 
 
+def source_of(spark: SparkSession, **tables: Sequence[Mapping]) -> Source:
+    """Source tables held in memory; those not given are empty."""
+
+    def read(table: str) -> DataFrame:
+        rows = source_table(table, tables.get(table, ()))
+        frame = spark.createDataFrame(rows, as_ddl(column_types(table)))
+        return with_missing_as_null(frame.coalesce(1), table)
+
+    return read
+
+
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows spread over a few partitions, so that no operator can rely on their order."""
+    return from_records(spark, list(rows), schema).repartition(3)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all source tables into ``folder``; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -57,6 +78,11 @@ def duck(folder: str, **selections: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def as_of(day: date) -> dict[str, str]:
+    """The selections that leave each export with the rows that landed before ``day``."""
+    return dict.fromkeys(EXPORT_COLUMNS, f"FROM given WHERE landed_at < '{day}'")
+
+
 def altered_copy(folder: str, target: Path, **selections: str) -> str:
     """Write the source tables into ``target``, some of them changed by a selection."""
     connection = duck(folder, **selections)
@@ -66,6 +92,30 @@ def altered_copy(folder: str, target: Path, **selections: str) -> str:
     return str(target)
 
 
+def copy_of(warehouse: Warehouse, folder: Path) -> Warehouse:
+    """A copy in ``folder`` that a test may change."""
+    return Warehouse(warehouse.spark, shutil.copytree(warehouse.folder, folder / "copy"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution ran it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as plain tuples."""
     return [tuple(row) for row in frame.collect()]
