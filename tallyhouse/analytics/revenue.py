@@ -137,7 +137,8 @@ def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(month, state, category, "category_grain")
         .agg(*sums, F.count("*").alias("orders"))
     )
-    subsets = [[*more, category, "category_grain"] for more in ([], [month], [state], [month, state])]
+    kept = [category, "category_grain"]
+    subsets = [kept, [month, *kept], [state, *kept], [month, state, *kept]]
     grain = F.concat(_grain_letter(month, "m"), _grain_letter(state, "s"), "category_grain")
     return (
         cells.groupingSets(subsets, *subsets[-1])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.dashboard import Filters
 from tallyhouse.plans.clean import clean
@@ -93,6 +93,16 @@ def _report(spark: SparkSession, given: Namespace) -> None:
         rows = report(spark, given.warehouse)
     else:
         raise SystemExit(f"The report {given.name} takes no filters")
+    _deliver(rows, given)
+
+
+def _sql(spark: SparkSession, given: Namespace) -> None:
+    """Answer a question of your own, in Spark SQL over the warehouse's tables."""
+    Warehouse(spark, given.warehouse).register_views()
+    _deliver(spark.sql(given.query), given)
+
+
+def _deliver(rows: DataFrame, given: Namespace) -> None:
     if given.output:
         rows.write.parquet(given.output)
     else:
@@ -115,6 +125,7 @@ _ARGUMENTS = {
     "exports": {"help": "the folder of the nine CSV exports"},
     "warehouse": {"help": "the folder of the warehouse"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "query": {"help": "one SELECT statement"},
     "--orders": {"type": int, "default": 1000},
     "--seed": {"type": int, "default": 0},
     "--date": {**_DAY, "required": True, "help": "the day that the run stands for"},
@@ -141,7 +152,7 @@ _ARGUMENTS = {
     "--last-day": _DAY,
     "--states": {"nargs": "+", "default": ()},
     "--categories": {"nargs": "+", "default": ()},
-    "--output": {"help": "a new folder for the whole report"},
+    "--output": {"help": "a new folder for all rows, as Parquet"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
 }
 _EXTRACT = ("--file-names", "--scope")
@@ -158,6 +169,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "marts": (_marts, ("warehouse",)),
     "compact": (_compact, ("warehouse",)),
     "report": (_report, ("name", "warehouse", *_FILTERS, "--output", "--rows")),
+    "sql": (_sql, ("warehouse", "query", "--output", "--rows")),
 }
 
 

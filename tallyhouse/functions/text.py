@@ -1,5 +1,7 @@
 """Lenient readers for exported text. What cannot be read becomes null and never fails a job."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +21,19 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _YEAR_1678_TO_2261 = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
-_TIME = rf"^{_YEAR_1678_TO_2261}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
-_NUMBER = r"^[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d\d?)?\z"
-_PLAIN_NUMBER = r"^-?+\d{1,9}+(?:\.\d{1,9}+)?+\z"
-# Decimals that could round twice, and a zero's exponent, which a cast would take for an overflow.
-_SURPLUS_DIGITS = r"(\.\d{29})\d+$|^([+-]?[0.]+)[eE].*"
+_EXPONENT = r"[eE][+-]?\d\d?"
+
+# The accepted forms of a value: the part that is cast, and a tail that may follow but is not.
+_TIME_FORMS = {rf"{_YEAR_1678_TO_2261}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+": ""}
+_NUMBER_FORMS = {
+    # More decimals than the cast can hold would be rounded twice.
+    r"[+-]?+\d*+\.?+\d{0,29}+": r"\d*+",
+    # The cast would take a zero with a large exponent for an overflow.
+    r"[+-]?+0*+\.?+0*+": _EXPONENT,
+    rf"[+-]?+\d*+\.?+\d*+{_EXPONENT}": "",
+}
 
 
 def null_if_missing(name: str) -> Column:
@@ -53,20 +62,16 @@ def as_time(name: str) -> Column:
 
     Years outside 1678 to 2261 are placeholders such as 9999-12-31 and read as null.
     """
-    return _if_matching(F.col(name), _TIME).try_cast("timestamp_ntz")
+    return _readable_part(name, _TIME_FORMS).try_cast("timestamp_ntz")
 
 
 def as_number(name: str, sql_type: str = "decimal(38, 29)") -> Column:
     """A number below 10^9 in size, with optional sign, point and exponent, cast to ``sql_type``.
 
     The value passes through a decimal, never a double, so rounding and cutting are exact. That
-    decimal's nine integer digits enforce the size limit. Ordinary values take a shorter route.
+    decimal's nine integer digits enforce the size limit.
     """
-    text = F.col(name)
-    plain = text.cast("decimal(18, 9)").cast(sql_type)
-    digits = F.regexp_replace(_if_matching(text, _NUMBER), _SURPLUS_DIGITS, "$1$2")
-    unusual = digits.try_cast("decimal(38, 29)").cast(sql_type)
-    return F.when(text.rlike(_PLAIN_NUMBER), plain).otherwise(unusual)
+    return _readable_part(name, _NUMBER_FORMS).try_cast("decimal(38, 29)").cast(sql_type)
 
 
 def as_amount(name: str) -> Column:
@@ -84,7 +89,7 @@ def as_double(name: str) -> Column:
     return F.when(as_whole_number(name).isNotNull(), trimmed(name).try_cast("double"))
 
 
-def _if_matching(text: Column, pattern: str) -> Column:
-    """The trimmed text if that matches ``pattern``, else null. Most values need no trimming."""
-    bare = trimmed(text)
-    return F.when(text.rlike(pattern), text).when(bare.rlike(pattern), bare)
+def _readable_part(name: str, forms: Mapping[str, str]) -> Column:
+    """What is to be cast of a text that has one of the ``forms`` once trimmed, else null."""
+    parts = "|".join(rf"{part}(?={tail}{_PADDING}\z)" for part, tail in forms.items())
+    return F.nullif(F.regexp_extract(name, f"^{_PADDING}({parts})", 1), F.lit(""))

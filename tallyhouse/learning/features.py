@@ -50,7 +50,8 @@ def with_features(
         described = lookup(described, _effects(folded, group, outcome, overall), [group, "fold"])
     features = [F.col(f"{group}_effect") for group in groups]
     features += [feature for measure in measures for feature in measure.features()]
-    return described.select(*rows.columns, F.array(*features).cast("array<double>").alias("features"))
+    numbers = F.array(*features).cast("array<double>")
+    return described.select(*rows.columns, numbers.alias("features"))
 
 
 def _effects(folded: DataFrame, group: str, outcome: Column, overall: float) -> DataFrame:

@@ -61,7 +61,7 @@ def _weekly_trend(past: DataFrame, start: Column) -> Column:
 
 
 def _share_of_week(past: DataFrame) -> Column:
-    """The part of a week's orders that falls on the weekday of ``day`` in a state with ``recent``."""
+    """The part of a week's orders that falls on the row's weekday and in its state."""
     by_weekday = dict(past.groupBy(F.weekday("day")).sum("recent").collect())
     all_recent = sum(by_weekday.values()) or 1
     weekday_shares = F.lit([by_weekday.get(weekday, 0) / all_recent for weekday in range(7)])

@@ -6,8 +6,17 @@ of variation first brings together comments that say the same thing in other wor
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    IDF,
+    PCA,
+    CountVectorizer,
+    Normalizer,
+    PCAModel,
+    StopWordsRemover,
+    VectorSlicer,
+)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +26,10 @@ from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import REVIEWS
 from tallyhouse.session import checkpoint, from_records
 
+_ENGLISH = ("english",)
 _VOCABULARY_SIZE = 1000
+_MOST_TOPICS = 12
+_NEGLIGIBLE_VARIANCE = 0.01
 _TERMS_PER_TOPIC = 8
 _WORD = r"[\p{L}\p{M}]{2,}"
 # Every comment is given this word, so its uses count the comments themselves.
@@ -25,32 +37,39 @@ _EVERY_COMMENT = ""
 
 
 def with_topics(
-    documents: DataFrame, text: str, topics: int, languages: Sequence[str] = ("english",)
+    documents: DataFrame, text: str, topics: int | None = None, languages: Sequence[str] = _ENGLISH
 ) -> DataFrame:
-    """Replace ``text`` by a ``topic``, its size in ``topic_comments``, and its ``topic_terms``."""
+    """Replace ``text`` by a ``topic``, its size in ``topic_comments``, and its ``topic_terms``.
+
+    Unless the number of ``topics`` is given, it is the one that stands out most in the texts.
+    """
     worded = checkpoint(_with_words(documents, text, languages))
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
     vectorizer = counter.fit(worded)
     vocabulary = vectorizer.vocabulary
-    if len(vocabulary) < topics or worded.count() < topics:
+    most_topics = min(topics or _MOST_TOPICS, len(vocabulary), worded.count())
+    if most_topics < 2:
         assigned = worded.withColumn("topic", F.lit(0))
     else:
         stages = [
             vectorizer,
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="direction"),
-            PCA(inputCol="direction", outputCol="features", k=topics - 1),
+            PCA(inputCol="direction", outputCol="position", k=most_topics),
         ]
-        projected = Pipeline(stages=stages).fit(worded).transform(worded)
+        projection = Pipeline(stages=stages).fit(worded)
+        found = most_topics if topics else _clearest_count(projection.stages[-1])
+        main = VectorSlicer(inputCol="position", outputCol="features", indices=[*range(found - 1)])
+        projected = main.transform(projection.transform(worded))
         points = checkpoint(projected.select(*worded.columns, "features"))
-        assigned = with_clusters(points, topics, "topic").drop("features")
+        assigned = with_clusters(points, found, "topic").drop("features")
     one_row_per_topic = _describe_topics(assigned, vocabulary)
     labelled = assigned.join(F.broadcast(one_row_per_topic), "topic")
     return labelled.select(*assigned.columns, "topic_comments", "topic_terms").drop("words")
 
 
 def review_complaint_topics(
-    spark: SparkSession, folder: str, topics: int = 4, languages: Sequence[str] = ("english",)
+    spark: SparkSession, folder: str, topics: int | None = None, languages: Sequence[str] = _ENGLISH
 ) -> DataFrame:
     """Every commented review with a score of 2 or less, with the theme that it belongs to."""
     comment = trimmed(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
@@ -63,9 +82,16 @@ def review_complaint_topics(
     return with_topics(complaints, "comment", topics, languages)
 
 
+def _clearest_count(directions: PCAModel) -> int:
+    """n topics spread along n - 1 directions, after which the explained variance drops most."""
+    variances = np.nan_to_num(directions.explainedVariance.toArray()) + _NEGLIGIBLE_VARIANCE
+    return int(np.argmax(variances[:-1] / variances[1:])) + 2
+
+
 def _with_words(documents: DataFrame, text: str, languages: Sequence[str]) -> DataFrame:
     """Replace ``text`` by its distinct lower-case ``words``, without the languages' stop words."""
-    stop_words = [word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)]
+    word_lists = map(StopWordsRemover.loadDefaultStopWords, languages)
+    stop_words = [word for words in word_lists for word in words]
     tokens = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
     remover = StopWordsRemover(inputCol=text, outputCol="words", stopWords=stop_words)
     return remover.transform(documents.withColumn(text, tokens)).drop(text)
@@ -87,7 +113,8 @@ def _describe_topics(assigned: DataFrame, vocabulary: Sequence[str]) -> DataFram
     is_word = F.col("word") != _EVERY_COMMENT
     share_of_comments = F.when(~is_word, F.col("uses") / F.col("all_uses"))
     expected = F.col("all_uses") * F.max(share_of_comments).over(Window.partitionBy("topic"))
-    telling = F.sort_array(F.collect_list(F.when(is_word, F.struct("shortfall", "word"))))["word"]
+    favourites = F.when(is_word & (F.col("shortfall") <= 0), F.struct("shortfall", "word"))
+    telling = F.sort_array(F.collect_list(favourites))["word"]
     return (
         uses.withColumn("shortfall", expected - F.col("uses"))
         .groupBy("topic")

@@ -27,6 +27,7 @@ from tallyhouse.model.cleaning import (
     cleaned_products,
     translated,
 )
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.raw import Source, parquet_source
 from tallyhouse.sources.schemas import column_types
 from tallyhouse.sources.warehouse import Warehouse
@@ -207,13 +208,13 @@ class StoredMarket(Market):
         for name, rules, in_dimension, in_cleaned_table in _parties_behind(columns):
             key, natural_id = f"{name}_key", f"{name}_id"
             members = self._warehouse.read(f"dim_{name}").select(key, *in_dimension)
-            lines = lines.join(members, key, "left")
             if columns.intersection(in_cleaned_table):
                 details = self.cleaned(rules).select(natural_id, *in_cleaned_table)
-                lines = lines.join(details, natural_id, "left")
+                members = members.join(details, natural_id, "left")
+            lines = lookup(lines, members, key)
         if "estimated_date" in columns:
             orders = fact.order_measures(self.cleaned(ORDERS))
-            lines = lines.join(orders.select("order_id", "estimated_date"), "order_id", "left")
+            lines = lookup(lines, orders.select("order_id", "estimated_date"), "order_id")
         return lines.withColumn("order_date", date_of_key(F.col("order_date_key")))
 
 

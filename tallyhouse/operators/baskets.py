@@ -55,8 +55,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
         for item, baskets in unchecked.items()
     )
     found = lookup(probes, members, ["basket", "item"], "semi").withColumn("together", F.lit(1))
-    counted = union_all([candidates, found]).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
-    return counted.where(F.col("together") >= min_baskets)
+    pairs = union_all([candidates, found]).groupBy(*_PAIR)
+    return pairs.agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
 
 
 def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:

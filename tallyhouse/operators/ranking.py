@@ -37,7 +37,8 @@ def running_sums(
         *(F.sum(value).alias(name) for name, value in values.items())
     )
     # A group has one total per slice, so this window is bounded by the number of partitions.
-    earlier = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*within).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(piece, *(F.sum(name).over(earlier).alias(name) for name in values))
     so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.zeroifnull(name) + F.sum(value).over(so_far) for name, value in values.items()}

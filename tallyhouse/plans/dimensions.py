@@ -42,8 +42,8 @@ def merge_calendar(warehouse: Warehouse, years: range = CALENDAR_YEARS) -> None:
 
 def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
     """Add every year in which a cleaned order was purchased or delivered, and none in between."""
-    both_years = F.array(F.year("order_purchase_timestamp"), F.year("order_delivered_customer_date"))
-    years = orders.select(F.explode(both_years).alias("year")).dropna().distinct()
+    both = F.array(F.year("order_purchase_timestamp"), F.year("order_delivered_customer_date"))
+    years = orders.select(F.explode(both).alias("year")).dropna().distinct()
     insert_absent(warehouse, DIM_DATE, dimensions.calendar_days(years))
 
 
@@ -54,7 +54,10 @@ def merge_customers(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 
 def merge_dimensions(
-    warehouse: Warehouse, market: Market, run_date: date, tables: Collection[Table] = FACT_DIMENSIONS
+    warehouse: Warehouse,
+    market: Market,
+    run_date: date,
+    tables: Collection[Table] = FACT_DIMENSIONS,
 ) -> None:
     """Merge the market's rows into several dimensions, side by side."""
 

@@ -132,7 +132,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
     split = ["file_name", "file_block_start"]
     read_order = F.monotonically_increasing_id().alias("read_order")
     as_read = written(rows.select("*", *(f"_metadata.{name}" for name in split), read_order))
-    splits = as_read.groupBy(*split).agg(F.count("*").alias("rows"), F.max("read_order").alias("last"))
+    splits = as_read.groupBy(*split).agg(
+        F.count("*").alias("rows"), F.max("read_order").alias("last")
+    )
     file_no = F.dense_rank().over(Window.orderBy("file_name")) - 1
     rows_so_far = F.sum("rows").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     offset = file_no * _ROW_NUMBERS_PER_FILE + rows_so_far - F.col("last")

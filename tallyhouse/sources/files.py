@@ -27,7 +27,7 @@ class Files:
     def data_files(self, path: str) -> dict[str, int]:
         """The size in bytes of a file, or of each file in a folder that Spark would read."""
         found = self._system.listStatus(self._path(path)) if self.exists(path) else []
-        sizes = {status.getPath().toString(): status.getLen() for status in found}
+        sizes = {entry.getPath().toString(): entry.getLen() for entry in found if entry.isFile()}
         return {
             file: size
             for file, size in sizes.items()

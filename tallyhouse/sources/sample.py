@@ -36,7 +36,7 @@ _ZIP_PREFIXES = 100
 _MOST_LINES = 3
 
 
-def write_sample_exports(spark: SparkSession, folder: str, orders: int = 1000, seed: int = 0) -> None:
+def write_sample_exports(spark: SparkSession, folder: str, orders: int, seed: int = 0) -> None:
     """Write the nine CSV exports of a made-up marketplace with this many orders."""
     tables = _Marketplace(spark, orders, seed).tables()
 

@@ -68,7 +68,7 @@ def synchronise(
     if table.name not in warehouse:
         save(warehouse, table, incoming)
         return
-    searched = None if partitions is None else {value for (value,) in partitions.distinct().collect()}
+    searched = None if partitions is None else {row[0] for row in partitions.distinct().collect()}
     stored = lookup(warehouse.read(table.name, searched), part, part.columns, "semi")
     changes = table.changes(stored, incoming).replace("kept", "withdrawn", "outcome")
     apply_changes(warehouse, table, written(changes))

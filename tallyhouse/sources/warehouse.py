@@ -107,6 +107,11 @@ class Warehouse:
         rows = reader.option("basePath", f"{self.folder}/{table}").parquet(*paths)
         return rows.select(*entry.columns)
 
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for table in self._tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def row_count(self, table: str) -> int:
         """The table's number of rows, 0 if it was never written."""
         counted = self._tables[table].rows if table in self else 0

@@ -1,15 +1,16 @@
 """Review volume and scores over sliding periods."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions import aliased
 from tallyhouse.functions.text import as_time, as_whole_number
 from tallyhouse.sources.raw import Source
-from tallyhouse.sources.tables import Table, merge
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch, start_stream
 
-REVIEW_WINDOWS = Table("review_windows", ("window_start",))
+REVIEW_WINDOWS = "review_windows"
 
 
 def monitor_reviews(
@@ -19,9 +20,24 @@ def monitor_reviews(
 
     A review that is sent twice counts once; different reviews of one order all count.
     """
+    tallies = {
+        "reviews": F.count("*"),
+        "low_reviews": F.count_if(F.col("score") <= 2),
+        "total_score": F.sum("score"),
+    }
 
-    def store(batch: Batch) -> None:
-        merge(warehouse, REVIEW_WINDOWS, batch.rows())
+    def add(batch: Batch) -> None:
+        periods = (
+            batch.rows()
+            .groupBy(F.window("created_at", f"{days} days", "1 day"))
+            .agg(*aliased(tallies))
+            .select(F.to_date("window.start").alias("window_start"), *tallies)
+        )
+        if REVIEW_WINDOWS in warehouse:
+            both = periods.unionByName(warehouse.read(REVIEW_WINDOWS).drop("avg_score"))
+            periods = both.groupBy("window_start").sum().toDF(*both.columns)
+        mean = F.col("total_score") / F.col("reviews")
+        warehouse.replace(REVIEW_WINDOWS, periods.withColumn("avg_score", mean))
 
     reviews = source("raw_reviews").select(
         "review_id",
@@ -29,16 +45,20 @@ def monitor_reviews(
         as_time("review_creation_date").alias("created_at"),
         as_whole_number("review_score").alias("score"),
     )
-    periods = (
-        reviews.where("created_at IS NOT NULL AND score IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(F.window("created_at", f"{days} days", "1 day"))
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_if(F.col("score") <= 2).alias("low_reviews"),
-            F.avg("score").alias("avg_score"),
-        )
-        .select(F.to_date("window.start").alias("window_start"), "*")
-        .drop("window")
+    readable = reviews.where("created_at IS NOT NULL AND score IS NOT NULL")
+    return start_stream(_first_sightings(readable), warehouse, REVIEW_WINDOWS, add, every)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that brings it first.
+
+    A stream's ``dropDuplicates`` would send all copies of a row to one task. An aggregation
+    collapses them before the shuffle, and the batch's timestamp tells whether the row is new.
+    """
+    return (
+        stream.withColumn("batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
-    return start_stream(periods, warehouse, REVIEW_WINDOWS.name, store, every)

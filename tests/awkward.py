@@ -23,13 +23,15 @@ _TIMES = 3 * [
     "2019-02-03 23:00:00", "2019-06-30 23:59:59", "2019-07-01", "2019-12-31 12:00:00",
 ] + [
     "1678-01-01", "1969-12-31 23:59:59", "1970-01-01", "2015-12-31 23:59:59", "2020-02-29",
-    "2021-01-01", "2261-12-31 23:59:59", "2262-01-01", "2019-02-30", "2019-1-5", "soon", None, "NaN",
+    "2021-01-01", "2261-12-31 23:59:59", "2262-01-01", "2019-02-30", "2019-1-5", "soon",
+    None, "NaN",
 ]
 _NUMBERS = 2 * ["10", "19.90", "250.5", "0"] + [
-    "-3.005", "0.005", "+.5", "1e2", "\xa07.25 ", "12,50", "inf", "1e9", "999999999.99", None, "N/A",
+    "-3.005", "0.005", "+.5", "1e2", "\xa07.25 ", "12,50", "inf", "1e9", "999999999.99",
+    None, "N/A",
 ]
 _STATUSES = 4 * ["delivered"] + [" Shipped", "CANCELED\n", "unavailable", " ", None, "None"]
-_CITIES = ["avon", " Avon", "AVÓN", "avonn", "brook end", " ", "unknown", *_NO_VALUE]
+_CITIES = ["avon", " Avon", "AVÓN", "avonn", "brook end", "\u2003", "unknown", *_NO_VALUE]
 _STATES = ["AV", " av", "BQ", "CX", "zz", " ", None, "NA"]
 _ZIPS = ["01000", "1000", " 01000", "02000", "03000", None]
 _CATEGORIES = ["tents", "tents", "Tents", "dice", "blades", "same", "unknown", "new", None, "n/a"]

@@ -18,10 +18,7 @@ def spark():
             # A zone that skips midnight once a year shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/Havana",
             "spark.driver.memory": "6g",
-            # On tables this small, the optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",

@@ -47,8 +47,9 @@ def test_only_unknown_sizes_are_filled_and_with_the_reported_value(spark, tmp_pa
     weights = {f"p{n}": n * n for n in range(1, 10_001)} | {"unweighed": None}
     rows = [{"product_id": name, "product_weight_g": str(grams)} for name, grams in weights.items()]
     warehouse, products = Warehouse(spark, tmp_path), source_of(spark, raw_products=rows)
-    weight, *others = approximate.fill_sizes_approximately(warehouse, products("raw_products")).collect()
+    report = approximate.fill_sizes_approximately(warehouse, products("raw_products"))
 
+    weight, *others = report.collect()
     assert weight[:3] == ("product_weight_g", 10_000, 1)
     assert 4950**2 <= weight.fill_value <= 5050**2
     assert [row[1:] for row in others] == 3 * [(0, 10_001, None)]

@@ -19,7 +19,7 @@ from tallyhouse.sources.exports import csv_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sqlspec import expected_sql, self_contained
-from tests.support import assert_matches_sql, assert_same_rows, copy_of, duck, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, copy_of, duck
 
 DAY = date(2020, 1, 1)
 
@@ -82,7 +82,8 @@ def test_a_rerun_changes_no_table_and_a_failed_gate_spares_the_marts(
     assert not result.passed
     assert sorted(mart_points(after).inputFiles()) == sorted(mart_points(copy).inputFiles())
     unfinished = result.steps.where("status != 'success'").select("stage", "row_count", "status")
-    assert_same_rows(unfinished.collect(), [("check", 1, "failed"), *4 * [("mart", None, "skipped")]])
+    skipped_marts = 4 * [("mart", None, "skipped")]
+    assert_same_rows(unfinished.collect(), [("check", 1, "failed"), *skipped_marts])
 
 
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(
@@ -129,15 +130,16 @@ def test_stages_can_be_run_one_by_one_on_exports_with_other_names(
     inbox, folder = tmp_path / "inbox", str(tmp_path / "warehouse")
     shutil.copytree(exports, inbox, ignore=shutil.ignore_patterns("raw_sellers.csv"))
     shutil.copytree(f"{exports}/raw_sellers.csv", inbox / "shops.csv")
-    dated = [folder, "--date", str(DAY)]
+    dated, renamed = [folder, "--date", str(DAY)], ["--file-names", "raw_sellers=shops.csv"]
 
     assert main(["clean", *dated], spark) == 1
-    assert main(["extract", str(inbox), *dated, "--file-names", "raw_sellers=shops.csv"], spark) == 0
+    assert main(["extract", str(inbox), *dated, *renamed], spark) == 0
     for stage in ("clean", "load"):
         assert main([stage, *dated], spark) == 0
     assert main(["check", *dated, "--min-lines", "100000"], spark) == 1
     assert main(["marts", folder], spark) == main(["compact", folder], spark) == 0
-    assert_same_rows(rows_of(mart_points(Warehouse(spark, folder))), rows_of(mart_points(warehouse)))
+    by_stages = mart_points(Warehouse(spark, folder))
+    assert_same_rows(by_stages.collect(), mart_points(warehouse).collect())
 
 
 def test_a_report_is_written_with_the_filters_given(spark, warehouse, exported, tmp_path):
@@ -147,7 +149,8 @@ def test_a_report_is_written_with_the_filters_given(spark, warehouse, exported,
     sql = """
         SELECT sum(revenue), count(DISTINCT order_id), avg(delivery_days), avg(review_score)
         FROM sold_lines
-        WHERE order_date >= '2019-02-01' AND customer_state IN ('AV', 'DM') AND category = 'lamps'"""
+        WHERE order_date >= '2019-02-01' AND customer_state IN ('AV', 'DM')
+            AND category = 'lamps'"""
     expected = exported.execute(self_contained(sql)).fetchall()
     assert_same_rows(spark.read.parquet(output).collect(), expected)
 
@@ -157,3 +160,13 @@ def test_a_report_is_shown_and_refuses_filters_that_it_would_ignore(spark, wareh
     assert "raw_payments" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no filters"):
         main(["report", "monthly_revenue", warehouse.folder, "--states", "AV"], spark)
+
+
+def test_the_star_schema_can_be_queried_in_sql(spark, warehouse, exported, tmp_path):
+    query = """
+        SELECT is_weekend, count(*) FROM fact_orders JOIN dim_date ON date_key = order_date_key
+        GROUP BY is_weekend"""
+    main(["sql", warehouse.folder, query, "--output", str(tmp_path / "answer")], spark)
+    sql = "SELECT isodow(order_date) > 5, count(*) FROM described_lines GROUP BY ALL"
+    expected = exported.execute(self_contained(sql)).fetchall()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")).collect(), expected)

@@ -22,8 +22,8 @@ def tricky_rows(pieces: list[str], count: int = 600) -> list[tuple[str, str]]:
     return list(zip(values[:count], values[count:], strict=True))
 
 
-ON_ONE_LINE = ['"', '""', ",", "\\", "\t", " ", "\r", "#", "'", "\0", "007", "é", "🙂", "﻿"]
-ON_MANY_LINES = [*ON_ONE_LINE, "\n", "\r\n", " "]
+ON_ONE_LINE = ['"', '""', ",", "\\", "\t", " ", "\r", "#", "'", "\0", "007", "é", "🙂", "\ufeff"]
+ON_MANY_LINES = [*ON_ONE_LINE, "\n", "\r\n", "\u2028"]
 
 
 def write_csv(path: Path, rows, header=HEADER, line_end="\n", encoding="utf-8") -> str:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ from tallyhouse.learning.orders import (
 from tallyhouse.learning.recommend import CROWD_WEIGHT, recommend, recommend_products
 from tallyhouse.learning.segments import customer_segments
 from tallyhouse.learning.topics import review_complaint_topics
+from tallyhouse.session import in_parallel
 from tallyhouse.sqlspec import self_contained
 from tests.support import altered_copy, assert_same_rows, data_folder, duck, frame_of, write_tables
 
@@ -37,19 +38,29 @@ def fetch(folder: str, sql: str) -> list[tuple]:
     return duck(folder).execute(self_contained(sql)).fetchall()
 
 
-def scored_orders(folder: str) -> str:
-    """An SQL list of the orders that are scored rather than learned from."""
-    found = fetch(folder, f"SELECT order_id FROM ({ORDERS}) WHERE order_date >= '{SCORING_STARTS}'")
+def orders_since(folder: str, day: date = SCORING_STARTS) -> str:
+    """An SQL list of the orders that are held out."""
+    found = fetch(folder, f"SELECT order_id FROM ({ORDERS}) WHERE order_date >= '{day}'")
     return str([order_id for (order_id,) in found])
 
 
+def run_on(spark, model, *folders: str) -> list[list]:
+    return in_parallel(spark, lambda folder: model(spark, folder).collect(), folders)
+
+
+def estimates(rows: list) -> list[tuple]:
+    return [(key, estimate) for key, _, estimate in rows]
+
+
 def area_under_curve(rows) -> float:
     known = pd.DataFrame(rows, columns=["id", "truth", "estimate"]).dropna()
     ranks = known.estimate.rank()[known.truth.astype(bool)]
     return (ranks.mean() - (len(ranks) + 1) / 2) / (len(known) - len(ranks))
 
 
-@pytest.mark.parametrize(("model", "least"), [(predict_late_delivery, 0.75), (predict_low_review, 0.6)])
+@pytest.mark.parametrize(
+    ("model", "least"), [(predict_late_delivery, 0.75), (predict_low_review, 0.6)]
+)
 def test_risks_rank_held_out_orders(spark, sample, model, least):
     assert area_under_curve(model(spark, sample).collect()) >= least
 
@@ -67,28 +78,30 @@ def test_predicted_days_beat_the_median(spark, sample):
     [(predict_late_delivery, "is_late", 1), (predict_delivery_days, "delivery_days", 365)],
 )
 def test_every_new_order_is_scored_without_its_outcome(spark, messy, tmp_path, model, truth, most):
-    is_new = f"order_id IN {scored_orders(messy)}"
+    is_new = f"order_id IN {orders_since(messy)}"
     outcomes = ["order_status", "order_approved_at"]
     outcomes += ["order_delivered_carrier_date", "order_delivered_customer_date"]
     blanked = ", ".join(f"if({is_new}, NULL, {name}) AS {name}" for name in outcomes)
     blind = altered_copy(messy, tmp_path, raw_orders=f"SELECT * REPLACE ({blanked}) FROM given")
 
-    scored = model(spark, messy).collect()
+    scored, scored_blindly = run_on(spark, model, messy, blind)
     sql = f"SELECT order_id, {truth} FROM ({ORDERS}) WHERE order_date >= '{SCORING_STARTS}'"
     assert_same_rows([row[:2] for row in scored], fetch(messy, sql))
     assert all(0 <= row[2] <= most for row in scored)
-    assert_same_rows(model(spark, blind).drop(truth).collect(), [row[::2] for row in scored])
+    assert_same_rows(estimates(scored), estimates(scored_blindly))
 
 
 def test_the_risk_of_a_low_review_ignores_the_review(spark, messy, tmp_path):
-    unreviewed = f"FROM given WHERE order_id NOT IN {scored_orders(messy)}"
+    unreviewed = f"FROM given WHERE order_id NOT IN {orders_since(messy)}"
     blind = altered_copy(messy, tmp_path, raw_reviews=unreviewed)
-    seeing, unseeing = (predict_low_review(spark, f).drop("is_low").collect() for f in (messy, blind))
-    assert_same_rows(seeing, unseeing)
-    assert all(0 <= row.low_probability <= 1 for row in seeing)
+    scored, scored_blindly = run_on(spark, predict_low_review, messy, blind)
+    assert_same_rows(estimates(scored), estimates(scored_blindly))
+    assert all(0 <= row.low_probability <= 1 for row in scored)
 
 
-@pytest.mark.parametrize("model", [predict_late_delivery, predict_delivery_days, predict_low_review])
+@pytest.mark.parametrize(
+    "model", [predict_late_delivery, predict_delivery_days, predict_low_review]
+)
 def test_one_past_order_is_enough_for_an_estimate(spark, tmp_path, model):
     days = {"past": "2019-01-0", "new": "2019-08-0"}
     orders = [
@@ -115,11 +128,9 @@ def test_categories_of_new_products_are_mostly_guessed_right(spark, sample):
 def test_every_new_product_gets_a_category_whatever_it_is_listed_under(spark, messy, tmp_path):
     category = "if(landed_at >= '2019-01-01', 'other', product_category_name)"
     relisted = f"SELECT * REPLACE ({category} AS product_category_name) FROM given"
-    before, after = (
-        infer_missing_category(spark, folder).drop("listed_category").collect()
-        for folder in (messy, altered_copy(messy, tmp_path, raw_products=relisted))
-    )
-    assert_same_rows(before, after)
+    altered = altered_copy(messy, tmp_path, raw_products=relisted)
+    before, after = run_on(spark, infer_missing_category, messy, altered)
+    assert_same_rows(estimates(before), estimates(after))
     assert all(row.predicted_category not in (None, "other") for row in after)
 
 
@@ -148,7 +159,7 @@ def test_forecasts_beat_repeating_the_last_week_and_ignore_the_future(spark, sam
         repeat_error += (actual - orders[state, start + timedelta((day - start).days % 7 - 7)]) ** 2
     assert error <= 0.9 * repeat_error
 
-    later = [name for (name,) in fetch(sample, f"SELECT order_id FROM ({ORDERS}) WHERE order_date >= '{start}'")]
+    later = orders_since(sample, start)
     blind = altered_copy(sample, tmp_path, raw_orders=f"FROM given WHERE order_id NOT IN {later}")
     assert_same_rows(
         forecast_state_orders(spark, blind).collect(), [(*row[:2], 0, row[3]) for row in forecasts]
@@ -186,8 +197,8 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 
     def score(who: str, product: str) -> float:
         owned = sum(category[other] == category[product] for other in bought[who])
-        in_kind, overall = buyers[product] / kind_buyers[category[product]], buyers[product] / len(rows)
-        return owned * in_kind + CROWD_WEIGHT * overall
+        share_of_kind = buyers[product] / kind_buyers[category[product]]
+        return owned * share_of_kind + CROWD_WEIGHT * (buyers[product] / len(rows))
 
     expected = []
     for who, own in bought.items():
@@ -220,7 +231,7 @@ def test_complaints_about_the_same_thing_share_a_topic(spark, tmp_path):
         {"order_id": "happy", "review_score": "5", "review_comment_message": "late but lovely"},
         {"order_id": "silent", "review_score": "1", "review_comment_message": " "},
     ]
-    found = review_complaint_topics(spark, write_tables(tmp_path, raw_reviews=reviews), 3).collect()
+    found = review_complaint_topics(spark, write_tables(tmp_path, raw_reviews=reviews)).collect()
 
     assert sorted(row.order_id for row in found) == sorted(comments)
     assert len({(row.order_id.split()[0], row.topic) for row in found}) == 3
@@ -228,6 +239,16 @@ def test_complaints_about_the_same_thing_share_a_topic(spark, tmp_path):
         assert set(row.topic_terms.split(", ")) == set(themes[row.order_id.split()[0]])
 
 
+@pytest.mark.parametrize("comments", [["late"], ["?!", "🙂"], 3 * ["late parcel"], ["late", "torn"]])
+def test_too_few_or_too_alike_comments_still_get_a_topic(spark, tmp_path, comments):
+    reviews = [
+        {"order_id": f"o{n}", "review_score": "2", "review_comment_title": comment}
+        for n, comment in enumerate(comments)
+    ]
+    found = review_complaint_topics(spark, write_tables(tmp_path, raw_reviews=reviews))
+    assert found.where("topic IS NOT NULL").count() == len(comments)
+
+
 @pytest.mark.parametrize(
     "model",
     [

@@ -185,7 +185,8 @@ def test_star_checks_find_what_a_database_would_have_refused(warehouse):
 
 
 def test_loading_messy_exports_breaks_no_key_but_the_calendar(spark, messy):
-    broken = star_schema_checks(spark, messy).where("NOT passed").select("column_name", "violations")
+    checks = star_schema_checks(spark, messy)
+    broken = checks.where("NOT passed").select("column_name", "violations")
     outside = """
         SELECT count(*) FILTER (order_date_key NOT BETWEEN 20160101 AND 20201231),
                count(*) FILTER (delivery_date_key NOT BETWEEN 20160101 AND 20201231)

@@ -161,12 +161,13 @@ def test_linked_groups_follow_long_chains_and_hubs(spark):
     rows = chain + hub + loose + odd + odd
     groups = {member: {member} for member, _ in rows if member}
     for link in {link for _, link in rows if link}:
-        joined = set().union(*(groups[member] for member, other in rows if member and other == link))
+        sharing = [member for member, other in rows if member and other == link]
+        joined = set().union(*map(groups.get, sharing))
         groups.update(dict.fromkeys(joined, joined))
 
-    found = linked_groups(frame_of(spark, rows, "account string, person string"), "account", "person")
+    accounts = frame_of(spark, rows, "account string, person string")
     expected = [(member, min(group), len(group)) for member, group in groups.items()]
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(linked_groups(accounts, "account", "person").collect(), expected)
 
 
 @pytest.fixture(scope="module")

@@ -23,7 +23,7 @@ AS_IF_HUGE = {
 
 @pytest.mark.parametrize(
     ("hot_key", "looked_up"),
-    [("order_id", "order_status"), ("customer_id", "customer_state"), ("seller_id", "seller_state")],
+    [("order_id", "order_status"), ("customer_id", "customer_city"), ("seller_id", "seller_city")],
 )
 def test_a_key_with_half_of_all_rows_is_joined_by_many_tasks(spark, tmp_path, hot_key, looked_up):
     rows = [

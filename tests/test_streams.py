@@ -135,10 +135,10 @@ def test_a_review_counts_once_in_each_of_its_seven_periods(spark, tmp_path):
     feed = Feed(spark, tmp_path, reviews.monitor_reviews)
     good = {"order_id": "a", "review_score": "5", "review_creation_date": "2019-05-13"}
     poor = {"order_id": "a", "review_score": "2", "review_creation_date": "2019-05-07 23:00:00"}
-    feed(raw_reviews=[good, good | {"review_score": "tbd"}])
+    feed(raw_reviews=[good, good, good | {"review_score": "tbd"}])
     warehouse = feed(raw_reviews=[good | {"review_score": "5.0"}, poor])
     assert_same_rows(
-        warehouse.read(reviews.REVIEW_WINDOWS.name).collect(),
+        warehouse.read(reviews.REVIEW_WINDOWS).drop("total_score").collect(),
         [
             *((date(2019, 5, day), 1, 1, 2.0) for day in range(1, 7)),
             (date(2019, 5, 7), 2, 1, 3.5),
@@ -156,7 +156,8 @@ def test_a_replayed_customer_export_opens_no_version(spark, tmp_path):
     ]
     (first,) = feed(past_customers=exports[:1]).read("dim_customer").collect()
     versions = feed(past_customers=exports[1:]).read("dim_customer").orderBy("valid_from").collect()
-    assert [(row.customer_city, row.valid_to) for row in versions] == [("ash", days[1]), ("elm", None)]
+    spans = [(row.customer_city, row.valid_to) for row in versions]
+    assert spans == [("ash", days[1]), ("elm", None)]
     assert first.customer_key == versions[0].customer_key != versions[1].customer_key
     assert_same_rows(feed(past_customers=exports).read("dim_customer").collect(), versions)
 
@@ -165,7 +166,8 @@ def test_csv_orders_are_staged_exactly_once_across_a_crash(spark, tmp_path):
     rows = [order(1, "a"), order(2, "a"), order(3, None), order(4, "b", "soon")]
     exported = source_of(spark, raw_orders=rows)("raw_orders").repartition(2)
     write_export(exported, f"{tmp_path}/raw_orders/monday", "raw_orders")
-    source, folder = csv_stream_source(spark, str(tmp_path), files_per_batch=1), tmp_path / "warehouse"
+    source = csv_stream_source(spark, str(tmp_path), files_per_batch=1)
+    folder = tmp_path / "warehouse"
 
     with pytest.raises(StreamingQueryException):
         orders.stage_orders(source, CrashingAfterPublishing(spark, folder)).awaitTermination()
@@ -174,4 +176,5 @@ def test_csv_orders_are_staged_exactly_once_across_a_crash(spark, tmp_path):
     warehouse = Warehouse(spark, folder)
     staged = warehouse.read(orders.STAGED_ORDERS).select("row_no", "order_status", "order_month")
     assert sorted(rows_of(staged)) == [(1, "shipped", 201905), (2, "shipped", 201905)]
-    assert sorted(rows_of(warehouse.read(orders.QUARANTINED_ORDERS).select("row_no"))) == [(3,), (4,)]
+    quarantined = warehouse.read(orders.QUARANTINED_ORDERS)
+    assert sorted(row.row_no for row in quarantined.collect()) == [3, 4]
