@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import PRODUCTS, SIZES
@@ -57,14 +58,14 @@ def _with_standard_sizes(products: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The model: an array of the categories with their product counts, means and variances."""
-    moments = []
+    """The model: an array of the categories with their rarity, and each size's distribution."""
+    terms = [F.count("*").alias("products"), (-2 * F.ln(F.count("*"))).alias("rarity")]
     for size in SIZES:
         squares = F.zeroifnull(F.var_pop(size) * F.count(size)) + _PRIOR_PRODUCTS * _PRIOR_VARIANCE
         variance = squares / (F.count(size) + _PRIOR_PRODUCTS)
-        mean = F.zeroifnull(F.avg(size))
-        moments.append(F.struct(mean.alias("mean"), variance.alias("variance")).alias(size))
-    categories = examples.groupBy("listed_category").agg(F.count("*").alias("products"), *moments)
+        bell = {"mean": F.zeroifnull(F.avg(size)), "variance": variance, "width": F.ln(variance)}
+        terms.append(F.struct(*aliased(bell)).alias(size))
+    categories = examples.groupBy("listed_category").agg(*terms)
     common = categories.where(F.col("products") >= _RAREST_SHARE * examples.count())
     largest = categories.orderBy(F.desc("products"), "listed_category").limit(1)
     return common.unionByName(largest).select(F.collect_list(F.struct("*"))).scalar()
@@ -72,8 +73,9 @@ def _fit(examples: DataFrame) -> Column:
 
 def _cost(category: Column) -> Column:
     """How unlikely the category is for the product, as minus twice the log of its weight."""
-    cost = -2 * F.ln(category["products"])
+    cost = category["rarity"]
     for size in SIZES:
-        mean, variance = category[size]["mean"], category[size]["variance"]
-        cost += F.zeroifnull((F.col(size) - mean) ** 2 / variance + F.ln(variance))
+        bell = category[size]
+        distance = F.col(size) - bell["mean"]
+        cost += F.zeroifnull(distance * distance / bell["variance"] + bell["width"])
     return F.struct(cost, category["listed_category"].alias("name"))

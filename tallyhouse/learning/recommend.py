@@ -56,7 +56,7 @@ def recommend_products(
     spark: SparkSession, folder: str, count: int = 10, history_ends: date = SCORING_STARTS
 ) -> DataFrame:
     """For each customer who bought before ``history_ends``, products they have not bought yet."""
-    columns = ("customer_id", "product_id", "category_name_en")
+    columns = ("customer_id", "product_id", "category_name")
     lines = open_market(spark, folder).during(None, history_ends).sold_lines("order_date", *columns)
     return recommend(lines.where(F.col("order_date") < history_ends).select(*columns), count)
 

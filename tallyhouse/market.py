@@ -52,7 +52,7 @@ _PARTIES = (
         ("customer_id", "customer_city", "customer_state"),
         ("customer_unique_id", "customer_zip_code_prefix"),
     ),
-    _Party("product", PRODUCTS, ("product_id", "category_name_en")),
+    _Party("product", PRODUCTS, ("product_id", "category_name", "category_name_en")),
     _Party(
         "seller", SELLERS, ("seller_id", "seller_city", "seller_state"), ("seller_zip_code_prefix",)
     ),
@@ -99,8 +99,8 @@ class Market(ABC):
     def lines(self, *columns: str) -> DataFrame:
         """These columns of all order lines. Only the tables that supply them are read.
 
-        Available are the fact's columns, those of cleaned customers and sellers, ``product_id``,
-        ``category_name_en``, ``order_date``, ``estimated_date``, ``revenue``, and the conditions
+        Available are the fact's columns, those of cleaned customers and sellers, the product's id
+        and category names, ``order_date``, ``estimated_date``, ``revenue``, and the conditions
         ``in_calendar`` and ``is_sold``.
         """
         derived = {
@@ -153,18 +153,15 @@ class RawMarket(Market):
             per_order.append(fact.payment_totals(self.cleaned(PAYMENTS)))
         if "review_score" in columns:
             per_order.append(fact.review_scores(self.cleaned(REVIEWS)))
-        return fact.order_lines(
-            fact.order_measures(self.cleaned(ORDERS)),
-            self.cleaned(ITEMS),
-            per_order,
-            **{party.name: self._members(party.rules) for party in _parties_behind(columns)},
-        )
-
-    def _members(self, rules: Rules) -> DataFrame:
-        if rules is PRODUCTS:
-            # Lines show no sizes, so the search for their medians is left out.
-            return translated(rules.clean(self.raw(rules.source)), self.raw("raw_category_names"))
-        return self.cleaned(rules)
+        # Lines show no product sizes, so the search for their medians is left out.
+        members = {
+            party.name: party.rules.clean(self.raw(party.rules.source))
+            for party in _parties_behind(columns)
+        }
+        if "category_name_en" in columns:
+            members["product"] = translated(members["product"], self.raw("raw_category_names"))
+        orders = fact.order_measures(self.cleaned(ORDERS))
+        return fact.order_lines(orders, self.cleaned(ITEMS), per_order, **members)
 
 
 class StoredMarket(Market):

@@ -121,15 +121,13 @@ def _neighbour_counts(links: DataFrame) -> DataFrame:
 def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Pass scores from items to baskets and back, which is linear in the rows of the baskets.
 
-    A basket hands an item its own share back too. Each item has one more, private, route that
-    takes these shares away again.
+    Each basket is a numbered hub, and hands an item its own share back too. So each item has one
+    more hub to itself, with a negative number, which takes these shares away again.
     """
-    hub = ["basket", "owner"]
-    public = links.withColumns({"owner": F.lit(-1), "gain": F.lit(1)})
-    private = items.withColumns(
-        {"basket": F.col("home"), "owner": F.col("item_no"), "gain": -F.col("baskets")}
-    )
-    routes = written(union_all([public, private]).select("item_no", "weight", *hub, "gain"))
+    hubs = links.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id())
+    public = lookup(links, written(hubs), "basket").withColumn("gain", F.lit(1))
+    private = items.withColumns({"hub": -1 - F.col("item_no"), "gain": -F.col("baskets")})
+    routes = written(union_all([public, private]).select("item_no", "weight", "hub", "gain"))
     outward, homeward = routes.drop("gain"), routes.drop("weight")
 
     even_share = 1 / max(items.count(), 1)
@@ -138,8 +136,8 @@ def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: flo
     next_score = (received * damping + (1 - damping) * even_share).alias("score")
     scores = items.select("item_no", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        flows = lookup(outward, scores, "item_no", "inner").groupBy(*hub).agg(flow)
-        scores = lookup(homeward, flows, hub, "inner").groupBy("item_no").agg(next_score)
+        flows = lookup(outward, scores, "item_no", "inner").groupBy("hub").agg(flow)
+        scores = lookup(homeward, flows, "hub", "inner").groupBy("item_no").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores

@@ -1,7 +1,7 @@
 """Streams about whole orders: staging them, tracking their state, and flagging unpaid ones.
 
-An order's state is stored under the month in which it first landed. The stream remembers all
-months in which the order's rows landed, so a batch reads and rewrites only those partitions.
+An order is stored under the month of its earliest row, which a late row can move back. So a batch
+reads only the partitions between its orders' earliest and latest rows.
 """
 
 from datetime import datetime
@@ -63,7 +63,7 @@ def track_order_states(
         F.max_by(delivered, F.when(delivered.isNotNull(), F.col("row_no"))).alias("delivered_at"),
         F.count("*").alias("versions"),
         F.max("landed_at").alias("last_landed_at"),
-        F.collect_set(month_key("landed_at")).alias("landed_months"),
+        month_key(F.min("landed_at")).alias("landed_month"),
     )
     return start_stream(states, warehouse, ORDER_STATES.name, store, every)
 
@@ -79,15 +79,15 @@ def flag_unpaid_orders(
     """
 
     def flag(batch: Batch) -> None:
-        changed = batch.rows().where("first_seen_at IS NOT NULL")
+        watched = changed = batch.rows().where("first_seen_at IS NOT NULL")
         is_due = F.col("deadline") < time_literal(_advance_clock(warehouse, changed))
-        watched = changed.drop("last_seen_at")
         if _AWAITING_PAYMENT in warehouse:
             still_waiting = warehouse.read(_AWAITING_PAYMENT).join(changed, "order_id", "anti")
-            watched = watched.unionByName(still_waiting)
+            watched = changed.unionByName(still_waiting)
         unpaid = watched.where("first_payment_at IS NULL OR first_payment_at > deadline")
         warehouse.replace(_AWAITING_PAYMENT, unpaid.where(~is_due))
-        _store_orders(warehouse, UNPAID_ORDERS, watched, unpaid.where(is_due))
+        flags = unpaid.where(is_due).drop("last_landed_at")
+        _store_orders(warehouse, UNPAID_ORDERS, watched, flags)
 
     events = union_all(
         source(table).select("order_id", F.col("landed_at").alias(event))
@@ -101,8 +101,8 @@ def flag_unpaid_orders(
             first_seen.alias("first_seen_at"),
             (first_seen + F.make_dt_interval(F.lit(grace_days))).alias("deadline"),
             F.min("paid_at").alias("first_payment_at"),
-            F.collect_set(month_key("ordered_at")).alias("landed_months"),
-            F.max("ordered_at").alias("last_seen_at"),
+            F.max("ordered_at").alias("last_landed_at"),
+            month_key(first_seen).alias("landed_month"),
         )
     )
     return start_stream(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
@@ -110,15 +110,14 @@ def flag_unpaid_orders(
 
 def _store_orders(warehouse: Warehouse, table: Table, touched: DataFrame, rows: DataFrame) -> None:
     """Make ``rows`` all that the table holds on the ``touched`` orders."""
-    placed = rows.withColumn(table.partition_by, F.array_min("landed_months")).drop("landed_months")
-    months = touched.select(F.explode("landed_months"))
-    synchronise(warehouse, table, touched.select("order_id"), placed, months)
+    months = touched.select(F.explode(F.sequence("landed_month", month_key("last_landed_at"))))
+    synchronise(warehouse, table, touched.select("order_id"), rows, months)
 
 
 def _advance_clock(warehouse: Warehouse, changed: DataFrame) -> datetime:
     """The newest landing time of any order so far, which is remembered with the batch."""
     before = datetime.fromisoformat(warehouse.state.get(_CLOCK, datetime.min.isoformat()))
-    (newest,) = changed.select(F.max("last_seen_at")).first()
+    (newest,) = changed.select(F.max("last_landed_at")).first()
     clock = max(before, newest or before)
     warehouse.state[_CLOCK] = clock.isoformat()
     return clock
