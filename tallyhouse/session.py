@@ -10,27 +10,36 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
-    # The joins rely on adaptive execution to split hot keys.
+_STARTUP_SETTINGS = {
+    # Above 2,000 partitions Spark reports average block sizes, in which a hot key would not show.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One run or batch generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
+    # The joins rely on adaptive execution to split hot keys, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every order, which is more than the executors' heaps would hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One run or batch generates more classes than the 100 that Spark keeps compiled by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
+    """Start a session for the jobs. Its SQL defaults yield to ``settings`` and to the cluster's."""
     builder = SparkSession.builder.appName("tallyhouse")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,12 +7,14 @@ a large export of free text, such as the reviews, as a folder of many files.
 
 import csv
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import time_literal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import written
+from tallyhouse.session import from_records, written
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.raw import Source, with_missing_as_null
 from tallyhouse.sources.schemas import TEXT_COLUMNS, as_ddl, column_types
@@ -48,7 +50,10 @@ def csv_source(
 def csv_stream_source(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\n"
 ) -> Source:
-    """Streams of the files that arrive below ``<folder>/<table>``, in ``write_export``'s layout."""
+    """Streams of the files that arrive below ``<folder>/<table>``, in ``write_export``'s layout.
+
+    A row's ``landed_at`` is the time at which its file was written, in UTC.
+    """
 
     def read(table: str) -> DataFrame:
         schema = _schema(table, ["row_no", *TEXT_COLUMNS[table]])
@@ -56,7 +61,9 @@ def csv_stream_source(
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.csv(f"{folder}/{table}", multiLine=True, recursiveFileLookup=True)
-        return _as_declared(rows, table)
+        written_at = F.unix_micros("_metadata.file_modification_time")
+        landed_at = F.timestamp_add("microsecond", written_at, time_literal(date(1970, 1, 1)))
+        return _as_declared(rows.withColumn("landed_at", landed_at), table)
 
     return read
 
@@ -67,8 +74,8 @@ def read_export(
     """Read one export, a file or a folder of like files, keeping every character of every value.
 
     Columns are matched by header name. If the export has no ``row_no``, rows are numbered in the
-    order of the file names and of the rows in each file. Files of more than ``split_above`` bytes
-    are read by many tasks where that is safe.
+    order of the file names and of the rows in each file. A file of more than ``split_above`` bytes
+    that would keep one core busy long after the others is read by many tasks, where that is safe.
     """
     files = Files(spark, path)
     sizes = files.data_files(path)
@@ -77,8 +84,9 @@ def read_export(
     largest = max(sizes, key=sizes.get)
     header, line_end = _header(files.read(largest, _LONGEST_HEADER))
     reader = spark.read.schema(_schema(table, header)).options(**_reading_options(line_end))
-    is_split = sizes[largest] > split_above and _lines_are_records(spark, path, line_end)
-    rows = reader.csv(path, multiLine=not is_split)
+    bytes_per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    would_lag = sizes[largest] > max(split_above, 1.5 * bytes_per_core)
+    rows = reader.csv(path, multiLine=not (would_lag and _lines_are_records(spark, path, line_end)))
     return _as_declared(rows if "row_no" in header else _numbered(rows), table)
 
 
@@ -119,26 +127,27 @@ def _schema(table: str, header: Sequence[str]) -> str:
 
 def _lines_are_records(spark: SparkSession, path: str, line_end: str) -> bool:
     """Whether no line ends inside quotes, which would leave it with an odd number of them."""
-    quotes = F.regexp_count("value", F.lit('"'))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(path, lineSep=line_end).where(quotes % 2 == 1).count() == 0
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
     """Add ``row_no``, which is the same however the files were split between tasks.
 
-    A task numbers the rows of its split consecutively, so each split needs only an offset. The
-    windows see one row per split.
+    A task numbers the rows of its split consecutively, so each split needs only an offset. Every
+    file has a range of its own, so rows added to one file do not renumber the next.
     """
     split = ["file_name", "file_block_start"]
     read_order = F.monotonically_increasing_id().alias("read_order")
     as_read = written(rows.select("*", *(f"_metadata.{name}" for name in split), read_order))
-    splits = as_read.groupBy(*split).agg(
-        F.count("*").alias("rows"), F.max("read_order").alias("last")
-    )
-    file_no = F.dense_rank().over(Window.orderBy("file_name")) - 1
-    rows_so_far = F.sum("rows").over(Window.partitionBy("file_name").orderBy("file_block_start"))
-    offset = file_no * _ROW_NUMBERS_PER_FILE + rows_so_far - F.col("last")
-    placed = lookup(as_read, splits.select(*split, offset.alias("offset")), split)
+    one_row_per_split = as_read.groupBy(*split).agg(F.min("read_order"), F.count("*"))
+    next_number, offsets = {}, []
+    for file, start, first_read, count in sorted(one_row_per_split.collect()):
+        next_number.setdefault(file, len(next_number) * _ROW_NUMBERS_PER_FILE + 1)
+        offsets.append((file, start, next_number[file] - first_read))
+        next_number[file] += count
+    schema = "file_name string, file_block_start bigint, offset bigint"
+    placed = lookup(as_read, from_records(rows.sparkSession, offsets, schema), split)
     return placed.withColumn("row_no", F.col("read_order") + F.col("offset"))
 
 

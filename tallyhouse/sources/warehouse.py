@@ -60,8 +60,8 @@ class Warehouse:
     ``version`` opens an earlier state. ``state`` holds small JSON values, such as a stream's last
     batch, that are published along with the tables.
 
-    Every write returns the number of ``rows`` written and the aggregates named in ``metrics``, all
-    measured during the write.
+    Every write returns the number of ``rows`` written, their ``partitions`` if they have any, and
+    the aggregates named in ``metrics``, all measured during the write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):

@@ -1,12 +1,13 @@
 """The customer history, kept from a stream of full customer exports."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model.dimensions import DIM_CUSTOMER, export_snapshots
 from tallyhouse.plans.dimensions import merge_customers
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, start_stream
+from tallyhouse.streaming.runner import start_stream
 
 
 def maintain_customer_history(
@@ -18,7 +19,7 @@ def maintain_customer_history(
     second time opens no version.
     """
 
-    def update(batch: Batch) -> None:
-        merge_customers(warehouse, export_snapshots(batch.rows()))
+    def update(batch: DataFrame) -> None:
+        merge_customers(warehouse, export_snapshots(batch))
 
     return start_stream(source("past_customers"), warehouse, DIM_CUSTOMER.name, update, every)

@@ -1,11 +1,13 @@
 """Streams that join orders to their items: the fact itself, and revenue by day.
 
 A late row can replace or withdraw an earlier one, which a stream-to-stream join cannot express.
-So arrived rows are typed once and kept, and each batch recomputes only the orders that it touches,
-with the same code as the batch load.
+So arrived rows are typed once and archived by batch, and the stream's state remembers which
+batches hold rows of each order. A new batch reads only those, and recomputes only the orders that
+it touches, with the same code as the batch load.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,26 @@ from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import synchronise
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, start_stream
+from tallyhouse.streaming.runner import batch_stamp, start_stream
 
 DAILY_REVENUE = "daily_revenue"
 
-_UNUSED_TEXT = ("review_comment_title", "review_comment_message", "shipping_limit_date")
+_UNUSED_TEXT = (
+    "shipping_limit_date",
+    "review_id",
+    "review_comment_title",
+    "review_comment_message",
+    "review_creation_date",
+    "review_answer_timestamp",
+)
+
+
+class _Touched(NamedTuple):
+    """The ids of a batch's orders, and all arrivals for these orders without and with the batch."""
+
+    orders: DataFrame
+    before: DataFrame
+    after: DataFrame
 
 
 def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -35,14 +52,14 @@ def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None
     The customer, product and seller dimensions must be loaded first. An item waits for its order.
     """
 
-    def update(batch: Batch) -> None:
-        orders, known_before, known_now = _touched_orders(batch)
-        lines = fact_rows(warehouse, _cleaned(known_now), now().date())
-        stored_months = known_before.select(month_key(f"{ORDERS.source}.order_purchase_timestamp"))
-        synchronise(warehouse, FACT_ORDERS, orders, lines, stored_months)
+    def update(batch: DataFrame) -> None:
+        touched = _archive(warehouse, "fact_arrivals", batch)
+        lines = fact_rows(warehouse, _cleaned(touched.after), now().date())
+        old_months = touched.before.select(month_key("raw_orders.order_purchase_timestamp"))
+        synchronise(warehouse, FACT_ORDERS, touched.orders, lines, old_months)
 
     arrivals = _arrivals(source, (ORDERS, ITEMS, PAYMENTS, REVIEWS))
-    return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every, keep_batches=True)
+    return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every)
 
 
 def maintain_daily_revenue(
@@ -54,11 +71,11 @@ def maintain_daily_revenue(
     orders contributed before it, and puts in what they contribute now.
     """
 
-    def update(batch: Batch) -> None:
-        _, known_before, known_now = _touched_orders(batch)
-        entries = [_daily_figures(known_now, sign=1)]
+    def update(batch: DataFrame) -> None:
+        touched = _archive(warehouse, "revenue_arrivals", batch)
+        entries = [_daily_figures(touched.after, sign=1)]
         if DAILY_REVENUE in warehouse:
-            entries += [_daily_figures(known_before, sign=-1), warehouse.read(DAILY_REVENUE)]
+            entries += [_daily_figures(touched.before, sign=-1), warehouse.read(DAILY_REVENUE)]
         days = union_all(entries).groupBy("order_date")
         figures = days.agg(
             total("revenue").alias("revenue"),
@@ -67,14 +84,14 @@ def maintain_daily_revenue(
         )
         warehouse.replace(DAILY_REVENUE, figures.where("line_items > 0"))
 
-    arrivals = _arrivals(source, (ORDERS, ITEMS))
-    return start_stream(arrivals, warehouse, DAILY_REVENUE, update, every, keep_batches=True)
+    return start_stream(_arrivals(source, (ORDERS, ITEMS)), warehouse, DAILY_REVENUE, update, every)
 
 
 def _arrivals(source: Source, tables: Iterable[Rules]) -> DataFrame:
     """Several streams as one, so that they share one checkpoint and one sequence of batches.
 
-    A row has its ``order_id``, and its other values in a struct that is named after its table.
+    A row has its ``order_id``, its ``batch``, and its other values in a struct that is named after
+    its table. Each order of a batch has one more row, with the batches that it was ``seen_in``.
     """
 
     def packed(rules: Rules) -> DataFrame:
@@ -82,7 +99,26 @@ def _arrivals(source: Source, tables: Iterable[Rules]) -> DataFrame:
         values = F.struct(*(name for name in typed.columns if name != "order_id"))
         return typed.select("order_id", values.alias(rules.source))
 
-    return union_all(map(packed, tables)).where("order_id IS NOT NULL")
+    rows = union_all(map(packed, tables)).where("order_id IS NOT NULL")
+    sightings = (
+        rows.withColumn("batch", batch_stamp())
+        .groupBy("order_id")
+        .agg(F.collect_set("batch").alias("seen_in"))
+    )
+    return union_all([sightings, rows]).withColumn("batch", batch_stamp())
+
+
+def _archive(warehouse: Warehouse, table: str, batch: DataFrame) -> _Touched:
+    """Add a batch to the archive in ``table``, and fetch the earlier rows of its orders."""
+    stamps = warehouse.append(table, batch, partition_by="batch")["partitions"]
+    rows = warehouse.read(table, stamps)
+    orders = rows.where("seen_in IS NOT NULL").select("order_id")
+    one_row_per_batch = rows.select(F.explode("seen_in")).distinct()
+    earlier = {stamp for (stamp,) in one_row_per_batch.collect()}.difference(stamps)
+    before = warehouse.read(table, earlier)
+    if earlier:
+        before = written(lookup(before.where("seen_in IS NULL"), orders, "order_id", "semi"))
+    return _Touched(orders, before, before.unionByName(rows))
 
 
 def _cleaned(arrivals: DataFrame) -> Cleaned:
@@ -93,14 +129,6 @@ def _cleaned(arrivals: DataFrame) -> Cleaned:
     return cleaned
 
 
-def _touched_orders(batch: Batch) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The ids of the batch's orders, and all arrivals for these orders without and with it."""
-    rows = batch.rows()
-    orders = rows.select("order_id").distinct()
-    known_before = written(lookup(batch.earlier_rows(), orders, "order_id", "semi"))
-    return orders, known_before, known_before.unionByName(rows)
-
-
 def _daily_figures(arrivals: DataFrame, sign: int) -> DataFrame:
     cleaned = _cleaned(arrivals)
     lines = order_lines(order_measures(cleaned(ORDERS)).where(is_sold()), cleaned(ITEMS))

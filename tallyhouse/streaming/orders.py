@@ -15,10 +15,11 @@ from tallyhouse.functions.text import as_time
 from tallyhouse.model.cleaning import ORDERS
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.control import now
+from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import Table, synchronise
 from tallyhouse.sources.warehouse import Warehouse, in_few_files
-from tallyhouse.streaming.runner import Batch, start_stream
+from tallyhouse.streaming.runner import start_stream
 
 STAGED_ORDERS = "streamed_orders"
 QUARANTINED_ORDERS = "streamed_orders_quarantine"
@@ -35,8 +36,8 @@ def stage_orders(source: Source, warehouse: Warehouse, every: str | None = None)
     Rows without an id or a readable purchase time go to a quarantine instead.
     """
 
-    def route(batch: Batch) -> None:
-        stamped = batch.rows().withColumn("loaded_at", time_literal(now()))
+    def route(batch: DataFrame) -> None:
+        stamped = written(batch).withColumn("loaded_at", time_literal(now()))
         is_usable = F.isnotnull("order_id") & F.isnotnull("purchased_at")
         staged = stamped.where(is_usable).withColumn("order_month", month_key("purchased_at"))
         warehouse.append(STAGED_ORDERS, in_few_files(staged, "order_month"), "order_month")
@@ -51,8 +52,8 @@ def track_order_states(
 ) -> StreamingQuery:
     """Keep each order's first and latest status, its delivery time and how often it was sent."""
 
-    def store(batch: Batch) -> None:
-        changed = batch.rows()
+    def store(batch: DataFrame) -> None:
+        changed = written(batch)
         _store_orders(warehouse, ORDER_STATES, changed, changed)
 
     orders = ORDERS.typed(source(ORDERS.source), "landed_at").where("order_id IS NOT NULL")
@@ -78,8 +79,8 @@ def flag_unpaid_orders(
     if a payment that landed in time turns up later.
     """
 
-    def flag(batch: Batch) -> None:
-        watched = changed = batch.rows().where("first_seen_at IS NOT NULL")
+    def flag(batch: DataFrame) -> None:
+        watched = changed = written(batch).where("first_seen_at IS NOT NULL")
         is_due = F.col("deadline") < time_literal(_advance_clock(warehouse, changed))
         if _AWAITING_PAYMENT in warehouse:
             still_waiting = warehouse.read(_AWAITING_PAYMENT).join(changed, "order_id", "anti")

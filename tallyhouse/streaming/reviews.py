@@ -8,7 +8,7 @@ from tallyhouse.functions import aliased
 from tallyhouse.functions.text import as_time, as_whole_number
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, start_stream
+from tallyhouse.streaming.runner import batch_stamp, start_stream
 
 REVIEW_WINDOWS = "review_windows"
 
@@ -26,10 +26,9 @@ def monitor_reviews(
         "total_score": F.sum("score"),
     }
 
-    def add(batch: Batch) -> None:
+    def add(batch: DataFrame) -> None:
         periods = (
-            batch.rows()
-            .groupBy(F.window("created_at", f"{days} days", "1 day"))
+            batch.groupBy(F.window("created_at", f"{days} days", "1 day"))
             .agg(*aliased(tallies))
             .select(F.to_date("window.start").alias("window_start"), *tallies)
         )
@@ -53,10 +52,10 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that brings it first.
 
     A stream's ``dropDuplicates`` would send all copies of a row to one task. An aggregation
-    collapses them before the shuffle, and the batch's timestamp tells whether the row is new.
+    collapses them before the shuffle, and the batch's stamp tells whether the row is new.
     """
     return (
-        stream.withColumn("batch", F.current_timestamp())
+        stream.withColumn("batch", batch_stamp())
         .groupBy(*stream.columns)
         .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")

@@ -1,15 +1,14 @@
 """Running a stream into the warehouse exactly once.
 
 A batch's number is published in the same transaction as its writes, so a batch that Spark replays
-after a crash is recognised and skipped. Batches are stored before they are applied: they are then
-computed once, and Spark knows their size when it plans the joins against large tables.
+after a crash is recognised and skipped.
 """
 
 import logging
 from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.warehouse import Warehouse
@@ -17,47 +16,33 @@ from tallyhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class Batch(NamedTuple):
-    """One batch of a stream, stored in ``table`` under its ``number``."""
-
-    warehouse: Warehouse
-    table: str
-    number: int
-
-    def rows(self) -> DataFrame:
-        """The batch's own rows."""
-        return self.warehouse.read(self.table, [self.number])
-
-    def earlier_rows(self) -> DataFrame:
-        """The rows of all batches before it, if the stream keeps them."""
-        return self.warehouse.read(self.table, range(self.number))
+def batch_stamp() -> Column:
+    """In a stream, a number that all rows of one batch share and no other batch has."""
+    return F.unix_millis(F.current_timestamp())
 
 
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[Batch], None],
+    apply_batch: Callable[[DataFrame], None],
     every: str | None = None,
-    keep_batches: bool = False,
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, applying each batch in a transaction of its own.
 
     The stream takes what has arrived and stops, or with ``every``, such as "5 minutes", keeps
-    running.
+    running. ``apply_batch`` must compute its batch once, and store it if it needs it again.
     """
-    last_batch, batches = f"last_batch.{name}", f"{name}_batches"
+    last_batch = f"last_batch.{name}"
 
-    def apply_once(rows: DataFrame, number: int) -> None:
+    def apply_once(batch: DataFrame, number: int) -> None:
         if number <= warehouse.state.get(last_batch, -1):
             log.info("Batch %d of %s was applied before", number, name)
             # A stateful stream saves its state only if the batch is consumed.
-            rows.write.format("noop").mode("append").save()
+            batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction():
-            obsolete = () if keep_batches else range(number)
-            warehouse.append(batches, rows, replacing=obsolete, batch=number)
-            apply_batch(Batch(warehouse, batches, number))
+            apply_batch(batch)
             warehouse.state[last_batch] = number
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)

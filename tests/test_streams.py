@@ -1,6 +1,6 @@
 """Streams keep their tables right after every batch, whatever the order in which rows arrive."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -100,6 +100,25 @@ def test_daily_revenue_follows_orders_that_move_or_are_canceled(spark, tmp_path)
     ) == [(date(2019, 5, 7), 11, 2, 1)]
 
 
+def test_a_batch_reads_only_the_earlier_batches_that_hold_its_orders(spark, tmp_path):
+    feed, batches_read = Feed(spark, tmp_path, lines.maintain_daily_revenue), set()
+
+    class Watched(Warehouse):
+        def read(self, table, partitions=None):
+            if table == "revenue_arrivals":
+                batches_read.update(partitions)
+            return super().read(table, partitions)
+
+    with pytest.raises(StreamingQueryException):
+        feed(CrashingAfterPublishing, raw_orders=[order(1, "a")])
+    feed(raw_orders=[order(2, "b")])
+    warehouse = feed(Watched, raw_order_items=[item(1, "a", "1", "5")])
+
+    first, _, third = warehouse.partitions("revenue_arrivals")
+    assert batches_read == {first, third}
+    assert rows_of(warehouse.read(lines.DAILY_REVENUE)) == [(date(2019, 5, 6), 5, 1, 1)]
+
+
 def test_order_states_go_by_row_number_and_survive_a_replayed_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, orders.track_order_states)
     delivered = order(5, "a", order_status="Delivered", order_delivered_customer_date="2019-05-09")
@@ -178,3 +197,5 @@ def test_csv_orders_are_staged_exactly_once_across_a_crash(spark, tmp_path):
     assert sorted(rows_of(staged)) == [(1, "shipped", 201905), (2, "shipped", 201905)]
     quarantined = warehouse.read(orders.QUARANTINED_ORDERS)
     assert sorted(row.row_no for row in quarantined.collect()) == [3, 4]
+    for row in quarantined.collect():
+        assert timedelta(0) <= row.loaded_at - row.landed_at < timedelta(minutes=30)
