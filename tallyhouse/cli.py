@@ -18,13 +18,29 @@ from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.quality.gate import MAX_LINES, MIN_LINES, QualityGateError, enforce_gate
 from tallyhouse.reports import REPORTS
 from tallyhouse.session import build_session
-from tallyhouse.sources.exports import csv_source
+from tallyhouse.sources.exports import csv_source, csv_stream_source
+from tallyhouse.sources.raw import parquet_stream_source
 from tallyhouse.sources.sample import write_sample_exports
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
+from tallyhouse.streaming import customers, lines, orders, reviews
 
 log = logging.getLogger(__name__)
 
+_READERS = {int: int, int | None: int, float: float, date: date.fromisoformat}
+_STREAMS = {
+    job.__name__: job
+    for job in (
+        orders.stage_orders,
+        orders.track_order_states,
+        orders.flag_unpaid_orders,
+        lines.maintain_fact,
+        lines.maintain_daily_revenue,
+        customers.maintain_customer_history,
+        reviews.monitor_reviews,
+    )
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 if it failed, so that a scheduler can act on that."""
@@ -87,13 +103,12 @@ def _compact(spark: SparkSession, given: Namespace) -> None:
 def _report(spark: SparkSession, given: Namespace) -> None:
     """Show the first rows of a report, or write all of it as Parquet."""
     report, filters = REPORTS[given.name], Filters(**_values_for(Filters, given))
+    choices = _report_parameters(report, given.set)
     if "filters" in inspect.signature(report).parameters:
-        rows = report(spark, given.warehouse, filters)
-    elif filters == Filters():
-        rows = report(spark, given.warehouse)
-    else:
+        choices["filters"] = filters
+    elif filters != Filters():
         raise SystemExit(f"The report {given.name} takes no filters")
-    _deliver(rows, given)
+    _deliver(report(spark, given.warehouse, **choices), given)
 
 
 def _sql(spark: SparkSession, given: Namespace) -> None:
@@ -102,6 +117,27 @@ def _sql(spark: SparkSession, given: Namespace) -> None:
     _deliver(spark.sql(given.query), given)
 
 
+def _stream(spark: SparkSession, given: Namespace) -> None:
+    """Keep a table current from the files that arrive in a folder."""
+    source = (csv_stream_source if given.csv else parquet_stream_source)(spark, given.inbox)
+    _STREAMS[given.job](source, Warehouse(spark, given.warehouse), given.every).awaitTermination()
+
+
+def _report_parameters(report: Callable, assignments: Sequence[str]) -> dict:
+    """Read each NAME=VALUE as the type that the report declares for that parameter."""
+    readers = {
+        name: _READERS[parameter.annotation]
+        for name, parameter in inspect.signature(report).parameters.items()
+        if parameter.annotation in _READERS
+    }
+    pairs = (assignment.split("=") for assignment in assignments)
+    try:
+        return {name: readers[name](value) for name, value in pairs}
+    except (KeyError, ValueError) as error:
+        known = ", ".join(readers) or "no parameters"
+        raise SystemExit(f"Cannot use --set ({error}); {report.__name__} has {known}") from error
+
+
 def _deliver(rows: DataFrame, given: Namespace) -> None:
     if given.output:
         rows.write.parquet(given.output)
@@ -125,6 +161,8 @@ _ARGUMENTS = {
     "exports": {"help": "the folder of the nine CSV exports"},
     "warehouse": {"help": "the folder of the warehouse"},
     "name": {"choices": REPORTS, "metavar": "name", "help": "one of %(choices)s"},
+    "job": {"choices": _STREAMS, "metavar": "job", "help": "one of %(choices)s"},
+    "inbox": {"help": "the folder with a subfolder of arriving files for each table"},
     "query": {"help": "one SELECT statement"},
     "--orders": {"type": int, "default": 1000},
     "--seed": {"type": int, "default": 0},
@@ -152,6 +190,14 @@ _ARGUMENTS = {
     "--last-day": _DAY,
     "--states": {"nargs": "+", "default": ()},
     "--categories": {"nargs": "+", "default": ()},
+    "--set": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "NAME=VALUE",
+        "help": "the report's own parameters, such as today=2021-06-01",
+    },
+    "--csv": {"action": "store_true", "help": "the files are CSV instead of Parquet"},
+    "--every": {"help": "keep running, and look for files this often, such as '5 minutes'"},
     "--output": {"help": "a new folder for all rows, as Parquet"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
 }
@@ -168,8 +214,9 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "check": (_check, ("warehouse", "--date", *_CHECK)),
     "marts": (_marts, ("warehouse",)),
     "compact": (_compact, ("warehouse",)),
-    "report": (_report, ("name", "warehouse", *_FILTERS, "--output", "--rows")),
+    "report": (_report, ("name", "warehouse", *_FILTERS, "--set", "--output", "--rows")),
     "sql": (_sql, ("warehouse", "query", "--output", "--rows")),
+    "stream": (_stream, ("job", "inbox", "warehouse", "--csv", "--every")),
 }
 
 

@@ -56,7 +56,7 @@ def csv_stream_source(
     """
 
     def read(table: str) -> DataFrame:
-        schema = _schema(table, ["row_no", *TEXT_COLUMNS[table]])
+        schema = _schema(table, _written_columns(table))
         reader = spark.readStream.schema(schema).options(**_reading_options(line_end))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -91,8 +91,12 @@ def read_export(
 
 
 def write_export(rows: DataFrame, path: str, table: str) -> None:
-    """Write a table's ``row_no`` and text columns as a new folder of CSV files."""
-    rows.select("row_no", *TEXT_COLUMNS[table]).write.options(**_DIALECT).csv(path)
+    """Write all of a table's columns but ``landed_at`` as a new folder of CSV files."""
+    rows.select(*_written_columns(table)).write.options(**_DIALECT).csv(path)
+
+
+def _written_columns(table: str) -> list[str]:
+    return [name for name in column_types(table) if name != "landed_at"]
 
 
 def _reading_options(line_end: str) -> dict:

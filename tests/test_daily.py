@@ -170,3 +170,14 @@ def test_the_star_schema_can_be_queried_in_sql(spark, warehouse, exported, tmp_p
     sql = "SELECT isodow(order_date) > 5, count(*) FROM described_lines GROUP BY ALL"
     expected = exported.execute(self_contained(sql)).fetchall()
     assert_same_rows(spark.read.parquet(str(tmp_path / "answer")).collect(), expected)
+
+
+def test_a_report_takes_its_own_parameters_and_refuses_others(spark, warehouse, tmp_path):
+    command, output = ["report", "open_order_backlog", warehouse.folder], str(tmp_path / "backlog")
+    days = ["first_day=2019-03-01", "last_day=2019-03-02"]
+    main([*command, "--set", *days, "--output", output], spark)
+    found = {row.snapshot_date for row in spark.read.parquet(output).collect()}
+    assert found == {date(2019, 3, 1), date(2019, 3, 2)}
+    for mistake in ("colour=red", "first_day=soon", "first_day"):
+        with pytest.raises(SystemExit, match="has first_day, last_day"):
+            main([*command, "--set", mistake], spark)

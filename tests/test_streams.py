@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.cli import main
 from tallyhouse.market import RawMarket
 from tallyhouse.plans.dimensions import merge_dimensions
 from tallyhouse.plans.fact import stored_lines
@@ -199,3 +200,14 @@ def test_csv_orders_are_staged_exactly_once_across_a_crash(spark, tmp_path):
     assert sorted(row.row_no for row in quarantined.collect()) == [3, 4]
     for row in quarantined.collect():
         assert timedelta(0) <= row.loaded_at - row.landed_at < timedelta(minutes=30)
+
+
+def test_a_stream_of_csv_files_can_be_run_from_the_command_line(spark, tmp_path):
+    export = [{"customer_id": "c", "customer_city": "Ash", "export_date": date(2019, 2, 1)}]
+    rows = source_of(spark, past_customers=export)("past_customers")
+    write_export(rows, f"{tmp_path}/past_customers/february", "past_customers")
+    folder = str(tmp_path / "warehouse")
+
+    assert main(["stream", "maintain_customer_history", str(tmp_path), folder, "--csv"], spark) == 0
+    versions = Warehouse(spark, folder).read("dim_customer").select("customer_city", "valid_from")
+    assert rows_of(versions) == [("ash", date(2019, 2, 1))]
