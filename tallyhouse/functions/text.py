@@ -24,6 +24,7 @@ WHITE_SPACE = (
 _PADDING = r"\p{IsWhite_Space}*+"
 _YEAR_1678_TO_2261 = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 _EXPONENT = r"[eE][+-]?\d\d?"
+_PLAIN_NUMBER = r"^-?+\d{1,9}+(?:\.\d{1,9}+)?+\z"
 
 # The accepted forms of a value: the part that is cast, and a tail that may follow but is not.
 _TIME_FORMS = {rf"{_YEAR_1678_TO_2261}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+": ""}
@@ -69,9 +70,12 @@ def as_number(name: str, sql_type: str = "decimal(38, 29)") -> Column:
     """A number below 10^9 in size, with optional sign, point and exponent, cast to ``sql_type``.
 
     The value passes through a decimal, never a double, so rounding and cutting are exact. That
-    decimal's nine integer digits enforce the size limit.
+    decimal's nine integer digits enforce the size limit. Ordinary values take a shorter route.
     """
-    return _readable_part(name, _NUMBER_FORMS).try_cast("decimal(38, 29)").cast(sql_type)
+    text = F.col(name)
+    plain = text.cast("decimal(18, 9)").cast(sql_type)
+    unusual = _readable_part(name, _NUMBER_FORMS).try_cast("decimal(38, 29)").cast(sql_type)
+    return F.when(text.rlike(_PLAIN_NUMBER), plain).otherwise(unusual)
 
 
 def as_amount(name: str) -> Column:

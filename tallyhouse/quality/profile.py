@@ -15,6 +15,8 @@ from tallyhouse.session import from_records
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 
 _SKETCH_SIZE = 10_000
+# The tasks' sketches are merged in this many groups first, so that no one task receives them all.
+_MERGE_GROUPS = 256
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,16 +66,22 @@ def approx_heavy_keys(spark: SparkSession, folder: str, share: float = 0.005) ->
     columns = ["seller_id", "product_id", "order_id"]
     reported_share = 0.75 * share
     most_values = int(2 / reported_share)
-    tracked = max(_SKETCH_SIZE, 10 * most_values)
-    sketches = [
-        F.call_function("approx_top_k", name, F.lit(most_values), F.lit(tracked)).alias(name)
-        for name in columns
-    ]
+    tracked = F.lit(max(_SKETCH_SIZE, 10 * most_values))
+    sketched, merged = (
+        [F.call_function(function, name, tracked).alias(name) for name in columns]
+        for function in ("approx_top_k_accumulate", "approx_top_k_combine")
+    )
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_values))
     items = open_market(spark, folder).raw("raw_order_items")
     return (
-        items.agg(F.count("*").alias("all_rows"), *sketches)
-        .unpivot("all_rows", columns, "column_name", "frequent")
-        .select("*", F.inline("frequent").alias("key_value", "approx_rows"))
+        items.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), *sketched)
+        # With a grouping key, an empty table gives no row instead of a merge of no sketches.
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(F.sum("rows").alias("all_rows"), *merged)
+        .unpivot("all_rows", columns, "column_name", "sketch")
+        .select("*", F.inline(frequent).alias("key_value", "approx_rows"))
         .where("key_value IS NOT NULL")
         .where(F.col("approx_rows") >= F.col("all_rows") * reported_share)
         .select("column_name", "key_value", "approx_rows")
