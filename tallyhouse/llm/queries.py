@@ -20,6 +20,35 @@ from tallyhouse.session import scratch_folder
 SHARD_VOCABULARY, SHARD_END_ID = "byte_bpe_50k.json", 0
 PACKING_VOCABULARY, PACKING_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 
+# The measurements and the base verdict of ``rule_verdicts``, stated a second time for DuckDB.
+BASE_MEASUREMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE three IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
+
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight towards the well-labelled ones, and whether it is kept."""
