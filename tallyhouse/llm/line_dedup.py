@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import texts_of
+from tallyhouse.llm.corpus import identified
 from tallyhouse.llm.scratch import Scratch, broadcast_if_small, lasting
 from tallyhouse.llm.union_find import DisjointSets
 from tallyhouse.operators.joins import lookup
 
 _HASH_BITS = 31
 _CONTENDERS_PER_BIN = 2.5
-_SMALL_BUCKET = 16
+_SMALL_GROUP = 16
+_LINES_PER_BLOCK = 512
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,14 @@ class Likeness:
 def remove_similar_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Every document without the lines that ``find_repeated_lines`` names.
 
-    Returns ``doc_id``, the remaining ``text``, its former ``n_lines``, ``n_removed`` and
-    ``removed_lines``. A null text comes back empty.
+    Returns ``doc_id``, the remaining ``text``, ``n_removed`` and ``removed_lines``. A null text
+    comes back empty.
     """
-    texts = texts_of(docs)
+    texts = identified(docs).selectExpr("doc_id", "nvl(text, '') AS text")
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return texts.join(find_repeated_lines(docs, likeness), "doc_id", "left").select(
         "doc_id",
         without_lines(F.col("text"), F.col("removed_lines")).alias("text"),
-        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
         removed.alias("removed_lines"),
     )
@@ -60,19 +60,26 @@ def find_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
     Rows that share a ``doc_id`` are one document.
     """
     lines = (
-        texts_of(docs)
+        identified(docs)
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\r\x0b\x0c")) != "")
+        .where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
         .withColumn("line_id", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession) as scratch:
-        rooted = _components(lines, likeness, scratch).find(lines, "line_id", "root")
-        places = scratch.table(rooted.select("doc_id", "line_no", "root"))
+        members, n_members = scratch.counted(_in_shared_buckets(lines, likeness, scratch))
+        involved = broadcast_if_small(members.select("line_id").distinct(), n_members)
+        marked = lookup(lines, involved.withColumn("is_involved", F.lit(True)), "line_id")
+        places = scratch.table(marked.withColumn("line", F.expr("if(is_involved, line, NULL)")))
+        distinct = scratch.table(places.where("is_involved").groupBy("line_id", "line").count())
+        components = _components(members, distinct, likeness, scratch)
+        places = components.find(places.select("doc_id", "line_no", "line_id"), "line_id", "root")
         place = F.struct("doc_id", "line_no")
         firsts = places.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))
         repeated = lookup(places, firsts.where("n > 1"), "root", "inner")
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-        return lasting(repeated.where(place != F.col("first")).groupBy("doc_id").agg(numbers))
+        removed = lasting(repeated.where(place != F.col("first")).groupBy("doc_id").agg(numbers))
+    (n_removed,) = removed.agg(F.zeroifnull(F.sum(F.size("removed_lines")))).first()
+    return broadcast_if_small(removed, n_removed)
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
@@ -90,40 +97,17 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _components(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DisjointSets:
-    """The components that verifying every pair in every bucket would give, with far fewer pairs.
-
-    Each line is first compared with the most frequent line of its bucket, which settles a crowd
-    of near copies in linear work. After that only lines of different components are compared.
-    """
-    banded = _bands(lines, likeness, scratch)
-    shared = scratch.table(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = scratch.table(lookup(banded, broadcast_if_small(shared), "bucket", "left_semi"))
-    involved = lines.join(broadcast_if_small(members.select("line_id")), "line_id", "left_semi")
-    distinct = scratch.table(involved.groupBy("line_id", "line").count())
-
-    counted = lookup(members, broadcast_if_small(distinct.select("line_id", "count")), "line_id")
-    commonest = F.max_by("line_id", F.struct("count", "line_id"))
-    leaders = counted.groupBy("bucket").agg(commonest.alias("leader"))
-    spokes = lookup(members, leaders, "bucket", "inner").select("leader", "line_id")
-    components = DisjointSets(scratch)
-    components.unite(_verified(spokes, distinct, likeness))
-
-    unsettled = scratch.table(_unsettled_buckets(components.find(members, "line_id", "root")))
-    if not unsettled.isEmpty():
-        hopeful = scratch.table(_with_oddness(unsettled, distinct, likeness))
-        components.unite(_verified(_stray_pairs(hopeful, likeness), distinct, likeness))
-    return components
-
-
-def _bands(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """Each distinct line's ``line_id`` beside each ``bucket`` of its signature."""
-    signed = scratch.table(_signatures(lines, likeness, thinned=True))
-    sparse = broadcast_if_small(signed.where("sparse").select("line_id"))
-    repetitive = lines.join(sparse, "line_id", "left_semi")
-    redone = scratch.table(_signatures(repetitive, likeness, thinned=False))
-    signed = signed.where("NOT sparse").union(redone)
-    return signed.select("line_id", F.explode("buckets").alias("bucket"))
+def _in_shared_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """Each distinct line's ``line_id`` beside each ``bucket`` that it shares with another."""
+    signed, n_sparse = scratch.counted(_signatures(lines, likeness, thinned=True), F.col("sparse"))
+    if n_sparse:
+        sparse = broadcast_if_small(signed.where("sparse").select("line_id"), n_sparse)
+        redone = _signatures(lines.join(sparse, "line_id", "left_semi"), likeness, thinned=False)
+        signed = signed.where("NOT sparse").union(scratch.table(redone))
+    banded = signed.select("line_id", F.explode("buckets").alias("bucket"))
+    sizes = banded.groupBy("bucket").count()
+    shared = broadcast_if_small(*scratch.counted(sizes.where("count > 1").select("bucket")))
+    return banded.join(shared, "bucket", "left_semi")
 
 
 def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFrame:
@@ -150,6 +134,8 @@ def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFram
         .where(contends | (F.col("start") == 1))
         .select("line_id", "ceiling", F.when(contends, F.col("hash")).alias("hash"))
     )
+    if not thinned:
+        shingles = shingles.distinct()
     names = [f"bin_{number}" for number in range(bins)]
     minima = shingles.groupBy("line_id", "ceiling").agg(
         *(F.min(F.col("hash").bitwiseXOR(n * value_range)).alias(names[n]) for n in range(bins))
@@ -161,6 +147,36 @@ def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFram
     return minima.select("line_id", F.array(*buckets).alias("buckets"), sparse.alias("sparse"))
 
 
+def _components(
+    members: DataFrame, distinct: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DisjointSets:
+    """Components that hold every alike pair of every bucket, found without listing its pairs.
+
+    Each line is first compared with its bucket's leader, the most frequent line, which settles a
+    crowd of near copies in linear work. Only the lines that this leaves outside their leader's
+    component are then compared with its other followers.
+    """
+    counted = lookup(members, distinct.select("line_id", "count"), "line_id")
+    commonest = F.max_by("line_id", F.struct("count", "line_id")).alias("leader")
+    led = lookup(members, counted.groupBy("bucket").agg(commonest), "bucket", "inner")
+    spokes = led.where("line_id != leader").select("leader", "line_id").distinct()
+    followers = scratch.table(_with_deviations(spokes, distinct, likeness.shingle_chars))
+
+    components = DisjointSets(scratch)
+    is_alike = _within(likeness, F.size("deviations"), F.col("n") + F.col("leader_n"))
+    components.unite(followers.where(is_alike).select("leader", "line_id"))
+    rooted = components.find(components.find(followers, "line_id", "root"), "leader", "main")
+    unsettled, n_unsettled = scratch.counted(_in_groups_with_strays(rooted))
+    if n_unsettled:
+        components.unite(_stray_links(scratch.table(_hopeful(unsettled, likeness)), likeness))
+    return components
+
+
+def _within(likeness: Likeness, differing: Column, both_sizes: Column) -> Column:
+    """Whether two sets are alike, from their summed sizes and the shingles that only one has."""
+    return (both_sizes - differing) / (both_sizes + differing) >= likeness.threshold
+
+
 def _shingle_set(line: str, size: int) -> Column:
     def shingles(units: Column) -> Column:
         last_start = F.greatest(F.length(units) - 4 * size + 1, F.lit(1))
@@ -170,60 +186,61 @@ def _shingle_set(line: str, size: int) -> Column:
     return F.array_distinct(_once(F.encode(line, "UTF-32"), shingles))
 
 
-def _verified(pairs: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of different line ids whose lines are alike."""
-    ordered = pairs.toDF("a", "b").where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
-    pairs = ordered.toDF("low", "high").distinct()
-    for end in ("low", "high"):
-        texts = distinct.select("line_id", "line").toDF(end, f"{end}_line")
-        pairs = lookup(pairs, texts, end, "inner")
-
-    def alike(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1]))
-        total = F.size(sets[0]) + F.size(sets[1])
-        return _once(common, lambda shared: shared / (total - shared)) >= likeness.threshold
+def _with_deviations(spokes: DataFrame, distinct: DataFrame, size: int) -> DataFrame:
+    """Add the sizes of both shingle sets, and as ``deviations`` the shingles that only one has.
 
-    sets = [_shingle_set(line, likeness.shingle_chars) for line in ("low_line", "high_line")]
-    return pairs.where(_once(F.array(*sets), alike)).select("low", "high")
+    Two followers of a leader differ exactly as their deviations do, and these are far fewer.
+    """
+    texts = distinct.select("line_id", "line")
+    pairs = lookup(lookup(spokes, texts, "line_id"), texts.toDF("leader", "leading"), "leader")
+    sets = {"own": _shingle_set("line", size), "leaders": _shingle_set("leading", size)}
+    return pairs.withColumns(sets).selectExpr(
+        "leader",
+        "line_id",
+        "size(own) AS n",
+        "size(leaders) AS leader_n",
+        "array_except(own, leaders) || array_except(leaders, own) AS deviations",
+    )
 
 
-def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with untried pairs across components, and the ``main`` component."""
-    parts = members.groupBy("bucket", "root").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("root", F.struct("count", "root")).alias("main"),
-        F.sum("count").alias("size"),
-        F.count("*").alias("parts"),
+def _in_groups_with_strays(followers: DataFrame) -> DataFrame:
+    """The followers of leaders that have several, not all in the ``main`` component."""
+    groups = followers.groupBy("leader").agg(
+        F.count("*").alias("size"), F.bool_or(F.col("root") != F.col("main")).alias("has_strays")
     )
-    return lookup(members, buckets.where("parts > 1 AND size > 2"), "bucket", "inner").drop("parts")
+    return lookup(followers, groups.where("has_strays AND size > 1"), "leader", "inner")
 
 
-def _with_oddness(members: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add ``oddness``: in large buckets, a line's unshared shingles for each one that it shares.
+def _hopeful(followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """Drop from large groups the lines that are proven to be like no other follower.
 
-    Two lines with the oddness x and y have a similarity of at most 1 / (1 + x + y). This rules out,
+    A pair differs at least by the deviations that each of the two has alone. This rules out,
     without pairing them, the many lines that fill in one template with different words.
     """
-    large = F.col("size") > _SMALL_BUCKET
-    crowded = distinct.join(members.where(large), "line_id", "left_semi")
-    shingles = crowded.select("line_id", _shingle_set("line", likeness.shingle_chars).alias("all"))
-    held = shingles.select("line_id", F.size("all").alias("n"), F.explode_outer("all").alias("one"))
-    holders = held.groupBy("one").agg(
-        F.count("*").alias("lines"), F.min("line_id").alias("line_id"), F.min("n").alias("n")
+    large = followers.where(F.col("size") > _SMALL_GROUP).withColumn("one", F.explode("deviations"))
+    holders = large.groupBy("leader", "one").agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("line_id")
     )
-    unshared = holders.where("lines = 1").groupBy("line_id", "n").count()
-    ratios = unshared.selectExpr("line_id", "count / greatest(n - count, 1) AS oddness")
-    oddness = F.when(large, F.zeroifnull("oddness")).otherwise(0.0)
-    return members.join(ratios, "line_id", "left").withColumn("oddness", oddness)
-
-
-def _stray_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pair the lines outside a bucket's main component with those that they could still link to."""
-    allowed = 1 / likeness.threshold - 1 + 1e-9
-    plainest = members.groupBy("bucket").agg(F.min("oddness").alias("least"))
-    members = lookup(members, plainest, "bucket", "inner").where(f"oddness + least <= {allowed}")
-    strays = members.where("root != main").selectExpr(
-        "bucket", "line_id AS stray", "root AS stray_root", "oddness AS stray_oddness"
+    alone = holders.where("lines = 1").groupBy("leader", "line_id").count()
+    allowance = F.col("n") * ((1 - likeness.threshold) / (1 + likeness.threshold))
+    slack = F.ceil(allowance) - F.zeroifnull("count")
+    followers = followers.join(alone, ["leader", "line_id"], "left").withColumn("slack", slack)
+    most = followers.groupBy("leader").agg(F.max("slack").alias("most_slack"))
+    return lookup(followers, most, "leader", "inner").where("slack + most_slack >= 0")
+
+
+def _stray_links(followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link strays to alike followers of other components. A large group is searched in blocks."""
+    blocks = F.ceil(F.col("size") / _LINES_PER_BLOCK)
+    stray = F.struct("line_id", "root", "n", "slack", "deviations").alias("stray")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+    strays = followers.where("root != main").select("leader", stray, every_block)
+    placed = followers.withColumn("block", F.pmod("line_id", blocks))
+    common = F.size(F.array_intersect("deviations", "stray.deviations"))
+    differing = F.size("deviations") + F.size("stray.deviations") - 2 * common
+    return (
+        placed.join(strays, ["leader", "block"])
+        .where("(root = main OR root < stray.root) AND slack + stray.slack >= 0")
+        .where(_within(likeness, differing, F.col("n") + F.col("stray.n")))
+        .select("line_id", "stray.line_id")
     )
-    across = lookup(members, strays, "bucket", "inner").where("root = main OR root < stray_root")
-    return across.where(f"oddness + stray_oddness <= {allowed}").select("stray", "line_id")

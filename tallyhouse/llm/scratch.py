@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import scratch_folder, written
@@ -36,6 +36,12 @@ class Scratch:
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def counted(self, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+        """The ``table`` of ``rows``, and how many meet ``condition`` as counted while writing."""
+        observation = Observation()
+        table = self.table(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
+        return table, observation.get["rows"]
+
 
 def lasting(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that an operator can hand to its caller."""
@@ -43,9 +49,10 @@ def lasting(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+def broadcast_if_small(numbers: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Hint a stored table of numbers for broadcast if it holds at most a million of them."""
-    small = numbers.count() * len(numbers.columns) <= _BROADCAST_VALUES
+    n_rows = numbers.count() if n_rows is None else n_rows
+    small = n_rows * len(numbers.columns) <= _BROADCAST_VALUES
     return F.broadcast(numbers) if small else numbers
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.scratch import Scratch, broadcast_if_small
 from tallyhouse.operators.joins import lookup
 
+_JUMPS_PER_TABLE = 3
+
 
 class DisjointSets:
     """Sets of integers, each named by its smallest member, its root.
@@ -22,11 +24,12 @@ class DisjointSets:
 
     def unite(self, links: DataFrame) -> None:
         """Merge the sets of the two integers in each row."""
-        links = self._between_roots(links)
-        while not links.isEmpty():
-            hooks = links.groupBy("high").agg(F.min("low"))
+        while True:
+            links, n_links = self._scratch.counted(self._between_roots(links))
+            if not n_links:
+                return
+            hooks = links.groupBy("high").agg(F.min("low")).toDF("member", "root")
             self._flatten(hooks if self._forest is None else self._forest.union(hooks))
-            links = self._between_roots(links)
 
     def find(self, rows: DataFrame, member: str, root: str) -> DataFrame:
         """Add the column ``root`` with the root of the column ``member``."""
@@ -38,13 +41,16 @@ class DisjointSets:
     def _between_roots(self, links: DataFrame) -> DataFrame:
         ends = self.find(self.find(links.toDF("one", "other"), "one", "a"), "other", "b")
         ordered = ends.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
-        return self._scratch.table(ordered.toDF("low", "high"))
+        return ordered.toDF("low", "high")
 
     def _flatten(self, forest: DataFrame) -> None:
+        forest, size = self._scratch.counted(forest)
+        unfinished = size
         while True:
-            self._forest = self._scratch.table(forest.toDF("member", "root"))
-            self._for_lookups = broadcast_if_small(self._forest)
-            jumped = self.find(self._forest, "root", "above")
-            if jumped.where("above != root").isEmpty():
+            self._forest = forest = forest.select("member", "root")
+            self._for_lookups = broadcast_if_small(forest, size)
+            if not unfinished:
                 return
-            forest = jumped.select("member", "above")
+            for _ in range(_JUMPS_PER_TABLE):
+                forest = self.find(forest.selectExpr("member", "root AS below"), "below", "root")
+            forest, unfinished = self._scratch.counted(forest, F.col("root") != F.col("below"))

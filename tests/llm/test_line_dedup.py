@@ -27,7 +27,7 @@ def without_repeats(texts: dict) -> dict:
             if line not in roots or roots[line] not in seen:
                 kept[doc_id].append(line)
                 seen.add(roots.get(line))
-    return {i: ("\n".join(kept[i]), len(lines[i]), len(lines[i]) - len(kept[i])) for i in lines}
+    return {i: ("\n".join(kept[i]), len(lines[i]) - len(kept[i])) for i in lines}
 
 
 def test_keeps_the_first_line_of_each_component(spark):
@@ -43,9 +43,9 @@ def test_keeps_the_first_line_of_each_component(spark):
     texts |= odd_texts() | {500: "again and again\nagain and again\n"}
 
     result = remove_similar_lines(documents(spark, texts))
-    found = {i: (row.text, row.n_lines, row.n_removed) for i, row in by_id(result).items()}
+    found = {i: (row.text, row.n_removed) for i, row in by_id(result).items()}
     assert found == without_repeats(texts)
-    assert found[500] == ("again and again\n", 3, 1)
+    assert found[500] == ("again and again\n", 1)
     assert not any(word in final_plan(result) for word in ("Python", "Arrow", "Pandas"))
 
 
