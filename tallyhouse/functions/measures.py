@@ -39,9 +39,9 @@ def most_frequent(value: str, copies: str) -> Column:
     return F.min(F.when(F.isnotnull(value), ranking))[value]
 
 
-def clamped(value: Column, least: float, most: float) -> Column:
-    """The nearest value from ``least`` to ``most``. Unlike with ``greatest``, null stays null."""
-    return F.when(value < least, least).when(value > most, most).otherwise(value)
+def signed_log(value: Column) -> Column:
+    """A logarithmic scale that keeps 0 and the sign, so that it takes any number."""
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 def great_circle_km(

@@ -1,7 +1,8 @@
-"""Proposing a product's category from its weight and dimensions, by Gaussian naive Bayes.
+"""Proposing a product's category from its weight and dimensions, by naive Bayes.
 
 Training is one aggregation. Unlike MLlib's classifier, this one leaves an unknown size out of a
-product's evidence instead of needing a made-up value for it.
+product's evidence instead of needing a made-up value for it. Sizes are modelled by their quartiles
+and a Student's t distribution, so that an absurd value needs no removing: it just says little.
 """
 
 from datetime import date
@@ -11,19 +12,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import time_literal
+from tallyhouse.functions.measures import signed_log
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import PRODUCTS, SIZES
-from tallyhouse.session import checkpoint
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import checkpoint, written
 
-# A name borne by a smaller share of the products is taken for a misspelling and never proposed.
-# This also bounds the model, which every task holds, to 10,000 categories.
-_RAREST_SHARE = 1e-4
-# Sizes further than this many standard deviations from the catalogue's mean are entry errors.
-_OUTLIER_DEVIATIONS = 4
-_SMALLEST_DEVIATION = 0.01
-# A category's variance starts from this many products' worth of a part of the catalogue's.
-_PRIOR_PRODUCTS = 5
-_PRIOR_VARIANCE = 0.25
+_DEGREES_OF_FREEDOM = 6
+_QUARTILE_RANGE_PER_DEVIATION = 1.349
+# A category's variance of logarithmic sizes starts from this many products' worth of this one.
+_PRIOR_PRODUCTS = 3
+_PRIOR_VARIANCE = 0.05
+_CATEGORIES_PER_PAGE = 1000
 
 
 def infer_missing_category(
@@ -31,44 +31,37 @@ def infer_missing_category(
 ) -> DataFrame:
     """A proposed category for each product that has none or that landed on or after a day.
 
-    The model learns from the categorised products that landed before ``listed_before``.
+    The model learns from the categorised products that landed before ``listed_before``. It is a
+    table with a page of categories per row, so it can hold every category, however rare.
     """
     raw = open_market(spark, folder).raw(PRODUCTS.source).where("product_id IS NOT NULL")
     category = F.col("product_category_name")
     is_example = category.isNotNull() & (F.col("landed_at") < time_literal(listed_before))
     typed = PRODUCTS.typed(raw, category.alias("listed_category"), is_example.alias("is_example"))
-    products = _with_standard_sizes(checkpoint(PRODUCTS.choose(typed)))
-    cheapest = F.array_min(F.transform("model", _cost))
-    return (
-        products.where("NOT is_example")
-        .withColumn("model", _fit(products.where("is_example")))
-        .select("product_id", "listed_category", cheapest["name"].alias("predicted_category"))
-    )
+    logarithms = {size: signed_log(F.col(size)) for size in SIZES}
+    products = checkpoint(PRODUCTS.choose(typed).withColumns(logarithms))
 
+    categories = written(_fit(products.where("is_example")))
+    n_pages = categories.count() // _CATEGORIES_PER_PAGE + 1
+    page = F.pmod(F.hash("listed_category"), F.lit(n_pages)).alias("page")
+    pages = categories.groupBy(page).agg(F.collect_list(F.struct("*")).alias("model"))
+    every_page = F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1)))
+    paged = lookup(products.where("NOT is_example").withColumn("page", every_page), pages, "page")
+    cheapest = F.min(F.array_min(F.transform("model", _cost)))["name"]
+    return paged.groupBy("product_id", "listed_category").agg(cheapest.alias("predicted_category"))
 
-def _with_standard_sizes(products: DataFrame) -> DataFrame:
-    """Each size as standard deviations from the examples' mean, on a logarithmic scale."""
-    moments = [F.struct(F.avg(F.ln(size)), F.stddev(F.ln(size))) for size in SIZES]
-    scales = products.where("is_example").select(*moments).first()
-    standardised = {}
-    for size, (mean, deviation) in zip(SIZES, scales, strict=True):
-        score = (F.ln(size) - (mean or 0)) / max(deviation or 0, _SMALLEST_DEVIATION)
-        standardised[size] = F.when(F.abs(score) <= _OUTLIER_DEVIATIONS, score)
-    return products.withColumns(standardised)
 
-
-def _fit(examples: DataFrame) -> Column:
-    """The model: an array of the categories with their rarity, and each size's distribution."""
-    terms = [F.count("*").alias("products"), (-2 * F.ln(F.count("*"))).alias("rarity")]
+def _fit(examples: DataFrame) -> DataFrame:
+    """Each category with its rarity, and the centre and spread of each size."""
+    terms = [(-2 * F.ln(F.count("*"))).alias("rarity")]
     for size in SIZES:
-        squares = F.zeroifnull(F.var_pop(size) * F.count(size)) + _PRIOR_PRODUCTS * _PRIOR_VARIANCE
-        variance = squares / (F.count(size) + _PRIOR_PRODUCTS)
-        bell = {"mean": F.zeroifnull(F.avg(size)), "variance": variance, "width": F.ln(variance)}
+        quartiles, known = F.percentile_approx(size, [0.25, 0.5, 0.75]), F.count(size)
+        deviation = F.zeroifnull(quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_PER_DEVIATION
+        squares = known * deviation**2 + _PRIOR_PRODUCTS * _PRIOR_VARIANCE
+        variance = squares / (known + _PRIOR_PRODUCTS)
+        bell = {"centre": F.zeroifnull(quartiles[1]), "variance": variance, "width": F.ln(variance)}
         terms.append(F.struct(*aliased(bell)).alias(size))
-    categories = examples.groupBy("listed_category").agg(*terms)
-    common = categories.where(F.col("products") >= _RAREST_SHARE * examples.count())
-    largest = categories.orderBy(F.desc("products"), "listed_category").limit(1)
-    return common.unionByName(largest).select(F.collect_list(F.struct("*"))).scalar()
+    return examples.groupBy("listed_category").agg(*terms)
 
 
 def _cost(category: Column) -> Column:
@@ -76,6 +69,7 @@ def _cost(category: Column) -> Column:
     cost = category["rarity"]
     for size in SIZES:
         bell = category[size]
-        distance = F.col(size) - bell["mean"]
-        cost += F.zeroifnull(distance * distance / bell["variance"] + bell["width"])
+        squared = (F.col(size) - bell["centre"]) ** 2 / bell["variance"]
+        surprise = (_DEGREES_OF_FREEDOM + 1) * F.log1p(squared / _DEGREES_OF_FREEDOM)
+        cost += F.zeroifnull(surprise + bell["width"])
     return F.struct(cost, category["listed_category"].alias("name"))

@@ -1,12 +1,12 @@
 """Turning dirty measurements and categories of any cardinality into numbers for a linear model."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.functions.measures import signed_log
 from tallyhouse.operators.joins import lookup
 
 _FOLDS = 10
@@ -16,42 +16,33 @@ _SHRINKAGE = 5
 Grouping = Sequence[ColumnOrName]
 
 
-class Measure(NamedTuple):
-    """A number that describes a row, and the range outside of which it is an entry error."""
-
-    value: Column
-    least: float
-    most: float
-
-    def features(self) -> list[Column]:
-        """The value, or 0 where it is null or implausible, and a flag for that case."""
-        is_plausible = self.value.between(self.least, self.most)
-        return [F.when(is_plausible, self.value).otherwise(0), F.when(is_plausible, 0).otherwise(1)]
-
-
 def with_features(
-    rows: DataFrame,
-    row_id: str,
+    parts: DataFrame,
+    whole: Sequence[str],
     outcome: Column,
     groupings: Sequence[Grouping],
-    measures: Sequence[Measure],
+    measures: Sequence[Column],
 ) -> DataFrame:
-    """Add the array ``features``: the effect of the row's group in each grouping, and measures.
+    """Sum ``parts`` up to one row per ``whole``, whose first column is its id, with ``features``.
+
+    For each grouping, these are the mean and the highest effect of the parts' groups: how far a
+    group's mean ``outcome`` lies from the overall mean. ``outcome`` must be null wherever the model
+    may not see it, and a row's own fold is left out, so that no row learns from its own outcome.
 
-    A group's effect is how far its mean ``outcome`` lies from the overall mean. ``outcome`` must
-    be null wherever the model may not see it. A row's own fold is left out of its group, so that
-    no row learns from its own outcome.
+    ``measures`` are aggregates over the parts. Each enters on a logarithmic scale, which tames
+    entry errors without discarding any value, beside a flag for where it is unknown.
     """
-    (overall,) = rows.select(F.zeroifnull(F.avg(outcome))).first()
+    (overall,) = parts.select(F.zeroifnull(F.avg(outcome))).first()
     groups = {f"group_{place}": F.struct(*columns) for place, columns in enumerate(groupings)}
-    folded = rows.withColumns({"fold": F.pmod(F.hash(row_id), _FOLDS), **groups})
+    folded = parts.withColumns({"fold": F.pmod(F.hash(whole[0]), _FOLDS), **groups})
     described = folded
     for group in groups:
         described = lookup(described, _effects(folded, group, outcome, overall), [group, "fold"])
-    features = [F.col(f"{group}_effect") for group in groups]
-    features += [feature for measure in measures for feature in measure.features()]
+    features = [summary(f"{group}_effect") for group in groups for summary in (F.avg, F.max)]
+    for measure in measures:
+        features += [F.zeroifnull(signed_log(measure)), measure.isNull().cast("int")]
     numbers = F.array(*features).cast("array<double>")
-    return described.select(*rows.columns, numbers.alias("features"))
+    return described.groupBy(*whole).agg(numbers.alias("features"))
 
 
 def _effects(folded: DataFrame, group: str, outcome: Column, overall: float) -> DataFrame:
@@ -63,4 +54,4 @@ def _effects(folded: DataFrame, group: str, outcome: Column, overall: float) ->
         F.sum(name).over(Window.partitionBy(group)) - F.col(name) for name in ("total", "known")
     )
     effect = (total - known * overall) / (known + _SHRINKAGE)
-    return tallies.select(group, "fold", effect.alias(f"{group}_effect"))
+    return tallies.select(group, "fold", F.round(effect, 9).alias(f"{group}_effect"))

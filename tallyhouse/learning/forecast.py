@@ -1,19 +1,24 @@
 """Forecasting daily orders by state, from the top down.
 
-Most states have too few orders a day to show a trend or a weekly pattern of their own. Both are
-learned from all states together, and each state gets its recent share of the result.
+Most states have too few orders a day to show a trend, a yearly season or a weekly pattern of their
+own. These are learned from all states together, and each state gets its share of the result. Every
+past day counts, with a weight that halves each half year.
 """
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.market import open_market
 from tallyhouse.session import checkpoint
 
-_TREND_WEEKS = 26
-_SHARE_WEEKS = 52
+_WEEKS_PER_YEAR = 365.25 / 7
+_HALF_LIFE_WEEKS = 26
+_SEASON_WAVES = 2
+# Trend and season are pulled towards none as if this many weeks had shown none.
+_DOUBT_WEEKS = 5
 
 
 def forecast_state_orders(
@@ -28,41 +33,43 @@ def forecast_state_orders(
     )
     start, end = F.lit(first_day), F.lit(first_day + timedelta(days - 1))
     weeks_ago = F.floor((F.datediff(start, "day") - 1) / 7)
-    recent = F.when(weeks_ago < _SHARE_WEEKS, F.col("orders")).otherwise(0)
-    past = daily.where(F.col("day") < start).withColumns({"weeks_ago": weeks_ago, "recent": recent})
+    weighed = F.col("orders") * F.pow(0.5, weeks_ago / _HALF_LIFE_WEEKS)
+    past = daily.where(F.col("day") < start)
+    past = past.withColumns({"weeks_ago": weeks_ago, "weighed": weighed})
     return (
         past.groupBy("customer_state")
-        .agg(F.sum("recent").alias("recent"))
+        .agg(F.sum("weighed").alias("weighed"))
         .withColumn("day", F.explode(F.sequence(start, end)))
         .join(daily, ["customer_state", "day"], "left")
         .select(
             "customer_state",
             F.col("day").alias("forecast_date"),
             F.zeroifnull("orders").alias("actual_orders"),
-            (_weekly_trend(past, start) * _share_of_week(past)).alias("forecast_orders"),
+            (_weekly_level(past, start, days) * _share_of_week(past)).alias("forecast_orders"),
         )
     )
 
 
-def _weekly_trend(past: DataFrame, start: Column) -> Column:
-    """All states' orders in the week around ``day``: a least-squares line through past weeks."""
-    orders = F.when(F.col("weeks_ago") < _TREND_WEEKS, F.col("orders"))
-    oldest, total, moment = past.select(
-        F.max("weeks_ago"), F.sum(orders), F.sum(orders * F.col("weeks_ago"))
-    ).first()
-    if not total:
-        return F.lit(0.0)
-    # Weeks without orders have no rows, so the sums over all weeks are written in closed form.
-    weeks = min(oldest + 1, _TREND_WEEKS)
-    middle, spread = (weeks - 1) / 2, weeks * (weeks**2 - 1) / 12
-    growth = (middle * total - moment) / spread if spread else 0.0
-    weeks_past_middle = middle + (F.datediff("day", start) + 4) / 7
-    return F.greatest(total / weeks + growth * weeks_past_middle, F.lit(0.0))
+def _weekly_level(past: DataFrame, start: Column, days: int) -> Column:
+    """All states' orders in the week around ``day``, from a line and yearly waves."""
+    one_row_per_week = dict(past.groupBy("weeks_ago").sum("orders").collect())
+    weeks_ago = np.arange(max(one_row_per_week, default=0) + 1)
+    orders = np.array([one_row_per_week.get(week, 0) for week in weeks_ago])
+    terms, weights = _terms(-weeks_ago), 0.5 ** (weeks_ago / _HALF_LIFE_WEEKS)
+    doubt = np.diag([0] + [_DOUBT_WEEKS] * (len(terms) - 1))
+    fit = np.linalg.solve(terms * weights @ terms.T + doubt, terms * weights @ orders)
+    levels = fit @ _terms((np.arange(days) + 4) / 7)
+    return F.lit(levels.clip(min=0).tolist())[F.datediff("day", start)]
+
+
+def _terms(weeks: np.ndarray) -> np.ndarray:
+    angles = np.outer(np.arange(1, _SEASON_WAVES + 1), 2 * np.pi * weeks / _WEEKS_PER_YEAR)
+    return np.vstack([np.ones(len(weeks)), weeks, np.sin(angles), np.cos(angles)])
 
 
 def _share_of_week(past: DataFrame) -> Column:
     """The part of a week's orders that falls on the row's weekday and in its state."""
-    by_weekday = dict(past.groupBy(F.weekday("day")).sum("recent").collect())
-    all_recent = sum(by_weekday.values()) or 1
-    weekday_shares = F.lit([by_weekday.get(weekday, 0) / all_recent for weekday in range(7)])
-    return weekday_shares[F.weekday("day")] * F.col("recent") / all_recent
+    by_weekday = dict(past.groupBy(F.weekday("day")).sum("weighed").collect())
+    everything = sum(by_weekday.values()) or 1
+    weekday_shares = F.lit([by_weekday.get(weekday, 0) / everything for weekday in range(7)])
+    return weekday_shares[F.weekday("day")] * F.col("weighed") / everything

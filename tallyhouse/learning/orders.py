@@ -1,7 +1,8 @@
 """Predictions for single orders: when one arrives, whether late, and whether it is rated badly.
 
 Each model learns from the orders purchased before a day and scores all the others. A scored
-order's true outcome is returned beside the estimate, and is never an input.
+order's true outcome is returned beside the estimate, and is never an input. An order is described
+by all its shipments, of which it has one per seller.
 """
 
 from collections.abc import Sequence
@@ -15,30 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.delivery import ZIP_COLUMNS, with_distance
-from tallyhouse.functions.measures import clamped
 from tallyhouse.learning import SCORING_STARTS
-from tallyhouse.learning.features import Grouping, Measure, with_features
+from tallyhouse.learning.features import Grouping, with_features
 from tallyhouse.market import Market, open_market
-from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.session import checkpoint, written
 
 _REGULARISATION = 0.001
-# Longer and negative durations are nearly always wrong dates, and must not drag a fit along.
-_LONGEST_DELIVERY = 45
-# Beyond this many days late, a review gets no worse.
-_LONGEST_DELAY = 14
 
-_PARTY_COLUMNS = ("seller_id", "seller_state", "customer_state", "payment_type")
 _TIMING_COLUMNS = ("estimated_date", "delivery_days", "is_late")
-_SHIPPING_COLUMNS = (*_PARTY_COLUMNS, *_TIMING_COLUMNS, "freight_value")
+_ORDER_COLUMNS = ("order_id", "order_date", "is_past", *_TIMING_COLUMNS)
+_SHIPPING_COLUMNS = ("seller_state", "customer_state", "payment_type")
 
 
 def predict_late_delivery(
     spark: SparkSession, folder: str, scoring_starts: date = SCORING_STARTS
 ) -> DataFrame:
     """Each new order's risk of arriving after its estimate, from what is known at purchase."""
-    orders = _orders(open_market(spark, folder), scoring_starts, _SHIPPING_COLUMNS)
-    return _probabilities(_with_shipping_features(orders), "is_late", "late_probability")
+    shipments = _shipments(open_market(spark, folder), scoring_starts, _SHIPPING_COLUMNS)
+    return _probabilities(_with_shipping_features(shipments), "is_late", "late_probability")
 
 
 def predict_delivery_days(
@@ -46,15 +41,15 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Each new order's likely days to delivery, from what is known at purchase.
 
-    The fit is on the logarithm of the days, which aims at the typical delivery, not the mean.
-    With nothing to learn from, the estimate given to the customer stands.
+    The fit is on the logarithm of the days with a Huber loss, so that it aims at the typical
+    delivery and wrong dates cannot drag it along. With nothing to learn from, the estimate given to
+    the customer stands.
     """
     market = open_market(spark, folder)
-    orders = _orders(market, scoring_starts, (*_SHIPPING_COLUMNS, *ZIP_COLUMNS))
-    distance = Measure(F.col("distance_km"), 0, 5000)
-    described = _with_shipping_features(with_distance(orders, market), distance)
-    score = _fit(LinearRegression(regParam=_REGULARISATION), described, F.log1p(_usual_days()))
-    days = _promised_days() if score is None else clamped(F.expm1(score), 0, _LONGEST_DELIVERY)
+    shipments = _shipments(market, scoring_starts, (*_SHIPPING_COLUMNS, *ZIP_COLUMNS))
+    described = _with_shipping_features(with_distance(shipments, market), F.max("distance_km"))
+    score = _fit(LinearRegression(regParam=_REGULARISATION, loss="huber"), described, _log_days())
+    days = _promised_days() if score is None else F.expm1(score)
     predicted = F.round(F.greatest(days, F.lit(0.0)), 4).alias("predicted_days")
     return described.where("NOT is_past").select("order_id", "delivery_days", predicted)
 
@@ -62,36 +57,41 @@ def predict_delivery_days(
 def predict_low_review(
     spark: SparkSession, folder: str, scoring_starts: date = SCORING_STARTS
 ) -> DataFrame:
-    """Each delivered order's risk of a score of 2 or less, from its delay and its seller."""
-    columns, score = ("seller_id", "review_score", *_TIMING_COLUMNS), F.col("review_score")
+    """Each delivered order's risk of a score of 2 or less, from its delay and its sellers."""
+    score = F.col("review_score")
     delivered = (
-        _orders(open_market(spark, folder), scoring_starts, columns)
+        _shipments(open_market(spark, folder), scoring_starts, ["review_score"])
         .where("delivery_days IS NOT NULL")
         .withColumn("is_low", score <= 2)
     )
-    delay = clamped(F.col("delivery_days") - _promised_days(), 0, _LONGEST_DELAY)
-    measures = [Measure(F.col("is_late").cast("int"), 0, 1), Measure(delay, 0, _LONGEST_DELAY)]
-    described = _described(delivered, F.when(score.between(1, 5), score), [["seller_id"]], measures)
+    delay = F.greatest(F.col("delivery_days") - _promised_days(), F.lit(0))
+    measures = [F.max("is_late").cast("int"), F.max(delay), F.sum("lines")]
+    is_low = F.col("is_low").cast("int")
+    described = _described(delivered, is_low, [["seller_id"]], measures, "is_low")
     return _probabilities(described, "is_low", "low_probability")
 
 
-def _orders(market: Market, scoring_starts: date, columns: Sequence[str]) -> DataFrame:
-    """One row per order, whose first line speaks for it where lines differ."""
-    lines = market.lines("order_id", "order_item_id", "order_date", *columns)
-    return one_per_key(lines, ["order_id"], order="order_item_id").select(
-        "order_id", "order_date", *columns, (F.col("order_date") < scoring_starts).alias("is_past")
+def _shipments(market: Market, scoring_starts: date, columns: Sequence[str]) -> DataFrame:
+    """One row per order and seller, with the number and the freight of that seller's ``lines``."""
+    shipment = ("order_id", "seller_id", "order_date", *_TIMING_COLUMNS, *columns)
+    return (
+        market.lines(*shipment, "freight_value")
+        .groupBy(*shipment)
+        .agg(F.count("*").alias("lines"), F.sum("freight_value").alias("freight"))
+        .withColumn("is_past", F.col("order_date") < scoring_starts)
     )
 
 
-def _usual_days() -> Column:
-    return clamped(F.col("delivery_days"), 1, _LONGEST_DELIVERY)
+def _log_days() -> Column:
+    """The days to delivery on a logarithmic scale. One dated before its purchase took no time."""
+    return F.log1p(F.when(F.col("delivery_days") < 0, 0).otherwise(F.col("delivery_days")))
 
 
 def _promised_days() -> Column:
     return F.datediff("estimated_date", "order_date")
 
 
-def _with_shipping_features(orders: DataFrame, *more_measures: Measure) -> DataFrame:
+def _with_shipping_features(shipments: DataFrame, *more_measures: Column) -> DataFrame:
     groupings = [
         ["seller_id"],
         ["customer_state"],
@@ -100,37 +100,42 @@ def _with_shipping_features(orders: DataFrame, *more_measures: Measure) -> DataF
         [F.month("order_date")],
     ]
     measures = [
-        Measure(_promised_days(), 0, 90),
-        Measure(F.col("freight_value"), 0, 200),
-        Measure((F.col("seller_state") == F.col("customer_state")).cast("int"), 0, 1),
+        F.max(_promised_days()),
+        F.sum("freight"),
+        F.sum("lines"),
+        F.count("*"),
+        F.avg((F.col("seller_state") == F.col("customer_state")).cast("int")),
         *more_measures,
     ]
-    return _described(orders, _usual_days(), groupings, measures)
+    return _described(shipments, _log_days(), groupings, measures)
 
 
 def _described(
-    orders: DataFrame, outcome: Column, groupings: Sequence[Grouping], measures: Sequence[Measure]
+    shipments: DataFrame,
+    outcome: Column,
+    groupings: Sequence[Grouping],
+    measures: Sequence[Column],
+    *more_columns: str,
 ) -> DataFrame:
-    past_outcome = F.when(F.col("is_past"), outcome)
-    return checkpoint(with_features(written(orders), "order_id", past_outcome, groupings, measures))
+    order, past_outcome = (*_ORDER_COLUMNS, *more_columns), F.when(F.col("is_past"), outcome)
+    return checkpoint(with_features(written(shipments), order, past_outcome, groupings, measures))
 
 
 def _fit(linear_model: Estimator, described: DataFrame, label: Column) -> Column | None:
     """Learn ``label`` from the past orders and return the model's linear score, if there are any.
 
-    The score is a plain expression, so scoring stays in generated code and ships no model.
+    The score is a plain expression, so scoring stays in generated code and ships no model. Features
+    are centred first, which the Huber solver does not do by itself.
     """
-    training = (
-        described.where("is_past")
-        .select(array_to_vector(F.col("features")), label.cast("double"))
-        .toDF("features", "label")
-        .where("label IS NOT NULL")
-    )
-    if training.isEmpty():
+    training = described.where("is_past").select("features", label.cast("double").alias("label"))
+    training = training.where("label IS NOT NULL")
+    means = training.select(F.posexplode("features")).groupBy("pos").avg("col").collect()
+    if not means:
         return None
-    model, features = linear_model.fit(training), F.col("features")
+    centred = [F.col("features")[place] - round(mean, 6) for place, mean in sorted(means)]
+    model = linear_model.fit(training.withColumn("features", array_to_vector(F.array(*centred))))
     weights = model.coefficients.toArray().tolist()
-    return sum(features[place] * weight for place, weight in enumerate(weights)) + model.intercept
+    return sum(value * weight for value, weight in zip(centred, weights)) + model.intercept
 
 
 def _probabilities(described: DataFrame, flag: str, name: str) -> DataFrame:

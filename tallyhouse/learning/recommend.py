@@ -31,18 +31,23 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """
     history = written(purchases.toDF("customer_id", "product_id", "category").dropna().distinct())
     depth = F.col("owned") + count
+    # Everybody meets a shelf's short first tier, so that is repeated for each share of customers.
+    tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.greatest(F.floor(tasks / F.pow(4, "tier")), F.lit(1))
     browsing = (
         history.withColumn("shelf", F.explode(F.array("category", F.lit(_ALL_PRODUCTS))))
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
         .withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(depth))))
+        .withColumn("salt", F.pmod(F.hash("customer_id"), salts))
     )
+    shelves = _shelves(history).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     own_weight = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("owned"))
     score = own_weight * F.col("category_share") + CROWD_WEIGHT * F.col("share")
     pair = ["customer_id", "product_id"]
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(browsing, _shelves(history), ["shelf", "tier"], "inner")
+        lookup(browsing, shelves, ["shelf", "tier", "salt"], "inner")
         .where(F.col("place") <= depth)
         .groupBy(*pair)
         .agg(F.max(score).alias("score"))

@@ -1,75 +1,54 @@
-"""Finding the recurring themes of complaints, by latent semantic analysis and k-means.
+"""Finding the recurring themes of complaints, by letting words and comments vote on each other.
 
-Comments are too short to share many words. Projecting their TF-IDF vectors on the main directions
-of variation first brings together comments that say the same thing in other words.
+Each comment starts in a topic named after its rarest shared word. Then, pass by pass, every word
+votes for the topics that use it more than chance would, comments follow their words' votes, and
+topics that draw much the same votes merge. The model is a table of topics and words, so neither
+the vocabulary nor the number of topics has a limit.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import (
-    IDF,
-    PCA,
-    CountVectorizer,
-    Normalizer,
-    PCAModel,
-    StopWordsRemover,
-    VectorSlicer,
-)
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import trimmed
-from tallyhouse.learning.clustering import with_clusters
 from tallyhouse.market import open_market
 from tallyhouse.model.cleaning import REVIEWS
-from tallyhouse.session import checkpoint, from_records
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import ranked
+from tallyhouse.session import written
 
 _ENGLISH = ("english",)
-_VOCABULARY_SIZE = 1000
-_MOST_TOPICS = 12
-_NEGLIGIBLE_VARIANCE = 0.01
-_TERMS_PER_TOPIC = 8
 _WORD = r"[\p{L}\p{M}]{2,}"
-# Every comment is given this word, so its uses count the comments themselves.
-_EVERY_COMMENT = ""
+_TOPICS_PER_WORD = 3
+_TERMS_PER_TOPIC = 8
+# A topic merges into a larger one that gets this much of the vote that its comments give their own.
+_MERGING_SHARE = 0.5
+_SETTLED_SHARE = 0.02
+_MOST_PASSES = 10
+# No word is empty, so this can name the topic of the comments that share no word with any other.
+_MISCELLANEOUS = ""
 
 
-def with_topics(
-    documents: DataFrame, text: str, topics: int | None = None, languages: Sequence[str] = _ENGLISH
-) -> DataFrame:
+def with_topics(documents: DataFrame, text: str, languages: Sequence[str] = _ENGLISH) -> DataFrame:
     """Replace ``text`` by a ``topic``, its size in ``topic_comments``, and its ``topic_terms``.
 
-    Unless the number of ``topics`` is given, it is the one that stands out most in the texts.
+    Topics are numbered from 0, largest first.
     """
-    worded = checkpoint(_with_words(documents, text, languages))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
-    vectorizer = counter.fit(worded)
-    vocabulary = vectorizer.vocabulary
-    most_topics = min(topics or _MOST_TOPICS, len(vocabulary), worded.count())
-    if most_topics < 2:
-        assigned = worded.withColumn("topic", F.lit(0))
-    else:
-        stages = [
-            vectorizer,
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="direction"),
-            PCA(inputCol="direction", outputCol="position", k=most_topics),
-        ]
-        projection = Pipeline(stages=stages).fit(worded)
-        found = most_topics if topics else _clearest_count(projection.stages[-1])
-        main = VectorSlicer(inputCol="position", outputCol="features", indices=[*range(found - 1)])
-        projected = main.transform(projection.transform(worded))
-        points = checkpoint(projected.select(*worded.columns, "features"))
-        assigned = with_clusters(points, found, "topic").drop("features")
-    one_row_per_topic = _describe_topics(assigned, vocabulary)
-    labelled = assigned.join(F.broadcast(one_row_per_topic), "topic")
-    return labelled.select(*assigned.columns, "topic_comments", "topic_terms").drop("words")
+    numbered = documents.withColumn("comment_no", F.monotonically_increasing_id())
+    comments = written(_with_words(numbered, text, languages))
+    count, assigned = comments.count(), written(_seeded(comments))
+    for _ in range(_MOST_PASSES):
+        assigned = written(_reassigned(assigned, count))
+        if assigned.where("has_moved").count() <= _SETTLED_SHARE * count:
+            break
+    labels = lookup(assigned.select("comment_no", "seed"), _described(assigned, count), "seed")
+    return comments.join(labels, "comment_no").drop("comment_no", "words", "seed")
 
 
 def review_complaint_topics(
-    spark: SparkSession, folder: str, topics: int | None = None, languages: Sequence[str] = _ENGLISH
+    spark: SparkSession, folder: str, languages: Sequence[str] = _ENGLISH
 ) -> DataFrame:
     """Every commented review with a score of 2 or less, with the theme that it belongs to."""
     comment = trimmed(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
@@ -79,13 +58,7 @@ def review_complaint_topics(
         .select("order_id", "review_id", "review_score", comment.alias("comment"))
         .where("review_score <= 2 AND comment != ''")
     )
-    return with_topics(complaints, "comment", topics, languages)
-
-
-def _clearest_count(directions: PCAModel) -> int:
-    """n topics spread along n - 1 directions, after which the explained variance drops most."""
-    variances = np.nan_to_num(directions.explainedVariance.toArray()) + _NEGLIGIBLE_VARIANCE
-    return int(np.argmax(variances[:-1] / variances[1:])) + 2
+    return with_topics(complaints, "comment", languages)
 
 
 def _with_words(documents: DataFrame, text: str, languages: Sequence[str]) -> DataFrame:
@@ -97,29 +70,74 @@ def _with_words(documents: DataFrame, text: str, languages: Sequence[str]) -> Da
     return remover.transform(documents.withColumn(text, tokens)).drop(text)
 
 
-def _describe_topics(assigned: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """One row per topic, with the words that it uses most in excess of their overall rate.
+def _mentions(comments: DataFrame) -> DataFrame:
+    return comments.withColumn("word", F.explode("words")).drop("words")
 
-    The windows and lists see at most one row per topic and word of the vocabulary.
-    """
-    known = [(word,) for word in (_EVERY_COMMENT, *vocabulary)]
-    uses = (
-        assigned.select("topic", F.explode(F.array_append("words", _EVERY_COMMENT)).alias("word"))
-        .join(from_records(assigned.sparkSession, known, "word string"), "word", "semi")
-        .groupBy("topic", "word")
-        .agg(F.count("*").alias("uses"))
-        .withColumn("all_uses", F.sum("uses").over(Window.partitionBy("word")))
-    )
-    is_word = F.col("word") != _EVERY_COMMENT
-    share_of_comments = F.when(~is_word, F.col("uses") / F.col("all_uses"))
-    expected = F.col("all_uses") * F.max(share_of_comments).over(Window.partitionBy("topic"))
-    favourites = F.when(is_word & (F.col("shortfall") <= 0), F.struct("shortfall", "word"))
-    telling = F.sort_array(F.collect_list(favourites))["word"]
+
+def _seeded(comments: DataFrame) -> DataFrame:
+    """Each comment's ``words`` and the ``seed``, the word that names its first topic."""
+    worded = comments.select("comment_no", "words")
+    shared = _mentions(worded).groupBy("word").count().where("count > 1")
+    rarest = F.min(F.struct("count", "word"))["word"].alias("seed")
+    seeds = lookup(_mentions(worded), shared, "word", "inner").groupBy("comment_no").agg(rarest)
+    return worded.join(seeds, "comment_no", "left").fillna({"seed": _MISCELLANEOUS})
+
+
+def _sizes(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("seed").agg(F.count("*").alias("size"))
+
+
+def _votes(assigned: DataFrame, count: int) -> DataFrame:
+    """How much each word speaks for a topic: its uses there beyond chance, times their share."""
+    mentions = _mentions(assigned)
+    uses = mentions.groupBy("seed", "word").agg(F.count("*").alias("uses"))
+    all_uses = mentions.groupBy("word").agg(F.count("*").alias("all_uses"))
+    excess = F.col("uses") - F.col("all_uses") * (F.col("size") / max(count, 1))
     return (
-        uses.withColumn("shortfall", expected - F.col("uses"))
-        .groupBy("topic")
-        .agg(
-            F.max("uses").alias("topic_comments"),
-            F.array_join(F.slice(telling, 1, _TERMS_PER_TOPIC), ", ").alias("topic_terms"),
-        )
+        lookup(lookup(uses, all_uses, "word"), _sizes(assigned), "seed")
+        .where(excess >= 0)
+        .select("word", "seed", "size", (excess * excess / F.col("all_uses")).alias("vote"))
+    )
+
+
+def _strongest(votes: DataFrame, per: str, count: int) -> DataFrame:
+    by_vote = Window.partitionBy(per).orderBy(F.desc("vote"), "seed", "word")
+    return votes.withColumn("place", F.row_number().over(by_vote)).where(F.col("place") <= count)
+
+
+def _reassigned(assigned: DataFrame, count: int) -> DataFrame:
+    """One pass: each comment goes to the topic with the most votes, or to what that merges into."""
+    votes = _strongest(_votes(assigned, count), "word", _TOPICS_PER_WORD)
+    # Decimal sums do not depend on the order of their terms, so ties fall alike in every run.
+    ballots = votes.selectExpr("word", "(size, seed) AS choice", "vote::decimal(28, 9) AS vote")
+    scores = written(
+        lookup(_mentions(assigned), ballots, "word", "inner")
+        .groupBy("comment_no", "seed", "choice")
+        .agg(F.sum("vote").alias("vote"))
     )
+    favourite = F.max(F.struct("vote", "choice"))["choice"]["seed"]
+    chosen = scores.groupBy("comment_no").agg(favourite.alias("chosen"))
+    moves = lookup(chosen, _mergers(scores).toDF("chosen", "merged"), "chosen")
+    seed = F.coalesce("merged", "chosen", "seed")
+    return assigned.join(moves, "comment_no", "left").select(
+        "comment_no", "words", seed.alias("seed"), (seed != F.col("seed")).alias("has_moved")
+    )
+
+
+def _mergers(scores: DataFrame) -> DataFrame:
+    """The topics whose comments vote nearly as much for a larger topic, each beside that topic."""
+    totals = scores.groupBy("seed", "choice").agg(F.sum("vote").alias("vote"))
+    own = totals.where("seed = choice.seed").toDF("seed", "own_choice", "own_vote")
+    is_close = F.col("vote") >= _MERGING_SHARE * F.col("own_vote")
+    rivals = lookup(totals, own, "seed", "inner").where("choice > own_choice").where(is_close)
+    return rivals.groupBy("seed").agg(F.max("choice")["seed"])
+
+
+def _described(assigned: DataFrame, count: int) -> DataFrame:
+    """One row per topic, with its number, its size and the words that speak for it most."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    telling = _strongest(_votes(assigned, count), "seed", _TERMS_PER_TOPIC)
+    terms = telling.groupBy("seed").agg(F.array_join(in_order, ", ").alias("topic_terms"))
+    numbered = ranked(_sizes(assigned), [F.desc("size"), "seed"], "number")
+    topics = numbered.selectExpr("seed", "int(number - 1) AS topic", "size AS topic_comments")
+    return topics.join(terms, "seed", "left").fillna({"topic_terms": ""})

@@ -19,7 +19,8 @@ from tallyhouse.learning.orders import (
 )
 from tallyhouse.learning.recommend import CROWD_WEIGHT, recommend, recommend_products
 from tallyhouse.learning.segments import customer_segments
-from tallyhouse.learning.topics import review_complaint_topics
+from tallyhouse.learning.topics import review_complaint_topics, with_topics
+from tallyhouse.model.cleaning import SIZES
 from tallyhouse.session import in_parallel
 from tallyhouse.sqlspec import self_contained
 from tests.support import altered_copy, assert_same_rows, data_folder, duck, frame_of, write_tables
@@ -120,6 +121,64 @@ def test_one_past_order_is_enough_for_an_estimate(spark, tmp_path, model):
     assert 0 <= estimate <= 8
 
 
+def test_slow_deliveries_and_the_seller_of_a_second_line_show_in_the_estimate(spark, tmp_path):
+    def order(order_id: str, purchased: date, days: int) -> dict:
+        delivered = purchased + timedelta(days)
+        return {
+            "order_id": order_id,
+            "order_purchase_timestamp": str(purchased),
+            "order_delivered_customer_date": str(delivered),
+        }
+
+    usual_days = {"quick": 70, "slow": 100}
+    baskets = [["quick"], ["slow"], ["quick", "quick"], ["quick", "slow"]]
+    sellers = {f"past {n}": baskets[n % 4] for n in range(400)}
+    orders = [
+        order(order_id, date(2019, 1, 1), usual_days[own[-1]] + n % 5)
+        for n, (order_id, own) in enumerate(sellers.items())
+    ]
+    sellers |= {"all quick": ["quick", "quick"], "second slow": ["quick", "slow"]}
+    orders += [order(order_id, date(2020, 1, 1), 0) for order_id in ("all quick", "second slow")]
+    items = [
+        {"order_id": order_id, "order_item_id": str(line), "seller_id": seller, "price": "1"}
+        for order_id, own in sellers.items()
+        for line, seller in enumerate(own, 1)
+    ]
+    known = [{"seller_id": seller} for seller in usual_days]
+    folder = write_tables(tmp_path, raw_orders=orders, raw_order_items=items, raw_sellers=known)
+    found = dict(estimates(predict_delivery_days(spark, folder).collect()))
+    assert found == pytest.approx({"all quick": 72, "second slow": 102}, rel=0.1)
+
+
+def test_a_category_of_three_products_among_forty_thousand_is_proposed(spark, tmp_path):
+    def product(number: int, category: str | None, size: float) -> dict:
+        sizes = {f"product_{name}": str(size + number % 3) for name in SIZES}
+        return {"product_id": str(number), "product_category_name": category, **sizes}
+
+    products = [product(n, f"kind {n % 1500}", 10 + n % 30) for n in range(40_000)]
+    products += [product(-n, "pianos", 90_000) for n in (1, 2, 3)] + [product(-4, None, 90_000)]
+    folder = write_tables(tmp_path, raw_products=products)
+    found = infer_missing_category(spark, folder, listed_before=date(2020, 1, 1))
+    assert estimates(found.collect()) == [("-4", "pianos")]
+
+
+def test_a_season_of_more_than_a_year_ago_raises_the_forecast(spark, tmp_path):
+    def forecast(name: str, days: list[date]) -> float:
+        known = {"customer_id": "c", "order_status": "delivered", "price": "1"}
+        rows = [
+            {"order_id": str(n), "order_purchase_timestamp": str(day), **known}
+            for n, day in enumerate(days)
+        ]
+        tables = {"raw_orders": rows, "raw_order_items": rows, "raw_customers": [known]}
+        found = forecast_state_orders(spark, write_tables(tmp_path / name, **tables))
+        return sum(row.forecast_orders for row in found.collect())
+
+    steady = [date(2016, 1, 5) + timedelta(n) for n in range(1365)]
+    old_autumns = [day for day in steady if day.month == 10 and day.year < 2018]
+    assert forecast("steady", steady) == pytest.approx(28)
+    assert forecast("seasonal", steady + old_autumns * 40) > 30
+
+
 def test_categories_of_new_products_are_mostly_guessed_right(spark, sample):
     listed = infer_missing_category(spark, sample).dropna(subset="listed_category").collect()
     assert np.mean([row.listed_category == row.predicted_category for row in listed]) >= 0.4
@@ -239,6 +298,21 @@ def test_complaints_about_the_same_thing_share_a_topic(spark, tmp_path):
         assert set(row.topic_terms.split(", ")) == set(themes[row.order_id.split()[0]])
 
 
+def test_rare_themes_get_their_own_topics_among_thousands_of_words(spark):
+    draw = random.Random(6)
+    words = ["".join(draw.choices("bcdfghklmnprstvz", k=8)) for _ in range(6000)]
+    themes = [words[first : first + 6] for first in range(0, len(words), 6)]
+    comments = [
+        (number, " ".join(draw.sample(theme, 4)))
+        for number, theme in enumerate(themes)
+        for _ in range(400 if number < 3 else 12)
+    ]
+    found = with_topics(frame_of(spark, comments, "theme int, text string"), "text").collect()
+    assert len({(row.theme, row.topic) for row in found}) <= 1.02 * len(themes)
+    assert len({row.topic for row in found}) >= len(themes)
+    assert all(set(row.topic_terms.split(", ")) <= set(themes[row.theme]) for row in found)
+
+
 @pytest.mark.parametrize("comments", [["late"], ["?!", "🙂"], 3 * ["late parcel"], ["late", "torn"]])
 def test_too_few_or_too_alike_comments_still_get_a_topic(spark, tmp_path, comments):
     reviews = [
