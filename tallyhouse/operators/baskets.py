@@ -38,14 +38,19 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
         "NOT array_contains(aside, basket)"
     )
     left, right = (
-        remaining.withColumnsRenamed({"item": f"item_{side}", "aside": f"aside_{side}"})
+        remaining.withColumnsRenamed({name: f"{name}_{side}" for name in ("item", "aside", "open")})
         for side in "ab"
     )
-    at_best = F.col("together") + F.size(F.array_union("aside_a", "aside_b"))
+    # A basket that only one item set aside counts only as one of the other's unmatched open ones.
+    at_best = F.expr(
+        """together + size(array_intersect(aside_a, aside_b))
+        + least(size(array_except(aside_a, aside_b)), open_b - together)
+        + least(size(array_except(aside_b, aside_a)), open_a - together)"""
+    )
     candidates = written(
         _meet(left, right, "item_b")
         .where("item_a < item_b")
-        .groupBy(*_PAIR, "aside_a", "aside_b")
+        .groupBy(*_PAIR, "aside_a", "aside_b", "open_a", "open_b")
         .agg(F.count("*").alias("together"))
         .where(at_best >= min_baskets)
     )
@@ -60,7 +65,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The items in at least ``min_baskets``, each with the baskets that it sets ``aside``."""
+    """The items in at least ``min_baskets``, with those set ``aside`` and the number ``open``."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = (
         members.where(F.col("size") > _SMALL_BASKET)
@@ -70,8 +75,9 @@ def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("basket")).alias("aside"))
     )
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    aside = F.coalesce("aside", F.array())
     return frequent.join(set_aside, "item", "left").select(
-        "item", F.coalesce("aside", F.array()).alias("aside")
+        "item", aside.alias("aside"), (F.col("count") - F.size(aside)).alias("open")
     )
 
 
