@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.dashboard import Filters
-from tallyhouse.plans.clean import clean
+from tallyhouse.plans.clean import clean, quarantine_rejected_rows
 from tallyhouse.plans.daily import RunOptions, run_daily
 from tallyhouse.plans.extract import ExtractError, Scope, extract
-from tallyhouse.plans.load import load
+from tallyhouse.plans.load import LoadOptions, load
 from tallyhouse.plans.marts import refresh_marts
 from tallyhouse.quality.gate import MAX_LINES, MIN_LINES, QualityGateError, enforce_gate
 from tallyhouse.reports import REPORTS
@@ -62,7 +62,8 @@ def _sample(spark: SparkSession, given: Namespace) -> None:
 
 def _run(spark: SparkSession, given: Namespace) -> None:
     """Do a whole daily run, or finish one that was stopped."""
-    options = RunOptions(**_values_for(RunOptions, given) | {"file_names": dict(given.file_names)})
+    given.file_names, given.loading = dict(given.file_names), _chosen(LoadOptions, given)
+    options = _chosen(RunOptions, given)
     result = run_daily(spark, given.exports, given.warehouse, given.date, options)
     if not result.passed:
         raise QualityGateError(result.violations)
@@ -70,19 +71,21 @@ def _run(spark: SparkSession, given: Namespace) -> None:
 
 def _extract(spark: SparkSession, given: Namespace) -> None:
     """Stage what is new in the exports."""
-    source = csv_source(spark, given.exports, dict(given.file_names))
+    source = csv_source(spark, given.exports, dict(given.file_names), given.one_line_tables)
     extract(Warehouse(spark, given.warehouse), source, given.date, scope=given.scope)
 
 
 def _clean(spark: SparkSession, given: Namespace) -> None:
     """Turn the staged text into typed tables with one row per key."""
-    clean(Warehouse(spark, given.warehouse), given.date)
+    warehouse = Warehouse(spark, given.warehouse)
+    clean(warehouse, given.date)
+    if given.quarantine:
+        quarantine_rejected_rows(warehouse)
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:
     """Merge the cleaned tables into the star schema."""
-    warehouse = Warehouse(spark, given.warehouse)
-    load(warehouse, given.date, given.customer_at_purchase, given.grow_calendar)
+    load(Warehouse(spark, given.warehouse), given.date, _chosen(LoadOptions, given))
 
 
 def _check(spark: SparkSession, given: Namespace) -> None:
@@ -92,7 +95,7 @@ def _check(spark: SparkSession, given: Namespace) -> None:
 
 def _marts(spark: SparkSession, given: Namespace) -> None:
     """Refresh the dashboard's tables."""
-    refresh_marts(Warehouse(spark, given.warehouse))
+    refresh_marts(Warehouse(spark, given.warehouse), sketches=given.sketches)
 
 
 def _compact(spark: SparkSession, given: Namespace) -> None:
@@ -102,7 +105,7 @@ def _compact(spark: SparkSession, given: Namespace) -> None:
 
 def _report(spark: SparkSession, given: Namespace) -> None:
     """Show the first rows of a report, or write all of it as Parquet."""
-    report, filters = REPORTS[given.name], Filters(**_values_for(Filters, given))
+    report, filters = REPORTS[given.name], _chosen(Filters, given)
     choices = _report_parameters(report, given.set)
     if "filters" in inspect.signature(report).parameters:
         choices["filters"] = filters
@@ -145,8 +148,8 @@ def _deliver(rows: DataFrame, given: Namespace) -> None:
         rows.show(given.rows, truncate=False)
 
 
-def _values_for(settings: type, given: Namespace) -> dict:
-    return {field.name: getattr(given, field.name) for field in fields(settings)}
+def _chosen(settings: type, given: Namespace) -> object:
+    return settings(**{field.name: getattr(given, field.name) for field in fields(settings)})
 
 
 def _table_and_file(text: str) -> tuple[str, str]:
@@ -174,6 +177,13 @@ _ARGUMENTS = {
         "metavar": "TABLE=FILE",
         "help": "exports that are not called TABLE.csv",
     },
+    "--one-line-tables": {
+        "choices": EXPORT_COLUMNS,
+        "nargs": "+",
+        "default": (),
+        "metavar": "TABLE",
+        "help": "exports without line breaks in fields, whose files many tasks may share",
+    },
     "--scope": {
         "type": Scope,
         "default": Scope.NEW,
@@ -184,6 +194,10 @@ _ARGUMENTS = {
         "help": "key lines to where the customer lived on the order date",
     },
     "--grow-calendar": {"action": "store_true", "help": "add the years that the orders need"},
+    "--order-changes": {"action": "store_true", "help": "follow orders that are sent again"},
+    "--quarantine": {"action": "store_true", "help": "set bad rows aside, with their reasons"},
+    "--payments": {"action": "store_true", "help": "also keep payments split over order lines"},
+    "--sketches": {"action": "store_true", "help": "also keep sketches for distinct counts"},
     "--min-lines": {"type": int, "default": MIN_LINES, "help": "the smallest plausible fact"},
     "--max-lines": {"type": int, "default": MAX_LINES, "help": "the largest plausible fact"},
     "--first-day": _DAY,
@@ -201,18 +215,24 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for all rows, as Parquet"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
 }
-_EXTRACT = ("--file-names", "--scope")
-_LOAD = ("--customer-at-purchase", "--grow-calendar")
+_EXTRACT = ("--file-names", "--one-line-tables", "--scope")
+_LOAD = (
+    "--customer-at-purchase",
+    "--grow-calendar",
+    "--order-changes",
+    "--quarantine",
+    "--payments",
+)
 _CHECK = ("--min-lines", "--max-lines")
 _FILTERS = ("--first-day", "--last-day", "--states", "--categories")
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "sample": (_sample, ("exports", "--orders", "--seed")),
-    "run": (_run, ("exports", "warehouse", "--date", *_EXTRACT, *_LOAD, *_CHECK)),
+    "run": (_run, ("exports", "warehouse", "--date", *_EXTRACT, *_LOAD, *_CHECK, "--sketches")),
     "extract": (_extract, ("exports", "warehouse", "--date", *_EXTRACT)),
-    "clean": (_clean, ("warehouse", "--date")),
+    "clean": (_clean, ("warehouse", "--date", "--quarantine")),
     "load": (_load, ("warehouse", "--date", *_LOAD)),
     "check": (_check, ("warehouse", "--date", *_CHECK)),
-    "marts": (_marts, ("warehouse",)),
+    "marts": (_marts, ("warehouse", "--sketches")),
     "compact": (_compact, ("warehouse",)),
     "report": (_report, ("name", "warehouse", *_FILTERS, "--set", "--output", "--rows")),
     "sql": (_sql, ("warehouse", "query", "--output", "--rows")),

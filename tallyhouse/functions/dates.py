@@ -13,6 +13,12 @@ def month_key(day: ColumnOrName) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def month_keys_between(first_day: date | None, last_day: date | None) -> range:
+    """A range that holds the ``month_key`` of each day from one to another; None leaves it open."""
+    first, last = first_day or date.min, last_day or date.max
+    return range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+
+
 def date_key(day: ColumnOrName) -> Column:
     """The date as the integer yyyyMMdd."""
     return month_key(day) * 100 + F.dayofmonth(day)

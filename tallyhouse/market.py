@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_of_key
+from tallyhouse.functions.dates import date_of_key, month_keys_between
 from tallyhouse.model import dimensions, fact
 from tallyhouse.model.cleaning import (
     CUSTOMERS,
@@ -49,7 +49,7 @@ _PARTIES = (
     _Party(
         "customer",
         CUSTOMERS,
-        ("customer_id", "customer_city", "customer_state"),
+        ("customer_id", "customer_city", "customer_state", "valid_from"),
         ("customer_unique_id", "customer_zip_code_prefix"),
     ),
     _Party("product", PRODUCTS, ("product_id", "category_name", "category_name_en")),
@@ -86,7 +86,7 @@ class Market(ABC):
 
     @abstractmethod
     def customer_exports(self) -> list[DataFrame]:
-        """The raw rows of all customer exports that are still at hand."""
+        """Rows with the account and person ids of all customer exports that were ever seen."""
 
     @abstractmethod
     def _lines(self, columns: set[str]) -> DataFrame:
@@ -192,13 +192,11 @@ class StoredMarket(Market):
         return self._warehouse.read(dimensions.DIM_CUSTOMER.name)
 
     def customer_exports(self) -> list[DataFrame]:
-        return [self.raw(CUSTOMERS.source)]
+        holders = self._warehouse.read(dimensions.ACCOUNT_HOLDERS.name)
+        return [holders.replace("", None, "customer_unique_id")]
 
     def during(self, first_day: date | None, last_day: date | None) -> Market:
-        first, last = (
-            day.year * 100 + day.month for day in (first_day or date.min, last_day or date.max)
-        )
-        return StoredMarket(self._warehouse, range(first, last + 1))
+        return StoredMarket(self._warehouse, month_keys_between(first_day, last_day))
 
     def _lines(self, columns: set[str]) -> DataFrame:
         lines = self._warehouse.read(fact.FACT_ORDERS.name, self._months)

@@ -19,7 +19,11 @@ DIM_DATE = Table("dim_date", ("date_key",))
 DIM_GEOGRAPHY = Table("dim_geography", ("zip_code_prefix",), "geo_key")
 DIM_PRODUCT = Table("dim_product", ("product_id",), "product_key")
 DIM_SELLER = Table("dim_seller", ("seller_id",), "seller_key")
-DIM_CUSTOMER = Table("dim_customer", ("customer_id", "valid_from"), "customer_key")
+DIM_CUSTOMER = Table(
+    "dim_customer", ("customer_id", "valid_from"), "customer_key", partition_by="is_current"
+)
+ACCOUNT_HOLDERS = Table("account_holders", ("customer_id", "customer_unique_id"))
+"""Every person that an account has belonged to in any export; the empty id stands for none."""
 
 CALENDAR_YEARS = range(2016, 2021)
 """The years that every warehouse's calendar starts with."""
@@ -92,6 +96,12 @@ def seller_members(sellers: DataFrame) -> DataFrame:
     return sellers.where("seller_id IS NOT NULL").select("seller_id", "seller_city", "seller_state")
 
 
+def account_holders(raw_customers: DataFrame) -> DataFrame:
+    """The distinct pairs of account and person in all rows of an export, repeats included."""
+    pairs = raw_customers.where("customer_id IS NOT NULL").select(*ACCOUNT_HOLDERS.keys)
+    return pairs.fillna("").distinct()
+
+
 def customer_snapshot(customers: DataFrame, day: date) -> DataFrame:
     """Where cleaned customers lived on one day."""
     return _as_snapshots(customers, F.lit(day))

@@ -25,7 +25,8 @@ EARLIER_LOAD = date(2019, 10, 1)
 _LOG_SCHEMA = (
     "log_id bigint, table_name string, last_loaded_at timestamp_ntz, rows_loaded bigint, "
     "status string, run_started_at timestamp_ntz, run_finished_at timestamp_ntz, "
-    "error_message string, run_no int, rows_staged bigint"
+    "error_message string, run_no int, rows_staged bigint, rows_padded bigint, "
+    "rows_quarantined bigint"
 )
 _LINEAGE_SCHEMA = (
     "source_table string, target_table string, rows_in bigint, rows_out bigint, stage string, "
@@ -46,6 +47,8 @@ class LogRecord(NamedTuple):
     error_message: str | None
     run_no: int
     rows_staged: int
+    rows_padded: int
+    rows_quarantined: int
 
 
 class Progress(NamedTuple):

@@ -18,7 +18,7 @@ from tallyhouse.model.dimensions import (
     DIM_SELLER,
 )
 from tallyhouse.plans.control import EARLIER_LOAD
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, written
 from tallyhouse.sources.raw import parquet_source
 from tallyhouse.sources.tables import (
     Table,
@@ -48,9 +48,29 @@ def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
 
 
 def merge_customers(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Merge dated customer locations into the history. One write closes and opens versions."""
-    stored = warehouse.read(DIM_CUSTOMER.name) if DIM_CUSTOMER.name in warehouse else None
-    save(warehouse, DIM_CUSTOMER, dimensions.customer_versions(stored, snapshots))
+    """Merge dated customer locations into the history. One write closes and opens versions.
+
+    Closed versions are never read or written again, and current ones only if somebody moved.
+    """
+    if DIM_CUSTOMER.name not in warehouse:
+        save(warehouse, DIM_CUSTOMER, dimensions.customer_versions(None, snapshots))
+        return
+    current = warehouse.read(DIM_CUSTOMER.name, [True])
+    versions = dimensions.customer_versions(current, snapshots)
+    changes = written(versions.where("customer_key IS NULL OR NOT is_current"))
+    changed, closed = changes.agg(F.count("*"), F.count("customer_key")).first()
+    if closed:
+        staying = current.join(changes, "customer_id", "anti")
+        save(warehouse, DIM_CUSTOMER, changes.unionByName(staying), replacing=[True])
+    elif changed:
+        save(warehouse, DIM_CUSTOMER, changes, replacing=())
+
+
+def merge_customer_exports(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    """Merge and publish the snapshots of several exports one by one, oldest first."""
+    for (day,) in sorted(snapshots.select("valid_from").distinct().collect()):
+        with warehouse.transaction():
+            merge_customers(warehouse, snapshots.where(F.col("valid_from") == day))
 
 
 def merge_dimensions(
@@ -116,9 +136,10 @@ def load_dim_customer(
 ) -> DataFrame:
     """The customers' location history, merged from the archived exports and then the latest."""
     warehouse = Warehouse.scratch(spark)
-    for snapshots in RawMarket(parquet_source(spark, folder), export_date).customer_snapshots():
-        with warehouse.transaction():
-            merge_customers(warehouse, snapshots)
+    archive, latest = RawMarket(parquet_source(spark, folder), export_date).customer_snapshots()
+    merge_customer_exports(warehouse, archive)
+    with warehouse.transaction():
+        merge_customers(warehouse, latest)
     return warehouse.read(DIM_CUSTOMER.name)
 
 

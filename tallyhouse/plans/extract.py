@@ -4,16 +4,17 @@ Orders and reviews append the rows that are newer than the table's watermark. It
 have no time of their own and follow their order. The other five tables are replaced whole.
 
 Staged rows and their log records are published together, so after a crash a row is either staged
-and behind the watermark, or neither.
+and behind the watermark, or neither. Short CSV records are staged with nulls and their ``flaw``.
+Refused ones go whole to ``<table>_quarantine``, and the log counts both kinds.
 """
 
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
@@ -23,7 +24,7 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans import control
 from tallyhouse.plans.control import EARLIER_LOAD, EPOCH, LogRecord, Progress, Step
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.exports import csv_source
+from tallyhouse.sources.exports import csv_source, is_refused, with_flaws
 from tallyhouse.sources.raw import Source, parquet_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,9 +35,15 @@ EVENT_TIMES = {"raw_orders": "order_purchase_timestamp", "raw_reviews": "review_
 CHILD_TABLES = ("raw_order_items", "raw_payments")
 APPENDED_TABLES = (*EVENT_TIMES, *CHILD_TABLES)
 
+RECORDS_PER_LOAD = 2**40
+"""A row exported without ``row_no`` gets its load's ``log_id`` times this, plus its place."""
+
 
 class Scope(Enum):
-    """How far back an extract looks. The wider scopes recognise staged rows by ``row_no``."""
+    """How far back an extract looks.
+
+    The wider scopes recognise staged rows by ``row_no``, or by their values if exports have none.
+    """
 
     NEW = "new"
     """Rows beyond the watermarks, and the items and payments of those orders."""
@@ -76,7 +83,7 @@ def extract(
     left as they were.
     """
     tables = [table for table in EXPORT_COLUMNS if table in tables]
-    run = _Run(warehouse, source, scope, tables, control.read_progress(warehouse))
+    run = _Run(warehouse, source, run_date, scope, tables, control.read_progress(warehouse))
     parents = [table for table in tables if table not in CHILD_TABLES]
     children = [table for table in tables if table in CHILD_TABLES]
     with warehouse.transaction():
@@ -88,6 +95,7 @@ def extract(
             records = records[: tables.index(failed) + 1]
             for table in tables[tables.index(failed) :]:
                 warehouse.revert(table)
+                warehouse.revert(quarantine_of(table))
         steps = [_lineage_step(record) for record in records if record.table_name != failed]
         control.append_log(warehouse, records)
         control.append_lineage(warehouse, steps, run_date)
@@ -103,7 +111,12 @@ def stage_whole(warehouse: Warehouse, source: Source, table: str) -> None:
     This is for inspecting an export in a warehouse of its own; it moves no watermark.
     """
     with warehouse.transaction():
-        warehouse.replace(table, _stamped(source(table), control.now()))
+        warehouse.replace(table, source(table).withColumn("loaded_at", time_literal(control.now())))
+
+
+def quarantine_of(table: str) -> str:
+    """The name of the table with an export's refused records. It exists once there are any."""
+    return f"{table}_quarantine"
 
 
 @dataclass
@@ -112,6 +125,7 @@ class _Run:
 
     warehouse: Warehouse
     source: Source
+    run_date: date
     scope: Scope
     tables: list[str]
     progress: Progress
@@ -126,7 +140,8 @@ class _Run:
         except Exception as error:
             log.error("Could not stage %s: %s", table, error)
             self.errors[table] = error
-            written = {"rows": 0}
+            self.warehouse.revert(table)
+            written = {"rows": 0, "padded": 0, "refused": 0}
         finished_at = control.now()
         return LogRecord(
             log_id=log_id,
@@ -139,22 +154,57 @@ class _Run:
             error_message=str(self.errors[table]) if table in self.errors else None,
             run_no=self.progress.last_run_no + 1,
             rows_staged=self.warehouse.row_count(table),
+            rows_padded=written["padded"],
+            rows_quarantined=written["refused"],
         )
 
     def _stage(self, table: str, log_id: int) -> dict:
-        rows = _stamped(self.source(table), self.started_at)
+        """Refused records are first written along, so that a sound export is parsed only once."""
+        rows = self._stamped(self.source(table), log_id)
+        metrics = {
+            "padded": F.count_if(F.col("flaw") == "short"),
+            "refused": F.count_if(is_refused()),
+        }
         if table in CHILD_TABLES:
-            return self.warehouse.append(table, self._new_children(table, rows), batch=log_id)
-        if table not in EVENT_TIMES:
-            return self.warehouse.replace(table, rows)
-        event_time = as_time(EVENT_TIMES[table])
-        watermark = time_literal(self.progress.watermarks.get(table, EPOCH))
-        if self.scope is Scope.BACKFILL:
-            accepted = self._not_staged(table, rows.where(event_time > time_literal(EPOCH)))
-        else:
-            accepted = rows.where(event_time > watermark)
-        advanced = F.greatest(F.max(event_time), watermark)
-        return self.warehouse.append(table, accepted, batch=log_id, watermark=advanced)
+            rows = self._new_children(table, rows)
+        elif table in EVENT_TIMES:
+            event_time = F.when(~is_refused(), as_time(EVENT_TIMES[table]))
+            since = watermark = time_literal(self.progress.watermarks.get(table, EPOCH))
+            if self.scope is Scope.BACKFILL:
+                rows, since = self._not_staged(table, rows), time_literal(EPOCH)
+            rows = rows.where(is_refused() | (event_time > since))
+            metrics["watermark"] = F.greatest(F.max(event_time), watermark)
+        written = self._write(table, rows.drop("record_no"), log_id, **metrics)
+        return written | self._set_aside(table, log_id) if written["refused"] else written
+
+    def _stamped(self, rows: DataFrame, log_id: int) -> DataFrame:
+        """Add the load time. A row with no landing time landed just before the run's day began."""
+        eve = datetime.combine(self.run_date, time.min) - timedelta(seconds=1)
+        stamps = {
+            "landed_at": F.coalesce("landed_at", time_literal(eve)),
+            "loaded_at": time_literal(self.started_at),
+        }
+        if "record_no" in rows.columns:
+            stamps["row_no"] = F.col("record_no") + log_id * RECORDS_PER_LOAD
+        return with_flaws(rows).withColumns(stamps)
+
+    def _write(self, table: str, rows: DataFrame, log_id: int, **metrics: Column) -> dict:
+        if table in APPENDED_TABLES:
+            return self.warehouse.append(table, rows, batch=log_id, **metrics)
+        return self.warehouse.replace(table, rows, **metrics)
+
+    def _set_aside(self, table: str, log_id: int) -> dict:
+        """Move a load's refused records to the quarantine, unless they were met there before."""
+        loaded = self.warehouse.read(table, [log_id] if table in APPENDED_TABLES else None)
+        self.warehouse.revert(table)
+        staged = self._write(table, loaded.where(~is_refused()), log_id)
+        place, quarantine = F.col("row_no") % RECORDS_PER_LOAD, quarantine_of(table)
+        sighting = F.struct(place, "record_text", *EXPORT_COLUMNS[table]).alias("sighting")
+        refused = loaded.where(is_refused())
+        if quarantine in self.warehouse:
+            known = self.warehouse.read(quarantine).select(sighting)
+            refused = refused.select("*", sighting).join(known, "sighting", "anti").drop("sighting")
+        return staged | {"refused": self.warehouse.append(quarantine, refused)["rows"]}
 
     def _new_children(self, table: str, rows: DataFrame) -> DataFrame:
         batches = self.warehouse.partitions("raw_orders")
@@ -164,19 +214,28 @@ class _Run:
         elif last_success is not None:
             # Not just this run's orders: a run that failed in between left its own outstanding.
             batches = [batch for batch in batches if batch > last_success]
-        orders = self.warehouse.read("raw_orders", batches).select("order_id").distinct()
-        return lookup(rows, orders, "order_id", "semi")
+        orders = self.warehouse.read("raw_orders", batches).groupBy("order_id").count()
+        is_due = is_refused() | F.isnotnull("count")
+        return lookup(rows, orders, "order_id").where(is_due).drop("count")
 
     def _not_staged(self, table: str, rows: DataFrame) -> DataFrame:
         if table not in self.warehouse:
             return rows
+        if "record_no" in rows.columns:
+            return _further_copies(rows, self.warehouse.read(table), EXPORT_COLUMNS[table])
         return rows.join(self.warehouse.read(table), "row_no", "anti")
 
 
-def _stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Add the load time, which also stands in for the landing time where an export has none."""
-    stamp = time_literal(loaded_at)
-    return rows.withColumns({"landed_at": F.coalesce("landed_at", stamp), "loaded_at": stamp})
+def _further_copies(rows: DataFrame, staged: DataFrame, columns: Collection[str]) -> DataFrame:
+    """``rows`` less as many of the first copies of the same values as are staged already."""
+    content = F.sha2(F.to_json(F.struct(*columns, is_refused().alias("refused"))), 256)
+    keyed = rows.withColumn("content", content)
+    sent = keyed.groupBy("content").agg(F.count("*").alias("sent"))
+    known = staged.groupBy(content.alias("content")).agg(F.count("*").alias("known"))
+    counted = lookup(keyed, sent.join(known, "content"), "content")
+    copy_no = F.row_number().over(Window.partitionBy("content").orderBy("row_no"))
+    further = counted.where("sent > known").withColumn("copy_no", copy_no).where("copy_no > known")
+    return union_all([counted.where("known IS NULL"), further]).select(*rows.columns)
 
 
 def _lineage_step(record: LogRecord) -> Step:

@@ -7,12 +7,13 @@ from tallyhouse.functions import aliased
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.functions.measures import most_frequent
 from tallyhouse.functions.text import as_time, trimmed
-from tallyhouse.market import open_market
+from tallyhouse.market import StoredMarket, open_market
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.control import EPOCH
 from tallyhouse.plans.extract import EVENT_TIMES
 from tallyhouse.session import from_records
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
+from tallyhouse.sources.warehouse import MissingTableError
 
 _SKETCH_SIZE = 10_000
 # The tasks' sketches are merged in this many groups first, so that no one task receives them all.
@@ -92,9 +93,14 @@ def watermark_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and reviews that daily watermark extracts never load, to size a backfill.
 
     A row is missed if it has no readable time, or if rows that landed on earlier days had already
-    moved the watermark up to its time.
+    moved the watermark up to its time. A warehouse never holds such rows, so it is refused.
     """
     market = open_market(spark, folder)
+    if isinstance(market, StoredMarket):
+        raise MissingTableError(
+            "A warehouse does not hold the rows that its extracts missed; "
+            "give watermark_missed_rows the folder of the raw tables"
+        )
     rows = union_all(
         market.raw(table).select(
             F.lit(table).alias("table_name"),

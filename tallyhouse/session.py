@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _STARTUP_SETTINGS = {
     # Above 2,000 partitions Spark reports average block sizes, in which a hot key would not show.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
@@ -20,7 +21,7 @@ _STARTUP_SETTINGS = {
 _DEFAULT_SETTINGS = {
     # The joins rely on adaptive execution to split hot keys, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Streams remember every order, which is more than the executors' heaps would hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,6 +43,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let a session that was built elsewhere split hot join keys too, unless it chose not to."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

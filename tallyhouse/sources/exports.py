@@ -1,24 +1,30 @@
 """CSV exports: UTF-8, a header line, commas, and double quotes that are doubled inside fields.
 
-Fields may hold line breaks, and a file with such fields has to be read by a single task. Large
-files are therefore searched for them first, and are split between tasks if they have none. Deliver
-a large export of free text, such as the reviews, as a folder of many files.
+Records may end with LF or CRLF. One of the wrong width never fails a read: its row names a ``flaw``
+and carries the ``record_text``. A 'short' record is padded with nulls. One that is 'overlong', or
+'unreadable' in a typed column, is refused, which leaves it to the reader's quarantine.
+
+Fields may hold line breaks, so each file is read by a single task. Deliver a large export as a
+folder of many files, or declare that it has one record per line, which lets tasks share a file.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import from_records, written
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.raw import Source, with_missing_as_null
 from tallyhouse.sources.schemas import TEXT_COLUMNS, as_ddl, column_types
 
+FLAW_COLUMNS = ("flaw", "record_text")
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -26,9 +32,15 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {
+    **_DIALECT,
+    # Each file's header is compared with the schema, and each record's width, whatever is selected.
+    "enforceSchema": False,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": "record_text",
+}
 _LONGEST_HEADER = 4096
-_LARGE_FILE_BYTES = 128 * 2**20
-_ROW_NUMBERS_PER_FILE = 2**40
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 
 class ExportError(ValueError):
@@ -36,58 +48,66 @@ class ExportError(ValueError):
 
 
 def csv_source(
-    spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    file_names: Mapping[str, str] | None = None,
+    one_line_tables: Collection[str] = (),
 ) -> Source:
     """The exports ``<folder>/<table>.csv``, or as ``file_names`` calls them."""
 
     def read(table: str) -> DataFrame:
         name = (file_names or {}).get(table, f"{table}.csv")
-        return read_export(spark, f"{folder}/{name}", table)
+        return read_export(spark, f"{folder}/{name}", table, table in one_line_tables)
 
     return read
 
 
 def csv_stream_source(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\n"
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> Source:
     """Streams of the files that arrive below ``<folder>/<table>``, in ``write_export``'s layout.
 
-    A row's ``landed_at`` is the time at which its file was written, in UTC.
+    A row's ``landed_at`` is the time at which its file was written, in UTC. A stream learns a
+    file's line end only while parsing it, and reads that line end as LF inside fields too.
     """
 
     def read(table: str) -> DataFrame:
-        schema = _schema(table, _written_columns(table))
-        reader = spark.readStream.schema(schema).options(**_reading_options(line_end))
+        header = _written_columns(table)
+        reader = spark.readStream.schema(_schema(table, header)).options(**_READING)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.csv(f"{folder}/{table}", multiLine=True, recursiveFileLookup=True)
         written_at = F.unix_micros("_metadata.file_modification_time")
         landed_at = F.timestamp_add("microsecond", written_at, time_literal(date(1970, 1, 1)))
-        return _as_declared(rows.withColumn("landed_at", landed_at), table)
+        return _as_declared(rows.withColumn("landed_at", landed_at), table, header)
 
     return read
 
 
-def read_export(
-    spark: SparkSession, path: str, table: str, split_above: int = _LARGE_FILE_BYTES
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str, one_line: bool = False) -> DataFrame:
     """Read one export, a file or a folder of like files, keeping every character of every value.
 
-    Columns are matched by header name. If the export has no ``row_no``, rows are numbered in the
-    order of the file names and of the rows in each file. A file of more than ``split_above`` bytes
-    that would keep one core busy long after the others is read by many tasks, where that is safe.
+    Columns are matched by header name. If the export has no ``row_no``, records are numbered from
+    1 in the order of the file names, and the number is repeated as ``record_no`` to show that it
+    holds for this delivery only. ``one_line`` declares that no field holds a line break, and that
+    no record begins with a byte order mark.
     """
     files = Files(spark, path)
-    sizes = files.data_files(path)
-    if not sizes:
+    names = files.data_files(path)
+    if not names:
         raise ExportError(f"No export of {table} at {path}")
-    largest = max(sizes, key=sizes.get)
-    header, line_end = _header(files.read(largest, _LONGEST_HEADER))
-    reader = spark.read.schema(_schema(table, header)).options(**_reading_options(line_end))
-    bytes_per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    would_lag = sizes[largest] > max(split_above, 1.5 * bytes_per_core)
-    rows = reader.csv(path, multiLine=not (would_lag and _lines_are_records(spark, path, line_end)))
-    return _as_declared(rows if "row_no" in header else _numbered(rows), table)
+    header, by_line_end = _header(files.read(min(names), _LONGEST_HEADER))[0], defaultdict(list)
+    for name in names:
+        by_line_end[_header(files.read(name, _LONGEST_HEADER))[1]].append(name)
+    reader = spark.read.schema(_schema(table, header)).options(**_READING)
+    # Naming the line end stops the parser from rewriting line breaks inside quoted fields.
+    parts = [
+        reader.csv(alike if len(by_line_end) > 1 else path, lineSep=end, multiLine=not one_line)
+        for end, alike in by_line_end.items()
+    ]
+    if "row_no" in header:
+        return _as_declared(union_all(parts), table, header)
+    return _as_declared(_numbered(parts), table, header).withColumn("record_no", F.col("row_no"))
 
 
 def write_export(rows: DataFrame, path: str, table: str) -> None:
@@ -95,19 +115,19 @@ def write_export(rows: DataFrame, path: str, table: str) -> None:
     rows.select(*_written_columns(table)).write.options(**_DIALECT).csv(path)
 
 
-def _written_columns(table: str) -> list[str]:
-    return [name for name in column_types(table) if name != "landed_at"]
+def with_flaws(rows: DataFrame) -> DataFrame:
+    """Rows of any source with the ``FLAW_COLUMNS``, which are null unless it read CSV records."""
+    absent = [name for name in FLAW_COLUMNS if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def _reading_options(line_end: str) -> dict:
-    return {
-        **_DIALECT,
-        # Naming the line end stops the parser from rewriting line breaks inside quoted fields.
-        "lineSep": line_end,
-        # Each file's header is compared with the schema, and a record of the wrong width fails.
-        "enforceSchema": False,
-        "mode": "FAILFAST",
-    }
+def is_refused() -> Column:
+    """Whether a row's record is too flawed for its values to be trusted."""
+    return F.isnotnull("flaw") & (F.col("flaw") != "short")
+
+
+def _written_columns(table: str) -> list[str]:
+    return [name for name in column_types(table) if name != "landed_at"]
 
 
 def _header(start_of_file: bytes) -> tuple[list[str], str]:
@@ -126,36 +146,35 @@ def _schema(table: str, header: Sequence[str]) -> str:
     for problem, names in problems.items():
         if names:
             raise ExportError(f"The header of {table} has {problem} columns: {', '.join(names)}")
-    return as_ddl({name: types[name] for name in header})
-
-
-def _lines_are_records(spark: SparkSession, path: str, line_end: str) -> bool:
-    """Whether no line ends inside quotes, which would leave it with an odd number of them."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep=line_end).where(quotes % 2 == 1).count() == 0
+    return as_ddl({name: types[name] for name in header} | {"record_text": "string"})
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``row_no``, which is the same however the files were split between tasks.
+def _numbered(parts: Sequence[DataFrame]) -> DataFrame:
+    """Add ``row_no``, which is the same however the records were split between files and tasks.
 
-    A task numbers the rows of its split consecutively, so each split needs only an offset. Every
-    file has a range of its own, so rows added to one file do not renumber the next.
+    A task numbers the rows of its split consecutively, so each split needs only an offset.
     """
     split = ["file_name", "file_block_start"]
     read_order = F.monotonically_increasing_id().alias("read_order")
-    as_read = written(rows.select("*", *(f"_metadata.{name}" for name in split), read_order))
+    rows = union_all(part.select("*", *(f"_metadata.{name}" for name in split)) for part in parts)
+    as_read = written(rows.select("*", read_order))
     one_row_per_split = as_read.groupBy(*split).agg(F.min("read_order"), F.count("*"))
-    next_number, offsets = {}, []
+    next_number, offsets = 1, []
     for file, start, first_read, count in sorted(one_row_per_split.collect()):
-        next_number.setdefault(file, len(next_number) * _ROW_NUMBERS_PER_FILE + 1)
-        offsets.append((file, start, next_number[file] - first_read))
-        next_number[file] += count
+        offsets.append((file, start, next_number - first_read))
+        next_number += count
     schema = "file_name string, file_block_start bigint, offset bigint"
     placed = lookup(as_read, from_records(rows.sparkSession, offsets, schema), split)
     return placed.withColumn("row_no", F.col("read_order") + F.col("offset"))
 
 
-def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+def _as_declared(rows: DataFrame, table: str, header: Sequence[str]) -> DataFrame:
     types = column_types(table)
     absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - rows.columns}
-    return with_missing_as_null(rows.withColumns(absent), table)
+    fields = F.regexp_count(F.regexp_replace("record_text", _QUOTED_FIELD, ""), F.lit(",")) + 1
+    flaw = (
+        F.when(fields > len(header), "overlong")
+        .when((fields < len(header)) & F.isnotnull("row_no"), "short")
+        .when(F.isnotnull("record_text") | F.isnull("row_no"), "unreadable")
+    )
+    return with_missing_as_null(rows.withColumns({**absent, "flaw": flaw}), table, *FLAW_COLUMNS)

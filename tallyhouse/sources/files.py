@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,10 @@ class Files:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(folder).getFileSystem(self._settings)
 
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._settings)
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at ``path``."""
         return self._system.exists(self._path(path))
@@ -36,9 +41,7 @@ class Files:
 
     def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
         """Up to ``limit`` bytes from the start of a file, unpacked if its name calls for that."""
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(
-            self._path(path)
-        )
+        codec = self._codecs.getCodec(self._path(path))
         stream = self._system.open(self._path(path))
         with closing(codec.createInputStream(stream) if codec else stream) as content:
             return bytes(content.readNBytes(limit))

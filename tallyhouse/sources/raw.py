@@ -45,9 +45,9 @@ def parquet_stream_source(
     return read
 
 
-def with_missing_as_null(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns, with every spelling of "no value" turned into null."""
-    return rows.select(*_declared_columns(table))
+def with_missing_as_null(rows: DataFrame, table: str, *more: str) -> DataFrame:
+    """The table's declared columns, with every spelling of "no value" as null, and any ``more``."""
+    return rows.select(*_declared_columns(table), *more)
 
 
 @cache

@@ -31,12 +31,17 @@ class Table:
         return after.where("outcome != 'unchanged'")
 
 
-def merge(warehouse: Warehouse, table: Table, incoming: DataFrame) -> None:
-    """Upsert ``incoming`` into the table, creating it if need be. A repeat changes nothing."""
+def merge(
+    warehouse: Warehouse, table: Table, incoming: DataFrame, partitions: DataFrame | None = None
+) -> None:
+    """Upsert ``incoming`` into the table, creating it if need be. A repeat changes nothing.
+
+    If ``partitions`` lists, in one column, where its keys can be stored, only these are read.
+    """
     if table.name not in warehouse:
         save(warehouse, table, incoming)
         return
-    changes = table.changes(warehouse.read(table.name), incoming)
+    changes = table.changes(_stored_in(warehouse, table, partitions), incoming)
     apply_changes(warehouse, table, written(changes.where("outcome != 'kept'")))
 
 
@@ -56,20 +61,21 @@ def with_outcomes(rows: DataFrame, changes: DataFrame, table: Table) -> DataFram
 def synchronise(
     warehouse: Warehouse,
     table: Table,
-    part: DataFrame,
+    part: DataFrame | None,
     incoming: DataFrame,
     partitions: DataFrame | None = None,
 ) -> None:
     """Make a part of the table equal to ``incoming``, withdrawing the rows that were not sent.
 
-    ``part`` lists values of some of the table's columns, such as the orders in a stream's batch.
-    If ``partitions`` lists, in one column, where that part can be stored, only these are read.
+    ``part`` lists values of some of the table's columns, such as the orders in a stream's batch,
+    or is None for the whole table. ``partitions`` says where that part can be, as for ``merge``.
     """
     if table.name not in warehouse:
         save(warehouse, table, incoming)
         return
-    searched = None if partitions is None else {row[0] for row in partitions.distinct().collect()}
-    stored = lookup(warehouse.read(table.name, searched), part, part.columns, "semi")
+    stored = _stored_in(warehouse, table, partitions)
+    if part is not None:
+        stored = lookup(stored, part, part.columns, "semi")
     changes = table.changes(stored, incoming).replace("kept", "withdrawn", "outcome")
     apply_changes(warehouse, table, written(changes))
 
@@ -105,26 +111,36 @@ def save(
     """Store ``rows`` as the whole table, or in place of the partitions listed in ``replacing``."""
     if table.partition_by:
         rows = in_few_files(rows, table.partition_by)
-    key, counter, metrics = table.surrogate_key, f"last_key.{table.name}", {}
+    key, metrics = table.surrogate_key, {}
     if key:
-        last_key = warehouse.state.get(counter, 0)
-        rows = _with_keys_above(rows, key, last_key)
-        metrics["last_key"] = F.greatest(F.max(key), F.lit(last_key))
+        issued = last_key(warehouse, table)
+        rows = _with_keys_above(rows, key, issued)
+        metrics["last_key"] = F.greatest(F.max(key), F.lit(issued))
     if replacing is None:
         measured = warehouse.replace(table.name, rows, table.partition_by, **metrics)
     else:
         measured = warehouse.append(table.name, rows, table.partition_by, replacing, **metrics)
     if key:
-        warehouse.state[counter] = measured["last_key"]
+        warehouse.state[f"last_key.{table.name}"] = measured["last_key"]
+
+
+def last_key(warehouse: Warehouse, table: Table) -> int:
+    """The highest surrogate key issued so far. Rows that are inserted later get higher ones."""
+    return warehouse.state.get(f"last_key.{table.name}", 0)
+
+
+def _stored_in(warehouse: Warehouse, table: Table, partitions: DataFrame | None) -> DataFrame:
+    searched = None if partitions is None else {row[0] for row in partitions.distinct().collect()}
+    return warehouse.read(table.name, searched)
 
 
-def _with_keys_above(rows: DataFrame, key: str, last_key: int) -> DataFrame:
+def _with_keys_above(rows: DataFrame, key: str, highest: int) -> DataFrame:
     """Give the rows that have no surrogate key a new one, in the first column.
 
     Rows are numbered inside the writing tasks, each of which has its own range and commits once,
     so keys are unique without a global sort and whatever is retried. A 64-bit hash of the natural
     key would collide at billions of rows.
     """
-    issued = F.monotonically_increasing_id() + (last_key + 1)
+    issued = F.monotonically_increasing_id() + (highest + 1)
     value = F.coalesce(key, issued) if key in rows.columns else issued
     return rows.select(value.alias(key), *(name for name in rows.columns if name != key))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import aliased
-from tallyhouse.session import from_records, scratch_folder
+from tallyhouse.session import from_records, scratch_folder, split_hot_keys
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.schemas import as_ddl
 
@@ -65,6 +65,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
+        split_hot_keys(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark, self.folder)
@@ -132,7 +133,7 @@ class Warehouse:
     def replace(
         self, table: str, rows: DataFrame, partition_by: str | None = None, **metrics: Column
     ) -> dict:
-        """Make ``rows`` the whole table. ``partition_by`` names a non-null integer column."""
+        """Make ``rows`` the whole table. ``partition_by`` names a non-null integer or boolean."""
         self._tables[table], measured = self._write(table, rows, metrics, partition_by)
         return measured
 
@@ -205,7 +206,8 @@ class Warehouse:
         measured = observation.get
         log.info("Wrote %d rows to %s", measured["rows"], table)
         if partition_by:
-            folders = {f"{write}/{partition_by}={part}": part for part in measured["partitions"]}
+            parts = measured["partitions"]
+            folders = {f"{write}/{partition_by}={json.dumps(part)}": part for part in parts}
         else:
             folders = {write: batch} if measured["rows"] else {}
         return _Entry(dict(rows.dtypes), partition_by, folders, measured["rows"]), measured

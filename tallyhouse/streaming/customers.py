@@ -7,7 +7,7 @@ from tallyhouse.model.dimensions import DIM_CUSTOMER, export_snapshots
 from tallyhouse.plans.dimensions import merge_customers
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Inbox
 
 
 def maintain_customer_history(
@@ -22,4 +22,5 @@ def maintain_customer_history(
     def update(batch: DataFrame) -> None:
         merge_customers(warehouse, export_snapshots(batch))
 
-    return start_stream(source("past_customers"), warehouse, DIM_CUSTOMER.name, update, every)
+    inbox = Inbox(source)
+    return inbox.start(inbox.read("past_customers"), warehouse, DIM_CUSTOMER.name, update, every)

@@ -1,33 +1,33 @@
 """Streams that join orders to their items: the fact itself, and revenue by day.
 
 A late row can replace or withdraw an earlier one, which a stream-to-stream join cannot express.
-So arrived rows are typed once and archived by batch, and the stream's state remembers which
-batches hold rows of each order. A new batch reads only those, and recomputes only the orders that
-it touches, with the same code as the batch load.
-"""
+So the stream's keyed state holds each order's rows, and a batch gets just those of the orders that
+it touches: no earlier batch is read, however late a row is.
 
-from collections.abc import Iterable
-from typing import NamedTuple
+One state entry must not hold a wholesale order. Its lines beyond a number are archived by batch
+instead, and the state remembers which batches to fetch when that order is touched again.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.measures import total
 from tallyhouse.model.cleaning import ITEMS, ORDERS, PAYMENTS, REVIEWS, Cleaned, Rules
-from tallyhouse.model.fact import FACT_ORDERS, is_sold, order_lines, order_measures, revenue
+from tallyhouse.model.fact import FACT_ORDERS, is_sold, revenue
+from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.control import now
 from tallyhouse.plans.fact import fact_rows
-from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import synchronise
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import batch_stamp, start_stream
+from tallyhouse.streaming.runner import Inbox, batch_stamp
 
 DAILY_REVENUE = "daily_revenue"
 
+_LAST_NUMBER_IN_STATE = 1000
 _UNUSED_TEXT = (
     "shipping_limit_date",
     "review_id",
@@ -38,28 +38,28 @@ _UNUSED_TEXT = (
 )
 
 
-class _Touched(NamedTuple):
-    """The ids of a batch's orders, and all arrivals for these orders without and with the batch."""
-
-    orders: DataFrame
-    before: DataFrame
-    after: DataFrame
-
-
 def maintain_fact(source: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the fact equal to a batch load of all orders, items, payments and reviews seen so far.
 
     The customer, product and seller dimensions must be loaded first. An item waits for its order.
     """
+    inbox = Inbox(source)
+
+    def packed(rules: Rules) -> DataFrame:
+        typed = rules.typed(inbox.read(rules.source)).drop(*_UNUSED_TEXT)
+        values = F.struct(*(name for name in typed.columns if name != "order_id"))
+        return typed.select("order_id", values.alias(rules.source))
 
     def update(batch: DataFrame) -> None:
-        touched = _archive(warehouse, "fact_arrivals", batch)
-        lines = fact_rows(warehouse, _cleaned(touched.after), now().date())
-        old_months = touched.before.select(month_key("raw_orders.order_purchase_timestamp"))
-        synchronise(warehouse, FACT_ORDERS, touched.orders, lines, old_months)
+        rows = _rows_of_touched_orders(warehouse, "fact_overflow", batch)
+        orders = batch.where("history IS NOT NULL").select("order_id")
+        lines = fact_rows(warehouse, _cleaned(rows), now().date())
+        old_months = rows.where("is_old").select(month_key("raw_orders.order_purchase_timestamp"))
+        synchronise(warehouse, FACT_ORDERS, orders, lines, old_months)
 
-    arrivals = _arrivals(source, (ORDERS, ITEMS, PAYMENTS, REVIEWS))
-    return start_stream(arrivals, warehouse, FACT_ORDERS.name, update, every)
+    arrivals = union_all(map(packed, (ORDERS, ITEMS, PAYMENTS, REVIEWS)))
+    number = F.coalesce("raw_order_items.order_item_id", "raw_payments.payment_sequential")
+    return inbox.start(_remembered(arrivals, number), warehouse, FACT_ORDERS.name, update, every)
 
 
 def maintain_daily_revenue(
@@ -72,11 +72,9 @@ def maintain_daily_revenue(
     """
 
     def update(batch: DataFrame) -> None:
-        touched = _archive(warehouse, "revenue_arrivals", batch)
-        entries = [_daily_figures(touched.after, sign=1)]
-        if DAILY_REVENUE in warehouse:
-            entries += [_daily_figures(touched.before, sign=-1), warehouse.read(DAILY_REVENUE)]
-        days = union_all(entries).groupBy("order_date")
+        rows = _rows_of_touched_orders(warehouse, "revenue_overflow", batch)
+        stored = [warehouse.read(DAILY_REVENUE)] if DAILY_REVENUE in warehouse else []
+        days = union_all([_revenue_changes(rows), *stored]).groupBy("order_date")
         figures = days.agg(
             total("revenue").alias("revenue"),
             F.sum("line_items").alias("line_items"),
@@ -84,41 +82,56 @@ def maintain_daily_revenue(
         )
         warehouse.replace(DAILY_REVENUE, figures.where("line_items > 0"))
 
-    return start_stream(_arrivals(source, (ORDERS, ITEMS)), warehouse, DAILY_REVENUE, update, every)
+    inbox, purchased = Inbox(source), F.to_date("order_purchase_timestamp")
+    orders = ORDERS.typed(inbox.read(ORDERS.source)).withColumn("order_date", purchased)
+    sold_on = F.when(is_sold(), F.col("order_date")).alias("sold_on")
+    items = ITEMS.typed(inbox.read(ITEMS.source))
+    arrivals = union_all(
+        [
+            orders.select("order_id", "row_no", sold_on),
+            items.select(*ITEMS.keys, "row_no", revenue().alias("amount")),
+        ]
+    )
+    remembered = _remembered(arrivals, F.col("order_item_id"))
+    return inbox.start(remembered, warehouse, DAILY_REVENUE, update, every)
 
 
-def _arrivals(source: Source, tables: Iterable[Rules]) -> DataFrame:
-    """Several streams as one, so that they share one checkpoint and one sequence of batches.
+def _remembered(arrivals: DataFrame, number: Column) -> DataFrame:
+    """A stream with the ``history`` of each order that a batch touches.
 
-    A row has its ``order_id``, its ``batch``, and its other values in a struct that is named after
-    its table. Each order of a batch has one more row, with the batches that it was ``seen_in``.
+    A row whose ``number`` within its order is high or unreadable comes as an ``overflow`` instead,
+    and its order lists the batches that it ``overflowed_in``.
     """
-
-    def packed(rules: Rules) -> DataFrame:
-        typed = rules.typed(source(rules.source)).drop(*_UNUSED_TEXT)
-        values = F.struct(*(name for name in typed.columns if name != "order_id"))
-        return typed.select("order_id", values.alias(rules.source))
-
-    rows = union_all(map(packed, tables)).where("order_id IS NOT NULL")
-    sightings = (
-        rows.withColumn("batch", batch_stamp())
-        .groupBy("order_id")
-        .agg(F.collect_set("batch").alias("seen_in"))
+    values = (name for name in arrivals.columns if name != "order_id")
+    row = F.struct(batch_stamp().alias("batch"), *values)
+    fits = number.isNull() | number.try_cast("int").between(0, _LAST_NUMBER_IN_STATE)
+    rows = arrivals.where("order_id IS NOT NULL").select(
+        "order_id",
+        F.when(fits, row).alias("kept"),
+        F.when(~fits.eqNullSafe(True), row).alias("overflow"),
     )
-    return union_all([sightings, rows]).withColumn("batch", batch_stamp())
-
-
-def _archive(warehouse: Warehouse, table: str, batch: DataFrame) -> _Touched:
-    """Add a batch to the archive in ``table``, and fetch the earlier rows of its orders."""
-    stamps = warehouse.append(table, batch, partition_by="batch")["partitions"]
-    rows = warehouse.read(table, stamps)
-    orders = rows.where("seen_in IS NOT NULL").select("order_id")
-    one_row_per_batch = rows.select(F.explode("seen_in")).distinct()
-    earlier = {stamp for (stamp,) in one_row_per_batch.collect()}.difference(stamps)
-    before = warehouse.read(table, earlier)
-    if earlier:
-        before = written(lookup(before.where("seen_in IS NULL"), orders, "order_id", "semi"))
-    return _Touched(orders, before, before.unionByName(rows))
+    histories = rows.groupBy("order_id").agg(
+        F.collect_list("kept").alias("history"),
+        F.collect_set("overflow.batch").alias("overflowed_in"),
+    )
+    overflowing = rows.where("overflow IS NOT NULL").drop("kept")
+    return union_all([histories, overflowing]).withColumn("this_batch", batch_stamp())
+
+
+def _rows_of_touched_orders(warehouse: Warehouse, archive: str, batch: DataFrame) -> DataFrame:
+    """All rows so far of a batch's orders; ``is_old`` marks those that came in earlier batches."""
+    held = batch.select("order_id", "this_batch", F.inline("history"))
+    rows = held.withColumn("is_old", F.col("batch") != F.col("this_batch")).drop("this_batch")
+    overflowed = dict(batch.select(F.explode("overflowed_in"), "this_batch").distinct().collect())
+    if not overflowed:
+        return rows
+    (this_batch,) = set(overflowed.values())
+    if this_batch in overflowed:
+        arrived = batch.where("overflow IS NOT NULL").select("order_id", "overflow.*")
+        warehouse.append(archive, arrived, batch=this_batch)
+    large_orders = batch.where("size(overflowed_in) > 0").select("order_id")
+    fetched = lookup(warehouse.read(archive, overflowed), large_orders, "order_id", "semi")
+    return rows.unionByName(fetched.withColumn("is_old", F.col("batch") != this_batch))
 
 
 def _cleaned(arrivals: DataFrame) -> Cleaned:
@@ -129,11 +142,17 @@ def _cleaned(arrivals: DataFrame) -> Cleaned:
     return cleaned
 
 
-def _daily_figures(arrivals: DataFrame, sign: int) -> DataFrame:
-    cleaned = _cleaned(arrivals)
-    lines = order_lines(order_measures(cleaned(ORDERS)).where(is_sold()), cleaned(ITEMS))
-    return lines.groupBy("order_date").agg(
-        (total(revenue()) * sign).alias("revenue"),
-        (F.count("*") * sign).alias("line_items"),
-        (F.count_distinct("order_id") * sign).alias("orders"),
+def _revenue_changes(rows: DataFrame) -> DataFrame:
+    """Each sold order's figures from all its rows, and with a minus sign those from its old rows.
+
+    Order rows have no line number, so one choice among copies serves them and the items.
+    """
+    signed = rows.selectExpr("*", "explode(if(is_old, array(1L, -1L), array(1L))) AS sign")
+    chosen = one_per_key(signed, [*ITEMS.keys, "sign"])
+    orders = chosen.groupBy("order_id", "sign").agg(
+        F.max("sold_on").alias("order_date"),
+        (total("amount") * F.col("sign")).alias("revenue"),
+        (F.count("amount") * F.col("sign")).alias("line_items"),
     )
+    sold = orders.where("order_date IS NOT NULL AND line_items != 0")
+    return sold.select("order_date", "revenue", "line_items", F.col("sign").alias("orders"))

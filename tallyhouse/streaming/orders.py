@@ -15,11 +15,10 @@ from tallyhouse.functions.text import as_time
 from tallyhouse.model.cleaning import ORDERS
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.control import now
-from tallyhouse.session import written
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import Table, synchronise
 from tallyhouse.sources.warehouse import Warehouse, in_few_files
-from tallyhouse.streaming.runner import start_stream
+from tallyhouse.streaming.runner import Inbox
 
 STAGED_ORDERS = "streamed_orders"
 QUARANTINED_ORDERS = "streamed_orders_quarantine"
@@ -37,14 +36,15 @@ def stage_orders(source: Source, warehouse: Warehouse, every: str | None = None)
     """
 
     def route(batch: DataFrame) -> None:
-        stamped = written(batch).withColumn("loaded_at", time_literal(now()))
+        stamped = batch.withColumn("loaded_at", time_literal(now()))
         is_usable = F.isnotnull("order_id") & F.isnotnull("purchased_at")
         staged = stamped.where(is_usable).withColumn("order_month", month_key("purchased_at"))
         warehouse.append(STAGED_ORDERS, in_few_files(staged, "order_month"), "order_month")
         warehouse.append(QUARANTINED_ORDERS, in_few_files(stamped.where(~is_usable)))
 
-    orders = source(ORDERS.source).withColumn("purchased_at", as_time("order_purchase_timestamp"))
-    return start_stream(orders, warehouse, STAGED_ORDERS, route, every)
+    inbox, purchased_at = Inbox(source), as_time("order_purchase_timestamp")
+    orders = inbox.read(ORDERS.source).withColumn("purchased_at", purchased_at)
+    return inbox.start(orders, warehouse, STAGED_ORDERS, route, every)
 
 
 def track_order_states(
@@ -52,11 +52,11 @@ def track_order_states(
 ) -> StreamingQuery:
     """Keep each order's first and latest status, its delivery time and how often it was sent."""
 
-    def store(batch: DataFrame) -> None:
-        changed = written(batch)
+    def store(changed: DataFrame) -> None:
         _store_orders(warehouse, ORDER_STATES, changed, changed)
 
-    orders = ORDERS.typed(source(ORDERS.source), "landed_at").where("order_id IS NOT NULL")
+    inbox = Inbox(source)
+    orders = ORDERS.typed(inbox.read(ORDERS.source), "landed_at").where("order_id IS NOT NULL")
     delivered = F.col("order_delivered_customer_date")
     states = orders.groupBy("order_id").agg(
         F.min_by("order_status", "row_no").alias("first_status"),
@@ -66,7 +66,7 @@ def track_order_states(
         F.max("landed_at").alias("last_landed_at"),
         month_key(F.min("landed_at")).alias("landed_month"),
     )
-    return start_stream(states, warehouse, ORDER_STATES.name, store, every)
+    return inbox.start(states, warehouse, ORDER_STATES.name, store, every)
 
 
 def flag_unpaid_orders(
@@ -80,7 +80,7 @@ def flag_unpaid_orders(
     """
 
     def flag(batch: DataFrame) -> None:
-        watched = changed = written(batch).where("first_seen_at IS NOT NULL")
+        watched = changed = batch.where("first_seen_at IS NOT NULL")
         is_due = F.col("deadline") < time_literal(_advance_clock(warehouse, changed))
         if _AWAITING_PAYMENT in warehouse:
             still_waiting = warehouse.read(_AWAITING_PAYMENT).join(changed, "order_id", "anti")
@@ -90,8 +90,9 @@ def flag_unpaid_orders(
         flags = unpaid.where(is_due).drop("last_landed_at")
         _store_orders(warehouse, UNPAID_ORDERS, watched, flags)
 
+    inbox = Inbox(source)
     events = union_all(
-        source(table).select("order_id", F.col("landed_at").alias(event))
+        inbox.read(table).select("order_id", F.col("landed_at").alias(event))
         for table, event in (("raw_orders", "ordered_at"), ("raw_payments", "paid_at"))
     )
     first_seen = F.min("ordered_at")
@@ -106,12 +107,14 @@ def flag_unpaid_orders(
             month_key(first_seen).alias("landed_month"),
         )
     )
-    return start_stream(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
+    return inbox.start(timelines, warehouse, UNPAID_ORDERS.name, flag, every)
 
 
 def _store_orders(warehouse: Warehouse, table: Table, touched: DataFrame, rows: DataFrame) -> None:
     """Make ``rows`` all that the table holds on the ``touched`` orders."""
-    months = touched.select(F.explode(F.sequence("landed_month", month_key("last_landed_at"))))
+    spans = touched.select("landed_month", month_key("last_landed_at").alias("last")).distinct()
+    numbers = spans.select(F.explode(F.sequence("landed_month", "last")).alias("month"))
+    months = numbers.where("month % 100 BETWEEN 1 AND 12")
     synchronise(warehouse, table, touched.select("order_id"), rows, months)
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions import aliased
 from tallyhouse.functions.text import as_time, as_whole_number
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import batch_stamp, start_stream
+from tallyhouse.streaming.runner import Inbox, batch_stamp
 
 REVIEW_WINDOWS = "review_windows"
 
@@ -38,14 +38,15 @@ def monitor_reviews(
         mean = F.col("total_score") / F.col("reviews")
         warehouse.replace(REVIEW_WINDOWS, periods.withColumn("avg_score", mean))
 
-    reviews = source("raw_reviews").select(
+    inbox = Inbox(source)
+    reviews = inbox.read("raw_reviews").select(
         "review_id",
         "order_id",
         as_time("review_creation_date").alias("created_at"),
         as_whole_number("review_score").alias("score"),
     )
     readable = reviews.where("created_at IS NOT NULL AND score IS NOT NULL")
-    return start_stream(_first_sightings(readable), warehouse, REVIEW_WINDOWS, add, every)
+    return inbox.start(_first_sightings(readable), warehouse, REVIEW_WINDOWS, add, every)
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Running a stream into the warehouse exactly once.
 
 A batch's number is published in the same transaction as its writes, so a batch that Spark replays
-after a crash is recognised and skipped.
+after a crash is recognised and skipped. CSV records that are refused do not stop a stream: they go
+whole to the table ``<stream>_refused``.
 """
 
 import logging
@@ -11,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.exports import FLAW_COLUMNS, is_refused
+from tallyhouse.sources.raw import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,30 +25,60 @@ def batch_stamp() -> Column:
     return F.unix_millis(F.current_timestamp())
 
 
-def start_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: Callable[[DataFrame], None],
-    every: str | None = None,
-) -> StreamingQuery:
-    """Start or resume the stream ``name``, applying each batch in a transaction of its own.
-
-    The stream takes what has arrived and stops, or with ``every``, such as "5 minutes", keeps
-    running. ``apply_batch`` must compute its batch once, and store it if it needs it again.
-    """
-    last_batch = f"last_batch.{name}"
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.state.get(last_batch, -1):
-            log.info("Batch %d of %s was applied before", number, name)
-            # A stateful stream saves its state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.transaction():
+class Inbox:
+    """The source tables of one stream. Their refused records bypass whatever it computes."""
+
+    def __init__(self, source: Source):
+        self._source = source
+        self._refused: list[DataFrame] = []
+
+    def read(self, table: str) -> DataFrame:
+        """The stream of a table's accepted rows."""
+        rows = self._source(table)
+        if "flaw" not in rows.columns:
+            return rows
+        record = F.struct(F.lit(table).alias("table_name"), "row_no", *FLAW_COLUMNS)
+        self._refused.append(rows.where(is_refused()).select(record.alias("refused")))
+        return rows.where(~is_refused())
+
+    def start(
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        apply_batch: Callable[[DataFrame], None],
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Start or resume the stream ``name``, applying each batch in a transaction of its own.
+
+        The stream takes what has arrived and stops, or with ``every``, such as "5 minutes", keeps
+        running. The batch is cached while ``apply_batch`` works on it.
+        """
+        last_batch = f"last_batch.{name}"
+
+        def apply(batch: DataFrame) -> None:
+            if self._refused:
+                refused = batch.where("refused IS NOT NULL").select("refused.*")
+                if count := refused.count():
+                    log.warning("Stream %s refused %d records", name, count)
+                    warehouse.append(f"{name}_refused", refused)
+                batch = batch.where("refused IS NULL").drop("refused")
             apply_batch(batch)
-            warehouse.state[last_batch] = number
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.folder}/_streams/{name}")
+        def apply_once(batch: DataFrame, number: int) -> None:
+            if number <= warehouse.state.get(last_batch, -1):
+                log.info("Batch %d of %s was applied before", number, name)
+                # A stateful stream saves its state only if the batch is consumed.
+                batch.write.format("noop").mode("append").save()
+                return
+            try:
+                with warehouse.transaction():
+                    apply(batch.persist())
+                    warehouse.state[last_batch] = number
+            finally:
+                batch.unpersist()
+
+        writer = union_all([stream, *self._refused]).writeStream.outputMode("update")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        progress = f"{warehouse.folder}/_streams/{name}"
+        return writer.foreachBatch(apply_once).trigger(**trigger).start(checkpointLocation=progress)

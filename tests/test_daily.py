@@ -7,7 +7,6 @@ import pytest
 
 from tallyhouse.analytics.dashboard import Filters
 from tallyhouse.cli import main
-from tallyhouse.market import open_market
 from tallyhouse.plans import daily
 from tallyhouse.plans.control import LINEAGE, RUN_LOG
 from tallyhouse.plans.daily import RUN_HISTORY, RunOptions, run_daily
@@ -118,9 +117,9 @@ def test_reports_on_the_stored_warehouse_equal_those_on_the_exports(
     assert_matches_sql(REPORTS[name](spark, warehouse.folder), exported, expected_sql(name))
 
 
-def test_a_date_filter_reads_only_its_months_of_the_fact(spark, warehouse):
+def test_a_date_filter_reads_only_its_months_of_the_mart(spark, warehouse):
     chosen = Filters(date(2018, 12, 24), date(2019, 1, 6))
-    files = chosen.lines(open_market(spark, warehouse.folder), "price").inputFiles()
+    files = chosen.lines(spark, warehouse.folder, "price").inputFiles()
     assert {file.split("/")[-2] for file in files} == {"order_month=201812", "order_month=201901"}
 
 

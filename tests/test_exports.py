@@ -7,7 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.sources.exports import ExportError, csv_source, read_export, write_export
+from tallyhouse.sources.exports import (
+    ExportError,
+    csv_source,
+    is_refused,
+    read_export,
+    write_export,
+)
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tests.support import assert_same_rows, rows_of, settings, source_of
 
@@ -45,33 +51,51 @@ def test_written_exports_come_back_character_for_character(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("pieces", [ON_ONE_LINE, ON_MANY_LINES], ids=["one_line", "many_lines"])
+@pytest.mark.parametrize(
+    ("pieces", "one_line"), [(ON_ONE_LINE, True), (ON_ONE_LINE, False), (ON_MANY_LINES, False)]
+)
 def test_rows_and_their_numbers_are_the_same_however_a_file_is_split(
-    spark, tmp_path, pieces, line_end
+    spark, tmp_path, pieces, one_line, line_end
 ):
-    rows = tricky_rows(pieces)
+    rows = [row for row in tricky_rows(pieces) if not (one_line and row[0].startswith("\ufeff"))]
     path = write_csv(tmp_path / "names.csv", rows, line_end=line_end)
-    numbered = [(number, *row) for number, row in enumerate(rows, start=1)]
+    numbered = [(number, *row, None) for number, row in enumerate(rows, start=1)]
     with settings(spark, TINY_SPLITS):
-        for split_above in (10**9, 0):
-            found = read_export(spark, path, TABLE, split_above)
-            assert_same_rows(found.drop("landed_at").collect(), numbered)
+        found = read_export(spark, path, TABLE, one_line)
+        assert_same_rows(found.select("row_no", *HEADER, "flaw").collect(), numbered)
 
 
-def test_a_large_file_is_shared_between_tasks_unless_a_field_spans_lines(spark, tmp_path):
+def test_a_file_is_shared_between_tasks_only_if_declared_to_have_one_line_records(spark, tmp_path):
     rows, header = [(number, "a,b", 'c"d') for number in range(1000)], ("row_no", *HEADER)
-    plain = write_csv(tmp_path / "plain.csv", rows, header)
-    broken = write_csv(tmp_path / "broken.csv", [*rows, (1000, "two\nlines", "x")], header)
+    path = write_csv(tmp_path / "plain.csv", rows, header)
+    with settings(spark, TINY_SPLITS):
+        assert read_export(spark, path, TABLE, one_line=True).rdd.getNumPartitions() > 1
+        assert read_export(spark, path, TABLE).rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("filler", [0, 150_000])
+def test_odd_records_read_alike_in_a_small_file_and_in_a_large_one(spark, tmp_path, filler):
+    odd = '12" pan,"two\nlines"\n \n3" nail,5" bolt\n"a,b"\n"a,""b",c,"d\ne"\r\nlast,one'
+    (tmp_path / "names.csv").write_text(",".join(HEADER) + "\n" + "plain,row\n" * filler + odd)
     with settings(spark, TINY_SPLITS):
-        assert read_export(spark, plain, TABLE, split_above=0).rdd.getNumPartitions() > 1
-        assert read_export(spark, broken, TABLE, split_above=0).rdd.getNumPartitions() == 1
+        found = read_export(spark, str(tmp_path / "names.csv"), TABLE).where(f"row_no > {filler}")
+    assert rows_of(found.orderBy("row_no").select(*HEADER, "flaw")) == [
+        ('12" pan', "two\nlines", None),
+        (" ", None, "short"),
+        ('3" nail', '5" bolt', None),
+        ("a,b", None, "short"),
+        ('a,"b', "c", "overlong"),
+        ("last", "one", None),
+    ]
+    assert found.where("flaw = 'overlong'").first().record_text.strip() == '"a,""b",c,"d\ne"'
 
 
 def test_files_of_a_folder_are_numbered_in_the_order_of_their_names(spark, tmp_path):
-    write_csv(tmp_path / "all names" / "b 2.csv", [("c", "3"), ("d", "4")] * 20)
+    write_csv(tmp_path / "all names" / "b 2.csv", [("c", "3"), ("d", "4")] * 20, line_end="\r\n")
     write_csv(tmp_path / "all names" / "a 1.csv", [("a", "1"), ("b", "2")])
     found = read_export(spark, str(tmp_path / "all names"), TABLE)
     assert in_file_order(found) == [("a", "1"), ("b", "2"), *[("c", "3"), ("d", "4")] * 20]
+    assert sorted(row.record_no for row in found.collect()) == list(range(1, 43))
 
 
 def test_columns_are_matched_by_name_after_a_byte_order_mark(spark, tmp_path):
@@ -103,10 +127,16 @@ def test_one_wrong_header_among_many_files_is_refused(spark, tmp_path):
         read_export(spark, str(tmp_path / "names"), TABLE).collect()
 
 
-def test_a_record_of_the_wrong_width_is_refused_rather_than_shifted(spark, tmp_path):
-    path = write_csv(tmp_path / "names.csv", [("a", "1"), ("b", "2", "3")])
-    with pytest.raises(Exception, match="names.csv"):
-        read_export(spark, path, TABLE).collect()
+def test_records_that_cannot_be_trusted_are_refused_rather_than_shifted(spark, tmp_path):
+    rows = [(1, "a", "1"), (2, "b", "2", "3"), (3, "c"), ("four", "d", "4"), ("five", "e")]
+    found = read_export(spark, write_csv(tmp_path / "names.csv", rows, ("row_no", *HEADER)), TABLE)
+    assert rows_of(found.select("flaw", is_refused())) == [
+        (None, False),
+        ("overlong", True),
+        ("short", False),
+        ("unreadable", True),
+        ("unreadable", True),
+    ]
 
 
 def test_an_absent_export_is_reported_by_name(spark, tmp_path):

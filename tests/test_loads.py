@@ -11,8 +11,8 @@ from tallyhouse.plans import load as load_stage
 from tallyhouse.plans.clean import clean
 from tallyhouse.plans.control import EARLIER_LOAD
 from tallyhouse.plans.dimensions import load_dim_product
-from tallyhouse.plans.fact import apply_order_changes, fact_upsert_late_rows
-from tallyhouse.plans.load import load
+from tallyhouse.plans.fact import apply_order_changes, fact_upsert_late_rows, load_fact_at_purchase
+from tallyhouse.plans.load import LoadOptions, load
 from tallyhouse.quality.constraints import star_schema_checks, star_violations
 from tallyhouse.quality.gate import CHECK_RESULTS, QualityGateError, enforce_gate
 from tallyhouse.quality.quarantine import PUBLISHED_FACT, QUARANTINED_FACT, publish_sound_lines
@@ -94,11 +94,38 @@ def test_late_rows_insert_and_update_lines(spark, messy):
     assert {row[-1] for row in stored} == {"inserted", "updated", "unchanged", "kept"}
 
 
+def test_lines_keep_the_customer_version_of_their_purchase_through_a_reload(spark, messy):
+    sql = self_contained("""
+        SELECT f.* REPLACE (v.customer_id AS customer_id), valid_from, customer_city, customer_state
+        FROM load_fact_orders f JOIN fact_customer_as_of v USING (order_id, order_item_id)""")
+    early = as_of(EARLIER_LOAD) | {
+        "past_customers": f"FROM given WHERE export_date < '{EARLIER_LOAD}'",
+        "raw_customers": "FROM given LIMIT 0",
+    }
+    first, second = (
+        {row[:2]: row for row in tables.execute(sql).fetchall()}
+        for tables in (duck(messy, **early), duck(messy))
+    )
+
+    def outcome(row: tuple) -> str:
+        old = first.get(row[:2])
+        if old is None:
+            return "inserted"
+        return "unchanged" if (old[2], old[-3]) == (row[2], row[-3]) else "rekeyed"
+
+    stored = load_fact_at_purchase(spark, messy)
+    expected = [(*row, outcome(row)) for row in (first | second).values()]
+    assert_same_rows(stored.drop("customer_key").collect(), expected)
+    assert {row[-1] for row in expected} == {"inserted", "rekeyed", "unchanged"}
+    versions = set(rows_of(stored.select("customer_key", "customer_id", "valid_from")))
+    assert len(versions) == len({row[0] for row in versions}) == len({row[1:] for row in versions})
+
+
 @pytest.mark.parametrize(("at_purchase", "state_before"), [(False, "BQ"), (True, "AV")])
 def test_lines_follow_a_move_unless_keyed_at_purchase(warehouse, at_purchase, state_before):
     keys = rows_of(warehouse.read("fact_orders").select("order_id", "order_key"))
     move_customer(warehouse)
-    load(warehouse, AUTUMN, customer_at_purchase=at_purchase)
+    load(warehouse, AUTUMN, LoadOptions(customer_at_purchase=at_purchase))
 
     history = warehouse.read("dim_customer").select("customer_state", "valid_from", "valid_to")
     assert_same_rows(history.collect(), [("AV", SPRING, AUTUMN), ("BQ", AUTUMN, None)])
@@ -117,15 +144,16 @@ def test_a_failed_fact_load_leaves_the_dimensions_as_they_were(spark, warehouse,
 
 def test_a_grown_calendar_brings_its_years_into_the_reports(spark, warehouse):
     assert {row.year for row in monthly_revenue(spark, warehouse.folder).collect()} == {2019}
-    load(warehouse, AUTUMN, grow_calendar=True)
+    load(warehouse, AUTUMN, LoadOptions(grow_calendar=True))
     assert {row.year for row in monthly_revenue(spark, warehouse.folder).collect()} == {2019, 2031}
 
 
-def test_a_corrected_order_moves_month_once(spark, warehouse):
+def test_a_corrected_order_moves_month_once_and_stays_there(spark, warehouse):
     corrected = RAW["raw_orders"][0] | {"order_purchase_timestamp": "2019-10-02"}
     orders = source_of(spark, raw_orders=[*RAW["raw_orders"], corrected])("raw_orders")
     assert apply_order_changes(warehouse, orders).count() == 1
     assert apply_order_changes(warehouse, orders).count() == 0
+    load(warehouse, AUTUMN)
     assert warehouse.partitions("fact_orders") == [201910, 203101]
     assert warehouse.row_count("fact_orders") == 3
 

@@ -101,23 +101,26 @@ def test_daily_revenue_follows_orders_that_move_or_are_canceled(spark, tmp_path)
     ) == [(date(2019, 5, 7), 11, 2, 1)]
 
 
-def test_a_batch_reads_only_the_earlier_batches_that_hold_its_orders(spark, tmp_path):
-    feed, batches_read = Feed(spark, tmp_path, lines.maintain_daily_revenue), set()
+def test_a_batch_reads_no_earlier_one_but_for_the_overflow_of_its_own_orders(spark, tmp_path):
+    feed, batches_read = Feed(spark, tmp_path, lines.maintain_daily_revenue), []
 
     class Watched(Warehouse):
         def read(self, table, partitions=None):
-            if table == "revenue_arrivals":
-                batches_read.update(partitions)
+            if table != lines.DAILY_REVENUE:
+                batches_read.extend(partitions)
             return super().read(table, partitions)
 
-    with pytest.raises(StreamingQueryException):
-        feed(CrashingAfterPublishing, raw_orders=[order(1, "a")])
-    feed(raw_orders=[order(2, "b")])
-    warehouse = feed(Watched, raw_order_items=[item(1, "a", "1", "5")])
+    def figures_after(**tables) -> list[tuple]:
+        return rows_of(feed(Watched, **tables).read(lines.DAILY_REVENUE).drop("order_date"))
 
-    first, _, third = warehouse.partitions("revenue_arrivals")
-    assert batches_read == {first, third}
-    assert rows_of(warehouse.read(lines.DAILY_REVENUE)) == [(date(2019, 5, 6), 5, 1, 1)]
+    first = [item(5, "small", "1", "5"), item(6, "large", "5000", "7"), item(7, "large", "x", "9")]
+    with pytest.raises(StreamingQueryException):
+        feed(CrashingAfterPublishing, raw_orders=[order(1, "large")], raw_order_items=first)
+    assert figures_after(raw_orders=[order(2, "small")]) == [(21, 3, 2)]
+    assert figures_after(raw_order_items=[item(1, "small", "1", "6")]) == [(22, 3, 2)]
+    assert batches_read == []
+    assert figures_after(raw_order_items=[item(2, "large", "5000", "1")]) == [(16, 3, 2)]
+    assert len(batches_read) == 2
 
 
 def test_order_states_go_by_row_number_and_survive_a_replayed_batch(spark, tmp_path):
@@ -202,6 +205,28 @@ def test_csv_orders_are_staged_exactly_once_across_a_crash(spark, tmp_path):
         assert timedelta(0) <= row.loaded_at - row.landed_at < timedelta(minutes=30)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(orders.stage_orders, orders.STAGED_ORDERS), (orders.track_order_states, "order_states")],
+)
+def test_bad_records_and_either_line_end_do_not_stop_a_stream(spark, tmp_path, job, table):
+    header = ",".join(["row_no", *TEXT_COLUMNS["raw_orders"]])
+    overlong = "3,long,c,shipped,2019-05-06,,,,,extra"
+    (tmp_path / "raw_orders").mkdir()
+    for name, end, records in (
+        ("lf.csv", "\n", ["1,short,c,shipped,2019-05-06", overlong]),
+        ("crlf.csv", "\r\n", ["2,whole,c,shipped,2019-05-06,,,,2019-05-20"]),
+    ):
+        (tmp_path / "raw_orders" / name).write_bytes(end.join([header, *records, ""]).encode())
+    source = csv_stream_source(spark, str(tmp_path))
+    job(source, Warehouse(spark, tmp_path / "w")).awaitTermination()
+
+    warehouse = Warehouse(spark, tmp_path / "w")
+    assert sorted(row.order_id for row in warehouse.read(table).collect()) == ["short", "whole"]
+    refused = warehouse.read(f"{table}_refused").select("table_name", "flaw", "record_text")
+    assert rows_of(refused) == [("raw_orders", "overlong", overlong)]
+
+
 def test_a_stream_of_csv_files_can_be_run_from_the_command_line(spark, tmp_path):
     export = [{"customer_id": "c", "customer_city": "Ash", "export_date": date(2019, 2, 1)}]
     rows = source_of(spark, past_customers=export)("past_customers")
