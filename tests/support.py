@@ -32,6 +32,8 @@ _SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def data_folder(scale: str) -> str:
     """The folder of the shared sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

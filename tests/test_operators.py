@@ -193,6 +193,24 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(members, baskets, min_baskets
     assert_same_rows(frequent_pairs(members, min_baskets).collect(), expected)
 
 
+def test_large_baskets_that_only_cross_leave_few_candidate_pairs(spark, monkeypatch):
+    # The rows, columns and diagonals of a grid: every item is in three baskets, no pair in two.
+    cells = [(row, column) for row in range(31) for column in range(31)]
+    rows = [
+        (basket, f"{row},{column}")
+        for row, column in cells
+        for basket in (f"row {row}", f"column {column}", f"diagonal {(row + column) % 31}")
+    ]
+    crossing, sizes = sized_baskets(frame_of(spark, rows, "b string, i string"), "b", "i"), []
+
+    def watched(candidates):
+        sizes.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr("tallyhouse.operators.baskets.written", watched)
+    assert frequent_pairs(crossing, 3).collect() == [] and sizes == [0]
+
+
 def test_centrality_equals_page_rank_on_the_graph_of_all_pairs(members, baskets):
     weights = defaultdict(Counter)
     for one, other in (pair for basket in baskets for pair in permutations(basket, 2)):
