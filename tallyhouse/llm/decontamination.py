@@ -1,6 +1,5 @@
 """Finding benchmark items inside documents, by SimHash over item-sized windows."""
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import readable, texts_of
-from tallyhouse.llm.hashing import shingle_hashes, word_hashes
+from tallyhouse.llm.hashing import hashed_words, shingle_hashes
 from tallyhouse.llm.simhash import HammingIndex, Postings, window_fingerprints
 from tallyhouse.llm.tasks import Rows, map_rows
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import from_records
 
-_WORD = re.compile(r"\w+")
 _WINDOWS_AT_ONCE = 128
 _MATCHES = (
     "doc_id long, item_id long, first_word long, n_words long, distance int, similarity double"
@@ -77,9 +75,12 @@ class _Shingles(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, words: Sequence[str], size: int) -> "_Shingles":
-        ends = np.append(0, np.fromiter(map(len, words), np.int64, len(words)).cumsum())
-        return cls(shingle_hashes(word_hashes(words), size), ends[size:] - ends[:-size])
+    def of(cls, text: str, size: int, fewest_words: int = 0) -> "_Shingles | None":
+        """The text's shingles of ``size`` words, if it has enough words."""
+        words, lengths = hashed_words(text.lower())
+        if len(words) < max(size, fewest_words):
+            return None
+        return cls(shingle_hashes(words, size), _window_sums(lengths, size))
 
     def bag(self, start: int = 0, stop: int | None = None) -> Counter:
         """The total weight of each distinct shingle in a window."""
@@ -109,9 +110,8 @@ def _benchmark_parts(
 def _passages(item_id: int, text: str, matching: Matching) -> Iterator[_Passage]:
     fewest_words = dict.fromkeys(text.split("\n"), matching.line_words)
     for passage, fewest in {**fewest_words, text: matching.item_words}.items():
-        words = _WORD.findall(passage.lower())
-        if len(words) >= max(fewest, matching.shingle_words):
-            yield _Passage(item_id, _Shingles.of(words, matching.shingle_words))
+        if shingles := _Shingles.of(passage, matching.shingle_words, fewest):
+            yield _Passage(item_id, shingles)
 
 
 class _PassageIndex:
@@ -173,7 +173,6 @@ def _scan(texts: Rows, index: Broadcast) -> Rows:
     passages = index.value
     size = passages.matching.shingle_words
     for doc_id, text in texts:
-        words = _WORD.findall(text.lower())
-        if len(words) >= size:
-            for item_id, start, width, *scores in passages.search(_Shingles.of(words, size)):
+        if shingles := _Shingles.of(text, size):
+            for item_id, start, width, *scores in passages.search(shingles):
                 yield doc_id, item_id, start, width + size - 1, *scores

@@ -1,6 +1,8 @@
 """64-bit hashes of words and of runs of them, as numpy arrays."""
 
+import sys
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -14,6 +16,20 @@ def word_hashes(words: Sequence[str | bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the length of each run of letters and digits, without making a string of any.
+
+    The hash is a polynomial in the word's characters, so running sums give all of them at once.
+    """
+    marks = _character_marks()[np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)]
+    edges = np.flatnonzero(np.diff(marks != 0))
+    before, last = edges[::2], edges[1::2]
+    powers = np.cumprod(np.full(len(marks), _GOLDEN))
+    sums = np.cumsum(marks * powers)
+    to_word_start = powers[::-1][before] * np.uint64(pow(int(_GOLDEN), -len(marks), 2**64))
+    return (sums[last] - sums[before]) * to_word_start, last - before
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble each value's bits, one to one."""
     values = values * _GOLDEN
@@ -34,3 +50,11 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All integers of the ranges with these starts and lengths, one range after another."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+@cache
+def _character_marks() -> np.ndarray:
+    """A fixed random number for each code point that is a letter or digit, and 0 for the others."""
+    count = sys.maxunicode + 1
+    is_wordy = np.fromiter(map(str.isalnum, map(chr, range(count))), bool, count)
+    return np.random.PCG64(0).random_raw(count) * is_wordy

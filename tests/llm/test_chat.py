@@ -22,7 +22,7 @@ def test_turns_are_ordered_merged_and_masked(spark):
         (1, 1, "assistant", "😀a"),
         (1, 3, "user", None),
     ]
-    ((_, part, n_blocks, text, spans),) = rows_of(format_conversations(frame_of(spark, rows, TURNS)))
+    _, part, n_blocks, text, spans = format_conversations(frame_of(spark, rows, TURNS)).first()
     assert text == (
         r"[INST]user[/INST]say <\/s></s>"
         r"[INST]assistant[/INST]😀a[SEP]b\\</s>"

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.decontamination import Matching, find_benchmark_items
-from tallyhouse.llm.hashing import shingle_hashes, word_hashes
+from tallyhouse.llm.hashing import hashed_words, shingle_hashes
 from tallyhouse.llm.simhash import HammingIndex
-from tests.llm.corpora import Writer, documents, odd_texts
+from tests.llm.corpora import Writer, by_id, documents, odd_texts
 from tests.support import frame_of
 
 ITEMS = "item_id long, text string"
@@ -27,8 +27,8 @@ def test_hamming_index_misses_nothing_within_the_radius(radius):
 
 
 def described(words: list[str]) -> tuple[Counter, np.ndarray]:
-    bag = Counter()
-    for start, shingle in enumerate(shingle_hashes(word_hashes(words), 3).tolist()):
+    bag, hashes = Counter(), np.concatenate([hashed_words(word)[0] for word in words])
+    for start, shingle in enumerate(shingle_hashes(hashes, 3).tolist()):
         bag[shingle] += len("".join(words[start : start + 3]))
     bits = np.array(list(bag), np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1
     return bag, np.array(list(bag.values())) @ (2 * bits.astype(int) - 1) > 0
@@ -74,7 +74,7 @@ def test_finds_planted_items_and_leaves_clean_documents_alone(spark):
     }
     rows = [(9, item), (9, item), (10, None), (11, ""), (12, "the of and"), (None, writer.line(20))]
     docs = documents(spark, texts | odd_texts())
-    found = {r.doc_id: r for r in find_benchmark_items(docs, frame_of(spark, rows, ITEMS)).collect()}
+    found = by_id(find_benchmark_items(docs, frame_of(spark, rows, ITEMS)))
     assert found.keys() == {1, 2, 3, 5}
     assert tuple(found[1]) == (1, 9, 7, 20, 0, 1.0)
     assert found[5].first_word == 16_000
@@ -83,4 +83,5 @@ def test_finds_planted_items_and_leaves_clean_documents_alone(spark):
 def test_no_documents_or_no_items(spark):
     item = Writer(7).line(20)
     for texts, items in (({}, [(1, item)]), ({1: item}, [])):
-        assert find_benchmark_items(documents(spark, texts), frame_of(spark, items, ITEMS)).isEmpty()
+        docs, benchmark = documents(spark, texts), frame_of(spark, items, ITEMS)
+        assert find_benchmark_items(docs, benchmark).isEmpty()
