@@ -54,12 +54,12 @@ def write_shards(
     def write(texts: Rows) -> Rows:
         encoder = load_encoder(vocabulary)
         id_type = np.uint16 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else np.uint32
-        encoded = ((doc_id, encoder.encode(text, end_id).astype(id_type)) for doc_id, text in texts)
+        encoded = encoder.encode_all(texts, end_id)
         for first in encoded:
             name = f"{first[0]:020d}-{uuid.uuid4().hex}.arrows"
             with _ShardWriter(f"{folder}/shards/{name}", id_type, sequence_length) as shard:
                 for doc_id, ids in chain([first], encoded):
-                    shard.add(doc_id, ids)
+                    shard.add(doc_id, ids.astype(id_type))
                     if shard.n_tokens >= shard_tokens:
                         break
             yield name, first[0], shard.n_documents, shard.n_tokens, shard.n_sequences

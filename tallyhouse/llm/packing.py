@@ -49,9 +49,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) ->
     """
 
     def cut(texts: Rows) -> Rows:
-        encoder = load_encoder(vocabulary)
-        for doc_id, text in texts:
-            ids = encoder.encode(text, end_id)
+        for doc_id, ids in load_encoder(vocabulary).encode_all(texts, end_id):
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 part = ids[start : start + capacity]
                 yield doc_id, piece, start, len(part), part.tobytes()

@@ -1,18 +1,25 @@
 """Encoding texts with a ``tokenizers`` vocabulary, each distinct word only once per worker."""
 
 import os
-import re
-from collections.abc import Callable
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
+_BATCH_BYTES = 1 << 22
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 48
-_INSIDE_WORD = re.compile(r"(?<=[A-Za-z])(?=[.,!?;:\n])|(?<=\S\n)(?=[A-Za-z])")
-_PROBE = "It's  a test,\nOf 12 345 cuts.\n\n \tÉté… 你好 世界 (x) don't!\nStop; "
+# Latin, Greek and Cyrillic, whose letters no normalisation fuses with their neighbours.
+_LETTERS = list(filter(str.isalpha, map(chr, range(0x500))))
+_STOPS = list(b".,!?;:\n")
+# The first bytes of all white space outside ASCII, which is two or three bytes long.
+_TWO_BYTE_SPACE, _THREE_BYTE_SPACES = 0xC2, [0xE1, 0xE2, 0xE3]
+_PROBE = "It's  a test,\nOf 12 345 cuts.\n\n \tÉté… Größe İki слово, 你好 世界 (x) don't!\nStop; "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -24,8 +31,9 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     BPE never merges across the cuts of its pre-tokenizer, so a text's ids are those of its words
-    in a row, and these are remembered. A vocabulary that cuts elsewhere fails a probe text, and
-    then gets whole texts. With ``literal``, the strings of special tokens are ordinary text.
+    in a row, and these are remembered. A new word of plain letters goes straight to the tokenizer's
+    model. A vocabulary that cuts elsewhere fails a probe text, and then gets whole texts. With
+    ``literal``, the strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str, literal: bool = False):
@@ -34,31 +42,64 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        openers = re.escape("".join({token.content[0] for token in added}))
-        self._before_word = re.compile(rf" (?=[^\s{openers}])")
-        self._spaced = _Memory(self._after_space, capacity=500_000)
-        self._bare = _Memory(self._whole, capacity=150_000)
-        cuts_hold = self._by_word(_PROBE) == self._whole(_PROBE)
-        self._encode = self._by_word if cuts_hold else self._whole
+        self._model, self._remembered = self._tokenizer.model, {}
+        spellings = self._spellings_in_model()
+        self._spellings, self._letters = str.maketrans(spellings), spellings.keys() - {" "}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = _PROBE + "".join(f"a {token} b{token}." for token in added)
+        self._cuts_hold = self._by_word([probe.encode()]) == [self._whole(probe)]
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
         """The ids of ``text``, followed by ``end_id``."""
-        return np.frombuffer(self._encode(text) + end_id.to_bytes(4, "little"), ID_TYPE)
+        return next(self.encode_all([(0, text)], end_id))[1]
+
+    def encode_all(
+        self, texts: Iterable[tuple[int, str]], end_id: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Like ``encode`` for a stream of numbered texts, a few megabytes at a time."""
+        for batch in _batches(texts):
+            numbers, data = zip(*batch)
+            whole = (self._whole(each.decode()) for each in data)
+            for number, ids in zip(numbers, self._by_word(data) if self._cuts_hold else whole):
+                yield number, np.frombuffer(ids + _packed([end_id]), ID_TYPE)
+
+    def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        data, borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = _safe_cuts(data, self._letters)
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        coded, known = words.dictionary_encode(), self._remembered.get
+        distinct = [known(word) or self._learn(word) for word in coded.dictionary.to_numpy(False)]
+        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(coded.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, borders)].tolist()
+        return [ids[start:stop].to_pybytes() for start, stop in zip(ends, ends[1:])]
+
+    def _learn(self, word: str) -> bytes:
+        if word != " " and self._letters.issuperset(word.removeprefix(" ")):
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = _packed([token.id for token in tokens])
+        else:
+            ids = self._whole(word)
+        # Frequent words are among the first to occur, so nothing needs to be evicted for them.
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self._remembered[word] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _spellings_in_model(self) -> dict[str, str]:
+        """How the model sees a leading space, and each letter that leaves a word in one piece."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
-    def _by_word(self, text: str) -> bytes:
-        first, *others = self._before_word.split(text)
-        return self._bare[first] + b"".join(map(self._spaced.__getitem__, others))
+        def pieces(text: str) -> list[str]:
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return [text] if cutter is None else [each for each, _ in cutter.pre_tokenize_str(text)]
 
-    def _after_space(self, word: str) -> bytes:
-        head, *rest = _INSIDE_WORD.split(word)
-        if not rest:
-            return self._whole(" " + word)
-        return self._spaced[head] + b"".join(map(self._bare.__getitem__, rest))
+        space, inside = "".join(pieces(" a"))[:-1], {x: pieces(f" a{x}a") for x in _LETTERS}
+        letters = {x: own[0][len(space) + 1 : -1] for x, own in inside.items() if len(own) == 1}
+        return letters | {" ": space}
 
 
 @lru_cache(maxsize=1)
@@ -67,14 +108,36 @@ def load_encoder(path: str, literal: bool = False) -> Encoder:
     return Encoder(path, literal)
 
 
-class _Memory(dict):
-    """Remembers the first results of a function. Frequent words are among the first to occur."""
+def _batches(texts: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, bytes]]]:
+    batch, size = [], 0
+    for number, text in texts:
+        batch.append((number, text.encode()))
+        size += len(text) + 100
+        if size >= _BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
 
-    def __init__(self, compute: Callable[[str], bytes], capacity: int):
-        self._compute, self._capacity = compute, capacity
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._compute(word)
-        if len(self) < self._capacity and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _safe_cuts(data: bytes, letters: Iterable[str]) -> np.ndarray:
+    """For each byte of UTF-8 text, and for its end, whether a word is sure to begin there.
+
+    That holds before a space and behind a lone line feed, if no white space precedes them, and
+    between one of the ``letters`` and a punctuation mark.
+    """
+    padded = np.frombuffer(b"   " + data + b" ", np.uint8)
+    places = np.flatnonzero(np.isin(np.arange(256), [*b" ", *_STOPS])[padded[3:-1]])
+    third, second, last, own, following = (padded[places + step] for step in range(5))
+    after_text = (last > 32) & (second != _TWO_BYTE_SPACE) & ~np.isin(third, _THREE_BYTE_SPACES)
+    before_text = (following > 32) & ~np.isin(following, [_TWO_BYTE_SPACE, *_THREE_BYTE_SPACES])
+    last_character = np.where(last < 0x80, last, second.astype(np.int32) << 8 | last)
+    after_letter = np.isin(last_character, [int.from_bytes(x.encode()) for x in letters])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[places[np.where(own == ord(" "), after_text, after_letter)]] = True
+    is_cut[places[(own == ord("\n")) & after_text & before_text] + 1] = True
+    return is_cut
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

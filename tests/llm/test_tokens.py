@@ -18,7 +18,8 @@ from tallyhouse.llm.tokenizer import ID_TYPE, Encoder, vocabulary_file
 from tests.llm.corpora import Writer, by_id, documents, odd_texts
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r.,!'<aZ7é²́ \x1c\x85你😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n" * 4, *"\t\r.,!'<aZ7é²×İßΣǅя你😀\u0301\u00a0\u2003\u3000\x1c\x85"]
+FRAGMENTS += ["'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -34,11 +35,12 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, ID_TYPE).tolist()
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.sampled_from([BYTES, WORDS]), st.lists(st.sampled_from(FRAGMENTS), max_size=30))
-def test_encoding_by_word_equals_encoding_the_whole_text(name, fragments):
-    text = "".join(fragments)
-    assert both(name)[1].encode(text, 1).tolist() == plain_ids(name, text, 1)
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_encoding_by_word_equals_encoding_whole_texts(name):
+    draw = Writer(0).random
+    texts = ["".join(draw.choices(FRAGMENTS, k=number % 40)) for number in range(20_000)]
+    found = [ids.tolist() for _, ids in both(name)[1].encode_all(enumerate(texts), 1)]
+    assert found == [plain_ids(name, text, 1) for text in texts]
 
 
 def test_a_vocabulary_that_merges_across_spaces_gets_whole_texts(tmp_path):
