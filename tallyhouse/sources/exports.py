@@ -172,9 +172,12 @@ def _as_declared(rows: DataFrame, table: str, header: Sequence[str]) -> DataFram
     types = column_types(table)
     absent = {name: F.lit(None).cast(types[name]) for name in types.keys() - rows.columns}
     fields = F.regexp_count(F.regexp_replace("record_text", _QUOTED_FIELD, ""), F.lit(",")) + 1
+    is_placed = F.isnotnull("row_no")
+    if "export_date" in header:
+        is_placed &= F.isnotnull("export_date")
     flaw = (
         F.when(fields > len(header), "overlong")
-        .when((fields < len(header)) & F.isnotnull("row_no"), "short")
-        .when(F.isnotnull("record_text") | F.isnull("row_no"), "unreadable")
+        .when((fields < len(header)) & is_placed, "short")
+        .when(F.isnotnull("record_text") | ~is_placed, "unreadable")
     )
     return with_missing_as_null(rows.withColumns({**absent, "flaw": flaw}), table, *FLAW_COLUMNS)

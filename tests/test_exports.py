@@ -139,6 +139,12 @@ def test_records_that_cannot_be_trusted_are_refused_rather_than_shifted(spark, t
     ]
 
 
+def test_a_short_record_that_lost_its_export_date_is_refused(spark, tmp_path):
+    header = ("row_no", *EXPORT_COLUMNS["raw_customers"], "export_date")
+    path = write_csv(tmp_path / "past.csv", [(1, "c", "p", "100", "ash", "AV")], header)
+    assert read_export(spark, path, "past_customers").first().flaw == "unreadable"
+
+
 def test_an_absent_export_is_reported_by_name(spark, tmp_path):
     with pytest.raises(ExportError, match="No export of raw_orders"):
         csv_source(spark, str(tmp_path))("raw_orders")
