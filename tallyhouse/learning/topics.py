@@ -23,6 +23,8 @@ _ENGLISH = ("english",)
 _WORD = r"[\p{L}\p{M}]{2,}"
 _TOPICS_PER_WORD = 3
 _TERMS_PER_TOPIC = 8
+# A word with less than this share of the vote of a topic's best word does not describe it.
+_FAINTEST_TERM = 0.05
 # A topic merges into a larger one that gets this much of the vote that its comments give their own.
 _MERGING_SHARE = 0.5
 _SETTLED_SHARE = 0.02
@@ -136,7 +138,9 @@ def _mergers(scores: DataFrame) -> DataFrame:
 def _described(assigned: DataFrame, count: int) -> DataFrame:
     """One row per topic, with its number, its size and the words that speak for it most."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    telling = _strongest(_votes(assigned, count), "seed", _TERMS_PER_TOPIC)
+    strongest = _strongest(_votes(assigned, count), "seed", _TERMS_PER_TOPIC)
+    faintest = _FAINTEST_TERM * F.max("vote").over(Window.partitionBy("seed"))
+    telling = strongest.withColumn("faintest", faintest).where("vote >= faintest")
     terms = telling.groupBy("seed").agg(F.array_join(in_order, ", ").alias("topic_terms"))
     numbered = ranked(_sizes(assigned), [F.desc("size"), "seed"], "number")
     topics = numbered.selectExpr("seed", "int(number - 1) AS topic", "size AS topic_comments")
