@@ -33,7 +33,7 @@ def classify_quality(
     bad example. Without examples of both kinds it is the number of documents that have a token.
 
     At most ``max_examples`` labels are used, chosen by a hash of their ``doc_id``; the raw model
-    and the sample cover every document. Null labels are ignored; of repeated ones the lowest counts.
+    and the sample cover every document. Null labels are ignored; of repeats the lowest counts.
     """
     texts = texts_of(docs)
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id")

@@ -20,16 +20,20 @@ Rows = Iterable[tuple]
 
 _ROWS_PER_READ = 256
 _VALUES_PER_WRITE = 1 << 20
+_INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tallyhouse-tasks.zip"
 
 
 def map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each partition through ``work``, which takes and yields tuples.
 
-    Data moves as Arrow batches of a few megabytes. Array columns arrive as numpy arrays, so they
-    must hold numbers and no nulls.
+    Data moves as Arrow batches of a few megabytes, unless the session chose another size. Array
+    columns arrive as numpy arrays, so they must hold numbers and no nulls.
     """
-    _ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    if spark.conf.get(_INPUT_BATCH_BYTES, None) is None:
+        spark.conf.set(_INPUT_BATCH_BYTES, "2m")
+    _ship_package(spark)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 

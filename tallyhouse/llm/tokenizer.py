@@ -7,12 +7,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 1 << 22
-_REMEMBERED_WORDS = 650_000
+_BATCH_BYTES = 1 << 21
+_REMEMBERED_BYTES = 1 << 25
 _LONGEST_REMEMBERED = 48
 # Latin, Greek and Cyrillic, whose letters no normalisation fuses with their neighbours.
 _LETTERS = list(filter(str.isalpha, map(chr, range(0x500))))
@@ -42,7 +43,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._model, self._remembered = self._tokenizer.model, {}
+        self._model, self._remembered = self._tokenizer.model, _word_table([], [])
         spellings = self._spellings_in_model()
         self._spellings, self._letters = str.maketrans(spellings), spellings.keys() - {" "}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -69,22 +70,30 @@ class Encoder:
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        coded, known = words.dictionary_encode(), self._remembered.get
-        distinct = [known(word) or self._learn(word) for word in coded.dictionary.to_numpy(False)]
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(coded.indices).buffers()
+        coded = words.dictionary_encode()
+        _, offsets, ids = self._ids_of(coded.dictionary).take(coded.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, borders)].tolist()
         return [ids[start:stop].to_pybytes() for start, stop in zip(ends, ends[1:])]
 
-    def _learn(self, word: str) -> bytes:
-        if word != " " and self._letters.issuperset(word.removeprefix(" ")):
-            tokens = self._model.tokenize(word.translate(self._spellings))
-            ids = _packed([token.id for token in tokens])
-        else:
-            ids = self._whole(word)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each distinct word, from memory where possible."""
+        places = pc.index_in(self._remembered["word"], distinct)
+        recalled = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), recalled)
+        words = distinct.take(unknown)
+        learned = _word_table(words, [self._word(word) for word in words.to_numpy(False)])
+        known = self._remembered["ids"].filter(places.is_valid())
         # Frequent words are among the first to occur, so nothing needs to be evicted for them.
-        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self._remembered[word] = ids
-        return ids
+        if self._remembered.get_total_buffer_size() < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+            self._remembered = pa.concat_tables([self._remembered, learned.filter(is_short)])
+        ids = pa.concat_arrays([*known.chunks, *learned["ids"].chunks])
+        return ids.take(np.argsort(np.append(recalled, unknown)))
+
+    def _word(self, word: str) -> bytes:
+        if word == " " or not self._letters.issuperset(word.removeprefix(" ")):
+            return self._whole(word)
+        return _packed([each.id for each in self._model.tokenize(word.translate(self._spellings))])
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -139,5 +148,9 @@ def _safe_cuts(data: bytes, letters: Iterable[str]) -> np.ndarray:
     return is_cut
 
 
+def _word_table(words: Iterable[str], ids: list[bytes]) -> pa.Table:
+    return pa.table([words, ids], pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}))
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
