@@ -6,6 +6,7 @@ similarity decides which of them are linked, and union-find joins the links into
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +79,8 @@ def find_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
         repeated = lookup(places, firsts.where("n > 1"), "root", "inner")
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
         removed = lasting(repeated.where(place != F.col("first")).groupBy("doc_id").agg(numbers))
-    (n_removed,) = removed.agg(F.zeroifnull(F.sum(F.size("removed_lines")))).first()
-    return broadcast_if_small(removed, n_removed)
+    (n_values,) = removed.agg(F.zeroifnull(F.sum(1 + F.size("removed_lines")))).first()
+    return broadcast_if_small(removed, n_values)
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
@@ -132,13 +133,14 @@ def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFram
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
         .withColumn("hash", hashed)
         .where(contends | (F.col("start") == 1))
-        .select("line_id", "ceiling", F.when(contends, F.col("hash")).alias("hash"))
+        .select("line_id", "ceiling", "hash")
     )
     if not thinned:
         shingles = shingles.distinct()
     names = [f"bin_{number}" for number in range(bins)]
-    minima = shingles.groupBy("line_id", "ceiling").agg(
-        *(F.min(F.col("hash").bitwiseXOR(n * value_range)).alias(names[n]) for n in range(bins))
+    minima = shingles.groupBy("line_id").agg(
+        F.max("ceiling").alias("ceiling"),
+        *(F.min(F.col("hash").bitwiseXOR(n * value_range)).alias(names[n]) for n in range(bins)),
     )
     # The bins of a band lie far apart, so that they do not borrow from each other.
     buckets = [F.xxhash64(F.lit(n), *names[n :: likeness.bands]) for n in range(likeness.bands)]
@@ -174,16 +176,17 @@ def _components(
 
 def _within(likeness: Likeness, differing: Column, both_sizes: Column) -> Column:
     """Whether two sets are alike, from their summed sizes and the shingles that only one has."""
-    return (both_sizes - differing) / (both_sizes + differing) >= likeness.threshold
+    shared, union = Fraction(likeness.threshold).limit_denominator(10**6).as_integer_ratio()
+    return differing.cast("long") * (union + shared) <= both_sizes.cast("long") * (union - shared)
 
 
-def _shingle_set(line: str, size: int) -> Column:
+def _shingles(line: str, size: int) -> Column:
     def shingles(units: Column) -> Column:
         last_start = F.greatest(F.length(units) - 4 * size + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last_start, F.lit(4))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 4 * size)))
 
-    return F.array_distinct(_once(F.encode(line, "UTF-32"), shingles))
+    return _once(F.encode(line, "UTF-32"), shingles)
 
 
 def _with_deviations(spokes: DataFrame, distinct: DataFrame, size: int) -> DataFrame:
@@ -193,13 +196,15 @@ def _with_deviations(spokes: DataFrame, distinct: DataFrame, size: int) -> DataF
     """
     texts = distinct.select("line_id", "line")
     pairs = lookup(lookup(spokes, texts, "line_id"), texts.toDF("leader", "leading"), "leader")
-    sets = {"own": _shingle_set("line", size), "leaders": _shingle_set("leading", size)}
-    return pairs.withColumns(sets).selectExpr(
+    shingled = pairs.withColumns({name: _shingles(name, size) for name in ("line", "leading")})
+    added, missing = F.array_except("line", "leading"), F.array_except("leading", "line")
+    sized = {"added": added, "missing": missing, "n": F.size(F.array_distinct("line"))}
+    return shingled.withColumns(sized).selectExpr(
         "leader",
         "line_id",
-        "size(own) AS n",
-        "size(leaders) AS leader_n",
-        "array_except(own, leaders) || array_except(leaders, own) AS deviations",
+        "n",
+        "n - size(added) + size(missing) AS leader_n",
+        "added || missing AS deviations",
     )
 
 

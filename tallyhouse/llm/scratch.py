@@ -49,11 +49,10 @@ def lasting(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
-def broadcast_if_small(numbers: DataFrame, n_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(numbers: DataFrame, n_values: int | None = None) -> DataFrame:
     """Hint a stored table of numbers for broadcast if it holds at most a million of them."""
-    n_rows = numbers.count() if n_rows is None else n_rows
-    small = n_rows * len(numbers.columns) <= _BROADCAST_VALUES
-    return F.broadcast(numbers) if small else numbers
+    n_values = numbers.count() * len(numbers.columns) if n_values is None else n_values
+    return F.broadcast(numbers) if n_values <= _BROADCAST_VALUES else numbers
 
 
 @contextmanager

@@ -48,7 +48,7 @@ class DisjointSets:
         unfinished = size
         while True:
             self._forest = forest = forest.select("member", "root")
-            self._for_lookups = broadcast_if_small(forest, size)
+            self._for_lookups = broadcast_if_small(forest, 2 * size)
             if not unfinished:
                 return
             for _ in range(_JUMPS_PER_TABLE):
