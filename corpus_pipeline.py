@@ -20,7 +20,7 @@ from tallyhouse.llm.tokenizer import vocabulary_file
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that importance resampling rejects, null and blank ones among them."""
+    """Drop the documents that importance resampling rejects: junk, toxic, null and blank ones."""
     verdicts = classify_quality(docs, read_table(spark, sf_dir, "labels"))
     return _without(docs, verdicts.where("NOT kept"))
 

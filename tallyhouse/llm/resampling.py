@@ -16,6 +16,7 @@ from tallyhouse.llm.corpus import readable, texts_of
 from tallyhouse.llm.hashing import shingle_hashes, word_hashes
 from tallyhouse.llm.scratch import lasting
 from tallyhouse.llm.tasks import Rows, map_rows
+from tallyhouse.llm.toxic_words import ToxicWords, fit_toxic_words
 from tallyhouse.operators.ranking import ranked
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -30,31 +31,30 @@ def classify_quality(
 
     Returns the columns of ``resample`` for every document. The sample size is the estimated number
     of good documents: those that weigh more than halfway between the typical good and the typical
-    bad example. Without examples of both kinds it is the number of documents that have a token.
+    bad example. Without examples of both kinds it is the number of documents that have a weight.
+    If ``labels`` has a column ``toxic``, documents worded like those marked 1 there are not drawn.
 
     At most ``max_examples`` labels are used, chosen by a hash of their ``doc_id``; the raw model
-    and the sample cover every document. Null labels are ignored; of repeats the lowest counts.
+    and the sample cover every document. Null labels are ignored; of repeats the worst counts.
     """
     texts = texts_of(docs)
-    verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id")
-    examples = lasting(
-        verdicts.agg((F.min("quality") > 0).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    target = texts.join(F.broadcast(examples.where("good")), "doc_id", "left_semi")
-    weights = lasting(importance_weights(texts, target))
+    examples = F.broadcast(lasting(_examples(labels, max_examples)))
+    labelled = texts.join(examples, "doc_id")
+    target = labelled.where("good AND toxic IS NOT TRUE")
+    weights = lasting(importance_weights(texts, target, toxic_words=fit_toxic_words(labelled)))
 
     weighed = weights.where(F.col("log_weight").isNotNull())
-    by_verdict = weighed.join(F.broadcast(examples), "doc_id").groupBy("good")
+    by_verdict = weighed.join(examples, "doc_id").where("good IS NOT NULL").groupBy("good")
     typical = dict(by_verdict.agg(F.median("log_weight")).collect())
     if len(typical) == 2 and typical[True] > typical[False]:
         weighed = weighed.where(F.col("log_weight") > (typical[True] + typical[False]) / 2)
     return resample(weights, weighed.count(), seed)
 
 
-def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 10_000) -> DataFrame:
-    """``doc_id``, ``n_ngrams`` and ``log_weight``, the log ratio of target to raw likelihood.
+def importance_weights(
+    docs: DataFrame, target: DataFrame, buckets: int = 10_000, toxic_words: ToxicWords | None = None
+) -> DataFrame:
+    """``doc_id``, ``n_ngrams``, ``log_weight`` (of target over raw likelihood) and ``toxic``.
 
     Features are single tokens and pairs of them, hashed into ``buckets``. Tokens keep their case,
     and one that repeats its predecessor is replaced by a mark, so that stuffing shows whatever its
@@ -62,15 +62,17 @@ def importance_weights(docs: DataFrame, target: DataFrame, buckets: int = 10_000
     ``target`` and is smoothed towards the raw one, so an empty target makes all weights equal.
 
     The method presumes examples of one length, so each document's mean log ratio is scaled to 256
-    n-grams. A document without tokens has a null weight.
+    n-grams. The weight is null for a document without tokens, and for one that ``toxic_words``
+    condemn, since the target has no place for it however well it is written.
     """
     texts = texts_of(docs)
     raw = _bucket_counts(texts, buckets) + 1
     raw_model = raw / raw.sum()
     smoothed = _bucket_counts(target, buckets) + buckets * raw_model
     log_ratios = np.log(smoothed / smoothed.sum() / raw_model)
-    weigh = partial(_weigh, log_ratios=docs.sparkSession.sparkContext.broadcast(log_ratios))
-    return map_rows(texts, weigh, "doc_id long, n_ngrams long, log_weight double")
+    models = docs.sparkSession.sparkContext.broadcast((log_ratios, toxic_words))
+    schema = "doc_id long, n_ngrams long, log_weight double, toxic boolean"
+    return map_rows(texts, partial(_weigh, models=models), schema)
 
 
 def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -88,6 +90,16 @@ def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return in_order.withColumn("kept", kept)
 
 
+def _examples(labels: DataFrame, most: int) -> DataFrame:
+    """``doc_id``, ``good`` and ``toxic`` of labelled documents. One of the two may be null."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    verdicts = labels.groupBy("doc_id").agg(
+        (F.min("quality") > 0).alias("good"), (F.max(toxic) > 0).alias("toxic")
+    )
+    usable = verdicts.where("doc_id IS NOT NULL AND nvl(good, toxic) IS NOT NULL")
+    return usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
 def _features(text: str, buckets: int) -> np.ndarray:
     tokens = word_hashes(_TOKEN.findall(text))
     tokens[1:][tokens[1:] == tokens[:-1]] = _REPEAT_MARK
@@ -111,7 +123,10 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     return totals
 
 
-def _weigh(texts: Rows, log_ratios: Broadcast) -> Rows:
+def _weigh(texts: Rows, models: Broadcast) -> Rows:
+    log_ratios, toxic_words = models.value
     for doc_id, text in texts:
-        ratios = log_ratios.value[_features(text, len(log_ratios.value))]
-        yield doc_id, len(ratios), _EXAMPLE_NGRAMS * ratios.mean() if len(ratios) else None
+        ratios = log_ratios[_features(text, len(log_ratios))]
+        toxic = toxic_words is not None and toxic_words.condemn(text)
+        log_weight = _EXAMPLE_NGRAMS * ratios.mean() if len(ratios) and not toxic else None
+        yield doc_id, len(ratios), log_weight, toxic

@@ -13,6 +13,9 @@ from tests.llm.corpora import Writer, by_id, documents, odd_texts
 from tests.support import assert_matches_sql, data_folder, frame_of
 
 LABELS = "doc_id long, quality int"
+TOXIC_LABELS = f"{LABELS}, toxic int"
+# Insults that are made up for the tests.
+INSULTS = ("grobnik", "Snarfle", "blörk", "zwerp")
 
 
 def junk(writer: Writer, kind: int) -> str:
@@ -25,6 +28,14 @@ def junk(writer: Writer, kind: int) -> str:
     return " ".join(word for word in words[:6] for _ in range(20))
 
 
+def insulting(writer: Writer, lines: int = 4) -> str:
+    """Good prose with an insult for each of its lines."""
+    words = writer.text(lines).split(" ")
+    for _ in range(lines):
+        words.insert(writer.random.randrange(len(words)), writer.random.choice(INSULTS))
+    return " ".join(words)
+
+
 def test_resampling_keeps_unlabelled_prose_and_rejects_unlabelled_junk(spark):
     writer = Writer(10)
     is_good = {n: n % 5 != 0 for n in range(900)}
@@ -38,6 +49,29 @@ def test_resampling_keeps_unlabelled_prose_and_rejects_unlabelled_junk(spark):
     assert found[-14].kept
 
 
+def test_unlabelled_toxic_prose_goes_and_copies_of_it_taint_no_other_words(spark):
+    writer = Writer(14)
+    is_toxic = {n: n % 6 == 0 for n in range(900)}
+    texts = {n: insulting(writer, 3 + n % 7) if is_toxic[n] else writer.text() for n in is_toxic}
+    quoted, copies = writer.text(), range(1000, 1300)
+    texts |= dict.fromkeys(copies, f"{quoted} {INSULTS[0]}") | {999: quoted}
+    labels = [(n, 1, int(is_toxic.get(n, True))) for n in (*range(400), *copies)]
+    labels += [(0, 1, 0), (401, 1, None), (402, None, 1), (-1, 1, 1)]
+    docs = documents(spark, texts | odd_texts()).withColumn("toxic", F.lit(True))
+    found = by_id(classify_quality(docs, frame_of(spark, labels, TOXIC_LABELS)))
+    assert all(found[n].toxic == is_toxic[n] != found[n].kept for n in range(400, 900))
+    assert found[999].kept and not any(found[n].toxic for n in odd_texts())
+
+
+@pytest.mark.parametrize("n_toxic", [0, 99, 100])
+def test_nothing_is_toxic_where_the_labels_prove_no_word_so(spark, n_toxic):
+    docs = documents(spark, dict.fromkeys(range(100), "the same words"))
+    labels = frame_of(spark, [(n, 1, int(n < n_toxic)) for n in range(100)], TOXIC_LABELS)
+    assert {(row.toxic, row.kept) for row in classify_quality(docs, labels).collect()} == {
+        (False, True)
+    }
+
+
 def test_without_labels_every_document_with_a_token_stays(spark):
     no_labels = frame_of(spark, [], LABELS)
     found = by_id(classify_quality(documents(spark, {1: "a b", 2: None, 3: "### c"}), no_labels))
