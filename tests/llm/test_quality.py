@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm import quality_rules as rules
+from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.resampling import classify_quality, resample
 from tests.llm.corpora import Writer, by_id, documents, odd_texts
 from tests.support import assert_matches_sql, data_folder, frame_of
@@ -72,6 +73,16 @@ def test_nothing_is_toxic_where_the_labels_prove_no_word_so(spark, n_toxic):
     }
 
 
+def test_held_out_sample_documents_are_kept_if_clean_and_rejected_if_not(spark):
+    docs, labels = (read_table(spark, data_folder("sf0.1"), x) for x in ("documents", "labels"))
+    is_held_out = F.pmod(F.hash("doc_id"), F.lit(4)) == 0
+    verdicts = classify_quality(docs, labels.where(~is_held_out)).select("doc_id", "kept")
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
+    held_out = verdicts.join(labels.where(is_held_out), "doc_id").groupBy(kind)
+    kept = dict(held_out.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept["clean"] >= 0.995 and kept["junk"] <= 0.05 and kept["toxic"] <= 0.15, kept
+
+
 def test_without_labels_every_document_with_a_token_stays(spark):
     no_labels = frame_of(spark, [], LABELS)
     found = by_id(classify_quality(documents(spark, {1: "a b", 2: None, 3: "### c"}), no_labels))
