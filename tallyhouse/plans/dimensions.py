@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.market import EXPORT_DATE, Market, RawMarket, open_market
@@ -57,18 +57,27 @@ def merge_customers(warehouse: Warehouse, snapshots: DataFrame) -> None:
         return
     current = warehouse.read(DIM_CUSTOMER.name, [True])
     versions = dimensions.customer_versions(current, snapshots)
-    changes = written(versions.where("customer_key IS NULL OR NOT is_current"))
-    changed, closed = changes.agg(F.count("*"), F.count("customer_key")).first()
-    if closed:
+    counts = Observation()
+    changes = written(
+        versions.where("customer_key IS NULL OR NOT is_current").observe(
+            counts, F.count("*").alias("changed"), F.count("customer_key").alias("closed")
+        )
+    )
+    if counts.get["closed"]:
         staying = current.join(changes, "customer_id", "anti")
         save(warehouse, DIM_CUSTOMER, changes.unionByName(staying), replacing=[True])
-    elif changed:
+    elif counts.get["changed"]:
         save(warehouse, DIM_CUSTOMER, changes, replacing=())
 
 
 def merge_customer_exports(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Merge and publish the snapshots of several exports one by one, oldest first."""
-    for (day,) in sorted(snapshots.select("valid_from").distinct().collect()):
+    """Merge and publish the snapshots of several exports one by one, oldest first.
+
+    They are computed once and stored by date, so that each merge reads only its own export.
+    """
+    seen, days = Observation(), F.collect_set("valid_from").alias("days")
+    snapshots = written(snapshots.observe(seen, days), partition_by="valid_from")
+    for day in sorted(seen.get["days"]):
         with warehouse.transaction():
             merge_customers(warehouse, snapshots.where(F.col("valid_from") == day))
 

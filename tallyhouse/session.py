@@ -76,14 +76,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, as a Parquet table: slower to make, but better to join to many times.
 
-    Readers skip the columns that they do not need, and Spark knows the table's true size.
+    Readers skip the columns that they do not need, and Spark knows the table's true size. With
+    ``partition_by``, which becomes the last column, a filter on it also skips files.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
