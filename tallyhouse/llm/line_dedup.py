@@ -17,7 +17,7 @@ from tallyhouse.llm.union_find import DisjointSets
 from tallyhouse.operators.joins import lookup
 
 _HASH_BITS = 31
-_CONTENDERS_PER_BIN = 2.5
+_CONTENDERS_PER_BIN = 8
 _SMALL_GROUP = 16
 _LINES_PER_BLOCK = 512
 
@@ -116,7 +116,8 @@ def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFram
 
     Taking the minimum after XOR with the bin's number makes an empty bin borrow from its nearest
     neighbour. In a long line only low hashes can win, so a ``thinned`` run drops the others before
-    it aggregates. A line that mostly repeats itself then fills few bins, and is marked ``sparse``.
+    it aggregates. That changes nothing if every bin keeps a contender. Any other line, such as one
+    that repeats itself, is marked ``sparse`` and must be signed again from all its shingles.
     """
     bins = likeness.bands * likeness.rows
     value_range = 1 << _HASH_BITS - (bins - 1).bit_length()
@@ -144,8 +145,8 @@ def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFram
     )
     # The bins of a band lie far apart, so that they do not borrow from each other.
     buckets = [F.xxhash64(F.lit(n), *names[n :: likeness.bands]) for n in range(likeness.bands)]
-    filled = F.expr(" + ".join(f"if({name} < {value_range}, 1, 0)" for name in names))
-    sparse = (F.col("ceiling") < value_range) & (2 * filled < bins)
+    lacks_contender = F.array_max(F.array(*names)) >= F.col("ceiling")
+    sparse = (F.col("ceiling") < value_range) & lacks_contender
     return minima.select("line_id", F.array(*buckets).alias("buckets"), sparse.alias("sparse"))
 
 

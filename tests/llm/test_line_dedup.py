@@ -62,5 +62,22 @@ def test_recall_near_the_threshold_and_nothing_below_it(spark):
     assert all(scores[number] >= 0.8 for number in removed)
 
 
+def test_recall_among_lines_of_unequal_length(spark):
+    writer = Writer(8)
+    originals = [writer.line(35 + number % 30) for number in range(600)]
+    pairs = [(line, " ".join([line] * (2 + n % 3))) for n, line in enumerate(originals)]
+    assert min(similarity(*map(shingles, pair)) for pair in pairs) >= 0.9
+    texts = {number: "\n".join(pair) for number, pair in enumerate(pairs)}
+    assert find_repeated_lines(documents(spark, texts)).count() == len(pairs)
+
+
+def test_equal_shingles_agree_in_every_bin_at_any_length(spark):
+    writer = Writer(9)
+    phrases = [writer.line(5 + number % 150) for number in range(600)]
+    texts = {n: f"{phrase * 2}\n{phrase * (3 + n % 4)}" for n, phrase in enumerate(phrases)}
+    one_band = Likeness(bands=1, rows=32)
+    assert find_repeated_lines(documents(spark, texts), one_band).count() == len(texts)
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, {})).collect() == []
