@@ -30,8 +30,9 @@ class Matching:
 
     Words are runs of letters and digits in lower case. A shingle of ``shingle_words`` words weighs
     as much as it has characters, so that runs of short, common words count for little. A window
-    matches if its fingerprint is within ``radius`` bits of the item's and their weighted Jaccard
-    similarity reaches ``threshold``.
+    matches if its weighted Jaccard similarity to the item reaches ``threshold``. Windows whose
+    fingerprint is within ``radius`` bits of the item's are verified first, and the others only if
+    they share enough shingles to do as well. The result is therefore the same at any radius.
 
     Items of fewer than ``item_words`` words occur by chance and are not sought. Each line of an
     item with ``line_words`` or more is also sought alone, since other steps remove single lines.
@@ -58,7 +59,7 @@ def find_benchmark_items(
     out, and repeated documents or items count once. Of equally good windows the first is named.
 
     The corpus is never shuffled. The benchmark is indexed and broadcast in parts of about
-    ``part_chars`` characters, at some ten bytes for each, and the corpus is read once per part.
+    ``part_chars`` characters, at tens of bytes for each, and the corpus is read once per part.
     """
     spark, texts, scans = docs.sparkSession, texts_of(docs), []
     for passages in _benchmark_parts(benchmark, matching, part_chars):
@@ -114,6 +115,34 @@ def _passages(item_id: int, text: str, matching: Matching) -> Iterator[_Passage]
             yield _Passage(item_id, shingles)
 
 
+class _Overlaps:
+    """Which passages of one size hold each shingle, to bound a window's similarity to each."""
+
+    def __init__(self, passages: Sequence[_Passage]):
+        vocabularies = [np.unique(each.shingles.hashes) for each in passages]
+        self._vocabulary = Postings(np.concatenate(vocabularies))
+        self._numbers = np.arange(len(passages)).repeat([len(v) for v in vocabularies])
+        self._totals = np.array([each.shingles.weights.sum() for each in passages])
+
+    def bounds(
+        self, text: _Shingles, starts: np.ndarray, width: int, threshold: float
+    ) -> dict[tuple[int, int], float]:
+        """The most that each (window number, passage number) can score, from ``threshold`` up."""
+        covered = np.unique(starts[:, None] + np.arange(width))
+        firsts, weights = np.searchsorted(covered, starts), text.weights[covered]
+        places, entries = self._vocabulary.find(text.hashes[covered])
+        numbers, window_totals = self._numbers[entries], _window_sums(weights, width)[firsts]
+        in_windows, found = np.bincount(numbers, weights[places], len(self._totals)), {}
+        for number in np.flatnonzero(in_windows / self._totals >= threshold).tolist():
+            known, shared = places[numbers == number], np.zeros_like(weights)
+            shared[known] = weights[known]
+            common = np.minimum(_window_sums(shared, width)[firsts], self._totals[number])
+            most = common / (window_totals + self._totals[number] - common)
+            for asked in np.flatnonzero(most >= threshold).tolist():
+                found[asked, number] = most[asked]
+        return found
+
+
 class _PassageIndex:
     """A Hamming index for each size of passage, and which shingles occur in passages of a size."""
 
@@ -128,21 +157,33 @@ class _PassageIndex:
             self._indexes[size] = HammingIndex(np.concatenate(whole), matching.radius)
             lightest.append(min(each.shingles.weights.sum() for each in alike))
             vocabularies.append(np.unique([each.shingles.hashes for each in alike]))
+        self._overlaps = {size: _Overlaps(alike) for size, alike in self._by_size.items()}
         self._lightest = np.array(lightest)
         self._vocabulary = Postings(np.concatenate(vocabularies))
         self._size_numbers = np.arange(len(self._sizes)).repeat([len(v) for v in vocabularies])
 
     def search(self, text: _Shingles) -> Iterator[tuple[int, int, int, int, float]]:
-        """Each match as item id, first shingle, number of shingles, distance and similarity."""
+        """Matches as item id, first shingle, number of shingles, distance and similarity.
+
+        A match is left out only if a better one of the same item came before it.
+        """
+        threshold = self.matching.threshold
+        best = defaultdict(lambda: threshold)
         for size, starts in self._possible_windows(text):
-            width = min(size, len(text.hashes))
+            width, index = min(size, len(text.hashes)), self._indexes[size]
             fingerprints = window_fingerprints(*text, starts, width)
-            for asked, number, distance in self._indexes[size].search(fingerprints):
+            near = {(asked, number) for asked, number, _ in index.search(fingerprints)}
+            bounds = self._overlaps[size].bounds(text, starts, width, threshold)
+            for asked, number in sorted(bounds, key=lambda pair: pair not in near):
                 start, passage = int(starts[asked]), self._by_size[size][number]
+                if bounds[asked, number] < best[passage.item_id]:
+                    continue
                 window, item = text.bag(start, start + width), passage.shingles.bag()
                 common = (window & item).total()
                 similarity = common / (window.total() + item.total() - common)
-                if similarity >= self.matching.threshold:
+                if similarity >= best[passage.item_id]:
+                    best[passage.item_id] = similarity
+                    distance = index.distance(fingerprints[asked], number)
                     yield passage.item_id, start, width, distance, similarity
 
     def _possible_windows(self, text: _Shingles) -> Iterator[tuple[int, np.ndarray]]:

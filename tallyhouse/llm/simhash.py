@@ -64,6 +64,10 @@ class HammingIndex:
             found.update(zip(*(column[near].tolist() for column in (asked, numbers, distances))))
         return sorted(found)
 
+    def distance(self, query: np.uint64, number: int) -> int:
+        """In how many bits ``query`` differs from the fingerprint with this number."""
+        return int(query ^ self._fingerprints[number]).bit_count()
+
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

@@ -36,11 +36,10 @@ def described(words: list[str]) -> tuple[Counter, np.ndarray]:
 
 def best_similarity(text: str, item: str) -> float:
     words, sought = (re.findall(r"\w+", each.lower()) for each in (text, item))
-    (item_bag, item_bits), best = described(sought), 0.0
+    (item_bag, _), best = described(sought), 0.0
     for start in range(max(len(words) - len(sought), 0) + 1):
-        bag, bits = described(words[start : start + len(sought)])
-        if (bits != item_bits).sum() <= Matching().radius:
-            best = max(best, (bag & item_bag).total() / (bag | item_bag).total())
+        bag, _ = described(words[start : start + len(sought)])
+        best = max(best, (bag & item_bag).total() / (bag | item_bag).total())
     return best
 
 
@@ -61,6 +60,24 @@ def test_equals_fingerprinting_and_verifying_every_window(spark):
     assert 16 < len(found) < 48
 
 
+def test_edited_items_are_found_however_far_their_fingerprints_moved(spark):
+    # Items and edits are made up for the test.
+    writer = Writer(8)
+    items = {n: writer.line(30 + n % 20) for n in range(300)}
+    texts = {n: f"{writer.line(3)} {writer.edited(items[n], 2 + n % 3)} end" for n in items}
+    scores = {(n, n): best_similarity(texts[n], items[n]) for n in items}
+    expected = {pair: score for pair, score in scores.items() if score >= 0.6}
+    benchmark = frame_of(spark, items.items(), ITEMS)
+    found = find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert len(found) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
+    assert max(row.distance for row in found) > Matching().radius
+    for row in found:
+        window = re.findall(r"\w+", texts[row.doc_id])[row.first_word :][: row.n_words]
+        sought = re.findall(r"\w+", items[row.item_id])
+        assert row.distance == (described(window)[1] != described(sought)[1]).sum()
+
+
 def test_finds_planted_items_and_leaves_clean_documents_alone(spark):
     writer = Writer(6)
     question, answer = writer.line(20), writer.line(16)
