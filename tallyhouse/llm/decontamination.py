@@ -36,6 +36,8 @@ class Matching:
 
     Items of fewer than ``item_words`` words occur by chance and are not sought. Each line of an
     item with ``line_words`` or more is also sought alone, since other steps remove single lines.
+    What they leave is sought like an item: the first and last line together, with and without the
+    shorter lines between them.
     """
 
     shingle_words: int = 3
@@ -110,11 +112,23 @@ def _benchmark_parts(
 
 def _passages(item_id: int, text: str, matching: Matching) -> Iterator[_Passage]:
     fewest_words = dict.fromkeys(text.split("\n"), matching.line_words)
-    for passage, fewest in {**fewest_words, text: matching.item_words}.items():
+    fewest_words |= dict.fromkeys([*_remnants(text, matching), text], matching.item_words)
+    for passage, fewest in fewest_words.items():
         if shingles := _Shingles.of(passage, matching.shingle_words, fewest):
             yield _Passage(item_id, shingles)
 
 
+def _remnants(text: str, matching: Matching) -> list[str]:
+    """An item without its inner lines, and without the long ones among them."""
+    n_words = {line: len(hashed_words(line.lower())[0]) for line in text.split("\n")}
+    lines = [line for line in text.split("\n") if n_words[line]]
+    if len(lines) < 3:
+        return []
+    first, *inner, last = lines
+    short = [line for line in inner if n_words[line] < matching.line_words]
+    return ["\n".join([first, *kept, last]) for kept in ([], short)]
+
+
 class _Overlaps:
     """Which passages of one size hold each shingle, to bound a window's similarity to each."""
 

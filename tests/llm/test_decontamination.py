@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.llm.decontamination import Matching, find_benchmark_items
 from tallyhouse.llm.hashing import hashed_words, shingle_hashes
+from tallyhouse.llm.line_dedup import remove_similar_lines
 from tallyhouse.llm.simhash import HammingIndex
 from tests.llm.corpora import Writer, by_id, documents, odd_texts
 from tests.support import frame_of
@@ -97,6 +98,22 @@ def test_finds_planted_items_and_leaves_clean_documents_alone(spark):
     assert found[5].first_word == 16_000
 
 
+def test_finds_the_short_lines_that_line_removal_leaves_of_an_item(spark):
+    writer = Writer(9)
+    first, long, short, last = (writer.line(words) for words in (9, 40, 10, 8))
+    item = f"{first}\n{long}\n{short}\n{last}"
+    planted = {2: item, 3: item, 4: first}
+    texts = {n: f"{writer.line(20)} {text} {writer.line(20)}" for n, text in planted.items()}
+    docs = remove_similar_lines(documents(spark, texts | {1: long}))
+    assert [by_id(docs)[n].n_removed for n in (2, 3)] == [1, 2]
+    found = by_id(find_benchmark_items(docs, frame_of(spark, [(9, f"{item}\n")], ITEMS)))
+    assert {n: (row.n_words, row.similarity) for n, row in found.items()} == {
+        1: (40, 1.0),
+        2: (27, 1.0),
+        3: (17, 1.0),
+    }
+
+
 def test_no_documents_or_no_items(spark):
     item = Writer(7).line(20)
     for texts, items in (({}, [(1, item)]), ({1: item}, [])):
