@@ -4,6 +4,9 @@ Each comment starts in a topic named after its rarest shared word. Then, pass by
 votes for the topics that use it more than chance would, comments follow their words' votes, and
 topics that draw much the same votes merge. The model is a table of topics and words, so neither
 the vocabulary nor the number of topics has a limit.
+
+A comment's current topic gets the votes of all its words. Any other topic gets a word's vote only
+as one of that word's three strongest, or a common word would pair all comments with all topics.
 """
 
 from collections.abc import Sequence
@@ -109,11 +112,14 @@ def _strongest(votes: DataFrame, per: str, count: int) -> DataFrame:
 
 def _reassigned(assigned: DataFrame, count: int) -> DataFrame:
     """One pass: each comment goes to the topic with the most votes, or to what that merges into."""
-    votes = _strongest(_votes(assigned, count), "word", _TOPICS_PER_WORD)
+    votes, mentions = written(_votes(assigned, count)), _mentions(assigned)
     # Decimal sums do not depend on the order of their terms, so ties fall alike in every run.
-    ballots = votes.selectExpr("word", "(size, seed) AS choice", "vote::decimal(28, 9) AS vote")
+    ballot = ("word", "(size, seed) AS choice", "vote::decimal(28, 9) AS vote")
+    strongest = _strongest(votes, "word", _TOPICS_PER_WORD).selectExpr(*ballot)
+    to_leave = lookup(mentions, strongest, "word", "inner").where("seed != choice.seed")
+    to_stay = lookup(mentions, votes.selectExpr("seed", *ballot), ["seed", "word"], "inner")
     scores = written(
-        lookup(_mentions(assigned), ballots, "word", "inner")
+        to_stay.unionByName(to_leave)
         .groupBy("comment_no", "seed", "choice")
         .agg(F.sum("vote").alias("vote"))
     )

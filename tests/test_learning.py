@@ -313,6 +313,17 @@ def test_rare_themes_get_their_own_topics_among_thousands_of_words(spark):
     assert all(set(row.topic_terms.split(", ")) <= set(themes[row.theme]) for row in found)
 
 
+def test_a_theme_survives_when_each_of_its_words_has_three_stronger_topics(spark):
+    # Comments made up for the test.
+    theme = ["parcel", "lid", "glass", "money", "bank", "courier"]
+    others = [f"{word} {word}{ending}" for word in theme for ending in "xyz"]
+    comments = [(True, " ".join(theme))] * 10 + [(False, text) for text in others] * 12
+    found = with_topics(frame_of(spark, comments, "in_theme boolean, text string"), "text")
+    (topic,) = found.where("in_theme").distinct().collect()
+    assert topic.topic_comments == 10
+    assert set(topic.topic_terms.split(", ")) == set(theme)
+
+
 @pytest.mark.parametrize("comments", [["late"], ["?!", "🙂"], 3 * ["late parcel"], ["late", "torn"]])
 def test_too_few_or_too_alike_comments_still_get_a_topic(spark, tmp_path, comments):
     reviews = [
