@@ -4,21 +4,27 @@ Most results hold counts and checksums in place of texts and token ids, which ma
 enough to keep and to compare from one run to the next.
 """
 
+from hashlib import sha256
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrow_shards, chat, packing, quality_rules
-from tallyhouse.llm.corpus import read_table, texts_of
+from tallyhouse.llm.corpus import read_table, readable, texts_of
 from tallyhouse.llm.decontamination import find_benchmark_items
 from tallyhouse.llm.jaccard_join import similar_groups
 from tallyhouse.llm.line_dedup import remove_similar_lines
 from tallyhouse.llm.resampling import classify_quality
+from tallyhouse.llm.scratch import broadcast_if_small, lasting
 from tallyhouse.llm.substring_dedup import remove_repeats
+from tallyhouse.llm.tasks import Rows, map_rows
 from tallyhouse.llm.tokenizer import vocabulary_file
 from tallyhouse.session import scratch_folder
 
 SHARD_VOCABULARY, SHARD_END_ID = "byte_bpe_50k.json", 0
 PACKING_VOCABULARY, PACKING_END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+_GATHERED_BYTES = 1_000_000
 
 # The measurements and the base verdict of ``rule_verdicts``, stated a second time for DuckDB.
 BASE_MEASUREMENTS_SQL = r"""
@@ -134,20 +140,42 @@ def rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text as read back from that."""
+    """Format conversations, and digest the turns and the trained text as read back from that.
+
+    Spark's SHA-256 needs its whole input in one row. A conversation of more than a megabyte is
+    therefore hashed part by part instead, with the same result.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    n_bytes = F.octet_length(readable("role")) + F.octet_length(readable("text")) + 2
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(n_bytes).alias("n_bytes"))
+    long_ids = lasting(sizes.where(F.col("n_bytes") > _GATHERED_BYTES).select("long_id"))
+    if long_ids.isEmpty():
+        return _gathered_digests(_read_back(turns))
+    long_ids, is_long = broadcast_if_small(long_ids), F.expr("conv_id <=> long_id")
+    short, long = (_read_back(turns.join(long_ids, is_long, how)) for how in ("anti", "semi"))
+    return _gathered_digests(short).unionByName(_streamed_digests(long))
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """What was ``said`` and what is ``trained`` on in each formatted part, and its counts."""
     formatted = F.col("formatted")
     parts = chat.format_conversations(turns).withColumn("turns", chat.read_turns(formatted))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = F.struct(
+    return parts.select(
+        "conv_id",
         "part",
         F.array_join(lines, "").alias("said"),
         chat.read_loss_text(formatted, F.col("loss_spans")).alias("trained"),
+        F.size("turns").alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
+        "n_blocks",
     )
+
+
+def _gathered_digests(parts: DataFrame) -> DataFrame:
     whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sum("n_blocks").alias("n_blocks"),
+        F.sort_array(F.collect_list(F.struct("part", "said", "trained"))).alias("parts"),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_blocks")),
     )
     trained = F.array_join("parts.trained", "")
     return whole.select(
@@ -161,6 +189,25 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _streamed_digests(parts: DataFrame) -> DataFrame:
+    schema = (
+        f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, turns_sha256 string, "
+        "loss_sha256 string, loss_chars long, n_turns long, formatted_chars long, n_blocks long"
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order, _digest_parts, schema)
+
+
+def _digest_parts(parts: Rows) -> Rows:
+    for conv_id, own in groupby(parts, key=lambda part: part[0]):
+        turns_hash, loss_hash, totals = sha256(), sha256(), [0, 0, 0, 0]
+        for _, _, said, trained, *counts in own:
+            turns_hash.update(said.encode())
+            loss_hash.update(trained.encode())
+            totals = [total + n for total, n in zip(totals, (len(trained), *counts))]
+        yield conv_id, turns_hash.hexdigest(), loss_hash.hexdigest(), *totals
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return quality_rules.write_ledger(docs, scratch_folder(spark, "ledger"))

@@ -59,6 +59,33 @@ def test_odd_conversations_are_read_back_exactly(spark):
     assert not any(word in final_plan(digests) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_long_conversations_are_digested_without_being_gathered(spark, monkeypatch):
+    # Turns made up for the test. The guard stands in for a row that outgrows a task's memory.
+    def guarded_sha2(text, bits, sha2=F.sha2):
+        too_long = F.octet_length(text) > 1_000_000
+        return F.when(too_long, F.raise_error("row too long")).otherwise(sha2(text, bits))
+
+    roles = ["user", "assistant"]
+    rows = [
+        (conv_id, turn, roles[turn % 2], f"{turn} {FRAGMENTS[turn % 12]} {'é' * 150}")
+        for conv_id, n_turns in ((1, 5000), (None, 4000), (2, 3))
+        for turn in range(n_turns)
+    ]
+    table, expected = frame_of(spark, rows, TURNS), set()
+    parts = format_conversations(table).collect()
+    for conv_id in (1, None, 2):
+        own = [row[2:] for row in rows if row[0] == conv_id]
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (said, trained)]
+        n_chars = sum(len(part.formatted) for part in parts if part.conv_id == conv_id)
+        expected.add((conv_id, len(own), digests[0], len(trained), digests[1], n_chars, len(own)))
+
+    monkeypatch.setattr(F, "sha2", guarded_sha2)
+    found = rows_of(conversation_digests(table))
+    assert len(found) == 3 and set(found) == expected
+
+
 def test_another_template(spark):
     template = Template("<|start|>", "<|text|>", "<|more|>", "<|end|>")
     turns = frame_of(spark, [(1, 0, "user", "<|end|> [INST]")], TURNS)
