@@ -10,7 +10,10 @@ from tallyhouse.model.cleaning import REVIEWS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
+from tallyhouse.plans.increments import Increment
+from tallyhouse.session import from_records, written
 from tallyhouse.sources.raw import parquet_source
+from tallyhouse.sources.tables import Table, merge, synchronise
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame_of, rows_of, settings, write_tables
 
@@ -18,6 +21,7 @@ DAY = date(2020, 1, 1)
 ROWS = 2000
 WIDTH = 1000
 PAYLOAD = ROWS * WIDTH
+NOTES = Table("notes", ("order_id",))
 
 
 def filler(seed: int) -> str:
@@ -25,6 +29,11 @@ def filler(seed: int) -> str:
     return random.Random(seed).randbytes(WIDTH // 2).hex()
 
 
+def notes(spark, texts: dict):
+    """A stored table with a text per order."""
+    return written(from_records(spark, list(texts.items()), "order_id string, text string"))
+
+
 @contextmanager
 def shuffling_less_than(spark, limit: float) -> Iterator[None]:
     """Fail if the block's shuffle files reach ``limit`` bytes when no table counts as small."""
@@ -66,3 +75,13 @@ def test_a_crowded_sieve_changes_no_choice_among_copies(spark, monkeypatch):
     for keep in ("first", "last"):
         found = one_per_key_in_place(rows, keys, keep)
         assert_same_rows(found.collect(), one_per_key(rows, keys, keep).collect())
+
+
+def test_an_increment_shuffles_only_the_orders_that_it_touches(spark):
+    texts, warehouse = {f"o{n}": filler(n) for n in range(ROWS)}, Warehouse.scratch(spark)
+    merge(warehouse, NOTES, notes(spark, texts))
+    latest = notes(spark, texts | {"o7": "changed"})
+    increment = Increment(notes(spark, {"o7": ""}).select("order_id"))
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        synchronise(warehouse, NOTES, increment.orders, increment.of(latest))
+    assert dict(warehouse.read(NOTES.name).collect()) == texts | {"o7": "changed"}
