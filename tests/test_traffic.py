@@ -34,6 +34,12 @@ def notes(spark, texts: dict):
     return written(from_records(spark, list(texts.items()), "order_id string, text string"))
 
 
+def bytes_in(folder) -> int:
+    """The size of the data files anywhere below a local folder."""
+    files = Path(str(folder).removeprefix("file:")).rglob("part-*")
+    return sum(file.stat().st_size for file in files)
+
+
 @contextmanager
 def shuffling_less_than(spark, limit: float) -> Iterator[None]:
     """Fail if the block's shuffle files reach ``limit`` bytes when no table counts as small."""
@@ -85,3 +91,10 @@ def test_an_increment_shuffles_only_the_orders_that_it_touches(spark):
     with shuffling_less_than(spark, PAYLOAD / 10):
         synchronise(warehouse, NOTES, increment.orders, increment.of(latest))
     assert dict(warehouse.read(NOTES.name).collect()) == texts | {"o7": "changed"}
+
+
+def test_stored_tables_shrink_random_ids(spark, tmp_path):
+    rows = notes(spark, {f"o{n}": filler(n) for n in range(ROWS)})
+    Warehouse(spark, tmp_path).replace(NOTES.name, rows)
+    for folder in (tmp_path, rows.inputFiles()[0].rpartition("/")[0]):
+        assert 0 < bytes_in(folder) < 0.6 * PAYLOAD
