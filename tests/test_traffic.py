@@ -6,7 +6,7 @@ from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
-from tallyhouse.model.cleaning import REVIEWS
+from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
@@ -29,6 +29,11 @@ def filler(seed: int) -> str:
     return random.Random(seed).randbytes(WIDTH // 2).hex()
 
 
+def wide_items(count: int = ROWS) -> list[dict]:
+    """Items with a long product id, each of another order."""
+    return [{"order_id": f"o{n}", "product_id": filler(n), "price": "1"} for n in range(count)]
+
+
 def notes(spark, texts: dict):
     """A stored table with a text per order."""
     return written(from_records(spark, list(texts.items()), "order_id string, text string"))
@@ -98,3 +103,11 @@ def test_stored_tables_shrink_random_ids(spark, tmp_path):
     Warehouse(spark, tmp_path).replace(NOTES.name, rows)
     for folder in (tmp_path, rows.inputFiles()[0].rpartition("/")[0]):
         assert 0 < bytes_in(folder) < 0.6 * PAYLOAD
+
+
+def test_raw_items_reach_a_load_without_a_shuffle_of_their_own(spark, tmp_path):
+    items = [*wide_items(), {"order_id": "o0", "product_id": "later copy", "price": "2"}]
+    raw = parquet_source(spark, write_tables(tmp_path, raw_order_items=items))(ITEMS.source)
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        cleaned = dict(ITEMS.clean(raw).select("order_id", "product_id").collect())
+    assert cleaned == {f"o{n}": filler(n) for n in range(ROWS)}
