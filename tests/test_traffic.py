@@ -10,9 +10,12 @@ from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
+from tallyhouse.plans.extract import extract
 from tallyhouse.plans.increments import Increment
 from tallyhouse.session import from_records, written
+from tallyhouse.sources.exports import csv_source
 from tallyhouse.sources.raw import parquet_source
+from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.tables import Table, merge, synchronise
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame_of, rows_of, settings, write_tables
@@ -111,3 +114,13 @@ def test_raw_items_reach_a_load_without_a_shuffle_of_their_own(spark, tmp_path):
     with shuffling_less_than(spark, PAYLOAD / 10):
         cleaned = dict(ITEMS.clean(raw).select("order_id", "product_id").collect())
     assert cleaned == {f"o{n}": filler(n) for n in range(ROWS)}
+
+
+def test_an_unnumbered_export_with_refused_records_is_staged_in_one_write(spark, tmp_path):
+    # The last record is given a field too many on purpose.
+    records = [",".join(EXPORT_COLUMNS["raw_sellers"]), "s1,1,a,AV", "s2,2,b,AV,x"]
+    (tmp_path / "raw_sellers.csv").write_text("\n".join(records))
+    warehouse = Warehouse.scratch(spark)
+    (record,) = extract(warehouse, csv_source(spark, str(tmp_path)), DAY, ["raw_sellers"])
+    assert (record.rows_loaded, record.rows_quarantined) == (1, 1)
+    assert warehouse.unused_folders() == []
