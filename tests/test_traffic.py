@@ -16,7 +16,7 @@ from tallyhouse.session import from_records, written
 from tallyhouse.sources.exports import csv_source
 from tallyhouse.sources.raw import parquet_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
-from tallyhouse.sources.tables import Table, merge, synchronise
+from tallyhouse.sources.tables import Table, audited_merge, merge, synchronise, with_outcomes
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame_of, rows_of, settings, write_tables
 
@@ -124,3 +124,15 @@ def test_an_unnumbered_export_with_refused_records_is_staged_in_one_write(spark,
     (record,) = extract(warehouse, csv_source(spark, str(tmp_path)), DAY, ["raw_sellers"])
     assert (record.rows_loaded, record.rows_quarantined) == (1, 1)
     assert warehouse.unused_folders() == []
+
+
+def test_outcomes_are_added_without_shuffling_unchanged_rows(spark):
+    warehouse = Warehouse.scratch(spark)
+    merge(warehouse, NOTES, notes(spark, {f"o{n}": filler(n) for n in range(ROWS)}))
+    sent = {f"o{n}": filler(n) for n in range(1, ROWS + 1)} | {"o7": "changed"}
+    changes = audited_merge(warehouse, NOTES, notes(spark, sent))
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        rows = with_outcomes(warehouse.read(NOTES.name), changes, NOTES).collect()
+    assert len(rows) == ROWS + 1
+    outcomes = {row.order_id: row.outcome for row in rows if row.outcome != "unchanged"}
+    assert outcomes == {"o0": "kept", "o7": "updated", f"o{ROWS}": "inserted"}
