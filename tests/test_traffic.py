@@ -13,7 +13,7 @@ from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_row
 from tallyhouse.plans.extract import extract
 from tallyhouse.plans.increments import Increment
 from tallyhouse.session import from_records, written
-from tallyhouse.sources.exports import csv_source
+from tallyhouse.sources.exports import csv_source, read_export, write_export
 from tallyhouse.sources.raw import parquet_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.tables import Table, audited_merge, merge, synchronise, with_outcomes
@@ -136,3 +136,13 @@ def test_outcomes_are_added_without_shuffling_unchanged_rows(spark):
     assert len(rows) == ROWS + 1
     outcomes = {row.order_id: row.outcome for row in rows if row.outcome != "unchanged"}
     assert outcomes == {"o0": "kept", "o7": "updated", f"o{ROWS}": "inserted"}
+
+
+def test_a_compressed_export_holds_the_same_rows(spark, tmp_path):
+    items = [*wide_items(), {"order_id": ' "a",\r\nb\n'}]
+    raw = parquet_source(spark, write_tables(tmp_path, raw_order_items=items))(ITEMS.source)
+    path, columns = str(tmp_path / "items.csv"), ["row_no", *EXPORT_COLUMNS[ITEMS.source]]
+    write_export(raw, path, ITEMS.source, compressed=True)
+    assert 0 < bytes_in(path) < 0.7 * PAYLOAD
+    read = read_export(spark, path, ITEMS.source)
+    assert_same_rows(read.select(columns).collect(), raw.select(columns).collect())
