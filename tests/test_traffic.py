@@ -10,7 +10,7 @@ from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
-from tallyhouse.plans.extract import extract
+from tallyhouse.plans.extract import Scope, extract
 from tallyhouse.plans.increments import Increment
 from tallyhouse.session import from_records, written
 from tallyhouse.sources.exports import csv_source, read_export, write_export
@@ -32,6 +32,11 @@ def filler(seed: int) -> str:
     return random.Random(seed).randbytes(WIDTH // 2).hex()
 
 
+def new_orders(count: int = ROWS) -> list[dict]:
+    """Orders that were all purchased at the same time."""
+    return [{"order_id": f"o{n}", "order_purchase_timestamp": "2019-01-01"} for n in range(count)]
+
+
 def wide_items(count: int = ROWS) -> list[dict]:
     """Items with a long product id, each of another order."""
     return [{"order_id": f"o{n}", "product_id": filler(n), "price": "1"} for n in range(count)]
@@ -146,3 +151,14 @@ def test_a_compressed_export_holds_the_same_rows(spark, tmp_path):
     assert 0 < bytes_in(path) < 0.7 * PAYLOAD
     read = read_export(spark, path, ITEMS.source)
     assert_same_rows(read.select(columns).collect(), raw.select(columns).collect())
+
+
+def test_a_backfill_shuffles_only_the_numbers_of_staged_rows(spark, tmp_path):
+    orders = [row | {"customer_id": filler(n)} for n, row in enumerate(new_orders())]
+    early = parquet_source(spark, write_tables(tmp_path / "early", raw_orders=orders[:-5]))
+    late = parquet_source(spark, write_tables(tmp_path / "late", raw_orders=orders))
+    warehouse = Warehouse.scratch(spark)
+    extract(warehouse, early, DAY, ["raw_orders"])
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        (record,) = extract(warehouse, late, DAY, ["raw_orders"], Scope.BACKFILL)
+    assert (record.rows_loaded, record.rows_staged) == (5, ROWS)
