@@ -6,6 +6,8 @@ from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
@@ -162,3 +164,26 @@ def test_a_backfill_shuffles_only_the_numbers_of_staged_rows(spark, tmp_path):
     with shuffling_less_than(spark, PAYLOAD / 10):
         (record,) = extract(warehouse, late, DAY, ["raw_orders"], Scope.BACKFILL)
     assert (record.rows_loaded, record.rows_staged) == (5, ROWS)
+
+
+def test_items_follow_their_orders_without_being_shuffled(spark, tmp_path):
+    tables = {"raw_orders": new_orders(ROWS // 2), "raw_order_items": wide_items()}
+    source = parquet_source(spark, write_tables(tmp_path, **tables))
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        _, items = extract(Warehouse.scratch(spark), source, DAY, tables)
+    assert items.rows_loaded == ROWS // 2
+
+
+def test_a_crowded_sieve_changes_no_join(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_BITS", 2)
+    records = [(n % 400 or None, n) for n in range(500)]
+    known = set(range(3, 400, 3))
+    rows = frame_of(spark, records, "id long, n long")
+    table = frame_of(spark, [(key,) for key in (*known, 3, None)], "id long")
+    matches = [row for row in records if row[0] in known]
+    others = [row for row in records if row[0] not in known]
+    assert_same_rows(sieve.only_few(rows, table, ["id"]).collect(), matches)
+    assert_same_rows(sieve.without_few(rows, table, ["id"]).collect(), others)
+    assert_same_rows(sieve.without_most(rows, table, "id").collect(), others)
+    found = sieve.only_matching(rows, table, "id", also=F.col("n") < 3)
+    assert_same_rows(found.collect(), [*matches, *records[:3]])
