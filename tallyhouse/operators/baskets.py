@@ -13,6 +13,8 @@ from tallyhouse.session import checkpoint, written
 
 # A basket up to this size is cheaper to join than to set aside and probe.
 _SMALL_BASKET = 16
+# A basket up to this size has fewer pairs than a hub would have messages.
+_PAIRED_BASKET = 3
 _ROWS_PER_BLOCK = 256
 _ITERATIONS_PER_CHECKPOINT = 5
 _PAIR = ("item_a", "item_b")
@@ -89,14 +91,13 @@ def centrality(members: DataFrame, iterations: int, damping: float) -> DataFrame
     shared = members.where("size > 1")
     summaries = shared.groupBy("item").agg(
         F.max(F.struct("size", "basket"))["basket"].alias("home"),
-        F.count("*").alias("baskets"),
         F.sum(F.col("size") - 1).alias("weight"),
     )
     # Numbering items by their home, their largest basket, puts that basket into few bitmap words.
     items = written(
         summaries.orderBy("home", "item").withColumn("item_no", F.monotonically_increasing_id())
     )
-    links = written(lookup(shared, items, "item").drop("item", "baskets"))
+    links = written(lookup(shared, items, "item").drop("item"))
     return (
         items.join(_neighbour_counts(links), "item_no")
         .join(_page_rank(items, links, iterations, damping), "item_no")
@@ -125,21 +126,11 @@ def _neighbour_counts(links: DataFrame) -> DataFrame:
 
 
 def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Pass scores from items to baskets and back, which is linear in the rows of the baskets.
-
-    Each basket is a numbered hub, and hands an item its own share back too. So each item has one
-    more hub to itself, with a negative number, which takes these shares away again.
-    """
-    hubs = links.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id())
-    public = lookup(links, written(hubs), "basket").withColumn("gain", F.lit(1))
-    private = items.withColumns({"hub": -1 - F.col("item_no"), "gain": -F.col("baskets")})
-    routes = written(union_all([public, private]).select("item_no", "weight", "hub", "gain"))
-    outward, homeward = routes.drop("gain"), routes.drop("weight")
-
+    """Pass scores from items to hubs and back, which is linear in the rows of the baskets."""
+    outward, homeward = _routes(items, links)
     even_share = 1 / max(items.count(), 1)
-    flow = F.sum(F.col("score") / F.col("weight")).alias("flow")
-    received = F.sum(F.col("flow") * F.col("gain"))
-    next_score = (received * damping + (1 - damping) * even_share).alias("score")
+    flow = F.sum(F.col("score") * F.col("gain") / F.col("weight")).alias("flow")
+    next_score = (F.sum("flow") * damping + (1 - damping) * even_share).alias("score")
     scores = items.select("item_no", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
         flows = lookup(outward, scores, "item_no", "inner").groupBy("hub").agg(flow)
@@ -149,6 +140,25 @@ def _page_rank(items: DataFrame, links: DataFrame, iterations: int, damping: flo
     return scores
 
 
+def _routes(items: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hubs to which each item sends ``gain`` shares of its score, and those it collects from.
+
+    Each item has a hub to itself, with a negative number, to which its partners in small baskets
+    send directly. A larger basket is a hub of its own. That hands an item its own share back too,
+    so the item takes as much away from its private hub.
+    """
+    is_small, private = F.col("size") <= _PAIRED_BASKET, (-1 - F.col("item_no")).alias("hub")
+    small, large = links.where(is_small), links.where(~is_small)
+    hubs = large.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id())
+    public = written(lookup(large, written(hubs), "basket").select("item_no", "weight", "hub"))
+    direct = small.join(small.select("basket", private), "basket").where("hub != -1 - item_no")
+    shares = union_all([direct, public]).withColumn("gain", F.lit(1))
+    returns = public.select("item_no", "weight", private, F.lit(-1).alias("gain"))
+    routes = union_all([shares, returns]).groupBy("item_no", "weight", "hub")
+    outward = written(routes.agg(F.sum("gain").alias("gain")))
+    return outward, public.drop("weight").unionByName(items.select("item_no", private))
+
+
 def _meet(visitors: DataFrame, contents: DataFrame, spread_by: str) -> DataFrame:
     """Join on ``basket`` in blocks, so that a large basket's matches arise in many tasks."""
     blocks = F.ceil(F.col("size") / _ROWS_PER_BLOCK).cast("int")

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tallyhouse.model.cleaning import ITEMS, REVIEWS
-from tallyhouse.operators import sieve
+from tallyhouse.operators import baskets, sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
 from tallyhouse.plans.extract import Scope, extract
@@ -187,3 +187,11 @@ def test_a_crowded_sieve_changes_no_join(spark, monkeypatch):
     assert_same_rows(sieve.without_most(rows, table, "id").collect(), others)
     found = sieve.only_matching(rows, table, "id", also=F.col("n") < 3)
     assert_same_rows(found.collect(), [*matches, *records[:3]])
+
+
+def test_many_small_baskets_of_the_same_items_share_their_routes(spark):
+    items = frame_of(spark, [(0, ROWS), (1, ROWS)], "item_no long, weight long")
+    links = items.crossJoin(spark.range(ROWS).toDF("basket")).withColumn("size", F.lit(2))
+    outward, homeward = baskets._routes(items, links)
+    assert sorted(rows_of(outward)) == [(0, ROWS, -2, ROWS), (1, ROWS, -1, ROWS)]
+    assert sorted(rows_of(homeward)) == [(0, -1), (1, -2)]
