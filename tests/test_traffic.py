@@ -6,13 +6,14 @@ from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import baskets, sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
 from tallyhouse.plans.clean import REJECTED_ROWS, clean, quarantine_rejected_rows
-from tallyhouse.plans.extract import Scope, extract
+from tallyhouse.plans.extract import ExtractError, Scope, extract
 from tallyhouse.plans.increments import Increment
 from tallyhouse.session import from_records, written
 from tallyhouse.sources.exports import csv_source, read_export, write_export
@@ -195,3 +196,16 @@ def test_many_small_baskets_of_the_same_items_share_their_routes(spark):
     outward, homeward = baskets._routes(items, links)
     assert sorted(rows_of(outward)) == [(0, ROWS, -2, ROWS), (1, ROWS, -1, ROWS)]
     assert sorted(rows_of(homeward)) == [(0, -1), (1, -2)]
+
+
+def test_a_rerun_stages_outstanding_items_without_shuffling_them(spark, tmp_path):
+    tables = {"raw_orders": new_orders(), "raw_order_items": wide_items()}
+    raw = parquet_source(spark, write_tables(tmp_path, **tables))
+    warehouse, exports = Warehouse.scratch(spark), csv_source(spark, str(tmp_path))
+    write_export(raw("raw_orders"), f"{tmp_path}/raw_orders.csv", "raw_orders")
+    with pytest.raises(ExtractError):
+        extract(warehouse, exports, DAY, tables)
+    write_export(raw(ITEMS.source), f"{tmp_path}/{ITEMS.source}.csv", ITEMS.source)
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        orders, items = extract(warehouse, exports, DAY, tables)
+    assert (orders.rows_loaded, items.rows_loaded) == (0, ROWS)
