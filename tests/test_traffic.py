@@ -209,3 +209,15 @@ def test_a_rerun_stages_outstanding_items_without_shuffling_them(spark, tmp_path
     with shuffling_less_than(spark, PAYLOAD / 10):
         orders, items = extract(warehouse, exports, DAY, tables)
     assert (orders.rows_loaded, items.rows_loaded) == (0, ROWS)
+
+
+def test_looking_for_late_items_shuffles_none_that_are_staged(spark, tmp_path):
+    tables = {"raw_orders": new_orders(), "raw_order_items": wide_items(ROWS - 5)}
+    early = parquet_source(spark, write_tables(tmp_path / "early", **tables))
+    tables["raw_order_items"] = wide_items()
+    late = parquet_source(spark, write_tables(tmp_path / "late", **tables))
+    warehouse = Warehouse.scratch(spark)
+    extract(warehouse, early, DAY, tables)
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        _, items = extract(warehouse, late, DAY, tables, Scope.LATE_CHILDREN)
+    assert (items.rows_loaded, items.rows_staged) == (5, ROWS)
