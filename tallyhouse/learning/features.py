@@ -34,10 +34,11 @@ def with_features(
     """
     (overall,) = parts.select(F.zeroifnull(F.avg(outcome))).first()
     groups = {f"group_{place}": F.struct(*columns) for place, columns in enumerate(groupings)}
-    folded = parts.withColumns({"fold": F.pmod(F.hash(whole[0]), _FOLDS), **groups})
-    described = folded
-    for group in groups:
-        described = lookup(described, _effects(folded, group, outcome, overall), [group, "fold"])
+    described = folded = parts.withColumn("fold", F.pmod(F.hash(whole[0]), _FOLDS))
+    for group, key in groups.items():
+        # A key is added only for its own join, so that no earlier shuffle carries it.
+        effects = _effects(folded.withColumn(group, key), group, outcome, overall)
+        described = lookup(described.withColumn(group, key), effects, [group, "fold"]).drop(group)
     features = [summary(f"{group}_effect") for group in groups for summary in (F.avg, F.max)]
     for measure in measures:
         features += [F.zeroifnull(signed_log(measure)), measure.isNull().cast("int")]

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.features import with_features
 from tallyhouse.model.cleaning import ITEMS, REVIEWS
 from tallyhouse.operators import baskets, sieve
 from tallyhouse.operators.dedupe import one_per_key, one_per_key_in_place
@@ -221,3 +222,12 @@ def test_looking_for_late_items_shuffles_none_that_are_staged(spark, tmp_path):
     with shuffling_less_than(spark, PAYLOAD / 10):
         _, items = extract(warehouse, late, DAY, tables, Scope.LATE_CHILDREN)
     assert (items.rows_loaded, items.rows_staged) == (5, ROWS)
+
+
+def test_the_key_of_a_grouping_is_carried_only_into_its_own_join(spark):
+    parts = notes(spark, {f"o{n}": str(n) for n in range(ROWS)})
+    digests = [F.sha2(F.concat("text", F.lit(f"/{n}")), 512) for n in range(8)]
+    groupings = [["text"]] * 4 + [[F.substring(F.concat(*digests), 1, WIDTH)]]
+    with shuffling_less_than(spark, 6 * PAYLOAD):
+        rows = with_features(parts, ["order_id"], F.lit(1.0), groupings, []).collect()
+    assert [row.features for row in rows] == [[0.0] * 10] * ROWS
