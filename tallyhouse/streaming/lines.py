@@ -20,6 +20,7 @@ from tallyhouse.operators.dedupe import one_per_key
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.control import now
 from tallyhouse.plans.fact import fact_rows
+from tallyhouse.session import keep_state_on_disk
 from tallyhouse.sources.raw import Source
 from tallyhouse.sources.tables import synchronise
 from tallyhouse.sources.warehouse import Warehouse
@@ -102,6 +103,7 @@ def _remembered(arrivals: DataFrame, number: Column) -> DataFrame:
     A row whose ``number`` within its order is high or unreadable comes as an ``overflow`` instead,
     and its order lists the batches that it ``overflowed_in``.
     """
+    keep_state_on_disk(arrivals.sparkSession)
     values = (name for name in arrivals.columns if name != "order_id")
     row = F.struct(batch_stamp().alias("batch"), *values)
     fits = number.isNull() | number.try_cast("int").between(0, _LAST_NUMBER_IN_STATE)

@@ -18,10 +18,11 @@ from tallyhouse.plans.extract import ExtractError, Scope, extract
 from tallyhouse.plans.increments import Increment
 from tallyhouse.session import from_records, written
 from tallyhouse.sources.exports import csv_source, read_export, write_export
-from tallyhouse.sources.raw import parquet_source
+from tallyhouse.sources.raw import parquet_source, parquet_stream_source
 from tallyhouse.sources.schemas import EXPORT_COLUMNS
 from tallyhouse.sources.tables import Table, audited_merge, merge, synchronise, with_outcomes
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.lines import DAILY_REVENUE, maintain_daily_revenue
 from tests.support import assert_same_rows, frame_of, rows_of, settings, write_tables
 
 DAY = date(2020, 1, 1)
@@ -231,3 +232,19 @@ def test_the_key_of_a_grouping_is_carried_only_into_its_own_join(spark):
     with shuffling_less_than(spark, 6 * PAYLOAD):
         rows = with_features(parts, ["order_id"], F.lit(1.0), groupings, []).collect()
     assert [row.features for row in rows] == [[0.0] * 10] * ROWS
+
+
+def test_order_histories_stay_off_the_heap_in_a_session_built_elsewhere(spark, tmp_path):
+    orders = [row | {"order_status": "delivered"} for row in new_orders(1)]
+    tables = {"raw_orders": orders, "raw_order_items": wide_items(1)}
+    raw = parquet_source(spark, write_tables(tmp_path, **tables))
+    for table in tables:
+        raw(table).write.parquet(f"{tmp_path}/inbox/{table}")
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    warehouse = Warehouse(plain, tmp_path / "warehouse")
+    stream = maintain_daily_revenue(parquet_stream_source(plain, f"{tmp_path}/inbox"), warehouse)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["rocksdbPutCount"] > 0
+    assert warehouse.row_count(DAILY_REVENUE) == 1
