@@ -17,7 +17,6 @@ from tallyhouse.llm.union_find import DisjointSets
 from tallyhouse.operators.joins import lookup
 
 _HASH_BITS = 31
-_CONTENDERS_PER_BIN = 8
 _SMALL_GROUP = 16
 _LINES_PER_BLOCK = 512
 
@@ -100,54 +99,43 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _in_shared_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """Each distinct line's ``line_id`` beside each ``bucket`` that it shares with another."""
-    signed, n_sparse = scratch.counted(_signatures(lines, likeness, thinned=True), F.col("sparse"))
-    if n_sparse:
-        sparse = broadcast_if_small(signed.where("sparse").select("line_id"), n_sparse)
-        redone = _signatures(lines.join(sparse, "line_id", "left_semi"), likeness, thinned=False)
-        signed = signed.where("NOT sparse").union(scratch.table(redone))
+    signed = scratch.table(_signatures(lines, likeness))
     banded = signed.select("line_id", F.explode("buckets").alias("bucket"))
     sizes = banded.groupBy("bucket").count()
     shared = broadcast_if_small(*scratch.counted(sizes.where("count > 1").select("bucket")))
     return banded.join(shared, "bucket", "left_semi")
 
 
-def _signatures(lines: DataFrame, likeness: Likeness, thinned: bool) -> DataFrame:
+def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """One-permutation MinHash: a shingle's top hash bits pick a bin, which keeps its lowest hash.
 
-    Taking the minimum after XOR with the bin's number makes an empty bin borrow from its nearest
-    neighbour. In a long line only low hashes can win, so a ``thinned`` run drops the others before
-    it aggregates. That changes nothing if every bin keeps a contender. Any other line, such as one
-    that repeats itself, is marked ``sparse`` and must be signed again from all its shingles.
+    A shingle updates its own bin alone. Afterwards an empty bin borrows from the filled one whose
+    number differs least from its own by XOR.
     """
-    bins = likeness.bands * likeness.rows
-    value_range = 1 << _HASH_BITS - (bins - 1).bit_length()
+    used = likeness.bands * likeness.rows
+    bin_bits = (used - 1).bit_length()
     # Fixed-width bytes can be cut anywhere in constant time, which UTF-8 strings cannot.
     width = 2 * likeness.shingle_chars
     last_start = F.greatest(F.length("units") - width + 1, F.lit(1))
-    contenders = 2 * _CONTENDERS_PER_BIN * 2**_HASH_BITS / last_start
-    ceiling = (contenders if thinned else F.lit(value_range)).cast("long")
     hashed = F.hash(F.substring("units", F.col("start"), width)).bitwiseAND(2**_HASH_BITS - 1)
-    contends = F.col("hash").bitwiseAND(value_range - 1) < F.col("ceiling")
     shingles = (
         lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
-        .withColumn("ceiling", ceiling)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
-        .withColumn("hash", hashed)
-        .where(contends | (F.col("start") == 1))
-        .select("line_id", "ceiling", "hash")
+        .select("line_id", hashed.alias("hash"))
+        .withColumn("bin", F.shiftright("hash", _HASH_BITS - bin_bits))
     )
-    if not thinned:
-        shingles = shingles.distinct()
-    names = [f"bin_{number}" for number in range(bins)]
+    names = [f"bin_{number}" for number in range(2**bin_bits)]
     minima = shingles.groupBy("line_id").agg(
-        F.max("ceiling").alias("ceiling"),
-        *(F.min(F.col("hash").bitwiseXOR(n * value_range)).alias(names[n]) for n in range(bins)),
+        *(F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {name}") for n, name in enumerate(names))
     )
+    for bit in range(bin_bits):
+        minima = minima.withColumns(
+            {name: F.coalesce(name, names[n ^ 2**bit]) for n, name in enumerate(names)}
+        )
     # The bins of a band lie far apart, so that they do not borrow from each other.
-    buckets = [F.xxhash64(F.lit(n), *names[n :: likeness.bands]) for n in range(likeness.bands)]
-    lacks_contender = F.array_max(F.array(*names)) >= F.col("ceiling")
-    sparse = (F.col("ceiling") < value_range) & lacks_contender
-    return minima.select("line_id", F.array(*buckets).alias("buckets"), sparse.alias("sparse"))
+    bands = (names[n : used : likeness.bands] for n in range(likeness.bands))
+    buckets = [F.xxhash64(F.lit(n), *band) for n, band in enumerate(bands)]
+    return minima.select("line_id", F.array(*buckets).alias("buckets"))
 
 
 def _components(

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import Likeness, find_repeated_lines, remove_similar_lines
 from tests.llm.corpora import Writer, by_id, documents, odd_texts, smallest_reachable
 from tests.support import final_plan
@@ -79,5 +80,13 @@ def test_equal_shingles_agree_in_every_bin_at_any_length(spark):
     assert find_repeated_lines(documents(spark, texts), one_band).count() == len(texts)
 
 
+def test_one_pass_gives_a_line_that_repeats_itself_its_final_signature(spark):
+    phrase = Writer(10).line(6)
+    lines = spark.createDataFrame([(n, phrase * n) for n in (2, 9, 400)], ["line_id", "line"])
+    signed = line_dedup._signatures(lines, Likeness()).collect()
+    assert len(signed) == 3
+    assert len({tuple(row.buckets) for row in signed}) == 1
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, {})).collect() == []
