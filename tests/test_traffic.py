@@ -213,6 +213,14 @@ def test_a_rerun_stages_outstanding_items_without_shuffling_them(spark, tmp_path
     assert (orders.rows_loaded, items.rows_loaded) == (0, ROWS)
 
 
+def test_a_first_extract_shuffles_no_more_than_the_order_ids_of_both_tables(spark, tmp_path):
+    tables = {"raw_orders": new_orders(), "raw_order_items": [*wide_items(ROWS + 5), {}]}
+    source = parquet_source(spark, write_tables(tmp_path, **tables))
+    with shuffling_less_than(spark, 2 * ROWS * 12):
+        _, items = extract(Warehouse.scratch(spark), source, DAY, tables)
+    assert items.rows_loaded == ROWS
+
+
 def test_looking_for_late_items_shuffles_none_that_are_staged(spark, tmp_path):
     tables = {"raw_orders": new_orders(), "raw_order_items": wide_items(ROWS - 5)}
     early = parquet_source(spark, write_tables(tmp_path / "early", **tables))
