@@ -233,6 +233,20 @@ def test_looking_for_late_items_shuffles_none_that_are_staged(spark, tmp_path):
     assert (items.rows_loaded, items.rows_staged) == (5, ROWS)
 
 
+def test_looking_for_late_items_shuffles_only_the_orders_that_have_some(spark, tmp_path):
+    orders = [row | {"order_id": filler(n)} for n, row in enumerate(new_orders())]
+    items = [{"order_id": filler(n), "price": "1"} for n in range(ROWS + 3)]
+    tables = {"raw_orders": orders, "raw_order_items": items[5:]}
+    early = parquet_source(spark, write_tables(tmp_path / "early", **tables))
+    tables["raw_order_items"] = items[5:] + items[:5]
+    late = parquet_source(spark, write_tables(tmp_path / "late", **tables))
+    warehouse = Warehouse.scratch(spark)
+    extract(warehouse, early, DAY, tables)
+    with shuffling_less_than(spark, PAYLOAD / 10):
+        _, staged = extract(warehouse, late, DAY, tables, Scope.LATE_CHILDREN)
+    assert (staged.rows_loaded, staged.rows_staged) == (5, ROWS)
+
+
 def test_the_key_of_a_grouping_is_carried_only_into_its_own_join(spark):
     parts = notes(spark, {f"o{n}": str(n) for n in range(ROWS)})
     digests = [F.sha2(F.concat("text", F.lit(f"/{n}")), 512) for n in range(8)]
