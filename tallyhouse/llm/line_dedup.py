@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import identified
@@ -19,6 +19,8 @@ from tallyhouse.operators.joins import lookup
 _HASH_BITS = 31
 _SMALL_GROUP = 16
 _LINES_PER_BLOCK = 512
+_STEP_BITS = 2
+_SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def find_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
         .where((F.col("line") >= "!") | F.col("line").rlike(r"\S"))
         .withColumn("line_id", F.xxhash64("line"))
     )
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession, dictionaries=False) as scratch:
         members, n_members = scratch.counted(_in_shared_buckets(lines, likeness, scratch))
         involved = broadcast_if_small(members.select("line_id").distinct(), n_members)
         marked = lookup(lines, involved.withColumn("is_involved", F.lit(True)), "line_id")
@@ -73,11 +75,8 @@ def find_repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> Dat
         distinct = scratch.table(places.where("is_involved").groupBy("line_id", "line").count())
         components = _components(members, distinct, likeness, scratch)
         places = components.find(places.select("doc_id", "line_no", "line_id"), "line_id", "root")
-        place = F.struct("doc_id", "line_no")
-        firsts = places.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        repeated = lookup(places, firsts.where("n > 1"), "root", "inner")
         numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-        removed = lasting(repeated.where(place != F.col("first")).groupBy("doc_id").agg(numbers))
+        removed = lasting(_all_but_first(places).groupBy("doc_id").agg(numbers))
     (n_values,) = removed.agg(F.zeroifnull(F.sum(1 + F.size("removed_lines")))).first()
     return broadcast_if_small(removed, n_values)
 
@@ -94,7 +93,16 @@ def without_lines(text: Column, numbers: Column) -> Column:
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, even where ``use`` mentions it inside a loop."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(F.lit(0)), value, lambda same, _: same, use)
+
+
+def _all_but_first(places: DataFrame) -> DataFrame:
+    """The ``places`` of each ``root`` but its first, by ``doc_id`` and ``line_no``."""
+    firsts = places.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    repeated = lookup(places, firsts.where("n > 1"), "root", "inner")
+    copy_no = F.row_number().over(Window.partitionBy("doc_id", "root").orderBy("line_no"))
+    numbered = repeated.repartition("doc_id").withColumn("copy_no", copy_no)
+    return numbered.where("doc_id != first OR copy_no > 1")
 
 
 def _in_shared_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -106,29 +114,54 @@ def _in_shared_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -
     return banded.join(shared, "bucket", "left_semi")
 
 
+def _bin_minima(lines: DataFrame, shingle_chars: int, bin_bits: int) -> DataFrame:
+    """Each ``line_id`` and, in a column per bin, the lowest hash with that bin's top bits.
+
+    A line is read in steps of a few shingles, and a step updates only the bins that it touches.
+    """
+    # Fixed-width bytes can be cut anywhere in constant time, which UTF-8 strings cannot.
+    width, step, low_bits = 2 * shingle_chars, 2 * 2**_STEP_BITS, _HASH_BITS - bin_bits
+    # Within a step, OR adds without checking for overflow. The last step repeats the last shingle.
+    starts = (F.expr(f"if((start | {n}) < last, start | {n}, last)") for n in range(0, step, 2))
+    hashes = {f"hash_{n}": F.hash(F.substring("units", at, width)) for n, at in enumerate(starts)}
+    bins = [f"shiftright({name}, {low_bits})" for name in hashes]
+
+    def touched(word: int) -> Column:
+        flags = (f"shiftleft(bigint(shiftright({one}, 6) = {word}), {one} & 63)" for one in bins)
+        return F.expr(" | ".join(flags))
+
+    def minimum(number: int) -> Column:
+        # XOR with a bin's top bits puts its own hashes below all others.
+        top = number << low_bits
+        lowest = ", ".join(f"{name} ^ {top}" for name in hashes)
+        is_touched = f"(touched_{number // 64} & shiftleft(1L, {number % 64})) != 0"
+        return F.expr(f"min(least({lowest})) FILTER (WHERE {is_touched}) ^ {top} AS bin_{number}")
+
+    return (
+        lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
+        .withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(step))))
+        .withColumns({name: one.bitwiseAND(2**_HASH_BITS - 1) for name, one in hashes.items()})
+        .withColumns({f"touched_{n // 64}": touched(n // 64) for n in range(0, 2**bin_bits, 64)})
+        .groupBy("line_id")
+        .agg(*map(minimum, range(2**bin_bits)))
+    )
+
+
 def _signatures(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """One-permutation MinHash: a shingle's top hash bits pick a bin, which keeps its lowest hash.
 
-    A shingle updates its own bin alone. Afterwards an empty bin borrows from the filled one whose
-    number differs least from its own by XOR.
+    Afterwards an empty bin borrows from the filled one whose number differs least from its own by
+    XOR.
     """
     used = likeness.bands * likeness.rows
     bin_bits = (used - 1).bit_length()
-    # Fixed-width bytes can be cut anywhere in constant time, which UTF-8 strings cannot.
-    width = 2 * likeness.shingle_chars
-    last_start = F.greatest(F.length("units") - width + 1, F.lit(1))
-    hashed = F.hash(F.substring("units", F.col("start"), width)).bitwiseAND(2**_HASH_BITS - 1)
-    shingles = (
-        lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
-        .select("line_id", hashed.alias("hash"))
-        .withColumn("bin", F.shiftright("hash", _HASH_BITS - bin_bits))
-    )
-    names = [f"bin_{number}" for number in range(2**bin_bits)]
-    minima = shingles.groupBy("line_id").agg(
-        *(F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {name}") for n, name in enumerate(names))
-    )
+    minima = _bin_minima(lines, likeness.shingle_chars, bin_bits)
+    names = minima.columns[1:]
     for bit in range(bin_bits):
+        if bit == bin_bits // 2:
+            # A sort divides the generated code, which in one piece is too long to be compiled.
+            minima = minima.sortWithinPartitions("line_id")
         minima = minima.withColumns(
             {name: F.coalesce(name, names[n ^ 2**bit]) for n, name in enumerate(names)}
         )
@@ -159,7 +192,8 @@ def _components(
     rooted = components.find(components.find(followers, "line_id", "root"), "leader", "main")
     unsettled, n_unsettled = scratch.counted(_in_groups_with_strays(rooted))
     if n_unsettled:
-        components.unite(_stray_links(scratch.table(_hopeful(unsettled, likeness)), likeness))
+        hopeful = scratch.table(_hopeful(unsettled, likeness).withColumn("sketch", _sketch()))
+        components.unite(_stray_links(hopeful, likeness))
     return components
 
 
@@ -186,9 +220,15 @@ def _with_deviations(spokes: DataFrame, distinct: DataFrame, size: int) -> DataF
     texts = distinct.select("line_id", "line")
     pairs = lookup(lookup(spokes, texts, "line_id"), texts.toDF("leader", "leading"), "leader")
     shingled = pairs.withColumns({name: _shingles(name, size) for name in ("line", "leading")})
-    added, missing = F.array_except("line", "leading"), F.array_except("leading", "line")
-    sized = {"added": added, "missing": missing, "n": F.size(F.array_distinct("line"))}
-    return shingled.withColumns(sized).selectExpr(
+    # The union lists the line's own shingles, then the divider, then those that the line lacks.
+    divider = F.lit(0).cast("long")
+    both = F.array_union(F.concat("line", F.array(divider)), "leading")
+    compared = (
+        shingled.withColumns({"added": F.array_except("line", "leading"), "both": both})
+        .withColumn("n", F.array_position("both", divider).cast("int") - 1)
+        .withColumn("missing", F.slice("both", F.col("n") + 2, F.size("both")))
+    )
+    return compared.selectExpr(
         "leader",
         "line_id",
         "n",
@@ -223,18 +263,33 @@ def _hopeful(followers: DataFrame, likeness: Likeness) -> DataFrame:
     return lookup(followers, most, "leader", "inner").where("slack + most_slack >= 0")
 
 
+def _sketch() -> Column:
+    """Bits of which each deviation flips one. Followers of small groups are not worth it."""
+    deviations = f"if(size > {_SMALL_GROUP}, deviations, array())"
+    word, bit = f"pmod(shiftright(one, 6), {_SKETCH_WORDS})", "shiftleft(1L, int(one & 63))"
+    flips = (f"(bits, one) -> if({word} = {n}, bits ^ {bit}, bits)" for n in range(_SKETCH_WORDS))
+    return F.array(*(F.expr(f"aggregate({deviations}, 0L, {flip})") for flip in flips))
+
+
+def _least_differing(sketch: Column, other: Column) -> Column:
+    """Two followers of a leader differ by at least as many shingles as their sketches by bits."""
+    return sum(F.bit_count(sketch[n].bitwiseXOR(other[n])) for n in range(_SKETCH_WORDS))
+
+
 def _stray_links(followers: DataFrame, likeness: Likeness) -> DataFrame:
     """Link strays to alike followers of other components. A large group is searched in blocks."""
     blocks = F.ceil(F.col("size") / _LINES_PER_BLOCK)
-    stray = F.struct("line_id", "root", "n", "slack", "deviations").alias("stray")
+    stray = F.struct("line_id", "root", "n", "slack", "sketch", "deviations").alias("stray")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     strays = followers.where("root != main").select("leader", stray, every_block)
     placed = followers.withColumn("block", F.pmod("line_id", blocks))
     common = F.size(F.array_intersect("deviations", "stray.deviations"))
     differing = F.size("deviations") + F.size("stray.deviations") - 2 * common
+    at_least = _least_differing(F.col("sketch"), F.col("stray.sketch"))
+    both_sizes = F.col("n") + F.col("stray.n")
     return (
         placed.join(strays, ["leader", "block"])
         .where("(root = main OR root < stray.root) AND slack + stray.slack >= 0")
-        .where(_within(likeness, differing, F.col("n") + F.col("stray.n")))
+        .where(_within(likeness, at_least, both_sizes) & _within(likeness, differing, both_sizes))
         .select("line_id", "stray.line_id")
     )

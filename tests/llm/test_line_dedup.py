@@ -1,11 +1,15 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
+import random
+import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tallyhouse.llm import line_dedup
 from tallyhouse.llm.line_dedup import Likeness, find_repeated_lines, remove_similar_lines
 from tests.llm.corpora import Writer, by_id, documents, odd_texts, smallest_reachable
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 
 def shingles(line: str) -> set[str]:
@@ -88,5 +92,27 @@ def test_one_pass_gives_a_line_that_repeats_itself_its_final_signature(spark):
     assert len({tuple(row.buckets) for row in signed}) == 1
 
 
+def test_the_code_that_signs_lines_is_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.createDataFrame([(1, Writer(11).line(6))], ["line_id", "line"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._signatures(lines, Likeness()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods that are longer than this.
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_sketches_bound_the_differing_shingles_closely_from_below(spark):
+    draw = random.Random(12)
+    hashes = [draw.getrandbits(64) - 2**63 for _ in range(200)]
+    sets = [(100, draw.sample(hashes, count)) for count in range(0, 200, 10)]
+    followers = spark.createDataFrame(sets, "size long, deviations array<long>").coalesce(1)
+    sketched = followers.select("deviations", line_dedup._sketch())
+    pairs = sketched.toDF("one", "a").crossJoin(sketched.toDF("other", "b"))
+    bound = line_dedup._least_differing(F.col("a"), F.col("b"))
+    for one, other, at_least in pairs.select("one", "other", bound).collect():
+        differing = len(set(one) ^ set(other))
+        assert differing / 2 <= at_least <= differing
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, {})).collect() == []
