@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import identified
-from tallyhouse.llm.scratch import Scratch, broadcast_if_small, lasting
+from tallyhouse.llm.scratch import Scratch, broadcast_if_small, compacted, lasting
 from tallyhouse.llm.union_find import DisjointSets
 from tallyhouse.operators.joins import lookup
 
@@ -109,9 +109,9 @@ def _in_shared_buckets(lines: DataFrame, likeness: Likeness, scratch: Scratch) -
     """Each distinct line's ``line_id`` beside each ``bucket`` that it shares with another."""
     signed = scratch.table(_signatures(lines, likeness))
     banded = signed.select("line_id", F.explode("buckets").alias("bucket"))
-    sizes = banded.groupBy("bucket").count()
-    shared = broadcast_if_small(*scratch.counted(sizes.where("count > 1").select("bucket")))
-    return banded.join(shared, "bucket", "left_semi")
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = broadcast_if_small(*scratch.counted(compacted(shared)))
+    return compacted(banded.join(shared, "bucket", "left_semi"))
 
 
 def _bin_minima(lines: DataFrame, shingle_chars: int, bin_bits: int) -> DataFrame:

@@ -1,12 +1,15 @@
 """Union-find over a table of links, in DataFrame operations."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.scratch import Scratch, broadcast_if_small
+from tallyhouse.llm.scratch import Scratch, broadcast_if_small, compacted
 from tallyhouse.operators.joins import lookup
 
 _JUMPS_PER_TABLE = 3
+_MEMBERS_PER_FILE = 250_000
 
 
 class DisjointSets:
@@ -21,15 +24,16 @@ class DisjointSets:
         self._scratch = scratch
         self._forest: DataFrame | None = None
         self._for_lookups: DataFrame | None = None
+        self._size = 0
 
     def unite(self, links: DataFrame) -> None:
         """Merge the sets of the two integers in each row."""
-        while True:
-            links, n_links = self._scratch.counted(self._between_roots(links))
-            if not n_links:
-                return
+        links, n_links = self._scratch.counted(compacted(self._between_roots(links)))
+        while n_links:
             hooks = links.groupBy("high").agg(F.min("low")).toDF("member", "root")
-            self._flatten(hooks if self._forest is None else self._forest.union(hooks))
+            forest = hooks if self._forest is None else self._forest.union(hooks)
+            self._flatten(forest.coalesce(ceil((self._size + n_links) / _MEMBERS_PER_FILE)))
+            links, n_links = self._scratch.counted(self._between_roots(links))
 
     def find(self, rows: DataFrame, member: str, root: str) -> DataFrame:
         """Add the column ``root`` with the root of the column ``member``."""
@@ -44,11 +48,11 @@ class DisjointSets:
         return ordered.toDF("low", "high")
 
     def _flatten(self, forest: DataFrame) -> None:
-        forest, size = self._scratch.counted(forest)
-        unfinished = size
+        forest, self._size = self._scratch.counted(forest)
+        unfinished = self._size
         while True:
             self._forest = forest = forest.select("member", "root")
-            self._for_lookups = broadcast_if_small(forest, 2 * size)
+            self._for_lookups = broadcast_if_small(forest, 2 * self._size)
             if not unfinished:
                 return
             for _ in range(_JUMPS_PER_TABLE):
